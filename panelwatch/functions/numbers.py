@@ -31,9 +31,8 @@ def finite(value: str) -> str:
 
 def ratio(numerator: str, denominator: str) -> str:
     """A quotient that is infinite for nonzero over zero, and null where it is undefined."""
-    return present(
-        f"if(({denominator}) = 0, ({numerator}) * {INFINITY}, try_divide({numerator}, {denominator}))"
-    )
+    over_zero = f"if(({denominator}) = 0, ({numerator}) * {INFINITY}, NULL)"
+    return present(f"coalesce(try_divide({numerator}, {denominator}), {over_zero})")
 
 
 def relative_error(value: str, expected: str) -> str:

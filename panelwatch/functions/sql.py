@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -26,6 +27,11 @@ def literal(value: str | float | date) -> str:
     return str(value)
 
 
+def constant(value: list | dict, data_type: str) -> str:
+    """A small list or dictionary as one constant of the given Spark type."""
+    return f"from_json({literal(json.dumps(value))}, {literal(data_type)})"
+
+
 def aliased(**expressions: str) -> list[str]:
     """Expressions under their keyword names, for ``selectExpr``."""
     return [f"{expression} AS {quoted(name)}" for name, expression in expressions.items()]
@@ -41,6 +47,11 @@ def record(**fields: str) -> str:
     return f"struct({', '.join(aliased(**fields))})"
 
 
+def varies(value: str) -> str:
+    """An aggregate that is true if the group holds more than one value, null counting as one."""
+    return f"(min({value}) < max({value}) OR count({value}) NOT IN (0, count(*)))"
+
+
 def labels_where(conditions: dict[str, str], separator: str = ",") -> str:
     """The labels whose condition holds, joined in the given order; empty text if there are none."""
     labels = ", ".join(f"if({condition}, {literal(label)}, NULL)" for label, condition in conditions.items())

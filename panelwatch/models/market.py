@@ -8,7 +8,6 @@ aggregation, and only vectors with one number per calendar quarter ever leave th
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 
 import numpy as np
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from panelwatch.functions.calendar import is_well_formed, quarter_number
 from panelwatch.functions.numbers import is_finite
-from panelwatch.functions.sql import literal, named
+from panelwatch.functions.sql import constant, named
 from panelwatch.operators.growth import with_growth
 from panelwatch.operators.joins import lookup
 from panelwatch.operators.layout import Layout
@@ -87,4 +86,4 @@ def _value_at(slot: str, slots: np.ndarray, values: np.ndarray) -> str:
     places = (slots - slots[0]).astype(int)
     dense = np.zeros(places[-1] + 1)
     dense[places] = values
-    return f"from_json({literal(json.dumps(dense.tolist()))}, 'array<double>')[{slot} - {int(slots[0])}]"
+    return f"{constant(dense.tolist(), 'array<double>')}[{slot} - {int(slots[0])}]"

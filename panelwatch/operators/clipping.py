@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from panelwatch.functions.sql import literal, named
+from panelwatch.functions.sql import constant, literal, named
 from panelwatch.operators.growth import (
     MIN_GROWTH_VALUES,
     STD_THRESHOLD,
@@ -20,26 +20,24 @@ from panelwatch.operators.growth import (
 )
 from panelwatch.operators.joins import lookup
 from panelwatch.operators.layout import Layout
-from panelwatch.operators.segments import segment_rows
-from panelwatch.session import checkpoint
+from panelwatch.session import cached, checkpoint
 
-_NO_INTERVALS = "CAST(array() AS array<struct<low: double, high: double>>)"
+_INTERVAL = "struct<low: double, high: double>"
 
 
 def clip_outliers(panel: DataFrame, std_threshold: float = STD_THRESHOLD) -> DataFrame:
     """Each row whose growth some pass sets aside, with that pass as ``round_no``, counted from 1."""
     layout, threshold = Layout.of(panel), literal(std_threshold)
     has_outlier = f"{is_outlier(threshold, 'growth_min')} OR {is_outlier(threshold, 'growth_max')}"
+    series = with_statistics(with_growth(layout.histories(panel)))
     growth = checkpoint(
-        with_statistics(with_growth(layout.histories(panel)))
-        .rows.where(f"revenue_yoy IS NOT NULL AND ({has_outlier})")
-        .select(*layout.columns, "revenue_yoy", "growth_count")
+        series.rows.where(f"revenue_yoy IS NOT NULL AND ({has_outlier})").selectExpr(
+            *layout.columns, "revenue_yoy", f"{series.is_cut} AS is_long"
+        )
     )
-    is_short = f"growth_count <= {segment_rows(panel.sparkSession)}"
-    intervals = _intervals_in_one_task(growth.where(is_short), threshold)
-    long_histories = growth.where(f"NOT {is_short}")
-    if not long_histories.isEmpty():
-        intervals = intervals.unionByName(_intervals_pass_by_pass(long_histories, threshold))
+    intervals = _intervals_in_one_task(growth.where("NOT is_long"), threshold)
+    if series.cut_rows is not None:
+        intervals = intervals.unionByName(_intervals_pass_by_pass(growth.where("is_long"), std_threshold))
 
     passes_entered = "size(filter(intervals, span -> revenue_yoy >= span.low AND revenue_yoy <= span.high))"
     return (
@@ -64,7 +62,7 @@ def _intervals_in_one_task(growth: DataFrame, threshold: str) -> DataFrame:
         'intervals', array_append(state.intervals, named_struct('low', {low}, 'high', {high})))"""
     all_passes = f"""aggregate(
         history,
-        named_struct('kept', history, 'entered', -1, 'intervals', {_NO_INTERVALS}),
+        named_struct('kept', history, 'entered', -1, 'intervals', CAST(array() AS array<{_INTERVAL}>)),
         (state, unused) -> if({count} = state.entered, state, {one_pass}),
         state -> state.intervals)"""
     return (
@@ -74,34 +72,27 @@ def _intervals_in_one_task(growth: DataFrame, threshold: str) -> DataFrame:
     )
 
 
-def _intervals_pass_by_pass(growth: DataFrame, threshold: str) -> DataFrame:
-    """As :func:`_intervals_in_one_task`, with each pass a distributed aggregation."""
-    state = growth.groupBy("ticker").agg(
-        *named(intervals="array(struct(min(revenue_yoy) AS low, max(revenue_yoy) AS high))", clipping="true")
-    )
-    while True:
-        state = checkpoint(state)
-        unfinished = state.where("clipping").selectExpr("ticker", "element_at(intervals, -1) AS span")
-        if unfinished.isEmpty():
-            return state.drop("clipping")
-        reach = f"{threshold} * stddev_samp(revenue_yoy)"
-        narrower = (
-            lookup(growth, unfinished, ["ticker"], "inner")
-            .where("revenue_yoy >= span.low AND revenue_yoy <= span.high")
-            .groupBy("ticker")
-            .agg(
-                *named(
-                    span=f"struct(avg(revenue_yoy) - {reach} AS low, avg(revenue_yoy) + {reach} AS high)",
-                    remaining="count(*)",
-                    smallest="min(revenue_yoy)",
-                    largest="max(revenue_yoy)",
-                )
-            )
-            .where(f"remaining >= {MIN_GROWTH_VALUES} AND smallest < largest")
-            .where("smallest < span.low OR largest > span.high")
-        )
-        state = state.join(narrower, "ticker", "left").selectExpr(
-            "ticker",
-            "if(span IS NULL, intervals, array_append(intervals, span)) AS intervals",
-            "span IS NOT NULL AS clipping",
-        )
+def _intervals_pass_by_pass(growth: DataFrame, threshold: float) -> DataFrame:
+    """The same for the bounded number of long histories; each pass collects one row for each of them."""
+    intervals: dict[str, list[dict[str, float]]] = {}
+    with cached(growth.select("ticker", "revenue_yoy")) as values:
+        remaining = values
+        while True:
+            narrowed = {}
+            for ticker, count, mean, deviation, low, high in _moments(remaining).collect():
+                intervals.setdefault(ticker, []).append({"low": low, "high": high})
+                if count >= MIN_GROWTH_VALUES and low < high:
+                    floor, ceiling = mean - threshold * deviation, mean + threshold * deviation
+                    if low < floor or high > ceiling:
+                        narrowed[ticker] = {"low": max(low, floor), "high": min(high, ceiling)}
+            if not narrowed:
+                break
+            span = f"{constant(narrowed, f'map<string, {_INTERVAL}>')}[ticker]"
+            remaining = values.where(f"revenue_yoy >= {span}.low AND revenue_yoy <= {span}.high")
+    found = constant(intervals, f"map<string, array<{_INTERVAL}>>")
+    return growth.sparkSession.sql(f"SELECT explode({found}) AS (ticker, intervals)")
+
+
+def _moments(values: DataFrame) -> DataFrame:
+    functions = ("count", "avg", "stddev_samp", "min", "max")
+    return values.groupBy("ticker").agg(*named(**{name: f"{name}(revenue_yoy)" for name in functions}))

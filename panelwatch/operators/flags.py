@@ -1,7 +1,8 @@
 """Apply rules to a panel.
 
 Catalyst does not merge the branches of a union, so the rules are not run one by one. Each adds its
-verdict as a column to the same rows: the panel is read once and shuffled once, by entity.
+verdict as a column to the same rows. Rules on single rows share one scan and need no shuffle; rules
+across rows share one shuffle by entity, of only the columns that they read.
 """
 
 from __future__ import annotations
@@ -36,8 +37,10 @@ def find_flags(panel: DataFrame, rules: Rules = STANDARD_RULES, layout: Layout |
         raise ValueError("at least one rule is needed")
     layout = layout or Layout.of(panel)
     parts = [flagged_rows(panel, rule) for rule in rules if isinstance(rule, TableRule)]
-    if stated := [rule for rule in rules if isinstance(rule, Rule)]:
-        parts.append(_one_row_per_hit(mark(panel, stated, layout), stated))
+    stated = [rule for rule in rules if isinstance(rule, Rule)]
+    for alike in ([rule for rule in stated if rule.prepare], [rule for rule in stated if not rule.prepare]):
+        if alike:
+            parts.append(_one_row_per_hit(mark(panel, alike, layout), alike))
     columns = [*map(quoted, layout.columns), "exception_type", "reason"]
     return reduce(DataFrame.unionByName, (part.selectExpr(*columns) for part in parts))
 
@@ -66,7 +69,7 @@ def mark(panel: DataFrame, rules: Sequence[Rule] = STANDARD_RULES, layout: Layou
     """
     rows = nan_to_null(panel)
     if any(rule.prepare for rule in rules):
-        series = (layout or Layout.of(panel)).series(rows)
+        series = (layout or Layout.of(panel)).series(rows).gathered()
         rows = series.rows
     verdicts = zip(rules, hit_columns(rules), strict=True)
     # Rules on single rows go last, which keeps their reasons out of the shuffle and the sorts.

@@ -35,13 +35,12 @@ def with_growth(
     The base is found by position, so gaps and repeated periods shift it. With ``fill``, a missing
     figure is first replaced by the last one present. Nonzero over zero is infinite; 0/0 is null.
     """
-    value, level, base = present(f"double({quoted(measure)})"), f"_{name}_level", f"_{name}_base"
-    series = series.filled(level, value) if fill else series.with_columns(**{level: value})
-    return (
-        series.shifted(PERIODS_PER_YEAR, **{base: quoted(level)})
-        .with_columns(**{name: f"{ratio(quoted(level), quoted(base))} - 1"})
-        .without(level, base)
-    )
+    value = present(f"double({quoted(measure)})")
+    if fill:
+        series = series.filled(value, _level=0, _base=PERIODS_PER_YEAR)
+    else:
+        series = series.with_columns(_level=value).shifted(PERIODS_PER_YEAR, _base="_level")
+    return series.with_columns(**{name: f"{ratio('_level', '_base')} - 1"}).without("_level", "_base")
 
 
 def with_statistics(series: Series, growth: str = "revenue_yoy") -> Series:
@@ -82,7 +81,7 @@ def forward_fill(
     value = present(f"double({quoted(measure)})")
     return (
         layout.histories(panel)
-        .filled(name, value)
+        .filled(value, **{name: 0})
         .rows.selectExpr(
             *map(quoted, (*layout.columns, name)),
             f"{value} IS NULL AND {quoted(name)} IS NOT NULL AS was_filled",
@@ -93,8 +92,9 @@ def forward_fill(
 def revenue_growth(panel: DataFrame) -> DataFrame:
     """Each row's revenue growth, with missing revenue filled and as it stands."""
     layout = Layout.of(panel)
-    series = with_growth(with_growth(layout.histories(panel), name="revenue_yoy_unfilled", fill=False))
-    return series.rows.select(*layout.columns, "revenue_yoy", "revenue_yoy_unfilled")
+    series = layout.histories(panel)
+    both = with_growth(series.widened(with_growth(series).rows), name="revenue_yoy_unfilled", fill=False)
+    return both.rows.select(*layout.columns, "revenue_yoy", "revenue_yoy_unfilled")
 
 
 def growth_statistics(panel: DataFrame, measure: str = "revenue_mm", layout: Layout | None = None) -> DataFrame:
@@ -121,20 +121,19 @@ def judge_growth(
 
 
 def calendar_growth(panel: DataFrame) -> DataFrame:
-    """Revenue growth against the same quarter a year earlier, each key represented by its last row.
+    """Revenue growth against the same quarter a year earlier, each key by its highest ``row_id``.
 
     ``base_shifted`` marks the keys for which counting four rows back lands on another quarter.
     """
-    placed = Layout.of(panel).histories(panel).sequenced("_sequence")
-    rows = placed.shifted(PERIODS_PER_YEAR, _base_quarter="coalesce(quarter, '')").rows
+    rows = Layout.of(panel).histories(panel).shifted(PERIODS_PER_YEAR, _base_quarter="coalesce(quarter, '')").rows
     year_earlier = f"_number RANGE BETWEEN {PERIODS_PER_YEAR} PRECEDING AND {PERIODS_PER_YEAR} PRECEDING"
     return (
         rows.where(is_well_formed("quarter"))
         .groupBy("ticker", "quarter")
         .agg(
             *named(
-                revenue_mm=present("max_by(revenue_mm, _sequence)"),
-                _base_quarter="max_by(_base_quarter, _sequence)",
+                revenue_mm=present("max_by(revenue_mm, row_id)"),
+                _base_quarter="max_by(_base_quarter, row_id)",
                 _number=quarter_number("quarter"),
             )
         )

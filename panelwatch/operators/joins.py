@@ -28,14 +28,14 @@ def asof_join(rows: DataFrame, history: DataFrame, by: str, on: str) -> DataFram
     Both sides hold at most one row per ``by`` and date ``on``, so the calendar bounds each key.
     They are sorted together and the last match is carried forward; no pairs of rows are formed.
     """
-    added = ", ".join(quoted(name) for name in history.columns if name not in (by, on))
+    own, added = (", ".join(quoted(name) for name in side.columns if name not in (by, on)) for side in (rows, history))
     by, on = quoted(by), quoted(on)
-    timeline = rows.selectExpr(by, on, "struct(*) AS _row", "NULL AS _match").union(
+    timeline = rows.selectExpr(by, on, f"struct({own}) AS _row", "NULL AS _match").union(
         history.selectExpr(by, on, "NULL AS _row", f"struct({added}) AS _match")
     )
     so_far = f"PARTITION BY {by} ORDER BY {on}, _match IS NULL ROWS UNBOUNDED PRECEDING"
     return (
-        timeline.selectExpr("_row", f"last(_match, true) OVER ({so_far}) AS _match")
+        timeline.selectExpr(by, on, "_row", f"last(_match, true) OVER ({so_far}) AS _match")
         .where("_row IS NOT NULL")
-        .selectExpr("_row.*", "_match.*")
+        .selectExpr(by, on, "_row.*", "_match.*")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from panelwatch.functions.calendar import is_well_formed, quarter_number, quarter_text
 from panelwatch.functions.numbers import INFINITY, finite, nan_to_null
-from panelwatch.functions.sql import labels_where, named, quoted
+from panelwatch.functions.sql import labels_where, named, quoted, varies
 from panelwatch.operators.joins import lookup
 from panelwatch.operators.layout import Layout
 from panelwatch.schemas import KEY, MEASURES
@@ -58,7 +58,7 @@ def key_problems(panel: DataFrame, universe: DataFrame) -> DataFrame:
 def duplicate_conflicts(panel: DataFrame) -> DataFrame:
     """Per repeated key: its copies, how many versions they hold, and the measures they dispute."""
     versions = nan_to_null(panel).groupBy(*KEY, *MEASURES).agg(*named(copies="count(*)"))
-    disputed = {name: f"min({name}) < max({name}) OR count({name}) NOT IN (0, count(*))" for name in MEASURES}
+    disputed = {name: varies(name) for name in MEASURES}
     return (
         versions.groupBy(*KEY)
         .agg(*named(copies="sum(copies)", versions="count(*)", differing_fields=labels_where(disputed)))

@@ -32,7 +32,8 @@ def counts_by_type(report: DataFrame) -> DataFrame:
     return (
         report.groupBy("exception_type")
         .agg(*named(flags="count(*)"))
-        .selectExpr("*", "row_number() OVER (ORDER BY flags DESC, exception_type) AS place")
+        .selectExpr("posexplode(sort_array(collect_list(struct(-flags, exception_type, flags))))")
+        .selectExpr("col.exception_type", "col.flags", "pos + 1 AS place")
     )
 
 

@@ -139,11 +139,11 @@ def stale_price(min_consecutive: Threshold = MIN_CONSECUTIVE) -> Rule:
     length = _expression(min_consecutive)
 
     def prepare(series: Series) -> Series:
-        first_stale = f"min(if(run_length >= greatest({length}, 2), _sequence, NULL))"
+        first_stale = f"min(if(run_length >= greatest({length}, 2), row_order, NULL))"
         return (
-            with_price_runs(series.sequenced("_sequence"))
+            with_price_runs(series)
             .totals(series.order[:1], _first_stale=first_stale)
-            .with_columns(_stale=f"{_has_entity(series)} AND _sequence = _first_stale")
+            .with_columns(_stale=f"{_has_entity(series)} AND row_order = _first_stale")
         )
 
     return Rule(

@@ -7,7 +7,6 @@ which task gets a row: every row is processed, and any choice of cuts gives the
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,35 +25,36 @@ _STORED_BYTES_PER_ROW = 40
 _FEW_FILES = 32
 
 
-@dataclass(frozen=True)
-class Segments:
-    """Two expressions: whether a row's series is cut, and the number of the row's segment."""
-
-    is_cut: str
-    number: str
-
-
 def segment_rows(spark: SparkSession) -> int:
     """The intended number of rows per segment. A series is cut when it has about twice as many."""
     return int(spark.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
 
 
-def find_segments(rows: DataFrame, entity: Sequence[str], order: Sequence[str]) -> Segments | None:
-    """How to cut the long series among the rows, or None if each fits in one task."""
-    if is_small(rows):
-        return None
+def cut_long_series(
+    rows: DataFrame, entity: Sequence[str], order: Sequence[str]
+) -> tuple[DataFrame, DataFrame | None]:
+    """All rows with a ``_segment`` number, 0 in a series left whole, and the rows of those that were cut.
 
+    If every series fits in one task, the rows come back unchanged, with None.
+    """
+    if is_small(rows):
+        return rows, None
     size = segment_rows(rows.sparkSession)
     series_id = f"xxhash64({', '.join(map(quoted, entity))})"
     lengths = _long_series(rows, series_id, size)
     if not lengths:
-        return None
+        return rows, None
 
-    is_cut = f"{series_id} IN ({', '.join(f'{value}L' for value in lengths)})"
+    is_long = f"{series_id} IN ({', '.join(f'{value}L' for value in lengths)})"
     key = _sort_key(series_id, order)
-    size = max(size, sum(lengths.values()) / MAX_SEGMENTS)
-    count, cuts = _cut_points(rows.where(is_cut), key, size)
-    return Segments(is_cut, f"if({is_cut}, {_cuts_passed(key, cuts, count)}, 0)")
+    keys = rows.where(is_long).selectExpr(f"{key} AS key")
+    count, cuts = _cut_points(keys, max(size, sum(lengths.values()) / MAX_SEGMENTS))
+    segmented = (
+        rows.selectExpr("*", f"if({is_long}, CAST({key} AS {keys.dtypes[0][1]}), NULL) AS _sort_key")
+        .selectExpr("*", f"if(_sort_key IS NULL, 0, 1 + {_cuts_passed('_sort_key', cuts, count)}) AS _segment")
+        .drop("_sort_key")
+    )
+    return segmented, segmented.where(is_long)
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -92,12 +92,11 @@ def _sort_key(series_id: str, order: Sequence[str]) -> str:
     return record(**fields)
 
 
-def _cut_points(rows: DataFrame, key: str, size: float) -> tuple[int, str]:
+def _cut_points(keys: DataFrame, size: float) -> tuple[int, str]:
     """The number of cuts, and their sorted keys as a constant that a retried task sees unchanged."""
     rate = _draw_rate(size)
     step = max(1, int(rate * size))
-    drawn = rows.selectExpr(f"{key} AS key").sample(rate, seed=2)
-    cuts = drawn.selectExpr(
+    cuts = keys.sample(rate, seed=2).selectExpr(
         f"filter(sort_array(collect_list(key)), (cut, i) -> (i + 1) % {step} = 0) AS cuts"
     )
     count, text = cuts.selectExpr("size(cuts)", "to_json(cuts)").first()

@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from panelwatch.functions.sql import aliased, literal, named, quoted, record
 from panelwatch.operators.joins import lookup
-from panelwatch.operators.segments import find_segments, is_small
+from panelwatch.operators.segments import cut_long_series, is_small
 from panelwatch.session import checkpoint
 
 _SO_FAR = "ROWS UNBOUNDED PRECEDING"
+_WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 # How a running aggregate within a segment combines with its value over the earlier segments.
@@ -49,11 +50,13 @@ class Series:
     @classmethod
     def of(cls, rows: DataFrame, entity: Sequence[str], order: Sequence[str]) -> Series:
         """Measure the entities of a deterministic DataFrame, and cut the long ones."""
-        segments = find_segments(rows, entity, order)
-        if segments is None:
-            return cls(rows, tuple(entity), tuple(order))
-        rows = rows.selectExpr("*", f"{segments.number} AS _segment")
-        return cls(rows, tuple(entity), tuple(order), rows.where(segments.is_cut))
+        rows, cut_rows = cut_long_series(rows, entity, order)
+        return cls(rows, tuple(entity), tuple(order), cut_rows)
+
+    @property
+    def is_cut(self) -> str:
+        """An expression that tells whether a row's entity is cut into segments."""
+        return "false" if self.cut_rows is None else "_segment > 0"
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Series:
         """Apply a step that works row by row and keeps all columns, such as a filter."""
@@ -77,6 +80,10 @@ class Series:
         kept = dict.fromkeys((*columns, *self._segment_key, *self.order))
         return self.transform(lambda rows: rows.selectExpr(*map(quoted, kept), *aliased(**expressions)))
 
+    def gathered(self) -> Series:
+        """Shuffle by entity now, so that a first window over finer groups does not cause a shuffle of its own."""
+        return replace(self, rows=self.rows.repartition(*map(quoted, self._segment_key)))
+
     def widened(self, rows: DataFrame) -> Series:
         """This series over its own rows plus new columns, which later methods pass on but cannot read.
 
@@ -90,11 +97,6 @@ class Series:
             return replace(self, order=tuple(order))
         return Series.of(checkpoint(self.rows.drop("_segment")), self.entity, order)
 
-    def sequenced(self, name: str) -> Series:
-        """Add a number that rises from row to row, not always by one. It needs no summary."""
-        start = "0L" if self.cut_rows is None else "shiftleft(bigint(_segment), 32)"
-        return self.with_columns(**{name: f"{start} + row_number() {self._along()}"})
-
     def numbered(self, name: str) -> Series:
         """Add each row's position in its series, counted from 1."""
         return self.running(**{name: ("sum", "1L")})
@@ -112,92 +114,70 @@ class Series:
             combined[name] = _COMBINE[function].format(quoted(name), f"_carry.{quoted(name)}")
         return series._corrected(self._per_segment(**calls), record(**earlier), combined)
 
-    def filled(self, name: str, value: str) -> Series:
-        """Add the value, or where it is null the nearest earlier one that is not."""
-        series = self.with_columns(**{name: f"last({value}, true) {self._along(_SO_FAR)}"})
+    def filled(self, value: str, /, **offsets: int) -> Series:
+        """Add the last non-null value as of this row (offset 0), or as of so many rows earlier."""
+        frames = {name: f"ROWS BETWEEN UNBOUNDED PRECEDING AND {n} PRECEDING" for name, n in offsets.items()}
+        known = self.with_columns(_known=value)
+        series = known.with_columns(
+            **{name: f"last(_known, true) {self._along(frame)}" for name, frame in frames.items()}
+        ).without("_known")
         if self.cut_rows is None:
             return series
 
-        place = ", ".join(f"{column} IS NULL, {column}" for column in map(quoted, self.order))
-        return series._corrected(
-            self._per_segment(_last=f"max_by({value}, if(({value}) IS NULL, NULL, struct({place})))"),
-            f"last(_last, true) {self._across(_BEFORE)}",
-            {name: f"coalesce({quoted(name)}, _carry)"},
-        )
+        steps = max(1, *offsets.values())
+        tails = known._tails(f"last(_known, true) {self._along(_SO_FAR)}", steps)
+        tails = tails.withColumn("_value", F.expr(f"last(_value, true) {self._across_tails(frame=_SO_FAR)}"))
+        inherited = {
+            name: f"coalesce({quoted(name)}, element_at(_carry, least(_place - {n} - 1, -1)))"
+            for name, n in offsets.items()
+        }
+        return series._with_predecessors(tails, steps, inherited)
 
     def shifted(self, offset: int, /, **values: str) -> Series:
         """Add the values of the row ``offset`` places earlier, or later if it is negative."""
-        steps, backward = abs(offset), offset < 0
-        along = self._along(backward=backward)
         series = self.with_columns(
-            **{name: f"lag({value}, {steps}) {along}" for name, value in values.items()}
+            **{name: f"lag({value}, {offset}) {self._along()}" for name, value in values.items()}
         )
         if self.cut_rows is None:
             return series
 
-        # Among the last few rows of every segment, the rows before a segment's own are its true predecessors.
-        tails = self.cut_rows.selectExpr(
-            "*",
-            f"{record(**values)} AS _values",
-            f"row_number() {self._along(backward=not backward)} AS _from_end",
-        ).where(f"_from_end <= {steps}")
-        across = _over(self.entity, f"_segment {'DESC' if backward else 'ASC'}, _from_end DESC")
-        predecessors = ", ".join(f"lag(_values, {steps - step}) {across}" for step in range(steps))
-        starts = tails.selectExpr(
-            "*", f"array({predecessors}) AS _before", f"lag(_segment) {across} AS _previous_segment"
-        ).where("_previous_segment <> _segment")
-        return (
-            series.with_columns(_place=f"row_number() {along}")
-            ._corrected(
-                starts,
-                "_before",
-                {name: f"coalesce({quoted(name)}, get(_carry, _place - 1).{quoted(name)})" for name in values},
-            )
-            .without("_place")
-        )
+        steps, backward = abs(offset), offset < 0
+        tails = self._tails(record(**values), steps, backward)
+        inherited = {name: f"coalesce({quoted(name)}, get(_carry, _place - 1).{quoted(name)})" for name in values}
+        return series._with_predecessors(tails, steps, inherited, backward)
 
     def runs(self, value: str) -> Series:
-        """Add ``run_no`` and ``run_length`` for stretches of equal values. A null stands alone."""
-        series = (
-            self.with_columns(_starts=f"({value} = lag({value}) {self._along()}) IS NOT TRUE")
-            .with_columns(run_no=f"count_if(_starts) {self._along(_SO_FAR)}")
-            .with_columns(run_length=f"count(*) {_over((*self._segment_key, 'run_no'))}")
-            .without("_starts")
-        )
-        if self.cut_rows is None:
-            return series
+        """Add ``run_no`` and ``run_length`` for stretches of equal values; a null stands alone.
 
-        edges = series._per_segment(
-            _runs="max(run_no)",
-            _first_value=f"min_by({value}, run_no)",
-            _last_value=f"max_by({value}, run_no)",
-            _first_length="min_by(run_length, run_no)",
-            _last_length="max_by(run_length, run_no)",
-        )
-        whole_runs = (
-            edges.selectExpr("*", f"(_first_value = lag(_last_value) {self._across()}) IS TRUE AS _continues")
-            .selectExpr("*", f"sum(_runs - int(_continues)) {self._across(_SO_FAR)} - _runs AS _offset")
-            .selectExpr(
-                "*", "stack(2, 1L, if(_runs > 1, _first_length, 0L), _runs, _last_length) AS (_run, _piece)"
+        Also adds ``row_order``, a number that rises from row to row, though not always by one.
+        """
+        along, so_far = self._along(), self._along(_SO_FAR)
+        origin = "0L" if self.cut_rows is None else "shiftleft(bigint(_segment), 32)"
+        series = (
+            self.with_columns(_value=value)
+            .with_columns(
+                row_order=f"{origin} + row_number() {along}",
+                _before=f"lag(_value) {along}",
+                _after=f"lead(_value) {along}",
+            )
+            .with_columns(_start="if(_value = _before, NULL, row_order)", _end="if(_value = _after, NULL, row_order)")
+            .with_columns(
+                run_no=f"count(_start) {so_far}",
+                run_length=f"coalesce(_end, lead(_end) IGNORE NULLS {along}) - max(_start) {so_far} + 1",
             )
-            .selectExpr("*", "_offset + _run AS _run_no")
-            .selectExpr("*", f"sum(_piece) {_over((*self.entity, '_run_no'))} AS _length")
-            .groupBy(*map(quoted, self._segment_key), "_offset", "_runs")
-            .agg(*named(_first="min_by(_length, _run)", _last="max_by(_length, _run)"))
         )
-        edge_length = "CASE run_no WHEN 1 THEN _carry._first WHEN _carry._runs THEN _carry._last END"
-        return series._corrected(
-            whole_runs,
-            "struct(_offset, _runs, _first, _last)",
-            {
+        if self.cut_rows is not None:
+            edge_length = "CASE run_no WHEN 1 THEN _carry._first WHEN _carry._runs THEN _carry._last END"
+            whole = {
                 "run_no": "run_no + coalesce(_carry._offset, 0)",
                 "run_length": f"coalesce({edge_length}, run_length)",
-            },
-        )
+            }
+            series = series._corrected(series._edge_runs(), "struct(_offset, _runs, _first, _last)", whole)
+        return series.without("_value", "_before", "_after", "_start", "_end")
 
     def totals(self, within: Sequence[str] = (), /, **aggregates: str) -> Series:
         """Add aggregates of the whole series, or of its adjacent rows that agree on ``within``."""
-        group = _over((*self._segment_key, *within))
+        group = _over((*self._segment_key, *within)) if within else self._along(_WHOLE)
         series = self.with_columns(**{name: f"{call} {group}" for name, call in aggregates.items()})
         if self.cut_rows is None:
             return series
@@ -243,6 +223,56 @@ class Series:
     def _per_segment(self, /, **aggregates: str) -> DataFrame:
         return self.cut_rows.groupBy(*map(quoted, self._segment_key)).agg(*named(**aggregates))
 
+    def _across_tails(self, backward: bool = False, frame: str = "") -> str:
+        """The window over the :meth:`_tails` of one entity's segments."""
+        return _over(self.entity, f"_segment {'DESC' if backward else 'ASC'}, _from_end DESC", frame)
+
+    def _tails(self, value: str, steps: int, backward: bool = False) -> DataFrame:
+        """The value, as ``_value``, on the last ``steps`` rows of each segment."""
+        place = map(quoted, (*self._segment_key, *self.order))
+        return (
+            self.cut_rows.selectExpr(*place, f"{value} AS _value")
+            .selectExpr("*", f"row_number() {self._along(backward=not backward)} AS _from_end")
+            .where(f"_from_end <= {steps}")
+        )
+
+    def _with_predecessors(
+        self, tails: DataFrame, steps: int, columns: dict[str, str], backward: bool = False
+    ) -> Series:
+        """Rewrite columns from a row's ``_place`` in its segment and the values just before that segment.
+
+        Among the tails, the rows before a segment's own are its true predecessors, even if they
+        lie in several short segments. ``_carry`` lists their values, the nearest last.
+        """
+        across = self._across_tails(backward)
+        before = ", ".join(f"lag(_value, {steps - step}) {across}" for step in range(steps))
+        starts = tails.selectExpr("*", f"array({before}) AS _before", f"lag(_segment) {across} AS _previous")
+        place = f"row_number() {self._along()}"
+        if backward:
+            place = f"int(count(*) {self._along(_WHOLE)}) + 1 - {place}"
+        placed = self.with_columns(_place=place)
+        return placed._corrected(starts.where("_previous <> _segment"), "_before", columns).without("_place")
+
+    def _edge_runs(self) -> DataFrame:
+        """Per segment: the runs that start before it, and the whole lengths of its first and last run."""
+        edges = self._per_segment(
+            _runs="max(run_no)",
+            _first_value="min_by(_value, run_no)",
+            _last_value="max_by(_value, run_no)",
+            _first_length="min_by(run_length, run_no)",
+            _last_length="max_by(run_length, run_no)",
+        )
+        pieces = "stack(2, 1L, if(_runs > 1, _first_length, 0L), _runs, _last_length) AS (_run, _piece)"
+        return (
+            edges.selectExpr("*", f"(_first_value = lag(_last_value) {self._across()}) IS TRUE AS _continues")
+            .selectExpr("*", f"sum(_runs - int(_continues)) {self._across(_SO_FAR)} - _runs AS _offset")
+            .selectExpr("*", pieces)
+            .selectExpr("*", "_offset + _run AS _run_no")
+            .selectExpr("*", f"sum(_piece) {_over((*self.entity, '_run_no'))} AS _length")
+            .groupBy(*map(quoted, self._segment_key), "_offset", "_runs")
+            .agg(*named(_first="min_by(_length, _run)", _last="max_by(_length, _run)"))
+        )
+
     def _corrected(
         self, summary: DataFrame, carry: str, columns: dict[str, str], key: Sequence[str] | None = None
     ) -> Series:

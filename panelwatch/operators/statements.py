@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from panelwatch.functions.calendar import quarter_of
 from panelwatch.functions.numbers import present
-from panelwatch.functions.sql import aliased, literal, named
+from panelwatch.functions.sql import aliased, literal, named, varies
+from panelwatch.operators.joins import lookup
 from panelwatch.operators.series import Series, settled
 
 PERIOD = ("ticker", "period_end")
@@ -86,11 +87,12 @@ def label_quarters(periods: DataFrame) -> DataFrame:
 
 def restatements(statements: DataFrame) -> DataFrame:
     """Each pull that restated, filled or blanked a cell, beside the pull before it."""
-    pulls = (
-        statements.where("period_end IS NOT NULL")
-        .groupBy(*CELL, "pulled_at")
-        .agg(*named(new_value=f"max({present('value')})"))
+    cells = statements.where("period_end IS NOT NULL").selectExpr(
+        *CELL, "pulled_at", f"{present('value')} AS new_value"
     )
+    # Few cells ever change, and an aggregation finds them without putting any pulls in order.
+    changing = cells.groupBy(*CELL).agg(*named(changes=varies("new_value"))).where("changes")
+    pulls = lookup(cells, changing, CELL, "left_semi").distinct()
     return (
         Series.of(settled(pulls), CELL, ["pulled_at"])
         .shifted(1, previous_pulled_at="pulled_at", old_value="new_value")

@@ -35,6 +35,11 @@ def status_table(spark: SparkSession, output_dir: str) -> Table:
     return Table(spark, f"{output_dir}/ingest_status")
 
 
+def pull_record_table(spark: SparkSession, output_dir: str) -> Table:
+    """The row count and latest ``pulled_at`` of the last ingestion, by which it can be reproduced."""
+    return Table(spark, f"{output_dir}/pull_record")
+
+
 def ingest_to_csv(vendor: VendorData, output_dir: str) -> DataFrame:
     """Save the standardized panel as CSV, with each ticker's status and a record of the pull.
 
@@ -48,7 +53,7 @@ def ingest_to_csv(vendor: VendorData, output_dir: str) -> DataFrame:
         lambda: status.replace(ingest_status(vendor.universe, vendor.company_info, vendor.statements)),
     )
     pulls = vendor.statements.select("pulled_at").union(vendor.price_bars.select("pulled_at"))
-    Table(spark, f"{output_dir}/pull_record").replace(
+    pull_record_table(spark, output_dir).replace(
         status.read()
         .selectExpr("coalesce(sum(quarters), 0) AS row_count")
         .withColumn("latest_pulled_at", pulls.selectExpr("max(pulled_at)").scalar())

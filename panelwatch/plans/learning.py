@@ -13,6 +13,9 @@ from panelwatch.schemas import KEY
 from panelwatch.session import checkpoint
 from panelwatch.sources.table import Table
 
+# Verdicts on this quarter and later ones are held out from training, unless the caller says otherwise.
+TEST_FROM = "2024Q1"
+
 
 def score_anomalies(panel: DataFrame, labels: DataFrame, output_dir: str) -> DataFrame:
     """Store the ``model``, ``scores`` and ``quality`` under ``anomaly``, and return the scores.
@@ -29,7 +32,7 @@ def score_anomalies(panel: DataFrame, labels: DataFrame, output_dir: str) -> Dat
     return scores.read()
 
 
-def classify_verdicts(panel: DataFrame, labels: DataFrame, output_dir: str, test_from: str) -> DataFrame:
+def classify_verdicts(panel: DataFrame, labels: DataFrame, output_dir: str, test_from: str = TEST_FROM) -> DataFrame:
     """Store the ``model``, ``scores`` and held-out ``quality`` under ``classifier``, and return the scores."""
     spark, folder = panel.sparkSession, f"{output_dir}/classifier"
     keys = checkpoint(verdicts.examples(row_features(panel), labels, test_from))

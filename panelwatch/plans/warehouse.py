@@ -43,9 +43,9 @@ def vendor_panel_table(spark: SparkSession, output_dir: str) -> Table:
     return warehouse_table(spark, output_dir, "vendor_panel", VENDOR_PANEL, PERIOD)
 
 
-def report_table(spark: SparkSession, output_dir: str) -> Table:
+def report_table(spark: SparkSession, output_dir: str, name: str = "report") -> Table:
     """The stored flags. No rule looks beyond one ticker, so they are replaced ticker by ticker."""
-    return Table(spark, f"{output_dir}/report", key=["ticker"])
+    return Table(spark, f"{output_dir}/{name}", key=["ticker"])
 
 
 def store_panel(
@@ -92,7 +92,8 @@ def merge_and_rejudge(
     the report moves on, so a stop in between loses nothing.
     """
     spark = panel.sparkSession
-    report, changes = report_table(spark, output_dir), Table(spark, f"{output_dir}/flag_changes")
+    report = report_table(spark, output_dir, "merged_report")
+    changes = Table(spark, f"{output_dir}/flag_changes")
     if not report.exists():
         report.replace(find_flags(seed_merged_panel(panel, output_dir).read(), rules))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelwatch.operators import reports
+from panelwatch.operators import charts, reports
 from panelwatch.operators.flags import exception_report
 from panelwatch.queries.rules import FLAGS_SQL
 from panelwatch.queries.series import CLEAN_PANEL_SQL, QUARTER_NUMBER_SQL, WELL_FORMED_SQL
@@ -81,6 +81,16 @@ FLAGGED_TRENDS_SQL = f"""
                GROUP BY ALL) USING (ticker, quarter)"""
 
 
+def trend_charts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """One SVG chart per flagged company: revenue and net income, with flagged quarters marked."""
+    return charts.trend_charts(flagged_trends(spark, input_dir))
+
+
+def exception_heatmap(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The exception matrix of all companies as pages of an SVG heatmap."""
+    return charts.heatmap_pages(exception_matrix(spark, input_dir))
+
+
 def exception_rates(spark: SparkSession, input_dir: str) -> DataFrame:
     """The percentage of records flagged by sector and quarter, with subtotals."""
     return reports.exception_rates(read_panel(spark, input_dir), read_table(spark, input_dir, "company_info"))

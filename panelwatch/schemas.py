@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     DataType,
     DateType,
@@ -114,6 +114,12 @@ def check_schema(actual: StructType, declared: StructType, table: str = "table")
         raise SchemaError(f"{table} does not match its declared schema: {'; '.join(problems)}")
 
 
+def empty_table(spark: SparkSession, declared: StructType) -> DataFrame:
+    """No rows under the declared schema, in a form that the optimizer knows to be empty."""
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in declared)
+    return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+
+
 def conform(rows: DataFrame, declared: StructType) -> DataFrame:
     """Exactly the declared columns, in their order and types, after :func:`check_schema`."""
     check_schema(rows.schema, declared)

@@ -6,11 +6,13 @@ A delivery has to be judged more strictly, so fields and numbers are matched by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from panelwatch.functions.numbers import present
-from panelwatch.functions.sql import aliased, labels_where, literal
+from panelwatch.functions.sql import aliased, labels_where, literal, named
+from panelwatch.operators.joins import lookup
 from panelwatch.schemas import KEY, MEASURES, PANEL_COLUMNS
+from panelwatch.session import checkpoint
 
 HEADER = ",".join(PANEL_COLUMNS)
 
@@ -19,6 +21,30 @@ _FIELD = r'\G("(?:[^"]++|"")*+"|(?!")[^,]*+),'
 _MEASURE = r"\A *+(?:NaN|-?inf|[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)? *+\z"
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of delivered files, with ``line_id`` counting them by file name and then position.
+
+    Large files are read in parallel blocks. Only one count per block is put in order, not the lines.
+    """
+    block = ("file_path", "block_start")
+    lines = checkpoint(
+        spark.read.text(path).selectExpr(
+            "_metadata.file_path",
+            "_metadata.file_name",
+            "_metadata.file_block_start AS block_start",
+            "monotonically_increasing_id() AS tick",
+            "value AS line",
+        )
+    )
+    earlier_lines = f"sum(lines) OVER (ORDER BY {', '.join(block)}) - lines"
+    offsets = (
+        lines.groupBy(*block)
+        .agg(*named(lines="count(*)", first_tick="min(tick)"))
+        .selectExpr(*block, f"{earlier_lines} - first_tick + 1 AS offset")
+    )
+    return lookup(lines, offsets, block).selectExpr("tick + offset AS line_id", "file_name", "line")
+
+
 def parse_panel_lines(lines: DataFrame) -> DataFrame:
     """Add ``status``, ``cause`` and the nine panel columns to each line but blank ones and headers.
 

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from panelwatch.functions.sql import named, quoted
 from panelwatch.operators.joins import lookup
-from panelwatch.schemas import conform
+from panelwatch.schemas import conform, empty_table
 from panelwatch.sources.files import MARK_SUCCESS, Files
 
 # After this many merges the table is written out in full again, so that reading stays cheap.
@@ -49,7 +49,7 @@ class Table:
         if not versions:
             if self.schema is None:
                 raise FileNotFoundError(f"no complete table in {self.path}")
-            return self.spark.createDataFrame([], self.schema)
+            return empty_table(self.spark, self.schema)
         full, *changes = map(self._read_version, versions)
         return self._overlay(full, changes) if changes else full
 

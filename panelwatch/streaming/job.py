@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from panelwatch.session import cached
@@ -40,7 +41,7 @@ def each_batch(
 ) -> DataStreamWriter:
     """Hand each batch of new or changed rows to ``apply``, which must be safe to repeat after a stop."""
     writer = checkpointed(rows, output_dir, name).outputMode("update")
-    return writer.foreachBatch(lambda batch, _: apply(batch))
+    return writer.foreachBatch(lambda batch, _: apply(_in_session(rows.sparkSession, batch)))
 
 
 def cached_batch(batch: DataFrame) -> AbstractContextManager[DataFrame]:
@@ -53,3 +54,13 @@ def merging_job(changes: DataFrame, output_dir: str, name: str, key: Sequence[st
     """Mirror a streaming aggregation in the table ``name``, writing only the rows that changed."""
     table = Table(changes.sparkSession, f"{output_dir}/{name}", changes.schema, key)
     return StreamJob(each_batch(changes, output_dir, name, table.merge), table.read)
+
+
+def _in_session(spark: SparkSession, batch: DataFrame) -> DataFrame:
+    """The batch in the caller's session. A stream's own has adaptive execution, and so skew handling, off."""
+    view = f"batch_{uuid.uuid4().hex}"
+    batch.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

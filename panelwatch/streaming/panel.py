@@ -12,7 +12,7 @@ from panelwatch.operators.layout import Layout
 from panelwatch.operators.rules import ROW_RULES, STANDARD_RULES, Rule
 from panelwatch.operators.updates import resolve_updates
 from panelwatch.plans.warehouse import apply_resolved, rejudge, report_table, seed_merged_panel, warehouse_table
-from panelwatch.schemas import KEY, REPORT, STORED_PANEL
+from panelwatch.schemas import KEY, REPORT, STORED_PANEL, empty_table
 from panelwatch.streaming.job import StreamJob, cached_batch, checkpointed, each_batch, merging_job
 
 
@@ -59,7 +59,7 @@ def exception_report_job(rows: DataFrame, output_dir: str, rules: Rules = STANDA
     """
     spark = rows.sparkSession
     received = warehouse_table(spark, output_dir, "received_panel", STORED_PANEL, ("row_id",))
-    report = report_table(spark, output_dir)
+    report = report_table(spark, output_dir, "received_report")
 
     def judge_batch(batch: DataFrame) -> None:
         received.merge(batch)
@@ -67,6 +67,6 @@ def exception_report_job(rows: DataFrame, output_dir: str, rules: Rules = STANDA
         report.merge(rejudge(received.read(), tickers, rules), cleared=tickers)
 
     def read() -> DataFrame:
-        return report.read().selectExpr(*REPORT.names) if report.exists() else spark.createDataFrame([], REPORT)
+        return report.read().selectExpr(*REPORT.names) if report.exists() else empty_table(spark, REPORT)
 
     return StreamJob(each_batch(rows, output_dir, "report", judge_batch), read)
