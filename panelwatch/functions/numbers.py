@@ -44,14 +44,14 @@ def fixed_point(value: str, decimals: int) -> str:
     """The value as text with a fixed number of decimals and no thousands separators.
 
     The exact binary value decides the last digit, with ties to even; infinity prints as ``inf``.
-    ``format_number`` alone stops at 17 significant digits, so the whole part of a large value goes
+    ``format_number`` alone stops at 17 significant digits, so the bulk of a large value goes
     through a bigint. Past that type's range, digits after the 17th print as zeros.
     """
     pattern = "0." + "0" * decimals if decimals else "0"
     ordinary = f"replace(format_number({value}, '{pattern}'), '∞', 'inf')"
-    whole = f"CAST(bigint({value}) AS decimal(19, 0))"
-    fraction = f"CAST(format_number(({value}) % 1, '{pattern}') AS decimal({decimals + 1}, {decimals}))"
-    return f"if(abs({value}) > 1e12 AND abs({value}) < 9e18, string({whole} + {fraction}), {ordinary})"
+    even = f"CAST(bigint({value}) DIV 2 * 2 AS decimal(19, 0))"
+    rest = f"CAST(format_number(({value}) % 2, '{pattern}') AS decimal({decimals + 1}, {decimals}))"
+    return f"if(abs({value}) > 1e12 AND abs({value}) < 9e18, string({even} + {rest}), {ordinary})"
 
 
 def nan_to_null(rows: DataFrame) -> DataFrame:

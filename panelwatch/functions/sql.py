@@ -17,7 +17,8 @@ def quoted(name: str) -> str:
 def literal(value: str | float | date) -> str:
     """A Python value as a constant. Floats stay doubles, and times carry no zone."""
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        # Unescaped, ``${name}`` would be replaced by a Spark setting even inside quotes.
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
     if isinstance(value, datetime):
         return f"TIMESTAMP_NTZ '{value.isoformat()}'"
     if isinstance(value, date):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwatch.schemas import INPUTS, check_schema
+from panelwatch.sources.files import Files
 
 PANEL_TABLE = "quarterly_financials"
 
@@ -26,7 +27,10 @@ def read_panel(spark: SparkSession, input_dir: str) -> DataFrame:
 def check_tables(spark: SparkSession, input_dir: str, *tables: str) -> None:
     """Fail early if the files lack declared columns, which would otherwise be read as all null."""
     for table in tables:
-        check_schema(spark.read.parquet(table_path(input_dir, table)).schema, INPUTS[table], table)
+        path = table_path(input_dir, table)
+        if not Files(spark).exists(path):
+            raise FileNotFoundError(f"the input table {path} does not exist")
+        check_schema(spark.read.parquet(path).schema, INPUTS[table], table)
 
 
 def stream_table(

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
+from contextlib import AbstractContextManager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from panelwatch.schemas import INPUTS, STORED_PANEL
+from panelwatch.sources.table import Table
 
 NAN, INF = math.nan, math.inf
 
@@ -64,7 +67,9 @@ def write_inputs(folder: Path, **tables: list[dict]) -> str:
     for table, rows in tables.items():
         files = folder / f"{table}.parquet"
         files.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(rows, INPUTS[table]), files / f"{len(list(files.iterdir())):03d}.parquet")
+        # Spark ignores names that start with an underscore, so no stream sees the file half written.
+        pq.write_table(arrow_table(rows, INPUTS[table]), files / "_arriving")
+        (files / "_arriving").rename(files / f"{len(list(files.iterdir())):03d}.parquet")
     return str(folder)
 
 
@@ -105,3 +110,19 @@ def assert_matches_sql(result: DataFrame, sql: str, input_dir: str) -> list[tupl
     assert result.columns == columns
     assert_same_rows(rows_of(result), expected)
     return expected
+
+
+class Stopped(Exception):
+    """Stands in for the loss of the process that runs a job."""
+
+
+def stopping_at(table_name: str) -> AbstractContextManager:
+    """Within this context, a job stops just as it is about to write the named table."""
+    write = Table._write
+
+    def write_or_stop(table: Table, *arguments) -> None:
+        if Path(table.path).name == table_name:
+            raise Stopped(table_name)
+        write(table, *arguments)
+
+    return patch.object(Table, "_write", write_or_stop)
