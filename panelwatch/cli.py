@@ -47,7 +47,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     try:
         args.command(SparkSession.getActiveSession() or build_session(args.master), args)
-    except (SchemaError, FileNotFoundError) as error:
+    except (SchemaError, FileNotFoundError, FileExistsError) as error:
         parser.exit(1, f"error: {error}\n")
 
 

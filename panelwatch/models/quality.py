@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from panelwatch.functions.sql import named
-from panelwatch.operators.series import Series, settled
+from panelwatch.operators.segments import settled
+from panelwatch.operators.series import Series
 from panelwatch.schemas import KEY
 
 

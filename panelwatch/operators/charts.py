@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from panelwatch.functions.calendar import is_well_formed, quarter_number
 from panelwatch.functions.numbers import finite
 from panelwatch.functions.sql import literal, named, quoted
-from panelwatch.operators.series import Series, settled
+from panelwatch.operators.segments import settled
+from panelwatch.operators.series import Series
 
 COMPANIES_PER_PAGE = 40
 

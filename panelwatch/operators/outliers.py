@@ -16,7 +16,8 @@ from panelwatch.operators.growth import (
 )
 from panelwatch.operators.layout import Layout
 from panelwatch.operators.reports import with_sector
-from panelwatch.operators.series import Series, settled
+from panelwatch.operators.segments import settled
+from panelwatch.operators.series import Series
 
 # The factor that makes the median absolute deviation of normal data equal its standard deviation.
 MAD_TO_SD = 1.4826

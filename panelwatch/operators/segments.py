@@ -1,7 +1,8 @@
 """Find the series that are too long for one task, and cut them into consecutive segments.
 
 Like Spark's range partitioning, this takes its cut points from a sample. The sample decides only
-which task gets a row: every row is processed, and any choice of cuts gives the same results.
+which task gets a row: every row is processed, and any choice of cuts gives the same results. Rows
+that tie on every order column stay together, so the order should end in a unique column.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwatch.functions.sql import literal, named, quoted, record
+from panelwatch.session import checkpoint
 from panelwatch.sources.files import Files
 
 SEGMENT_ROWS_SETTING = "spark.panelwatch.segmentRows"
@@ -22,12 +24,6 @@ MAX_SEGMENTS = 16_384
 
 _DRAWS_PER_SEGMENT = 16
 _STORED_BYTES_PER_ROW = 40
-_FEW_FILES = 32
-
-
-def segment_rows(spark: SparkSession) -> int:
-    """The intended number of rows per segment. A series is cut when it has about twice as many."""
-    return int(spark.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
 
 
 def cut_long_series(
@@ -37,32 +33,36 @@ def cut_long_series(
 
     If every series fits in one task, the rows come back unchanged, with None.
     """
-    if is_small(rows):
-        return rows, None
-    size = segment_rows(rows.sparkSession)
     series_id = f"xxhash64({', '.join(map(quoted, entity))})"
-    lengths = _long_series(rows, series_id, size)
+    size = _segment_rows(rows.sparkSession)
+    lengths = {} if _is_small(rows) else _long_series(rows, series_id, size)
     if not lengths:
         return rows, None
 
     is_long = f"{series_id} IN ({', '.join(f'{value}L' for value in lengths)})"
     key = _sort_key(series_id, order)
     keys = rows.where(is_long).selectExpr(f"{key} AS key")
-    count, cuts = _cut_points(keys, max(size, sum(lengths.values()) / MAX_SEGMENTS))
-    segmented = (
-        rows.selectExpr("*", f"if({is_long}, CAST({key} AS {keys.dtypes[0][1]}), NULL) AS _sort_key")
-        .selectExpr("*", f"if(_sort_key IS NULL, 0, 1 + {_cuts_passed('_sort_key', cuts, count)}) AS _segment")
-        .drop("_sort_key")
-    )
+    key_type = keys.dtypes[0][1]
+    cuts = _cut_points(keys, max(size, sum(lengths.values()) / MAX_SEGMENTS))
+    keyed = rows.selectExpr("*", f"if({is_long}, CAST({key} AS {key_type}), NULL) AS _sort_key")
+    segmented = _with_segment(keyed, cuts, key_type).drop("_sort_key")
     return segmented, segmented.where(is_long)
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the rows come from a few files that together are smaller than a series worth cutting."""
-    spark, paths = rows.sparkSession, rows.inputFiles()
-    if not 0 < len(paths) <= _FEW_FILES:
-        return False
-    return sum(map(Files(spark).size, paths)) < 2 * segment_rows(spark) * _STORED_BYTES_PER_ROW
+def settled(rows: DataFrame) -> DataFrame:
+    """Compute costly rows once, since measuring and summarizing a large series reads them again."""
+    return rows if _is_small(rows) else checkpoint(rows)
+
+
+def _segment_rows(spark: SparkSession) -> int:
+    """The intended number of rows per segment. A series is cut when it has about twice as many."""
+    return int(spark.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
+
+
+def _is_small(rows: DataFrame) -> bool:
+    """Whether all the files behind the rows are together smaller than one series worth cutting."""
+    spark = rows.sparkSession
+    return Files(spark).reads_less_than(rows, 2 * _segment_rows(spark) * _STORED_BYTES_PER_ROW)
 
 
 def _draw_rate(size: float) -> float:
@@ -92,19 +92,19 @@ def _sort_key(series_id: str, order: Sequence[str]) -> str:
     return record(**fields)
 
 
-def _cut_points(keys: DataFrame, size: float) -> tuple[int, str]:
-    """The number of cuts, and their sorted keys as a constant that a retried task sees unchanged."""
+def _cut_points(keys: DataFrame, size: float) -> list[str]:
+    """Rising keys about ``size`` rows apart, as JSON. Being constants, they stay the same when a task is retried."""
     rate = _draw_rate(size)
     step = max(1, int(rate * size))
-    cuts = keys.sample(rate, seed=2).selectExpr(
-        f"filter(sort_array(collect_list(key)), (cut, i) -> (i + 1) % {step} = 0) AS cuts"
-    )
-    count, text = cuts.selectExpr("size(cuts)", "to_json(cuts)").first()
-    return count, f"sort_array(from_json({literal(text)}, {literal(cuts.dtypes[0][1])}))"
-
-
-def _cuts_passed(key: str, cuts: str, count: int) -> str:
-    """How many cuts are at or before the key, by binary search."""
-    strides = ", ".join(str(2**bit) for bit in reversed(range(max(count, 1).bit_length())))
-    advance = f"if(get({cuts}, _passed + _stride - 1) <= {key}, _passed + _stride, _passed)"
-    return f"aggregate(array({strides}), 0, (_passed, _stride) -> {advance})"
+    cuts = f"filter(sort_array(collect_list(key)), (cut, i) -> (i + 1) % {step} = 0)"
+    return keys.sample(rate, seed=2).selectExpr(f"transform({cuts}, cut -> to_json(cut))").first()[0]
+
+
+def _with_segment(rows: DataFrame, cuts: list[str], key_type: str) -> DataFrame:
+    """Number each ``_sort_key``'s segment from 1, by a binary search that finds one bit per step."""
+    rows = rows.withColumn("_segment", F.lit(0))
+    for bit in reversed(range(len(cuts).bit_length())):
+        middles = ",".join(cuts[2**bit - 1 :: 2 ** (bit + 1)])
+        middle = f"get(from_json({literal(f'[{middles}]')}, {literal(f'array<{key_type}>')}), _segment)"
+        rows = rows.withColumn("_segment", F.expr(f"2 * _segment + int(({middle} <= _sort_key) IS TRUE)"))
+    return rows.withColumn("_segment", F.expr("_segment + int(_sort_key IS NOT NULL)"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from panelwatch.functions.sql import aliased, literal, named, quoted, record
 from panelwatch.operators.joins import lookup
-from panelwatch.operators.segments import cut_long_series, is_small
+from panelwatch.operators.segments import cut_long_series
 from panelwatch.session import checkpoint
 
 _SO_FAR = "ROWS UNBOUNDED PRECEDING"
@@ -283,11 +283,6 @@ class Series:
         return self.transform(lambda rows: lookup(rows, carries, key).withColumns(rewritten).drop("_carry"))
 
 
-def settled(rows: DataFrame) -> DataFrame:
-    """Compute costly rows once, since measuring and summarizing a large series reads them again."""
-    return rows if is_small(rows) else checkpoint(rows)
-
-
 def _over(partition: Sequence[str], order: str = "", frame: str = "") -> str:
     ordering = f"ORDER BY {order}" if order else ""
     return f"OVER (PARTITION BY {', '.join(map(quoted, partition))} {ordering} {frame})"

@@ -8,7 +8,8 @@ from panelwatch.functions.calendar import quarter_of
 from panelwatch.functions.numbers import present
 from panelwatch.functions.sql import aliased, literal, named, varies
 from panelwatch.operators.joins import lookup
-from panelwatch.operators.series import Series, settled
+from panelwatch.operators.segments import settled
+from panelwatch.operators.series import Series
 
 PERIOD = ("ticker", "period_end")
 CELL = (*PERIOD, "statement", "line_item")

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from panelwatch.functions.numbers import nan_to_null
 from panelwatch.functions.sql import named
 from panelwatch.operators.joins import lookup
-from panelwatch.operators.series import Series, settled
+from panelwatch.operators.segments import settled
+from panelwatch.operators.series import Series
 from panelwatch.schemas import KEY, MEASURES, PANEL_COLUMNS
 
 INVALID_CAUSE = """CASE WHEN ticker IS NULL OR quarter IS NULL THEN 'missing_key'

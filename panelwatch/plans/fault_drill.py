@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from panelwatch.operators.faults import caught_faults, plant_faults, usable_faults
 from panelwatch.operators.flags import Rules, find_flags
 from panelwatch.operators.rules import STANDARD_RULES
-from panelwatch.operators.series import settled
+from panelwatch.operators.segments import settled
 from panelwatch.session import checkpoint
 from panelwatch.sources.csv_files import write_csv
 from panelwatch.sources.table import Table

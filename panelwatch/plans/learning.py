@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame
 
@@ -33,13 +35,17 @@ def score_anomalies(panel: DataFrame, labels: DataFrame, output_dir: str) -> Dat
 
 
 def classify_verdicts(panel: DataFrame, labels: DataFrame, output_dir: str, test_from: str = TEST_FROM) -> DataFrame:
-    """Store the ``model``, ``scores`` and held-out ``quality`` under ``classifier``, and return the scores."""
+    """Store the ``model``, ``scores`` and held-out ``quality`` under ``classifier``, and return the scores.
+
+    Each model is saved in a folder named for its time of training, so earlier ones remain.
+    """
     spark, folder = panel.sparkSession, f"{output_dir}/classifier"
     keys = checkpoint(verdicts.examples(row_features(panel), labels, test_from))
     model = verdicts.fit_classifier(keys)
     if model is not None:
-        model.write().overwrite().save(f"{folder}/model")
-        model = RandomForestClassificationModel.load(f"{folder}/model")
+        saved = f"{folder}/model/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+        model.save(saved)
+        model = RandomForestClassificationModel.load(saved)
     scores = Table(spark, f"{folder}/scores")
     scores.replace(verdicts.score_keys(keys, model))
     held_out = scores.read().where("split = 'test'")

@@ -9,7 +9,7 @@ from panelwatch.functions.numbers import nan_to_null
 from panelwatch.operators.flags import Rules, find_flags
 from panelwatch.operators.joins import lookup
 from panelwatch.operators.rules import STANDARD_RULES
-from panelwatch.operators.series import settled
+from panelwatch.operators.segments import settled
 from panelwatch.operators.statements import PERIOD
 from panelwatch.operators.updates import (
     deleted_keys,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -19,12 +21,18 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_EXPORTED = re.compile(r"part-.*\.csv|_SUCCESS|_temporary|\..*\.crc")
+
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Replace the folder with one CSV file per partition, each with a header.
 
-    Null, NaN and empty text become empty fields, and infinities ``inf`` and ``-inf``.
+    Null, NaN and empty text become empty fields, and infinities ``inf`` and ``-inf``. A folder
+    that holds anything but an earlier export is refused, not replaced.
     """
+    foreign = [name for name in Files(rows.sparkSession).names(folder) if not _EXPORTED.fullmatch(name)]
+    if foreign:
+        raise FileExistsError(f"{folder} holds {foreign[0]}, which is not part of an earlier export")
     fields = [
         f"replace(string({present(quoted(name))}), 'Infinity', 'inf') AS {quoted(name)}"
         if kind == "double"

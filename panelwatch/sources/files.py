@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+_FEW_FILES = 32
+
 
 class Files:
     """Lists folders and creates empty marker files through Hadoop. It never removes anything."""
@@ -31,10 +33,14 @@ class Files:
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
-    def size(self, uri: str) -> int:
-        """The length in bytes of a file named as ``DataFrame.inputFiles`` names it."""
-        system, location = self._open(getattr(self._jvm, "java.net.URI")(uri))
-        return system.getFileStatus(location).getLen()
+    def reads_less_than(self, rows: DataFrame, byte_count: int) -> bool:
+        """Whether the rows come from only a few files, which together are smaller than that."""
+        # ``DataFrame.inputFiles`` would copy every name of a large table into Python, one call at a time.
+        uris = rows._jdf.inputFiles()
+        if not 0 < len(uris) <= _FEW_FILES:
+            return False
+        opened = (self._open(getattr(self._jvm, "java.net.URI")(uri)) for uri in uris)
+        return sum(system.getFileStatus(location).getLen() for system, location in opened) < byte_count
 
     def fingerprint(self, path: str) -> tuple[str, int, int, int]:
         """The path, size, number of files and modification time of a file or folder."""

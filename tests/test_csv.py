@@ -56,6 +56,15 @@ def test_a_report_without_flags_is_only_its_header(spark, tmp_path):
     assert texts == ["ticker,quarter,exception_type,reason\n"]
 
 
+def test_an_export_does_not_replace_files_that_it_did_not_write(spark, tmp_path):
+    notes = tmp_path / "panel_csv" / "notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        export_panel(panel_of(spark, history()), str(tmp_path))
+    assert notes.read_text() == "keep"
+
+
 def test_a_half_written_export_is_not_read(spark, tmp_path):
     (tmp_path / "part-00000.csv").write_text(HEADER + "\n")
     with pytest.raises(FileNotFoundError):
