@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -45,6 +46,8 @@ _PLAIN_STREAMS = {
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("panelwatch").setLevel(logging.INFO)
     try:
         args.command(SparkSession.getActiveSession() or build_session(args.master), args)
     except (SchemaError, FileNotFoundError, FileExistsError) as error:

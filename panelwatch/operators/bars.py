@@ -1,7 +1,7 @@
 """Price bars of any length, which may be incomplete, repeated, or corrected under a higher ``bar_id``.
 
-One ticker may have a large share of all bars. Everything here first reduces bars by aggregation,
-which Spark combines before the shuffle, to at most one row per ticker and day.
+One ticker may have a large share of all bars. Bars are therefore reduced before each shuffle, and
+are put in order per ticker only when there is at most one per day.
 """
 
 from __future__ import annotations
@@ -17,45 +17,51 @@ from panelwatch.operators.joins import asof_join
 from panelwatch.operators.series import Series
 
 BAR_FIGURES = ("open", "high", "low", "close", "volume", "dividends", "stock_splits")
-LOCAL_TIME = local_time("bar_ts", "utc_offset_min")
 IS_COMPLETE = " AND ".join(f"{name} IS NOT NULL AND NOT isnan({name})" for name in BAR_FIGURES)
 
 # The length of the longest three-month bar.
 MAX_FRESH_DAYS = 92
 
 
+def with_local_time(bars: DataFrame) -> DataFrame:
+    """Add ``local_ts``, the exchange's wall-clock time at the start of the bar."""
+    return bars.selectExpr("*", f"{local_time('bar_ts', 'utc_offset_min')} AS local_ts")
+
+
 def local_bar_times(bars: DataFrame) -> DataFrame:
-    """Each bar once, with the exchange's wall-clock time and date in place of its zone."""
+    """Each bar once, with its local time and date in place of its zone."""
     return (
-        bars.selectExpr("bar_id", "ticker", f"{LOCAL_TIME} AS local_ts")
+        with_local_time(bars)
+        .select("bar_id", "ticker", "local_ts")
         .distinct()
         .selectExpr("*", "date(local_ts) AS local_date")
     )
 
 
 def last_bars(bars: DataFrame, **bucket: str) -> DataFrame:
-    """Per ticker and time bucket: ``bar_id``, ``bar_local_ts`` and ``close`` of its last bar."""
+    """Per ticker and bucket of ``local_ts``: ``bar_id``, ``bar_local_ts`` and ``close`` of its last bar."""
     return (
-        bars.groupBy("ticker", *named(**bucket))
-        .agg(*named(bar=f"max(struct({LOCAL_TIME} AS bar_local_ts, bar_id, close))"))
-        .selectExpr("ticker", *bucket, "bar.bar_id", "bar.bar_local_ts", "bar.close")
+        with_local_time(bars)
+        .groupBy(*named(**bucket), "ticker")
+        .agg(*named(bar="max(struct(local_ts, bar_id, close))"))
+        .selectExpr("ticker", *bucket, "bar.bar_id", "bar.local_ts AS bar_local_ts", "bar.close")
     )
 
 
 def with_period_end_price(periods: DataFrame, bars: DataFrame) -> DataFrame:
     """Add the last complete bar at or before 00:00 on ``period_end``, however old, and its close."""
-    daily = last_bars(bars.where(IS_COMPLETE), period_end=next_midnight(LOCAL_TIME))
+    daily = last_bars(bars.where(IS_COMPLETE), period_end=next_midnight("local_ts"))
     return asof_join(periods, daily.withColumnRenamed("close", "quarter_end_price"), "ticker", "period_end")
 
 
 def quarter_closes(bars: DataFrame) -> DataFrame:
     """The last complete bar of each ticker and calendar quarter."""
-    return last_bars(bars.where(IS_COMPLETE), quarter=quarter_of(LOCAL_TIME))
+    return last_bars(bars.where(IS_COMPLETE), quarter=quarter_of("local_ts"))
 
 
 def daily_closes(bars: DataFrame) -> DataFrame:
     """The last usable close of each ticker and local date."""
-    days = last_bars(bars.where(is_finite("close")), local_date=f"date({LOCAL_TIME})")
+    days = last_bars(bars.where(is_finite("close")), local_date="date(local_ts)")
     return days.select("ticker", "local_date", "close")
 
 
@@ -80,15 +86,13 @@ def frozen_runs(closes: DataFrame, min_days: int = 3) -> DataFrame:
 
 def quarterly_bars(bars: DataFrame) -> DataFrame:
     """Roll bars up to calendar quarters. A correction replaces its bar, even if it is incomplete."""
-    corrected = bars.groupBy("ticker", "bar_ts").agg(
-        *named(
-            **{name: f"max_by({name}, bar_id)" for name in BAR_FIGURES},
-            place=f"struct(max_by({LOCAL_TIME}, bar_id) AS local_ts, max(bar_id) AS bar_id)",
-        )
-    )
+    # Spark applies a top-1 filter before the shuffle too, so one bar's many deliveries never meet in a task.
+    newest = "row_number() OVER (PARTITION BY ticker, bar_ts ORDER BY bar_id DESC)"
+    corrected = bars.selectExpr("*", f"{newest} AS recency").where("recency = 1")
     return (
-        corrected.where(IS_COMPLETE)
-        .groupBy("ticker", *named(quarter=quarter_of("place.local_ts")))
+        with_local_time(corrected.where(IS_COMPLETE))
+        .selectExpr("*", "struct(local_ts, bar_id) AS place")
+        .groupBy("ticker", *named(quarter=quarter_of("local_ts")))
         .agg(
             *named(
                 open="min_by(open, place)",
@@ -109,9 +113,9 @@ def price_freshness(
     """Per universe ticker: its last complete bar by 00:00 on the check date, and whether that is recent."""
     day = literal(check_date)
     latest = (
-        bars.where(f"{IS_COMPLETE} AND {LOCAL_TIME} <= CAST({day} AS timestamp_ntz)")
+        with_local_time(bars.where(IS_COMPLETE))
         .groupBy("ticker")
-        .agg(*named(last_bar_ts=f"max({LOCAL_TIME})"))
+        .agg(*named(last_bar_ts=f"max(if(local_ts <= CAST({day} AS timestamp_ntz), local_ts, NULL))"))
     )
     return (
         universe.join(latest, "ticker", "left")

@@ -16,7 +16,7 @@ from panelwatch.functions.numbers import nan_to_null
 from panelwatch.functions.sql import aliased, literal, quoted
 from panelwatch.operators.layout import Layout
 from panelwatch.operators.rules import STANDARD_RULES, Rule, TableRule
-from panelwatch.schemas import PANEL, REPORT, check_schema
+from panelwatch.schemas import PANEL, REPORT, with_declared_types
 
 Rules = Sequence[Rule | TableRule]
 
@@ -27,8 +27,7 @@ def exception_report(panel: DataFrame, rules: Rules = STANDARD_RULES) -> DataFra
     Rules are independent. Each sees every row, one row can be flagged by several, and equal
     flags all stay. The panel must hold the nine panel columns.
     """
-    check_schema(panel.schema, PANEL, "the panel")
-    return find_flags(panel, rules).selectExpr(*REPORT.names)
+    return find_flags(with_declared_types(panel, PANEL, "the panel"), rules).selectExpr(*REPORT.names)
 
 
 def find_flags(panel: DataFrame, rules: Rules = STANDARD_RULES, layout: Layout | None = None) -> DataFrame:

@@ -55,7 +55,6 @@ def settled(rows: DataFrame) -> DataFrame:
 
 
 def _segment_rows(spark: SparkSession) -> int:
-    """The intended number of rows per segment. A series is cut when it has about twice as many."""
     return int(spark.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
 
 
@@ -70,17 +69,23 @@ def _draw_rate(size: float) -> float:
 
 
 def _long_series(rows: DataFrame, series_id: str, size: int) -> dict[int, float]:
-    """Estimated lengths of the longest series. One left out holds under 1/MAX_SEGMENTS of the rows."""
+    """Estimated lengths of the series that outweigh an average shuffle partition.
+
+    Under two segments a series is never worth cutting, and over twenty it always is. Should there be
+    more than MAX_SEGMENTS of them, those left whole each hold under 1/MAX_SEGMENTS of the rows.
+    """
     rate = _draw_rate(size)
-    longest = (
+    lengths = dict(
         rows.selectExpr(f"{series_id} AS series_id")
         .sample(rate, seed=1)
-        .groupBy("series_id")
+        .rollup("series_id")
         .agg(*named(length=f"count(*) / {literal(rate)}"))
         .where(f"length > {2 * size}")
         .orderBy(F.desc("length"))
+        .take(MAX_SEGMENTS + 1)
     )
-    return dict(longest.take(MAX_SEGMENTS))
+    partition_rows = lengths.pop(None, 0) / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return {series: length for series, length in lengths.items() if length > min(partition_rows, 20 * size)}
 
 
 def _sort_key(series_id: str, order: Sequence[str]) -> str:

@@ -51,7 +51,6 @@ def standardize_panel(vendor: VendorData) -> DataFrame:
 
 def panel_rows(figures: DataFrame, vendor: VendorData) -> DataFrame:
     """Complete :func:`income_figures` with quarter, price and share count, and drop failing tickers."""
-    companies = vendor.universe.join(_company_facts(vendor.company_info), "ticker", "left")
     return (
         with_period_end_price(figures, vendor.price_bars)
         .selectExpr(
@@ -59,8 +58,9 @@ def panel_rows(figures: DataFrame, vendor: VendorData) -> DataFrame:
             f"{quarter_of('period_end')} AS quarter",
             "bool_and(period_end IS NOT NULL) OVER (PARTITION BY ticker) AS _all_dated",
         )
-        .where("_all_dated")
-        .join(companies.where("fetch_error IS NULL"), "ticker")
+        .join(vendor.universe, "ticker", "left_semi")
+        .join(_company_facts(vendor.company_info), "ticker", "left")
+        .where("_all_dated AND fetch_error IS NULL")
         .selectExpr(*VENDOR_PANEL.names)
     )
 

@@ -8,7 +8,7 @@ from panelwatch.functions.calendar import quarter_of
 from panelwatch.functions.numbers import nan_to_null, present, relative_error
 from panelwatch.functions.sql import labels_where, literal, named
 from panelwatch.operators import rules
-from panelwatch.operators.bars import LOCAL_TIME
+from panelwatch.operators.bars import with_local_time
 from panelwatch.operators.flags import flagged_rows
 from panelwatch.operators.growth import (
     PERIODS_PER_YEAR,
@@ -72,8 +72,8 @@ def _quarter_evidence(statements: DataFrame, bars: DataFrame) -> DataFrame:
             )
         )
     )
-    splits = bars.where("stock_splits > 0 AND NOT isnan(stock_splits)").selectExpr(
-        "ticker", f"{quarter_of(LOCAL_TIME)} AS _quarter", "true AS split"
+    splits = with_local_time(bars.where("stock_splits > 0 AND NOT isnan(stock_splits)")).selectExpr(
+        "ticker", f"{quarter_of('local_ts')} AS _quarter", "true AS split"
     )
     return (
         periods.unionByName(splits, allowMissingColumns=True)

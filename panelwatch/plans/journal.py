@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 import re
 from collections.abc import Callable
 
@@ -13,6 +14,8 @@ from panelwatch.sources.files import Files
 _RUN = re.compile(r"[0-9]{10}-[0-9a-f]+")
 _FINISHED = "finished"
 
+log = logging.getLogger(__name__)
+
 
 class Journal:
     """One numbered folder per run, holding an empty marker file per completed step.
@@ -30,14 +33,18 @@ class Journal:
         self._run = f"{folder}/{last}" if continues else f"{folder}/{int(number) + 1:010d}-{digest}"
 
     def is_done(self, step: str) -> bool:
+        """Whether this run has completed the step, before or since its last restart."""
         return self._files.exists(f"{self._run}/{step}")
 
     def step(self, name: str, action: Callable[[], object]) -> None:
         """Run the action unless it is marked done. A stop just before the mark makes it run again."""
-        if not self.is_done(name):
-            self._files.touch(f"{self._run}/started")
-            action()
-            self._files.touch(f"{self._run}/{name}")
+        if self.is_done(name):
+            log.info("skipping %s, which this run has already completed", name)
+            return
+        self._files.touch(f"{self._run}/{name}.started")
+        action()
+        self._files.touch(f"{self._run}/{name}")
 
     def finish(self) -> None:
+        """End the run, so that the next one starts afresh."""
         self._files.touch(f"{self._run}/{_FINISHED}")

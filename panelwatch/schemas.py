@@ -42,6 +42,14 @@ DELIVERED_PANEL = _schema(line_id=_LONG, **_PANEL_TYPES)
 VENDOR_PANEL = _schema(ticker=_TEXT, period_end=_DATE, quarter=_TEXT, **dict.fromkeys(MEASURES, _DOUBLE))
 REPORT = _schema(ticker=_TEXT, quarter=_TEXT, exception_type=_TEXT, reason=_TEXT)
 FROZEN_RUNS = _schema(ticker=_TEXT, first_date=_DATE, last_date=_DATE, run_length=_LONG, close=_DOUBLE)
+PULL_HEALTH = _schema(
+    hour_start=_TIME,
+    replies=_LONG,
+    failures=_LONG,
+    failed_tickers=_LONG,
+    failure_rate=_DOUBLE,
+    updated_at=TimestampType(),
+)
 
 INPUTS = {
     "universe": _schema(ticker=_TEXT),
@@ -120,12 +128,17 @@ def empty_table(spark: SparkSession, declared: StructType) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
 
+def with_declared_types(rows: DataFrame, declared: StructType, table: str = "table") -> DataFrame:
+    """Check the rows with :func:`check_schema` and convert their declared columns; other columns stay."""
+    check_schema(rows.schema, declared, table)
+    casts = {
+        field.name: rows[quoted(field.name)].cast(field.dataType)
+        for field in declared
+        if rows.schema[field.name].dataType != field.dataType
+    }
+    return rows.withColumns(casts) if casts else rows
+
+
 def conform(rows: DataFrame, declared: StructType) -> DataFrame:
-    """Exactly the declared columns, in their order and types, after :func:`check_schema`."""
-    check_schema(rows.schema, declared)
-    return rows.selectExpr(
-        *(
-            f"CAST({quoted(field.name)} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
-            for field in declared
-        )
-    )
+    """Exactly the declared columns, in their order and types."""
+    return with_declared_types(rows, declared).selectExpr(*map(quoted, declared.names))

@@ -42,12 +42,15 @@ class Files:
         opened = (self._open(getattr(self._jvm, "java.net.URI")(uri)) for uri in uris)
         return sum(system.getFileStatus(location).getLen() for system, location in opened) < byte_count
 
-    def fingerprint(self, path: str) -> tuple[str, int, int, int]:
-        """The path, size, number of files and modification time of a file or folder."""
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
         system, location = self._open(path)
-        content = system.getContentSummary(location)
-        changed = system.getFileStatus(location).getModificationTime()
-        return path, content.getLength(), content.getFileCount(), changed
+        return system.getContentSummary(location).getLength()
+
+    def fingerprint(self, path: str) -> tuple[str, int, int]:
+        """The path, size and modification time of a file or folder."""
+        system, location = self._open(path)
+        return path, self.size(path), system.getFileStatus(location).getModificationTime()
 
     def touch(self, path: str) -> None:
         """Create an empty file, and its folders, unless it exists."""

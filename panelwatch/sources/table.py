@@ -1,12 +1,14 @@
 """Parquet tables that change all at once or not at all.
 
 Every write goes to a new numbered folder and counts only once Spark has marked it complete, so a
-job that stops halfway leaves the previous table, and a DataFrame read earlier stays valid. A merge
-writes only the rows that changed, and reading lays them over the last full copy.
+job that stops halfway leaves the previous table, and a DataFrame read earlier stays valid. A folder
+holds the ``full`` table, the ``changes`` of one merge, or all changes since the last full copy
+``folded`` together. Reading lays the changes over that copy.
 """
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Sequence
 from functools import reduce
@@ -19,10 +21,14 @@ from panelwatch.operators.joins import lookup
 from panelwatch.schemas import conform, empty_table
 from panelwatch.sources.files import MARK_SUCCESS, Files
 
-# After this many merges the table is written out in full again, so that reading stays cheap.
-MERGES_PER_FULL_COPY = 8
+# Reading stays cheap because this many sets of changes are folded into one. The whole table is
+# rewritten instead only when they have grown to this share of its size.
+MAX_CHANGE_SETS = 8
+REWRITE_SHARE = 0.25
 
-_VERSION = re.compile(r"([0-9]{10})-(full|changes)")
+_VERSION = re.compile(r"([0-9]{10})-(?:full|changes|folded)")
+
+log = logging.getLogger(__name__)
 
 
 class Table:
@@ -33,14 +39,13 @@ class Table:
     A reader needs neither.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | None = None, key: Sequence[str] = ()
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None, key: Sequence[str] = ()):
         self.spark, self.path, self.schema, self.key = spark, path, schema, tuple(key)
         self._files = Files(spark)
-        self._written: dict[str, StructType] = {}
+        self._written_schemas: dict[str, StructType] = {}
 
     def exists(self) -> bool:
+        """Whether a write has ever completed."""
         return bool(self._current_versions())
 
     def read(self) -> DataFrame:
@@ -50,8 +55,13 @@ class Table:
             if self.schema is None:
                 raise FileNotFoundError(f"no complete table in {self.path}")
             return empty_table(self.spark, self.schema)
-        full, *changes = map(self._read_version, versions)
-        return self._overlay(full, changes) if changes else full
+        full, *change_sets = map(self._read_version, versions)
+        if not change_sets:
+            return full
+        key = _key_of(change_sets[0])
+        changed_keys = _all_changes(change_sets).select(*map(quoted, key)).distinct()
+        new_rows = _latest_changes(change_sets).where("NOT _cleared").drop("_cleared")
+        return lookup(full, changed_keys, key, "left_anti").unionByName(new_rows)
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the whole table, creating its folder if needed."""
@@ -69,8 +79,7 @@ class Table:
         """
         if not self.key:
             raise ValueError(f"{self.path} needs a key to be merged into")
-        versions = self._current_versions()
-        if not versions:
+        if not self.exists():
             self.replace(rows)
             return
         changes = self._conformed(rows).selectExpr("*", "false AS _cleared")
@@ -78,25 +87,23 @@ class Table:
             markers = cleared.selectExpr(*map(quoted, self.key), "true AS _cleared")
             changes = changes.unionByName(markers, allowMissingColumns=True)
         self._write(changes.withMetadata("_cleared", {"key": self.key}), "changes")
-        if len(versions) >= MERGES_PER_FULL_COPY:
-            self.replace(self.read())
+        self._tidy()
 
     def superseded_folders(self) -> list[str]:
         """Folders that new reads no longer use, for a retention policy to expire."""
         current = self._current_versions()
-        return [f"{self.path}/{name}" for name in self._versions() if current and name < current[0]]
-
-    def _overlay(self, full: DataFrame, changes: list[DataFrame]) -> DataFrame:
-        key = self.key or changes[0].schema["_cleared"].metadata["key"]
-        log = reduce(
-            DataFrame.unionByName,
-            (rows.selectExpr("*", f"{number} AS _version") for number, rows in enumerate(changes)),
-        )
-        newest = log.groupBy(*map(quoted, key)).agg(*named(_version="max(_version)"))
-        if len(changes) > 1:
-            log = lookup(log, newest, [*key, "_version"], "left_semi")
-        untouched = lookup(full, newest, key, "left_anti")
-        return untouched.unionByName(log.where("NOT _cleared").drop("_cleared", "_version"))
+        older = (name for name in self._versions() if name < max(current, default=""))
+        return [f"{self.path}/{name}" for name in older if name not in current]
+
+    def _tidy(self) -> None:
+        versions = self._current_versions()
+        if len(versions) <= MAX_CHANGE_SETS:
+            return
+        full_size, *change_sizes = (self._files.size(f"{self.path}/{name}") for name in versions)
+        if sum(change_sizes) >= REWRITE_SHARE * full_size:
+            self.replace(self.read())
+        else:
+            self._write(_latest_changes([self._read_version(name) for name in versions[1:]]), "folded")
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows if self.schema is None else conform(rows, self.schema)
@@ -105,17 +112,19 @@ class Table:
         return [name for name in self._files.names(self.path) if _VERSION.fullmatch(name)]
 
     def _current_versions(self) -> list[str]:
-        """The last complete full copy, then the complete merges that followed it."""
-        current = []
+        """The last complete full copy, then the complete changes that followed it and are not folded."""
+        current, wanted = [], ("full", "changes", "folded")
         for name in reversed(self._versions()):
-            if self._files.is_complete(f"{self.path}/{name}"):
+            if name.endswith(wanted) and self._files.is_complete(f"{self.path}/{name}"):
                 current.insert(0, name)
                 if name.endswith("full"):
                     return current
+                if name.endswith("folded"):
+                    wanted = ("full",)
         return []
 
     def _read_version(self, name: str) -> DataFrame:
-        schema = self._written.get(name, self.schema if name.endswith("full") else None)
+        schema = self._written_schemas.get(name, self.schema if name.endswith("full") else None)
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(f"{self.path}/{name}")
 
@@ -123,4 +132,23 @@ class Table:
         last = max((int(_VERSION.fullmatch(name)[1]) for name in self._versions()), default=0)
         name = f"{last + 1:010d}-{kind}"
         rows.write.options(**MARK_SUCCESS).parquet(f"{self.path}/{name}")
-        self._written[name] = rows.schema
+        self._written_schemas[name] = rows.schema
+        log.info("wrote %s/%s", self.path, name)
+
+
+def _key_of(changes: DataFrame) -> list[str]:
+    return changes.schema["_cleared"].metadata["key"]
+
+
+def _all_changes(change_sets: list[DataFrame]) -> DataFrame:
+    numbered = (rows.selectExpr("*", f"{number} AS _version") for number, rows in enumerate(change_sets))
+    return reduce(DataFrame.unionByName, numbered)
+
+
+def _latest_changes(change_sets: list[DataFrame]) -> DataFrame:
+    """For each key, its rows in the last set that mentions it."""
+    if len(change_sets) == 1:
+        return change_sets[0]
+    key, changes = _key_of(change_sets[0]), _all_changes(change_sets)
+    latest = changes.groupBy(*map(quoted, key)).agg(*named(_version="max(_version)"))
+    return lookup(changes, latest, [*key, "_version"], "left_semi").drop("_version")

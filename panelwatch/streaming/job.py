@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from panelwatch.functions.sql import named, quoted
 from panelwatch.session import cached
 from panelwatch.sources.table import Table
 
@@ -31,17 +32,37 @@ class StreamJob:
         return self.read()
 
 
-def checkpointed(rows: DataFrame, output_dir: str, name: str) -> DataStreamWriter:
-    """A writer whose offsets and state live beside the outputs that they describe."""
-    return rows.writeStream.option("checkpointLocation", f"{output_dir}/stream_checkpoints/{name}")
+def each_batch(rows: DataFrame, output_dir: str, name: str, apply: Callable[[DataFrame], None]) -> DataStreamWriter:
+    """Hand each batch of new or changed rows to ``apply``, which must be safe to repeat after a stop.
 
+    The stream's offsets and state are kept beside the outputs that they describe.
+    """
+    return (
+        rows.writeStream.option("checkpointLocation", f"{output_dir}/stream_checkpoints/{name}")
+        .outputMode("update")
+        .foreachBatch(lambda batch, _: apply(_in_session(rows.sparkSession, batch)))
+    )
 
-def each_batch(
-    rows: DataFrame, output_dir: str, name: str, apply: Callable[[DataFrame], None]
-) -> DataStreamWriter:
-    """Hand each batch of new or changed rows to ``apply``, which must be safe to repeat after a stop."""
-    writer = checkpointed(rows, output_dir, name).outputMode("update")
-    return writer.foreachBatch(lambda batch, _: apply(_in_session(rows.sparkSession, batch)))
+
+def merging_job(changes: DataFrame, output_dir: str, name: str, key: Sequence[str]) -> StreamJob:
+    """Mirror a streaming aggregation in the table ``name``, writing only the rows that changed."""
+    table = Table(changes.sparkSession, f"{output_dir}/{name}", changes.schema, key)
+    return StreamJob(each_batch(changes, output_dir, name, table.merge), table.read)
+
+
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, however late its copies come, with its batch's time as ``arrived_at``.
+
+    On a stream, ``dropDuplicates`` sends all copies of a row to one task; an aggregation combines
+    them before the shuffle. A batch keeps its time when it is replayed.
+    """
+    return (
+        rows.selectExpr("*", "current_timestamp() AS arrived_at")
+        .groupBy(*map(quoted, rows.columns))
+        .agg(*named(arrived_at="min(arrived_at)", _last_seen_at="max(arrived_at)"))
+        .where("arrived_at = _last_seen_at")
+        .drop("_last_seen_at")
+    )
 
 
 def cached_batch(batch: DataFrame) -> AbstractContextManager[DataFrame]:
@@ -50,12 +71,6 @@ def cached_batch(batch: DataFrame) -> AbstractContextManager[DataFrame]:
     return cached(batch.coalesce(int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
 
 
-def merging_job(changes: DataFrame, output_dir: str, name: str, key: Sequence[str]) -> StreamJob:
-    """Mirror a streaming aggregation in the table ``name``, writing only the rows that changed."""
-    table = Table(changes.sparkSession, f"{output_dir}/{name}", changes.schema, key)
-    return StreamJob(each_batch(changes, output_dir, name, table.merge), table.read)
-
-
 def _in_session(spark: SparkSession, batch: DataFrame) -> DataFrame:
     """The batch in the caller's session. A stream's own has adaptive execution, and so skew handling, off."""
     view = f"batch_{uuid.uuid4().hex}"

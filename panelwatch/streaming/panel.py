@@ -13,7 +13,7 @@ from panelwatch.operators.rules import ROW_RULES, STANDARD_RULES, Rule
 from panelwatch.operators.updates import resolve_updates
 from panelwatch.plans.warehouse import apply_resolved, rejudge, report_table, seed_merged_panel, warehouse_table
 from panelwatch.schemas import KEY, REPORT, STORED_PANEL, empty_table
-from panelwatch.streaming.job import StreamJob, cached_batch, checkpointed, each_batch, merging_job
+from panelwatch.streaming.job import StreamJob, cached_batch, each_batch, first_arrivals, merging_job
 
 
 def row_rules_job(updates: DataFrame, output_dir: str, rules: Sequence[Rule] = ROW_RULES) -> StreamJob:
@@ -21,13 +21,9 @@ def row_rules_job(updates: DataFrame, output_dir: str, rules: Sequence[Rule] = R
 
     Repeats are dropped after judging, so only flagged updates are remembered.
     """
-    folder = f"{output_dir}/update_flags"
     flags = find_flags(updates.where("action = 'upsert'"), rules, Layout(tie_break=("update_id",)))
-    writer = checkpointed(flags.dropDuplicates(["update_id", "exception_type"]), output_dir, "update_flags")
-    return StreamJob(
-        writer.format("parquet").option("path", folder),
-        lambda: updates.sparkSession.read.schema(flags.schema).parquet(folder),
-    )
+    new_flags = first_arrivals(flags).drop("arrived_at")
+    return merging_job(new_flags, output_dir, "update_flags", ["update_id", "exception_type"])
 
 
 def duplicate_keys_job(rows: DataFrame, output_dir: str) -> StreamJob:

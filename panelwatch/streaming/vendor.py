@@ -5,14 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from panelwatch.functions.calendar import hour_start
-from panelwatch.functions.sql import named
+from panelwatch.functions.sql import aliased, named
 from panelwatch.operators.bars import daily_closes, frozen_runs, quarter_closes
 from panelwatch.operators.standardize import VendorData, panel_rows, rejected_tickers
 from panelwatch.operators.statements import income_figures
 from panelwatch.plans.warehouse import vendor_panel_table
-from panelwatch.schemas import FROZEN_RUNS, KEY
+from panelwatch.schemas import FROZEN_RUNS, KEY, PULL_HEALTH
 from panelwatch.sources.table import Table
-from panelwatch.streaming.job import StreamJob, cached_batch, each_batch, merging_job
+from panelwatch.streaming.job import StreamJob, cached_batch, each_batch, first_arrivals, merging_job
+
+_HOURLY_COUNTS = {
+    "replies": "count(reply_id)",
+    "failures": "count_if(failed AND reply_id IS NOT NULL)",
+    "failed_tickers": "count(ticker)",
+}
 
 
 def standardize_job(vendor: VendorData, output_dir: str) -> StreamJob:
@@ -67,26 +73,26 @@ def pull_health_job(replies: DataFrame, output_dir: str) -> StreamJob:
     """Keep the number of replies, failures and failing tickers per clock hour.
 
     A stream cannot count distinct values. So each reply is noted under its id and, if it failed,
-    again under its ticker; dropping repeated notes leaves plain counts.
+    again under its ticker, and notes are counted when they first arrive. An hour remembers the
+    batch that last added to it, so a replayed batch adds nothing twice.
     """
-    notes = (
-        replies.selectExpr(
-            f"{hour_start('pulled_at')} AS hour_start",
-            "fetch_error IS NOT NULL AS failed",
-            "stack(2, reply_id, NULL, NULL, ticker) AS (reply_id, ticker)",
-        )
-        .where("failed OR reply_id IS NOT NULL")
-        .dropDuplicates()
-    )
-    hours = (
-        notes.groupBy("hour_start")
-        .agg(
-            *named(
-                replies="count(reply_id)",
-                failures="count_if(failed AND reply_id IS NOT NULL)",
-                failed_tickers="count(ticker)",
-            )
+    health = Table(replies.sparkSession, f"{output_dir}/pull_health", PULL_HEALTH, ["hour_start"])
+    notes = replies.selectExpr(
+        f"{hour_start('pulled_at')} AS hour_start",
+        "fetch_error IS NOT NULL AS failed",
+        "stack(2, reply_id, NULL, NULL, ticker) AS (reply_id, ticker)",
+    ).where("failed OR reply_id IS NOT NULL")
+
+    def add_counts(new_notes: DataFrame) -> None:
+        added = new_notes.groupBy("hour_start").agg(*named(**_HOURLY_COUNTS, updated_at="max(arrived_at)"))
+        totals = {name: f"added.{name} + coalesce(stored.{name}, 0)" for name in _HOURLY_COUNTS}
+        health.merge(
+            added.alias("added")
+            .join(health.read().alias("stored"), "hour_start", "left")
+            .where("added.updated_at IS DISTINCT FROM stored.updated_at")
+            .selectExpr("hour_start", *aliased(**totals), "added.updated_at")
+            .selectExpr("*", "failures / replies AS failure_rate")
         )
-        .selectExpr("*", "failures / replies AS failure_rate")
-    )
-    return merging_job(hours, output_dir, "pull_health", ["hour_start"])
+
+    writer = each_batch(first_arrivals(notes), output_dir, "pull_health", add_counts)
+    return StreamJob(writer, lambda: health.read().drop("updated_at"))

@@ -74,5 +74,5 @@ def settings(spark):
 
 @pytest.fixture
 def tiny_segments(settings):
-    """Cut every series of more than six rows into segments of three, shorter than the growth lag."""
-    settings({SEGMENT_ROWS_SETTING: 3})
+    """Cut all but the shortest series into segments of three rows, shorter than the growth lag."""
+    settings({SEGMENT_ROWS_SETTING: 3, "spark.sql.shuffle.partitions": 64})

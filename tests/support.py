@@ -116,13 +116,15 @@ class Stopped(Exception):
     """Stands in for the loss of the process that runs a job."""
 
 
-def stopping_at(table_name: str) -> AbstractContextManager:
-    """Within this context, a job stops just as it is about to write the named table."""
+def stopping_at(table_name: str, after_writing: bool = False) -> AbstractContextManager:
+    """Within this context, a job stops just before it writes the named table, or just after."""
     write = Table._write
 
     def write_or_stop(table: Table, *arguments) -> None:
-        if Path(table.path).name == table_name:
+        is_target = Path(table.path).name == table_name
+        if after_writing or not is_target:
+            write(table, *arguments)
+        if is_target:
             raise Stopped(table_name)
-        write(table, *arguments)
 
     return patch.object(Table, "_write", write_or_stop)

@@ -46,7 +46,8 @@ def test_standardizing_reads_each_table_once_and_forms_no_pairs(spark, sample_di
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
-def test_the_queue_is_shortened_before_sectors_are_shuffled(spark, sample_dir, plan_of):
+def test_top_rows_are_picked_before_their_groups_are_shuffled(spark, sample_dir, plan_of):
+    assert "1, Partial" in plan_of(vendor.quarterly_bars(spark, sample_dir))
     assert "10, Partial" in plan_of(reports.review_queue(spark, sample_dir))
 
 

@@ -1,4 +1,4 @@
-"""Streams fed in shuffled deliveries, with a crash and restarts in between, end like the batch result."""
+"""Streams fed in shuffled deliveries, with crashes and restarts in between, end like the batch result."""
 
 from __future__ import annotations
 
@@ -27,7 +27,7 @@ def standardize_job(statements, output_dir):
 
 # Per stream: its input table, its job, and the last table that each of its batches writes.
 STREAMS = {
-    "row_rules": ("panel_updates", panel.row_rules_job, None),
+    "row_rules": ("panel_updates", panel.row_rules_job, "update_flags"),
     "duplicate_keys": ("quarterly_financials", panel.duplicate_keys_job, "duplicate_keys"),
     "warehouse_upsert": ("panel_updates", upsert_job, "merged_panel"),
     "exception_report": ("quarterly_financials", panel.exception_report_job, "received_report"),
@@ -61,8 +61,8 @@ def test_order_batches_and_restarts_do_not_change_the_result(catch_up, awkward_t
     assert_matches_sql(catch_up(name, rows[::2]), sql, input_dir)
 
     write_inputs(tmp_path / "in", **{table: rows[1::2]})
-    if last_written:
-        with stopping_at(last_written), pytest.raises(StreamingQueryException, match="Stopped"):
+    for after_writing in (False, True):
+        with stopping_at(last_written, after_writing), pytest.raises(StreamingQueryException, match="Stopped"):
             catch_up(name)
     assert_matches_sql(catch_up(name), sql, input_dir)
 

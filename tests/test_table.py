@@ -49,13 +49,25 @@ def test_a_write_that_fails_leaves_the_old_table(spark, table, rows, write):
     assert rows_of(table.read()) == [("a", 2)]
 
 
-def test_many_merges_are_folded_into_a_full_copy(table, rows, monkeypatch):
-    monkeypatch.setattr(table_module, "MERGES_PER_FULL_COPY", 2)
-    for number, key in enumerate("aba"):
+@pytest.mark.parametrize(
+    ("stored_rows", "folders_read"),
+    [(1, {"0000000007-full"}), (50_000, {"0000000001-full", "0000000008-folded"})],
+)
+def test_many_merges_are_folded_and_rewrite_only_a_small_table(
+    spark, table, rows, monkeypatch, stored_rows, folders_read
+):
+    monkeypatch.setattr(table_module, "MAX_CHANGE_SETS", 2)
+    table.replace(spark.range(stored_rows).selectExpr("string(id) AS k", "-1 AS v"))
+    table.merge(rows(("a", 0)), cleared=rows(("0", 0)))
+    for number, key in enumerate("bab", start=1):
         table.merge(rows((key, number)))
-    assert sorted(rows_of(table.read())) == [("a", 2), ("b", 1)]
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"0000000004-full"}
-    assert len(table.superseded_folders()) == 3
+
+    stored = Table(spark, table.path).read()
+    assert sorted(rows_of(stored.where("v >= 0 OR k = '0'"))) == [("a", 2), ("b", 3)]
+    assert stored.count() == stored_rows + 1
+    assert {Path(file).parent.name for file in stored.inputFiles()} == folders_read
+    unused = {str(path) for path in Path(table.path).iterdir() if path.name not in folders_read}
+    assert set(table.superseded_folders()) == unused
 
 
 def test_an_unwritten_table_is_empty_only_if_its_schema_is_declared(spark, table):
