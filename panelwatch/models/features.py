@@ -8,11 +8,10 @@ from panelwatch.functions.numbers import finite, nan_to_null
 from panelwatch.functions.sql import aliased, record
 from panelwatch.operators.layout import Layout
 from panelwatch.operators.rules import EPS_COLUMNS
-from panelwatch.schemas import MEASURES, STATEMENT_MEASURES
+from panelwatch.schemas import MEASURES, STATEMENT_MEASURES, STEADY_MEASURES
 
 _CEILING = "1e6"
-_NEVER_NEGATIVE = ("revenue_mm", "total_assets_mm", "shares_out_mm", "quarter_end_price")
-_STEADY_MEASURES = (*_NEVER_NEGATIVE, "total_equity_mm")
+_NEVER_NEGATIVE = tuple(name for name in STEADY_MEASURES if name != "total_equity_mm")
 
 
 def _how_many(test: str, measures: tuple[str, ...]) -> str:
@@ -21,7 +20,7 @@ def _how_many(test: str, measures: tuple[str, ...]) -> str:
 
 def _spike(measure: str) -> str:
     """The log distance to the nearer neighbour: large for a one-off, small for a lasting change."""
-    return f"least(abs(_logs.{measure} - _before.{measure}), abs(_logs.{measure} - _after.{measure}))"
+    return f"least(abs(_logs.{measure} - before.{measure}), abs(_logs.{measure} - after.{measure}))"
 
 
 # Every feature is zero on an unremarkable row and grows with the cause for doubt.
@@ -35,9 +34,9 @@ _FEATURES = {
     "income_over_revenue": "abs(try_divide(net_income_mm, revenue_mm)) - 1",
     "eps_gap": "eps_diff_pct",
     "repeated_key": "int(_copies > 1)",
-    "price_as_before": "int(quarter_end_price = _before.price)",
-    "price_as_after": "int(quarter_end_price = _after.price)",
-    **{f"{name}_spike": _spike(name) for name in _STEADY_MEASURES},
+    "price_as_before": "int(quarter_end_price = before.price)",
+    "price_as_after": "int(quarter_end_price = after.price)",
+    **{f"{name}_spike": _spike(name) for name in STEADY_MEASURES},
 }
 FEATURES = tuple(_FEATURES)
 
@@ -45,11 +44,9 @@ FEATURES = tuple(_FEATURES)
 def row_features(panel: DataFrame) -> DataFrame:
     """The columns that identify each row, and its ``FEATURES``: finite, never null and never negative."""
     layout = Layout.of(panel)
-    logs = record(price="quarter_end_price", **{name: f"ln(abs({finite(name)}))" for name in _STEADY_MEASURES})
+    logs = record(price="quarter_end_price", **{name: f"ln(abs({finite(name)}))" for name in STEADY_MEASURES})
     series = layout.series(nan_to_null(panel)).with_columns(_logs=logs, **EPS_COLUMNS)
-    rows = series.shifted(1, _before="_logs").rows
-    rows = series.widened(rows).shifted(-1, _after="_logs").rows
-    rows = series.widened(rows).totals([layout.period], _copies="count(*)").rows
+    rows = series.widened(series.with_neighbours("_logs").rows).totals([layout.period], _copies="count(*)").rows
     bounded = {
         name: f"least(greatest(nanvl(double({value}), 0D), 0D), {_CEILING})" for name, value in _FEATURES.items()
     }

@@ -1,4 +1,4 @@
-"""Judge scores against the verdicts that analysts gave."""
+"""Judge scores and rules against the verdicts that analysts gave."""
 
 from __future__ import annotations
 
@@ -30,3 +30,25 @@ def ranking_quality(judged: DataFrame, score: str) -> DataFrame:
         "coalesce(sum(genuine), 0) AS genuine_keys",
         "try_divide(sum(errors * (not_above - genuine / 2)), double(sum(errors)) * sum(genuine)) AS roc_auc",
     )
+
+
+def rule_precision(report: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per exception type: its flagged keys, those with a verdict, and those confirmed as data errors.
+
+    ``precision`` is the confirmed share of its keys with a verdict, and ``recall`` its share of all known errors.
+    """
+    verdicts = latest_verdicts(labels)
+    is_error = "verdict = 'data_error'"
+    return (
+        report.select(*KEY, "exception_type")
+        .distinct()
+        .join(verdicts, list(KEY), "left")
+        .groupBy("exception_type")
+        .agg(*named(flagged_keys="count(*)", judged_keys="count(verdict)", data_errors=f"count_if({is_error})"))
+        .withColumn("known_errors", verdicts.selectExpr(f"count_if({is_error})").scalar())
+        .selectExpr(
+            "* EXCEPT (known_errors)",
+            "try_divide(data_errors, judged_keys) AS precision",
+            "try_divide(data_errors, known_errors) AS recall",
+        )
+    )

@@ -10,12 +10,12 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from panelwatch.functions.numbers import fixed_point, ratio, relative_error
-from panelwatch.functions.sql import labels_where, literal, quoted
+from panelwatch.functions.numbers import finite, fixed_point, ratio, relative_error
+from panelwatch.functions.sql import labels_where, literal, quoted, record
 from panelwatch.operators.growth import STD_THRESHOLD, is_outlier, with_growth, with_statistics
 from panelwatch.operators.prices import with_price_runs
 from panelwatch.operators.series import Series
-from panelwatch.schemas import STATEMENT_MEASURES
+from panelwatch.schemas import STATEMENT_MEASURES, STEADY_MEASURES
 
 Threshold = float | str
 
@@ -46,7 +46,7 @@ class Rule:
         exception_type: the name under which its flags are reported.
         condition: true for a row to flag.
         reason: the explanation; :func:`message` builds one from a template.
-        prepare: adds what the rule needs to know about the entity's other rows.
+        prepare: adds what the rule needs to know about the entity's other rows, and drops nothing.
         columns: further columns computed from the row; each may use those before it.
         diagnostics: the added columns that are returned with the flagged rows.
         scan_filter: holds for the stored values of every flagged row, so that a scan can skip others.
@@ -172,6 +172,30 @@ def eps_reconciliation(tolerance: Threshold = EPS_TOLERANCE) -> Rule:
     )
 
 
+def unit_error(measures: Sequence[str] = STEADY_MEASURES, factor: int = 50) -> Rule:
+    """Flag a figure that is ``factor`` times larger, or smaller, than in both adjacent rows.
+
+    This optional rule catches thousands given for millions in figures that no standard rule looks at.
+    """
+
+    def prepare(series: Series) -> Series:
+        sizes = record(**{name: f"nullif(abs({finite(quoted(name))}), 0)" for name in measures})
+        return series.with_columns(_size=f"if({_has_entity(series)}, {sizes}, NULL)").with_neighbours("_size")
+
+    def stands_out(name: str) -> str:
+        own, before, after = (f"{row}.{quoted(name)}" for row in ("_size", "before", "after"))
+        larger = f"{own} >= {factor} * {before} AND {own} >= {factor} * {after}"
+        return f"({larger} OR {factor} * {own} <= {before} AND {factor} * {own} <= {after})"
+
+    odd = {name: stands_out(name) for name in measures}
+    return Rule(
+        "UNIT_ERROR",
+        prepare=prepare,
+        condition=" OR ".join(odd.values()),
+        reason=message(f"Off by a factor of {factor} or more from both adjacent rows: {{}}", labels_where(odd, ", ")),
+    )
+
+
 def standard_rules(
     std_threshold: Threshold = STD_THRESHOLD,
     min_consecutive: Threshold = MIN_CONSECUTIVE,

@@ -146,6 +146,10 @@ class Series:
         inherited = {name: f"coalesce({quoted(name)}, get(_carry, _place - 1).{quoted(name)})" for name in values}
         return series._with_predecessors(tails, steps, inherited, backward)
 
+    def with_neighbours(self, value: str) -> Series:
+        """Add the value of the previous row as ``before``, and that of the next as ``after``."""
+        return self.shifted(1, before=value).shifted(-1, after=value)
+
     def runs(self, value: str) -> Series:
         """Add ``run_no`` and ``run_length`` for stretches of equal values; a null stands alone.
 

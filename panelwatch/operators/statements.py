@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from panelwatch.functions.calendar import quarter_of
-from panelwatch.functions.numbers import present
-from panelwatch.functions.sql import aliased, literal, named, varies
+from panelwatch.functions.numbers import present, relative_error
+from panelwatch.functions.sql import aliased, literal, named, record, varies
 from panelwatch.operators.joins import lookup
 from panelwatch.operators.segments import settled
 from panelwatch.operators.series import Series
@@ -24,6 +24,12 @@ LINE_ITEMS = {
     "total_assets": ("balance", "Total Assets"),
 }
 
+# On each statement, a total and the two line items that should add up to it.
+IDENTITIES = {
+    "balance": ("Total Assets", "Total Liabilities", "Stockholders Equity"),
+    "income": ("Total Revenue", "Total Expenses", "Net Income"),
+}
+
 # Basic EPS stands in for a diluted figure that is absent or zero, but not for one left empty.
 _USES_BASIC_EPS = "NOT has_diluted_eps OR diluted_eps <=> 0"
 
@@ -42,19 +48,20 @@ def is_item(statement: str, line_item: str) -> str:
     return f"(statement = {literal(statement)} AND line_item = {literal(line_item)})"
 
 
+def latest_value(statement: str, line_item: str) -> str:
+    """An aggregate over a period's cells: the line item's value in its latest pull, even if that is empty."""
+    return present(f"max_by(value, if({is_item(statement, line_item)}, pulled_at, NULL))")
+
+
 def pivot_statements(statements: DataFrame) -> DataFrame:
     """One row per ticker and period end, null included, with the latest pull of each line item.
 
     Choosing the pull, pivoting and pairing the two statements of one date are a single aggregation,
     which is combined before the shuffle and also runs on a stream.
     """
-    latest = {
-        name: present(f"max_by(value, if({is_item(*item)}, pulled_at, NULL))")
-        for name, item in LINE_ITEMS.items()
-    }
     return statements.groupBy(*PERIOD).agg(
         *named(
-            **latest,
+            **{name: latest_value(*item) for name, item in LINE_ITEMS.items()},
             has_diluted_eps=f"bool_or({is_item(*LINE_ITEMS['diluted_eps'])})",
             has_income="bool_or(statement = 'income')",
             has_balance="bool_or(statement = 'balance')",
@@ -86,6 +93,26 @@ def label_quarters(periods: DataFrame) -> DataFrame:
     )
 
 
+def unbalanced_statements(statements: DataFrame, tolerance: float = 0.001) -> DataFrame:
+    """Statements whose parts miss their total by more than a relative tolerance, if all three are given."""
+    checks = [
+        record(
+            statement=literal(statement),
+            total=latest_value(statement, total),
+            sum_of_parts=" + ".join(latest_value(statement, part) for part in parts),
+        )
+        for statement, (total, *parts) in IDENTITIES.items()
+    ]
+    return (
+        statements.where("period_end IS NOT NULL")
+        .groupBy(*PERIOD)
+        .agg(*named(checks=f"array({', '.join(checks)})"))
+        .selectExpr(*PERIOD, "inline(checks)")
+        .selectExpr("*", f"{relative_error('sum_of_parts', 'total')} AS gap")
+        .where(f"gap > {literal(tolerance)}")
+    )
+
+
 def restatements(statements: DataFrame) -> DataFrame:
     """Each pull that restated, filled or blanked a cell, beside the pull before it."""
     cells = statements.where("period_end IS NOT NULL").selectExpr(

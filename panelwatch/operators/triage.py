@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from panelwatch.functions.calendar import quarter_of
-from panelwatch.functions.numbers import nan_to_null, present, relative_error
+from panelwatch.functions.numbers import nan_to_null, present, ratio, relative_error
 from panelwatch.functions.sql import labels_where, literal, named
 from panelwatch.operators import rules
 from panelwatch.operators.bars import with_local_time
@@ -20,7 +20,7 @@ from panelwatch.operators.growth import (
 from panelwatch.operators.joins import lookup
 from panelwatch.operators.layout import Layout
 from panelwatch.operators.prices import price_runs
-from panelwatch.operators.statements import LINE_ITEMS, PERIOD, is_item
+from panelwatch.operators.statements import LINE_ITEMS, PERIOD, is_item, latest_value
 from panelwatch.schemas import KEY, STATEMENT_MEASURES
 
 # A base quarter that had itself fallen by more than this makes an ordinary quarter look like a spike.
@@ -112,6 +112,37 @@ def explain_eps_mismatches(
     )
 
 
+def recheck_with_period_shares(
+    vendor_panel: DataFrame, statements: DataFrame, tolerance: float = rules.EPS_TOLERANCE
+) -> DataFrame:
+    """Each EPS mismatch in the vendor panel, tested again with the share count of its own period.
+
+    The panel carries today's share count, so every buyback or issue since makes past EPS look wrong.
+    ``cause`` is then ``share_count_changed``; otherwise it is ``unexplained`` or ``no_period_count``.
+    """
+    average_shares = ("income", "Diluted Average Shares")
+    counts = (
+        statements.where(is_item(*average_shares))
+        .groupBy(*PERIOD)
+        .agg(*named(period_shares_mm=f"nullif({latest_value(*average_shares)}, 0) / 1e6"))
+    )
+    gap = relative_error("eps_reported", ratio("net_income_mm", "period_shares_mm"))
+    return (
+        flagged_rows(vendor_panel, rules.eps_reconciliation(tolerance))
+        .join(counts, list(PERIOD), "left")
+        .selectExpr(
+            *PERIOD,
+            "eps_reported",
+            "eps_computed",
+            "shares_out_mm",
+            "period_shares_mm",
+            f"""CASE WHEN period_shares_mm IS NULL THEN 'no_period_count'
+                     WHEN {gap} <= {literal(tolerance)} THEN 'share_count_changed'
+                     ELSE 'unexplained' END AS cause""",
+        )
+    )
+
+
 def crosscheck_stale_runs(
     panel: DataFrame, exchange_closes: DataFrame, min_consecutive: int = rules.MIN_CONSECUTIVE
 ) -> DataFrame:

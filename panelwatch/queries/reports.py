@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelwatch.models import quality
 from panelwatch.operators import charts, reports
 from panelwatch.operators.flags import exception_report
 from panelwatch.queries.rules import FLAGS_SQL
@@ -121,6 +122,25 @@ REVIEW_QUEUE_SQL = f"""
     LEFT JOIN company_info USING (ticker) QUALIFY place <= 10"""
 
 
+def rule_precision(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How often each rule's flags were confirmed as data errors, and what share of known errors it finds."""
+    report = exception_report(read_panel(spark, input_dir))
+    return quality.rule_precision(report, read_table(spark, input_dir, "review_labels"))
+
+
+RULE_PRECISION_SQL = f"""
+    WITH verdicts AS (
+        SELECT ticker, quarter, last(verdict ORDER BY reviewed_at, review_id) = 'data_error' AS is_error
+        FROM review_labels WHERE ticker IS NOT NULL AND quarter IS NOT NULL AND verdict IN ('data_error', 'genuine')
+        GROUP BY ticker, quarter)
+    SELECT *, data_errors / nullif(judged_keys, 0) AS "precision",
+           data_errors / nullif((SELECT count(*) FROM verdicts WHERE is_error), 0) AS recall
+    FROM (SELECT exception_type, count(*) AS flagged_keys, count(is_error) AS judged_keys,
+                 count(*) FILTER (is_error) AS data_errors
+          FROM (SELECT DISTINCT ticker, quarter, exception_type FROM ({FLAGS_SQL}))
+          LEFT JOIN verdicts USING (ticker, quarter) GROUP BY exception_type)"""
+
+
 def exception_episodes(spark: SparkSession, input_dir: str) -> DataFrame:
     """A company's flags of one type in consecutive quarters, merged into single cases."""
     return reports.exception_episodes(exception_report(read_panel(spark, input_dir)))

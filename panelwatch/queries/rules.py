@@ -8,6 +8,7 @@ from panelwatch.operators import rules, tuning
 from panelwatch.operators.flags import exception_report, flagged_rows
 from panelwatch.operators.rules import Rule, message
 from panelwatch.queries.series import CLEAN_PANEL_SQL, GROWTH_OF_PANEL_SQL, RUNS_OF_PANEL_SQL
+from panelwatch.schemas import STEADY_MEASURES
 from panelwatch.sources.inputs import PANEL_TABLE, check_tables, read_panel, read_table
 
 ROW_SQL = """row_id, ticker, quarter, revenue_mm, net_income_mm, total_equity_mm, total_assets_mm,
@@ -162,6 +163,27 @@ CUSTOM_RULE_SQL = f"""
     FROM quarterly_financials WHERE ticker IS NOT NULL QUALIFY count(*) OVER (PARTITION BY ticker) < 15"""
 
 
+def unit_error(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Rows with a figure at least 50 times off from both adjacent rows, the sign of a wrong unit."""
+    return flagged_rows(read_panel(spark, input_dir), rules.unit_error())
+
+
+UNIT_ERROR_SQL = f"""
+    WITH sizes AS (
+        SELECT row_id, ticker, quarter, unnest(range({len(STEADY_MEASURES)})) AS place,
+               unnest({list(STEADY_MEASURES)}) AS measure,
+               unnest([if(isfinite(x) AND x <> 0, abs(x), NULL) FOR x IN [{", ".join(STEADY_MEASURES)}]]) AS size
+        FROM quarterly_financials WHERE ticker IS NOT NULL),
+    odd AS (
+        SELECT * FROM sizes WINDOW w AS (PARTITION BY ticker, measure ORDER BY quarter NULLS LAST, row_id)
+        QUALIFY size >= 50 * lag(size) OVER w AND size >= 50 * lead(size) OVER w
+             OR 50 * size <= lag(size) OVER w AND 50 * size <= lead(size) OVER w)
+    SELECT {ROW_SQL}, 'UNIT_ERROR' AS exception_type,
+           'Off by a factor of 50 or more from both adjacent rows: '
+           || string_agg(measure, ', ' ORDER BY place) AS reason
+    FROM ({CLEAN_PANEL_SQL}) JOIN (SELECT row_id, place, measure FROM odd) USING (row_id) GROUP BY ALL"""
+
+
 def configured_exceptions(spark: SparkSession, input_dir: str) -> DataFrame:
     """The six-rule report with thresholds set per sector in ``rule_settings``."""
     return tuning.report_by_sector_settings(

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwatch.operators import triage
-from panelwatch.queries.rules import EPS_RECONCILIATION_SQL, GROWTH_OUTLIER_SQL
+from panelwatch.queries.rules import EPS_GAPS_OF_PANEL_SQL, EPS_RECONCILIATION_SQL, GROWTH_OUTLIER_SQL
 from panelwatch.queries.series import CLEAN_PANEL_SQL, GROWTH_SQL, PRICE_RUNS_SQL
-from panelwatch.queries.vendor import LOCAL_BARS_SQL, STANDARDIZE_PANEL_SQL, standardize_panel
+from panelwatch.queries.vendor import LATEST_CELLS_SQL, LOCAL_BARS_SQL, STANDARDIZE_PANEL_SQL, standardize_panel
 from panelwatch.sources.inputs import read_panel, read_table
 
 _CELLS_BY_QUARTER_SQL = """
@@ -56,6 +56,25 @@ EPS_MISMATCH_TRIAGE_SQL = f"""
                GROUP BY ticker, quarter) USING (ticker, quarter)"""
 
 
+def share_count_triage(spark: SparkSession, input_dir: str) -> DataFrame:
+    """EPS mismatches in the vendor panel, telling which come only from using today's share count."""
+    statements = read_table(spark, input_dir, "statements")
+    return triage.recheck_with_period_shares(standardize_panel(spark, input_dir), statements)
+
+
+SHARE_COUNT_TRIAGE_SQL = f"""
+    WITH panel AS ({STANDARDIZE_PANEL_SQL})
+    SELECT ticker, period_end, eps_reported, eps_computed, shares_out_mm, period_shares_mm,
+           CASE WHEN period_shares_mm IS NULL THEN 'no_period_count'
+                WHEN abs(eps_reported - net_income_mm / period_shares_mm)
+                     / abs(net_income_mm / period_shares_mm) <= 0.02 THEN 'share_count_changed'
+                ELSE 'unexplained' END AS cause
+    FROM ({EPS_GAPS_OF_PANEL_SQL})
+    LEFT JOIN (SELECT ticker, period_end, nullif(figure, 0) / 1e6 AS period_shares_mm FROM ({LATEST_CELLS_SQL})
+               WHERE statement = 'income' AND line_item = 'Diluted Average Shares') USING (ticker, period_end)
+    WHERE eps_diff_pct > 0.02"""
+
+
 def stale_price_crosscheck(spark: SparkSession, input_dir: str) -> DataFrame:
     """Stale price runs checked against a second source, to tell a broken feed from a truly flat price."""
     closes = read_table(spark, input_dir, "exchange_closes")

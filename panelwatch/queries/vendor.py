@@ -19,6 +19,11 @@ LOCAL_BARS_SQL = """
                          OR isnan(dividends) OR isnan(stock_splits)), false) AS complete
     FROM price_bars"""
 
+LATEST_CELLS_SQL = """
+    SELECT DISTINCT ticker, period_end, statement, line_item, if(isnan(value), NULL, value) AS figure
+    FROM statements WHERE period_end IS NOT NULL
+    QUALIFY pulled_at = max(pulled_at) OVER (PARTITION BY ticker, period_end, statement, line_item)"""
+
 INCOME_PERIODS_SQL = """
     SELECT DISTINCT ticker, period_end FROM statements WHERE statement = 'income' AND period_end IS NOT NULL"""
 
@@ -28,7 +33,7 @@ def statement_pivot(spark: SparkSession, input_dir: str) -> DataFrame:
     return statements.pivot_statements(_dated_cells(spark, input_dir)).drop("has_income", "has_balance")
 
 
-STATEMENT_PIVOT_SQL = """
+STATEMENT_PIVOT_SQL = f"""
     SELECT ticker, period_end,
            max(figure) FILTER (cell = ('income', 'Total Revenue')) AS total_revenue,
            max(figure) FILTER (cell = ('income', 'Net Income')) AS net_income,
@@ -37,9 +42,7 @@ STATEMENT_PIVOT_SQL = """
            max(figure) FILTER (cell = ('balance', 'Stockholders Equity')) AS stockholders_equity,
            max(figure) FILTER (cell = ('balance', 'Total Assets')) AS total_assets,
            bool_or(cell = ('income', 'Diluted EPS')) AS has_diluted_eps
-    FROM (SELECT ticker, period_end, (statement, line_item) AS cell, if(isnan(value), NULL, value) AS figure
-          FROM statements WHERE period_end IS NOT NULL
-          QUALIFY pulled_at = max(pulled_at) OVER (PARTITION BY ticker, period_end, statement, line_item))
+    FROM (SELECT *, (statement, line_item) AS cell FROM ({LATEST_CELLS_SQL}))
     GROUP BY ticker, period_end"""
 
 
@@ -157,6 +160,24 @@ RESTATEMENTS_SQL = """
     QUALIFY previous_pulled_at IS NOT NULL AND old_value IS DISTINCT FROM new_value"""
 
 
+def unbalanced_statements(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Statements on which liabilities and equity, or expenses and net income, do not add up to the total."""
+    return statements.unbalanced_statements(read_table(spark, input_dir, "statements"))
+
+
+UNBALANCED_STATEMENTS_SQL = f"""
+    WITH cells AS ({LATEST_CELLS_SQL}),
+    identities(statement, whole, first_part, second_part) AS (
+        VALUES ('balance', 'Total Assets', 'Total Liabilities', 'Stockholders Equity'),
+               ('income', 'Total Revenue', 'Total Expenses', 'Net Income'))
+    SELECT ticker, period_end, statement, t.figure AS total, a.figure + b.figure AS sum_of_parts,
+           abs(sum_of_parts - total) / abs(total) AS gap
+    FROM identities JOIN cells t USING (statement)
+    JOIN cells a USING (ticker, period_end, statement) JOIN cells b USING (ticker, period_end, statement)
+    WHERE t.line_item = whole AND a.line_item = first_part AND b.line_item = second_part
+          AND gap > 0.001 AND NOT isnan(gap)"""
+
+
 def strip_timezone(spark: SparkSession, input_dir: str) -> DataFrame:
     """Price bar times without their zone, as the exchange's local wall-clock time."""
     return bars.local_bar_times(read_table(spark, input_dir, "price_bars"))

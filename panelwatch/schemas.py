@@ -26,6 +26,9 @@ STATEMENT_MEASURES = ("revenue_mm", "net_income_mm", "total_equity_mm", "total_a
 MEASURES = (*STATEMENT_MEASURES, "shares_out_mm", "eps_reported", "quarter_end_price")
 PANEL_COLUMNS = (*KEY, *MEASURES)
 
+# The measures that move little from one quarter to the next, unlike earnings.
+STEADY_MEASURES = ("revenue_mm", "total_equity_mm", "total_assets_mm", "shares_out_mm", "quarter_end_price")
+
 _TEXT, _DOUBLE, _INT, _LONG = StringType(), DoubleType(), IntegerType(), LongType()
 _DATE, _TIME = DateType(), TimestampNTZType()
 _PANEL_TYPES = dict.fromkeys(KEY, _TEXT) | dict.fromkeys(MEASURES, _DOUBLE)

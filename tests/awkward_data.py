@@ -22,7 +22,11 @@ TICKERS = [*LISTED, "UNLISTED"]
 ODD_QUARTERS = [None, "", "2021Q5", "2021q1", "2021Q1\n", "Q1 2021", "0001Q1", "٢٠٢١Q1"]
 ODD_NUMBERS = [None, NAN, 0.0, INF, -INF, -0.25, -1.0, 999999.0]
 PERIOD_ENDS = [date(2020 + n // 4, 3 * (n % 4) + 1, 1) - timedelta(days=1) for n in range(1, 22)]
-ITEMS = [*LINE_ITEMS.values(), ("income", "Adjusted EPS"), ("income", "net income"), ("balance", "Total Revenue")]
+ITEMS = [
+    *LINE_ITEMS.values(),
+    *(("income", item) for item in ("Adjusted EPS", "Diluted Average Shares", "Total Expenses", "net income")),
+    *(("balance", item) for item in ("Total Liabilities", "Total Revenue")),
+]
 PULLS = [datetime(2024, 3, 10, 2, 30), datetime(2025, 1, 1), datetime(2025, 1, 1, 0, 0, 0, 1), datetime(2026, 5, 1)]
 
 
@@ -93,11 +97,15 @@ def _company_info(random: Random) -> list[dict]:
     ]
 
 
+def _percent_of(line_item: str) -> float:
+    return 0.02 if "EPS" in line_item else 2e5 if "Shares" in line_item else 4e5
+
+
 def _statements(random: Random) -> list[dict]:
     cells = [("PLAIN", None, ITEMS[0], PULLS[-1]), ("O'NE", None, ITEMS[1], PULLS[0]), ("", None, ITEMS[4], PULLS[0])]
     for ticker in TICKERS:
         for day in [*random.sample(PERIOD_ENDS, 18), date(2021, 5, 17)]:
-            for item in random.sample(ITEMS, random.choice([1, 7, 9, 9])):
+            for item in random.sample(ITEMS, random.choice([1, 9, 12, 12])):
                 pulls = random.sample(PULLS, random.choice([1, 1, 2, 4]))
                 cells += [(ticker, day, item, pull) for pull in pulls]
     cells += [("HOT", PERIOD_ENDS[0], ITEMS[0], datetime(2023, 1, 1, 0, minute)) for minute in range(40)]
@@ -107,7 +115,7 @@ def _statements(random: Random) -> list[dict]:
             "period_end": day,
             "statement": statement,
             "line_item": item,
-            "value": _mostly(random, random.randint(95, 105) * (0.02 if "EPS" in item else 4e5), ODD_NUMBERS, 0.1),
+            "value": _mostly(random, random.randint(95, 105) * _percent_of(item), ODD_NUMBERS, 0.1),
             "currency": _mostly(random, "USD", ["EUR", None], 0.03),
             "pulled_at": pull,
         }

@@ -20,6 +20,7 @@ OVER_SERIES = [
     "threshold_sweep",
     "duplicate_key",
     "stale_price",
+    "unit_error",
     "yoy_growth",
     "forward_fill",
     "growth_stats",
