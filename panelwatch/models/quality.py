@@ -21,10 +21,10 @@ def latest_verdicts(labels: DataFrame) -> DataFrame:
 
 def ranking_quality(judged: DataFrame, score: str) -> DataFrame:
     """One row: the keys of each ``verdict``, and the exact area under the ROC curve, ties counting half."""
-    levels = judged.groupBy(*named(everything="0 = 0", level=score)).agg(
+    levels = judged.groupBy(*named(level=score)).agg(
         *named(errors="count_if(verdict = 'data_error')", genuine="count_if(verdict = 'genuine')")
     )
-    ranked = Series.of(settled(levels), ["everything"], ["level"]).running(not_above=("sum", "genuine"))
+    ranked = Series.of_all(settled(levels), ["level"]).running(not_above=("sum", "genuine"))
     return ranked.rows.selectExpr(
         "coalesce(sum(errors), 0) AS data_errors",
         "coalesce(sum(genuine), 0) AS genuine_keys",

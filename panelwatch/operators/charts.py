@@ -7,6 +7,7 @@ quarter, and a heatmap page a fixed number of companies.
 from __future__ import annotations
 
 from html import escape
+from string import Formatter
 
 from pyspark.sql import DataFrame
 
@@ -18,16 +19,43 @@ from panelwatch.operators.series import Series
 
 COMPANIES_PER_PAGE = 40
 
-_SVG = '<svg xmlns="http://www.w3.org/2000/svg" width="%d" height="%d" font-family="sans-serif" font-size="11">%s</svg>'
-_RED = "#b3261e"
+_STYLE = """
+svg { --paper: #fcfcfb; --ink: #0b0b0b; --revenue_mm: #2a78d6; --net_income_mm: #eb6834; --heat: #2a78d6 }
+@media (prefers-color-scheme: dark) {
+  svg { --paper: #1a1a19; --ink: #ffffff; --revenue_mm: #3987e5; --net_income_mm: #d95926; --heat: #3987e5 }
+}
+svg { background: var(--paper); font: 11px sans-serif }
+text { fill: var(--ink) }
+path { stroke: #898781 }
+polyline { fill: none; stroke: currentColor; stroke-width: 2 }
+circle { fill: currentColor; stroke: var(--paper); stroke-width: 2 }
+rect { fill: var(--heat) }
+"""
+_PICTURE = """<svg xmlns="http://www.w3.org/2000/svg" width="{width}" height="{height}">
+<style>{style}</style>{shapes}</svg>"""
 
-# The trend chart: its size, its plot area, and each line's legend and colour.
+# The trend chart: its size, its plot area, the lines with their legends, and its shapes.
 _WIDTH, _HEIGHT = 860, 400
-_LEFT, _RIGHT, _TOP, _BOTTOM = 90, 830, 60, 360
-_LINES = {"revenue_mm": ("Revenue (mm)", "#2a6fdb"), "net_income_mm": ("Net income (mm)", "#c77700")}
-
-# The heatmap: room for tickers and headings, and the size of a cell.
+_PLOT = {"left": 90, "right": 830, "top": 60, "bottom": 360}
+_LINES = {"revenue_mm": "Revenue", "net_income_mm": "Net income"}
+_AXES = """<text x="{left}" y="22" font-size="15">{ticker}: revenue and net income in millions{note}</text>
+<path d="M{left} {top}V{bottom}M{left} {zero:.1f}H{right}"/>
+<text x="{left}" y="{top}" dx="-8" dy="4" text-anchor="end">{high:,.1f}</text>
+<text x="{left}" y="{bottom}" dx="-8" dy="4" text-anchor="end">{low:,.1f}</text>
+<text x="{left}" y="{bottom}" dy="20">{first}</text>
+<text x="{right}" y="{bottom}" dy="20" text-anchor="end">{last}</text>"""
+_FLAG = """<path d="M{x:.1f} {top}V{bottom}" stroke-dasharray="4 3"/>
+<text transform="translate({x:.1f} {top}) rotate(90)" y="-6" font-size="8">{labels}</text>"""
+_LINE = """<g style="color: var(--{measure})"><polyline points="{points}"/>{dots}
+<circle cx="{key_x}" cy="40" r="5"/><text x="{key_x}" y="44" dx="9">{legend}</text></g>"""
+_DOT = '<circle cx="{x:.1f}" cy="{y:.1f}" r="5"><title>{quarter}: {value:,.2f}</title></circle>'
+
+# The heatmap: room for tickers and headings, the size of a cell, and its shapes.
 _MARGIN, _HEADING, _CELL_WIDTH, _CELL_HEIGHT = 130, 30, 170, 18
+_COLUMN_TITLE = '<text x="{middle}" y="20" text-anchor="middle">{name}</text>'
+_ROW_TITLE = '<text x="4" y="{y}" dy="12">{ticker}</text>'
+_CELL = """<rect x="{x}" y="{y}" width="{width}" height="{height}" opacity="{heat:.2f}"/>
+<text x="{middle}" y="{y}" dy="12" text-anchor="middle">{flags}</text>"""
 
 
 def trend_charts(trends: DataFrame) -> DataFrame:
@@ -41,53 +69,30 @@ def trend_charts(trends: DataFrame) -> DataFrame:
     )
     company, time = "OVER (PARTITION BY ticker)", quarter_number("quarter")
     drawn = ", ".join(f"if(quarter IS NULL, NULL, {name})" for name in _LINES)
-    scaled = points.selectExpr(
-        "*",
-        f"min(least({drawn}, 0D)) {company} AS low",
-        f"max(greatest({drawn}, 0D)) {company} AS high",
-        f"{_scale(time, f'min({time}) {company}', f'max({time}) {company}', _LEFT, _RIGHT)} AS x",
+    x = _scale(time, f"min({time}) {company}", f"max({time}) {company}", _PLOT["left"], _PLOT["right"])
+    placed = points.selectExpr(
+        "*", f"min(least({drawn}, 0D)) {company} AS low", f"max(greatest({drawn}, 0D)) {company} AS high", f"{x} AS x"
     )
-    mark = _text(
-        f'<path d="M%1$.1f {_TOP}V{_BOTTOM}" stroke="{_RED}" stroke-dasharray="4 3" opacity="0.5"/>'
-        f'<text transform="translate(%1$.1f {_TOP}) rotate(90)" y="-3" font-size="8" fill="{_RED}">%2$s</text>',
-        "x",
-        _escaped("labels"),
-    )
-    shapes = [_axes(), _joined(f"if(quarter IS NOT NULL AND labels <> '', {mark}, NULL)", "quarter")]
-    for place, (name, (legend, colour)) in enumerate(_LINES.items()):
-        point = _text("%.1f,%.1f ", "x", _scale(name, "low", "high", _BOTTOM, _TOP))
-        line = (
-            f'<polyline points="%s" fill="none" stroke="{colour}" stroke-width="2"/>'
-            f'<text x="{_LEFT + 130 * place}" y="{_TOP - 14}" fill="{colour}">{legend}</text>'
-        )
-        shapes.append(_text(line, _joined(f"if(quarter IS NULL OR {name} IS NULL, NULL, {point})", "quarter")))
-    picture = _text(_SVG, str(_WIDTH), str(_HEIGHT), f"concat({', '.join(shapes)})")
-    return scaled.groupBy("ticker").agg(*named(svg=picture))
+    flags = _along_time(_fill(_FLAG, **_PLOT, x="x", labels=_escaped("labels")), "labels <> ''")
+    lines = [_line(name, place) for place, name in enumerate(_LINES)]
+    return placed.groupBy("ticker").agg(*named(svg=_picture(_WIDTH, _HEIGHT, _axes(), flags, *lines)))
 
 
 def heatmap_pages(matrix: DataFrame, per_page: int = COMPANIES_PER_PAGE) -> DataFrame:
-    """The exception matrix in ticker order, as one ``svg`` per ``page``. Darker cells hold more flags."""
+    """The exception matrix in ticker order, as one ``svg`` per ``page``. Stronger cells hold more flags."""
     types = [name for name in matrix.columns if name != "ticker"]
-    top = f"{_HEADING} + (place - 1) % {per_page} * {_CELL_HEIGHT}"
-    headings, cells = "", [_text('<text x="4" y="%d" dy="13">%s</text>', top, _escaped("ticker"))]
+    y = f"{_HEADING} + (place - 1) % {per_page} * {_CELL_HEIGHT}"
+    titles, row = [], [_fill(_ROW_TITLE, y=y, ticker=_escaped("ticker"))]
     for number, name in enumerate(types):
-        left, flags = _MARGIN + number * _CELL_WIDTH, quoted(name)
-        centered = f'x="{left + _CELL_WIDTH // 2}" text-anchor="middle"'
-        headings += f'<text {centered} y="{_HEADING - 10}">{escape(name)}</text>'
-        cell = (
-            f'<rect x="{left}" y="%1$d" width="{_CELL_WIDTH - 2}" height="{_CELL_HEIGHT - 2}" fill="{_RED}" '
-            f'opacity="%2$.2f"/><text {centered} y="%1$d" dy="13">%3$d</text>'
-        )
-        cells.append(_text(cell, top, f"0.04D + 0.6D * {flags} / ({flags} + 3)", flags))
-    in_order = Series.of(settled(matrix).selectExpr("*", "true AS everything"), ["everything"], ["ticker"])
-    picture = _text(
-        _SVG,
-        str(_MARGIN + len(types) * _CELL_WIDTH),
-        f"{_HEADING} + count(*) * {_CELL_HEIGHT}",
-        f"concat({literal(headings)}, {_joined(f'concat({", ".join(cells)})', 'place')})",
-    )
+        x, flags = _MARGIN + number * _CELL_WIDTH, quoted(name)
+        box = {"x": x, "y": y, "middle": x + _CELL_WIDTH // 2, "width": _CELL_WIDTH - 2, "height": _CELL_HEIGHT - 2}
+        titles.append(_fill(_COLUMN_TITLE, **box, name=literal(escape(name))))
+        row.append(_fill(_CELL, **box, flags=flags, heat=f"0.05D + 0.7D * {flags} / ({flags} + 3)"))
+    rows = _strung(f"concat({', '.join(row)})", order="place")
+    picture = _picture(_MARGIN + len(types) * _CELL_WIDTH, f"{_HEADING} + count(*) * {_CELL_HEIGHT}", *titles, rows)
     return (
-        in_order.numbered("place")
+        Series.of_all(settled(matrix), ["ticker"])
+        .numbered("place")
         .rows.groupBy(*named(page=f"(place - 1) DIV {per_page} + 1"))
         .agg(*named(first_ticker="min(ticker)", last_ticker="max(ticker)", svg=picture))
     )
@@ -95,34 +100,64 @@ def heatmap_pages(matrix: DataFrame, per_page: int = COMPANIES_PER_PAGE) -> Data
 
 def _axes() -> str:
     undrawn = "sum(if(quarter IS NULL, row_count, NULL))"
-    return _text(
-        f'<text x="{_LEFT}" y="22" font-size="15">%s: revenue and net income%s</text>'
-        f'<path d="M{_LEFT} {_TOP}V{_BOTTOM}H{_RIGHT}" fill="none" stroke="#888"/>'
-        f'<text x="{_LEFT - 6}" y="{_TOP + 4}" text-anchor="end">%,.1f</text>'
-        f'<text x="{_LEFT - 6}" y="{_BOTTOM}" text-anchor="end">%,.1f</text>'
-        f'<text x="{_LEFT}" y="{_BOTTOM + 18}">%s</text>'
-        f'<text x="{_RIGHT}" y="{_BOTTOM + 18}" text-anchor="end">%s</text>',
-        _escaped("ticker"),
-        f"coalesce(concat(' (rows without a readable quarter: ', {undrawn}, ')'), '')",
-        "max(high)",
-        "min(low)",
-        "coalesce(min(quarter), '')",
-        "coalesce(max(quarter), '')",
+    return _fill(
+        _AXES,
+        **_PLOT,
+        ticker=_escaped("ticker"),
+        note=f"coalesce(concat(' (rows without a readable quarter: ', {undrawn}, ')'), '')",
+        zero=f"max({_height('0')})",
+        high="max(high)",
+        low="min(low)",
+        first="coalesce(min(quarter), '')",
+        last="coalesce(max(quarter), '')",
+    )
+
+
+def _line(measure: str, place: int) -> str:
+    point, is_present = {"x": "x", "y": _height(measure)}, f"{measure} IS NOT NULL"
+    return _fill(
+        _LINE,
+        measure=literal(measure),
+        legend=literal(_LINES[measure]),
+        key_x=_PLOT["left"] + 100 * place,
+        points=_along_time(_fill("{x:.1f},{y:.1f} ", **point), is_present),
+        dots=_along_time(_fill(_DOT, **point, quarter="quarter", value=measure), is_present),
     )
 
 
-def _text(template: str, *values: str) -> str:
-    return f"format_string({literal(template)}, {', '.join(values)})"
+def _picture(width: int, height: int | str, *shapes: str) -> str:
+    return _fill(_PICTURE, width=width, height=height, style=literal(_STYLE), shapes=f"concat({', '.join(shapes)})")
 
 
-def _joined(shape: str, order: str) -> str:
+def _fill(template: str, /, **values: int | str) -> str:
+    """An expression that fills the template's ``{name:format}`` fields with the values of expressions."""
+    pattern, arguments = "", []
+    for text, name, spec, _ in Formatter().parse(template):
+        pattern += text
+        if name:
+            pattern += f"%{spec or 's'}"
+            arguments.append(str(values[name]))
+    return f"format_string({literal(pattern)}, {', '.join(arguments)})"
+
+
+def _strung(shape: str, order: str) -> str:
     """An aggregate that strings a group's shapes together in order, skipping nulls."""
     return f"array_join(sort_array(collect_list(struct({order} AS place, {shape} AS shape))).shape, '')"
 
 
+def _along_time(shape: str, condition: str) -> str:
+    return _strung(f"if(quarter IS NOT NULL AND {condition}, {shape}, NULL)", order="quarter")
+
+
+def _height(value: str) -> str:
+    return _scale(value, "low", "high", _PLOT["bottom"], _PLOT["top"])
+
+
 def _scale(value: str, low: str, high: str, start: int, end: int) -> str:
     return f"{start} + {end - start} * coalesce(try_divide({value} - {low}, {high} - {low}), 0.5D)"
 
 
 def _escaped(text: str) -> str:
-    return rf"regexp_replace(replace(replace(replace({text}, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'), r'\p{{Cntrl}}', ' ')"
+    for character in "&<>":
+        text = f"replace({text}, '{character}', '{escape(character)}')"
+    return rf"regexp_replace({text}, r'\p{{Cntrl}}', ' ')"

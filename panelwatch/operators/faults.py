@@ -76,19 +76,13 @@ def caught_faults(
     panel: DataFrame, plan: DataFrame, faults: DataFrame, before: DataFrame, after: DataFrame
 ) -> DataFrame:
     """Per plan entry: the rows it hit, and the exception types that its key gained between two reports."""
-    targets = faults.select(*KEY).distinct()
-    rows_hit = lookup(panel, targets, KEY, "left_semi").selectExpr(*KEY, "NULL AS exception_type")
-    gained = flag_changes(before, after).where("change = 'new'").select(*KEY, "exception_type")
-    outcomes = (
-        gained.union(rows_hit)
+    gained = (
+        flag_changes(before, after)
+        .where("change = 'new'")
         .groupBy(*KEY)
-        .agg(
-            *named(
-                rows_hit="count_if(exception_type IS NULL)",
-                new_types="array_join(sort_array(collect_set(exception_type)), ',')",
-            )
-        )
+        .agg(*named(new_types="array_join(sort_array(collect_list(exception_type)), ',')"))
     )
+    outcomes = panel.groupBy(*KEY).agg(*named(rows_hit="count(*)")).join(gained, list(KEY), "left")
     return (
         plan.select("fault_id")
         .join(lookup(faults, outcomes, KEY), "fault_id", "left")

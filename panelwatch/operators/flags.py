@@ -21,25 +21,29 @@ from panelwatch.schemas import PANEL, REPORT, with_declared_types
 Rules = Sequence[Rule | TableRule]
 
 
-def exception_report(panel: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+def exception_report(panel: DataFrame, rules: Rules = STANDARD_RULES, facts: DataFrame | None = None) -> DataFrame:
     """One row per flag: ``ticker``, ``quarter``, ``exception_type`` and ``reason``.
 
-    Rules are independent. Each sees every row, one row can be flagged by several, and equal
-    flags all stay. The panel must hold the nine panel columns.
+    Rules are independent. Each sees every row, one row can be flagged by several, and equal flags
+    all stay. The panel must hold the nine panel columns. ``facts``, with one row per ticker, supplies
+    further columns for a :class:`Rule` to read, such as a company's own thresholds.
     """
-    return find_flags(with_declared_types(panel, PANEL, "the panel"), rules).selectExpr(*REPORT.names)
+    checked = with_declared_types(panel, PANEL, "the panel")
+    return find_flags(checked, rules, facts=facts).selectExpr(*REPORT.names)
 
 
-def find_flags(panel: DataFrame, rules: Rules = STANDARD_RULES, layout: Layout | None = None) -> DataFrame:
+def find_flags(
+    panel: DataFrame, rules: Rules = STANDARD_RULES, layout: Layout | None = None, facts: DataFrame | None = None
+) -> DataFrame:
     """One row per flag: the columns that identify the flagged row, ``exception_type`` and ``reason``."""
     if not rules:
         raise ValueError("at least one rule is needed")
     layout = layout or Layout.of(panel)
-    parts = [flagged_rows(panel, rule) for rule in rules if isinstance(rule, TableRule)]
     stated = [rule for rule in rules if isinstance(rule, Rule)]
-    for alike in ([rule for rule in stated if rule.prepare], [rule for rule in stated if not rule.prepare]):
-        if alike:
-            parts.append(_one_row_per_hit(mark(panel, alike, layout), alike))
+    shuffled = [rule for rule in stated if rule.prepare or facts is not None]
+    scanned = [rule for rule in stated if rule not in shuffled]
+    parts = [_one_row_per_hit(mark(panel, group, layout, facts), group) for group in (shuffled, scanned) if group]
+    parts += [flagged_rows(panel, rule) for rule in rules if isinstance(rule, TableRule)]
     columns = [*map(quoted, layout.columns), "exception_type", "reason"]
     return reduce(DataFrame.unionByName, (part.selectExpr(*columns) for part in parts))
 
@@ -61,14 +65,17 @@ def flagged_rows(panel: DataFrame, rule: Rule | TableRule, layout: Layout | None
     )
 
 
-def mark(panel: DataFrame, rules: Sequence[Rule] = STANDARD_RULES, layout: Layout | None = None) -> DataFrame:
+def mark(
+    panel: DataFrame, rules: Sequence[Rule], layout: Layout | None = None, facts: DataFrame | None = None
+) -> DataFrame:
     """Every row of the panel, with one boolean column per rule as named by :func:`hit_columns`.
 
     Rules that look at single rows need no shuffle and also work on a stream.
     """
     rows = nan_to_null(panel)
-    if any(rule.prepare for rule in rules):
+    if facts is not None or any(rule.prepare for rule in rules):
         series = (layout or Layout.of(panel)).series(rows).gathered()
+        series = series if facts is None else series.joined(facts)
         rows = series.rows
     verdicts = zip(rules, hit_columns(rules), strict=True)
     # Rules on single rows go last, which keeps their reasons out of the shuffle and the sorts.

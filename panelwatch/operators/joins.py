@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from panelwatch.functions.sql import quoted
 
+MAX_BROADCAST_BYTES = 16 * 2**20
+_BYTES_PER_KEY = 32
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows, whose keys may be hot, to a table with one row per key. Null matches null.
@@ -22,6 +25,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), F.expr(match), how).drop(*renamed.values())
 
 
+def fits_broadcast(keys: DataFrame) -> bool:
+    """Measure whether a table of one text column is small enough to send to every executor."""
+    size = f"coalesce(sum(octet_length({quoted(keys.columns[0])}) + {_BYTES_PER_KEY}), 0)"
+    return keys.selectExpr(size).first()[0] <= MAX_BROADCAST_BYTES
+
+
 def asof_join(rows: DataFrame, history: DataFrame, by: str, on: str) -> DataFrame:
     """Add to each row the other columns of the latest ``history`` row dated on or before it.
 

@@ -15,7 +15,6 @@ from panelwatch.operators.growth import (
     with_statistics,
 )
 from panelwatch.operators.layout import Layout
-from panelwatch.operators.reports import with_sector
 from panelwatch.operators.segments import settled
 from panelwatch.operators.series import Series
 
@@ -62,8 +61,12 @@ def peer_outliers(panel: DataFrame, company_info: DataFrame, fence: float = 3.0)
     The quartiles are exact. Sector groups grow with the panel, so they are ranked in segments.
     """
     layout = Layout.of(panel)
-    growth = _finite_growth(panel, layout).rows.select(*layout.columns, "revenue_yoy")
-    members = with_sector(growth, company_info).where("sector IS NOT NULL AND quarter IS NOT NULL")
+    members = (
+        _finite_growth(panel, layout)
+        .joined(company_info.select("ticker", "sector"))
+        .rows.select(*layout.columns, "sector", "revenue_yoy")
+        .where("sector IS NOT NULL AND quarter IS NOT NULL")
+    )
     groups = (
         Series.of(settled(members), ["sector", "quarter"], ["revenue_yoy", layout.entity, *layout.tie_break])
         .totals(peers="count(*)")

@@ -97,11 +97,11 @@ def exception_rates(
 ) -> DataFrame:
     """The percentage of rows flagged by sector and quarter, with subtotals and a grand total."""
     flags = " + ".join(f"int({hit})" for hit in hit_columns(rules))
-    rows = mark(panel, rules).selectExpr(*KEY, f"{flags} AS flags")
     counts = {"row_count": "count(*)", "flagged_rows": "count_if(flags > 0)", "flags": "sum(flags)"}
     grain = "elt(int(grouping_id()) + 1, 'sector_quarter', 'sector', 'quarter', 'all')"
     return (
-        with_sector(rows, company_info)
+        mark(panel, rules, facts=company_info.select("ticker", "sector"))
+        .selectExpr("sector", "quarter", f"{flags} AS flags")
         .groupBy("sector", "quarter")
         .agg(*named(**counts))
         .cube("sector", "quarter")

@@ -26,18 +26,16 @@ _DRAWS_PER_SEGMENT = 16
 _STORED_BYTES_PER_ROW = 40
 
 
-def cut_long_series(
-    rows: DataFrame, entity: Sequence[str], order: Sequence[str]
-) -> tuple[DataFrame, DataFrame | None]:
-    """All rows with a ``_segment`` number, 0 in a series left whole, and the rows of those that were cut.
+def cut_long_series(rows: DataFrame, entity: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, str] | None:
+    """The rows with a ``_segment`` number, and a condition on the entity that holds for the series that were cut.
 
-    If every series fits in one task, the rows come back unchanged, with None.
+    A series left whole is segment 0. If every series fits in one task, the result is None.
     """
     series_id = f"xxhash64({', '.join(map(quoted, entity))})"
     size = _segment_rows(rows.sparkSession)
     lengths = {} if _is_small(rows) else _long_series(rows, series_id, size)
     if not lengths:
-        return rows, None
+        return None
 
     is_long = f"{series_id} IN ({', '.join(f'{value}L' for value in lengths)})"
     key = _sort_key(series_id, order)
@@ -45,8 +43,7 @@ def cut_long_series(
     key_type = keys.dtypes[0][1]
     cuts = _cut_points(keys, max(size, sum(lengths.values()) / MAX_SEGMENTS))
     keyed = rows.selectExpr("*", f"if({is_long}, CAST({key} AS {key_type}), NULL) AS _sort_key")
-    segmented = _with_segment(keyed, cuts, key_type).drop("_sort_key")
-    return segmented, segmented.where(is_long)
+    return _with_segment(keyed, cuts, key_type).drop("_sort_key"), is_long
 
 
 def settled(rows: DataFrame) -> DataFrame:
@@ -106,10 +103,10 @@ def _cut_points(keys: DataFrame, size: float) -> list[str]:
 
 
 def _with_segment(rows: DataFrame, cuts: list[str], key_type: str) -> DataFrame:
-    """Number each ``_sort_key``'s segment from 1, by a binary search that finds one bit per step."""
+    """Count the cuts at or before each ``_sort_key``, by a binary search that finds one bit per step."""
     rows = rows.withColumn("_segment", F.lit(0))
     for bit in reversed(range(len(cuts).bit_length())):
         middles = ",".join(cuts[2**bit - 1 :: 2 ** (bit + 1)])
         middle = f"get(from_json({literal(f'[{middles}]')}, {literal(f'array<{key_type}>')}), _segment)"
         rows = rows.withColumn("_segment", F.expr(f"2 * _segment + int(({middle} <= _sort_key) IS TRUE)"))
-    return rows.withColumn("_segment", F.expr("_segment + int(_sort_key IS NOT NULL)"))
+    return rows

@@ -38,25 +38,29 @@ _COMBINE = {
 class Series:
     """Rows grouped by the ``entity`` columns and sorted by the ``order`` columns, nulls last.
 
-    Methods take SQL expressions, add columns, and return a new series. ``cut_rows`` repeats the
-    rows of the entities that are cut into segments, and is None when there are none.
+    Methods take SQL expressions, add columns, and return a new series. ``is_cut`` is a condition that
+    holds for the entities cut into segments. ``cut_rows`` repeats their rows, and is None if there are none.
     """
 
     rows: DataFrame
     entity: tuple[str, ...]
     order: tuple[str, ...]
     cut_rows: DataFrame | None = None
+    is_cut: str = "false"
 
     @classmethod
     def of(cls, rows: DataFrame, entity: Sequence[str], order: Sequence[str]) -> Series:
         """Measure the entities of a deterministic DataFrame, and cut the long ones."""
-        rows, cut_rows = cut_long_series(rows, entity, order)
-        return cls(rows, tuple(entity), tuple(order), cut_rows)
+        cut = cut_long_series(rows, entity, order)
+        if cut is None:
+            return cls(rows, tuple(entity), tuple(order))
+        rows, is_cut = cut
+        return cls(rows, tuple(entity), tuple(order), rows.where(is_cut), is_cut)
 
-    @property
-    def is_cut(self) -> str:
-        """An expression that tells whether a row's entity is cut into segments."""
-        return "false" if self.cut_rows is None else "_segment > 0"
+    @classmethod
+    def of_all(cls, rows: DataFrame, order: Sequence[str]) -> Series:
+        """All rows as a single series, cut like any other if it is long."""
+        return cls.of(rows.selectExpr("*", "true AS _all"), ["_all"], order)
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Series:
         """Apply a step that works row by row and keeps all columns, such as a filter."""
@@ -97,6 +101,20 @@ class Series:
             return replace(self, order=tuple(order))
         return Series.of(checkpoint(self.rows.drop("_segment")), self.entity, order)
 
+    def joined(self, facts: DataFrame) -> Series:
+        """Add the columns of a table with one row per entity, within the shuffle that the windows need anyway."""
+        if self.cut_rows is None:
+            return replace(self, rows=self.rows.join(facts, list(self.entity), "left"))
+
+        added = [name for name in facts.columns if name not in self.entity]
+        series = replace(
+            self,
+            rows=self.rows.join(facts.selectExpr("*", "0 AS _segment"), list(self._segment_key), "left"),
+            cut_rows=self.cut_rows.selectExpr("*", *aliased(**dict.fromkeys(added, "NULL"))),
+        )
+        either = {name: f"coalesce({quoted(name)}, _carry.{quoted(name)})" for name in added}
+        return series._corrected(facts.where(self.is_cut), "struct(*)", either, self.entity)
+
     def numbered(self, name: str) -> Series:
         """Add each row's position in its series, counted from 1."""
         return self.running(**{name: ("sum", "1L")})

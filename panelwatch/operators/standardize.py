@@ -6,11 +6,12 @@ from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from panelwatch.functions.calendar import quarter_of
 from panelwatch.functions.sql import literal, named
 from panelwatch.operators.bars import with_period_end_price
-from panelwatch.operators.joins import lookup
+from panelwatch.operators.joins import fits_broadcast
 from panelwatch.operators.statements import income_figures
 from panelwatch.schemas import VENDOR_PANEL
 
@@ -33,11 +34,14 @@ class VendorData:
         return replace(self, statements=self.statements.where(known), price_bars=self.price_bars.where(known))
 
     def of_tickers(self, tickers: DataFrame) -> VendorData:
-        """Only the cells and bars of the listed tickers."""
+        """Only the listed tickers. If they are few, the others' cells and bars are dropped before any shuffle."""
+        narrowed = replace(self, universe=self.universe.join(tickers, "ticker", "left_semi"))
+        if not fits_broadcast(tickers):
+            return narrowed
         statements, bars = (
-            lookup(rows, tickers, ["ticker"], "left_semi") for rows in (self.statements, self.price_bars)
+            rows.join(F.broadcast(tickers), "ticker", "left_semi") for rows in (self.statements, self.price_bars)
         )
-        return replace(self, statements=statements, price_bars=bars)
+        return replace(narrowed, statements=statements, price_bars=bars)
 
 
 def standardize_panel(vendor: VendorData) -> DataFrame:

@@ -12,7 +12,6 @@ from panelwatch.functions.sql import aliased, literal, named, record
 from panelwatch.operators import rules
 from panelwatch.operators.flags import exception_report, hit_columns, mark
 from panelwatch.operators.growth import STD_THRESHOLD, is_outlier, with_growth, with_statistics
-from panelwatch.operators.joins import lookup
 from panelwatch.operators.layout import Layout
 from panelwatch.operators.prices import with_price_runs
 
@@ -40,7 +39,7 @@ def report_by_sector_settings(panel: DataFrame, company_info: DataFrame, setting
         min_consecutive=f"coalesce(min_consecutive, {rules.MIN_CONSECUTIVE})",
         eps_tolerance=f"coalesce(eps_tolerance, {literal(rules.EPS_TOLERANCE)})",
     )
-    return exception_report(lookup(panel, per_ticker, ["ticker"]), sector_rules)
+    return exception_report(panel, sector_rules, facts=per_ticker)
 
 
 def sweep_thresholds(

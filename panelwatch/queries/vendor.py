@@ -154,7 +154,8 @@ RESTATEMENTS_SQL = """
            lag(new_value) OVER w AS old_value, new_value,
            CASE WHEN old_value IS NULL THEN 'filled' WHEN new_value IS NULL THEN 'blanked'
                 ELSE 'restated' END AS change
-    FROM (SELECT DISTINCT ticker, period_end, statement, line_item, pulled_at, if(isnan(value), NULL, value) AS new_value
+    FROM (SELECT DISTINCT ticker, period_end, statement, line_item, pulled_at,
+                 if(isnan(value), NULL, value) AS new_value
           FROM statements WHERE period_end IS NOT NULL)
     WINDOW w AS (PARTITION BY ticker, period_end, statement, line_item ORDER BY pulled_at)
     QUALIFY previous_pulled_at IS NOT NULL AND old_value IS DISTINCT FROM new_value"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from panelwatch.functions.calendar import hour_start
@@ -10,7 +12,7 @@ from panelwatch.operators.bars import daily_closes, frozen_runs, quarter_closes
 from panelwatch.operators.standardize import VendorData, panel_rows, rejected_tickers
 from panelwatch.operators.statements import income_figures
 from panelwatch.plans.warehouse import vendor_panel_table
-from panelwatch.schemas import FROZEN_RUNS, KEY, PULL_HEALTH
+from panelwatch.schemas import FROZEN_RUNS, KEY, PULL_HEALTH, empty_table
 from panelwatch.sources.table import Table
 from panelwatch.streaming.job import StreamJob, cached_batch, each_batch, first_arrivals, merging_job
 
@@ -28,6 +30,7 @@ def standardize_job(vendor: VendorData, output_dir: str) -> StreamJob:
     is recorded for good, and its stored periods are removed.
     """
     spark = vendor.universe.sparkSession
+    static = replace(vendor, statements=empty_table(spark, vendor.statements.schema))
     panel = vendor_panel_table(spark, output_dir)
     rejected = Table(spark, f"{output_dir}/rejected_tickers", key=["ticker"])
 
@@ -35,7 +38,7 @@ def standardize_job(vendor: VendorData, output_dir: str) -> StreamJob:
         with cached_batch(batch) as figures:
             rejected.merge(rejected_tickers(figures, vendor.company_info))
             barred = rejected.read()
-            changed = vendor.of_tickers(figures.select("ticker").distinct())
+            changed = static.of_tickers(figures.select("ticker").distinct())
             panel.merge(
                 panel_rows(figures, changed).join(barred, "ticker", "left_anti"),
                 cleared=panel.read().join(barred, "ticker", "left_semi"),

@@ -83,7 +83,8 @@ def run_sql(sql: str, input_dir: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as connection:
         for path in Path(input_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
+            # Parquet statistics leave NaN out, and DuckDB would otherwise conclude that there is none.
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}', can_have_nan = true)")
         result = connection.sql(sql)
         return list(result.columns), result.fetchall()
 

@@ -9,7 +9,7 @@ from tests.support import NAN, history, panel_of, rows_of
 
 
 def shapes(svg: str, tag: str) -> list[ElementTree.Element]:
-    return ElementTree.fromstring(svg).findall(f"{{*}}{tag}")
+    return ElementTree.fromstring(svg).findall(f".//{{*}}{tag}")
 
 
 def test_a_trend_chart_places_points_by_calendar_and_marks_flagged_quarters(spark):
@@ -21,7 +21,7 @@ def test_a_trend_chart_places_points_by_calendar_and_marks_flagged_quarters(spar
     assert ticker == "<A&B>"
     assert shapes(svg, "polyline")[0].get("points").split() == ["90.0,360.0", "275.0,210.0", "830.0,60.0"]
     texts = [text.text for text in shapes(svg, "text")]
-    assert texts[0] == "<A&B>: revenue and net income (rows without a readable quarter: 1)"
+    assert texts[0] == "<A&B>: revenue and net income in millions (rows without a readable quarter: 1)"
     assert "MISSING_FIELD:1" in texts
 
 
@@ -29,7 +29,9 @@ def test_every_flagged_company_gets_a_valid_chart(spark, awkward_dir):
     flagged = {ticker for ticker, *counts in rows_of(exception_matrix(spark, awkward_dir)) if any(counts)}
     pictures = dict(rows_of(trend_charts(spark, awkward_dir)))
     assert set(pictures) == flagged
-    assert all(len(shapes(svg, "polyline")) == 2 and "NaN" not in svg and "null" not in svg for svg in pictures.values())
+    for svg in pictures.values():
+        assert len(shapes(svg, "polyline")) == 2
+        assert "NaN" not in svg and "null" not in svg
 
 
 def test_heatmap_pages_read_back_as_the_whole_matrix_in_order(spark, awkward_dir):

@@ -45,7 +45,7 @@ def test_report_files_are_sorted_by_rule_ticker_and_quarter(spark, sample_dir, t
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     export_report(find_flags(read_panel(spark, sample_dir)), str(tmp_path))
     records = records_in(tmp_path / "report_csv")
-    order = [(EXCEPTION_TYPES.index(kind), not ticker, ticker, not period, period) for ticker, period, kind, _ in records]
+    order = [(EXCEPTION_TYPES.index(kind), not name, name, not period, period) for name, period, kind, _ in records]
     assert len(list(tmp_path.glob("report_csv/*.csv"))) > 1
     assert order == sorted(order)
 

@@ -138,7 +138,8 @@ def test_peer_groups_recover_kinds_of_company_despite_stray_figures(spark):
         )[: 3 if number == 0 else 9]
     ]
     found = rows_of(peer_groups(panel_of(spark, rows), groups=3), "ticker", "peer_group", "peers")
-    assert {(ticker.split()[0], *rest) for ticker, *rest in found} == {("small", 1, 6), ("medium", 2, 6), ("large", 3, 6)}
+    groups_by_kind = {(ticker.split()[0], group, peers) for ticker, group, peers in found}
+    assert groups_by_kind == {("small", 1, 6), ("medium", 2, 6), ("large", 3, 6)}
 
 
 def test_every_awkward_company_gets_a_peer_group(spark, awkward_dir, awkward_tables):

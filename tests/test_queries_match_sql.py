@@ -32,6 +32,7 @@ OVER_SERIES = [
     "growth_outlier_triage",
     "stale_price_crosscheck",
     "flagged_trends",
+    "exception_rates",
     "restatements",
     "panel_versions",
 ]

@@ -92,7 +92,7 @@ def test_negative_values_name_equity_first(reasons):
 
 
 @pytest.mark.parametrize(
-    ("prices", "min_consecutive", "flagged"),
+    ("prices", "length", "flagged"),
     [
         ([50.0, 50.0, 50.0], 3, [1, 2, 3]),
         ([50.0, 52.0, 48.0], 3, []),
@@ -102,9 +102,9 @@ def test_negative_values_name_equity_first(reasons):
         ([49.0, 50.0, 50.0, 51.0], 1, [2, 3]),
     ],
 )
-def test_stale_runs(reasons, prices, min_consecutive, flagged):
-    reason = f"Quarter-end price unchanged for >= {min_consecutive} consecutive quarters — likely broken/stale data feed"
-    found = reasons(rules.stale_price(min_consecutive), history(quarter_end_price=prices))
+def test_stale_runs(reasons, prices, length, flagged):
+    reason = f"Quarter-end price unchanged for >= {length} consecutive quarters — likely broken/stale data feed"
+    found = reasons(rules.stale_price(length), history(quarter_end_price=prices))
     assert found == dict.fromkeys(flagged, reason)
 
 

@@ -7,10 +7,11 @@ from types import SimpleNamespace
 
 import pytest
 
+from panelwatch import exception_report, standard_rules
 from panelwatch.operators.joins import lookup
 from panelwatch.queries import reports, rules, vendor
 from panelwatch.session import new_work_folder, shared_folder
-from panelwatch.sources.inputs import PANEL_TABLE, stream_table
+from panelwatch.sources.inputs import PANEL_TABLE, read_panel, read_table, stream_table
 from panelwatch.streaming.job import each_batch
 
 
@@ -34,6 +35,13 @@ def test_the_report_takes_one_narrow_shuffle_and_no_python(spark, sample_dir, pl
     assert "Python" not in plan
 
 
+def test_thresholds_per_company_are_joined_within_that_shuffle(spark, sample_dir, plan_of, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    facts = read_table(spark, sample_dir, "company_info").selectExpr("ticker", "length(sector) AS deviations")
+    plan = plan_of(exception_report(read_panel(spark, sample_dir), standard_rules("deviations"), facts))
+    assert (steps(plan, "Scan parquet"), steps(plan, "Exchange")) == (2, 2)
+
+
 def test_a_single_row_rule_filters_at_the_scan(spark, sample_dir, plan_of):
     plan = plan_of(rules.negative_value(spark, sample_dir))
     assert steps(plan, "Exchange") == 0

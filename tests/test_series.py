@@ -105,7 +105,8 @@ def test_quantiles_are_exact(series):
 
 def test_one_hot_key_is_cut_evenly_and_other_entities_not_at_all(spark, settings):
     settings({segments.SEGMENT_ROWS_SETTING: 2000})
-    rows = spark.range(150_000).selectExpr("xxhash64(id) AS id", "if(id < 50000, -1, id DIV 40) AS entity", "1 AS period")
+    entity = "if(id < 50000, -1, id DIV 40)"
+    rows = spark.range(150_000).selectExpr("xxhash64(id) AS id", f"{entity} AS entity", "1 AS period")
     cut = Series.of(rows, ["entity"], ["period", "id"]).cut_rows.groupBy("entity", "_segment").count()
     entities, _, sizes = zip(*rows_of(cut), strict=True)
     assert set(entities) == {-1}

@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
+from panelwatch.operators import joins
 from panelwatch.operators.bars import BAR_FIGURES
 from panelwatch.operators.standardize import VendorData, ingest_status, standardize_panel
 from panelwatch.schemas import INPUTS
@@ -78,6 +79,14 @@ def test_the_price_is_the_last_complete_bar_by_local_midnight(vendor):
     assert column(data, "quarter_end_price") == {"A": 2.0, "B": 4.0, "C": 6.0, "D": None}
 
 
+@pytest.mark.parametrize("limit", [0, joins.MAX_BROADCAST_BYTES])
+def test_some_tickers_can_be_standardized_alone_whether_few_or_many(vendor, monkeypatch, limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    data = vendor([cell(ticker) for ticker in "ABX"], [bar("A", datetime(2024, 1, 1), 3.0)])
+    chosen = data.statements.where("ticker <> 'B'").select("ticker")
+    assert column(data.of_tickers(chosen), "quarter_end_price") == {"A": 3.0}
+
+
 def test_a_failing_ticker_is_dropped_whole_and_the_rest_go_on(vendor):
     undated = [cell("B", day=None), cell("A", day=None, statement="balance")]
     data = vendor([cell(ticker) for ticker in "ABCX"] + undated, facts=[{"ticker": "C", "fetch_error": "timed out"}])

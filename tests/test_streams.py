@@ -55,7 +55,8 @@ def catch_up(spark, tmp_path):
 def test_order_batches_and_restarts_do_not_change_the_result(catch_up, awkward_tables, tmp_path, name):
     table, _, last_written = STREAMS[name]
     sql = getattr(streams, f"STREAM_{name.upper()}_SQL")
-    input_dir = write_inputs(tmp_path / "in", **{other: rows for other, rows in awkward_tables.items() if other != table})
+    static = {other: rows for other, rows in awkward_tables.items() if other != table}
+    input_dir = write_inputs(tmp_path / "in", **static)
     rows = Random(5).sample(awkward_tables[table], len(awkward_tables[table]))
 
     assert_matches_sql(catch_up(name, rows[::2]), sql, input_dir)
