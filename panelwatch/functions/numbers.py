@@ -13,6 +13,8 @@ from panelwatch.functions.sql import quoted
 
 INFINITY = "double('inf')"
 
+_WORD = 2**62
+
 
 def present(value: str) -> str:
     """The value, with NaN as null."""
@@ -43,15 +45,18 @@ def relative_error(value: str, expected: str) -> str:
 def fixed_point(value: str, decimals: int) -> str:
     """The value as text with a fixed number of decimals and no thousands separators.
 
-    The exact binary value decides the last digit, with ties to even; infinity prints as ``inf``.
-    ``format_number`` alone stops at 17 significant digits, so the bulk of a large value goes
-    through a bigint. Past that type's range, digits after the 17th print as zeros.
+    The exact binary value decides the digits, with ties to even; infinity prints as ``inf``.
+    ``format_number`` alone stops at 17 significant digits, so a large value is added up from exact
+    parts in a decimal. Past that type's range, about 4e37, digits after the 17th print as zeros.
     """
-    pattern = "0." + "0" * decimals if decimals else "0"
-    ordinary = f"replace(format_number({value}, '{pattern}'), '∞', 'inf')"
+    zeros = "." + "0" * decimals if decimals else ""
     even = f"CAST(bigint({value}) DIV 2 * 2 AS decimal(19, 0))"
-    rest = f"CAST(format_number(({value}) % 2, '{pattern}') AS decimal({decimals + 1}, {decimals}))"
-    return f"if(abs({value}) > 1e12 AND abs({value}) < 9e18, string({even} + {rest}), {ordinary})"
+    rest = f"CAST(format_number(({value}) % 2, '0{zeros}') AS decimal({decimals + 1}, {decimals}))"
+    high = f"CAST(bigint(({value}) / {_WORD}) AS decimal(19, 0)) * {_WORD}"
+    return f"""CASE WHEN abs({value}) < 1e12 OR abs({value}) > 4e37
+                    THEN replace(format_number({value}, '0{zeros}'), '∞', 'inf')
+                    WHEN abs({value}) < {_WORD} THEN string({even} + {rest})
+                    ELSE concat({high} + bigint(({value}) % {_WORD}), '{zeros}') END"""
 
 
 def nan_to_null(rows: DataFrame) -> DataFrame:

@@ -39,20 +39,26 @@ def robust_outliers(panel: DataFrame, threshold: float = STD_THRESHOLD) -> DataF
     """Growth far from the company's median, in units that a spike cannot inflate to hide itself."""
     layout = Layout.of(panel)
     ties = (layout.period, *layout.tie_break)
-    series = (
-        _finite_growth(panel, layout)
-        .totals(_values="count(*)")
-        .where(f"_values >= {MIN_GROWTH_VALUES}")
-        .reordered(["revenue_yoy", *ties])
-        .quantiles("_values", growth_median=0.5)
-        .with_columns(_distance="abs(revenue_yoy - growth_median)")
-        .reordered(["_distance", *ties])
-        .quantiles("_values", growth_mad=0.5)
-    )
+
+    def with_medians(histories: Series) -> DataFrame:
+        return (
+            _finite_growth(histories)
+            .reordered(["revenue_yoy", *ties])
+            .quantiles(growth_median=0.5)
+            .where(f"series_length >= {MIN_GROWTH_VALUES}")
+            .select("growth_median", _distance="abs(revenue_yoy - growth_median)")
+            .reordered(["_distance", *ties])
+            .quantiles(growth_mad=0.5)
+            .rows.select(*layout.columns, "revenue_yoy", "growth_median", "growth_mad")
+        )
+
     robust_z = f"try_divide(revenue_yoy - growth_median, {literal(MAD_TO_SD)} * growth_mad)"
-    return series.rows.selectExpr(
-        *layout.columns, "revenue_yoy", "growth_median", "growth_mad", f"{robust_z} AS robust_z"
-    ).where(f"abs(robust_z) > {literal(threshold)}")
+    return (
+        layout.histories(panel)
+        .separately(with_medians)
+        .selectExpr("*", f"{robust_z} AS robust_z")
+        .where(f"abs(robust_z) > {literal(threshold)}")
+    )
 
 
 def peer_outliers(panel: DataFrame, company_info: DataFrame, fence: float = 3.0) -> DataFrame:
@@ -62,23 +68,21 @@ def peer_outliers(panel: DataFrame, company_info: DataFrame, fence: float = 3.0)
     """
     layout = Layout.of(panel)
     members = (
-        _finite_growth(panel, layout)
+        _finite_growth(layout.histories(panel))
         .joined(company_info.select("ticker", "sector"))
         .rows.select(*layout.columns, "sector", "revenue_yoy")
         .where("sector IS NOT NULL AND quarter IS NOT NULL")
     )
-    groups = (
-        Series.of(settled(members), ["sector", "quarter"], ["revenue_yoy", layout.entity, *layout.tie_break])
-        .totals(peers="count(*)")
-        .quantiles("peers", peer_q1=0.25, peer_q3=0.75)
-    )
+    groups = Series.of(settled(members), ["sector", "quarter"], ["revenue_yoy", layout.entity, *layout.tie_break])
     beyond_quartiles = "greatest(peer_q1 - revenue_yoy, revenue_yoy - peer_q3)"
     return (
-        groups.rows.where(f"peers >= {MIN_GROWTH_VALUES} AND peer_q1 < peer_q3")
+        groups.quantiles(peer_q1=0.25, peer_q3=0.75)
+        .rows.withColumnRenamed("series_length", "peers")
+        .where(f"peers >= {MIN_GROWTH_VALUES} AND peer_q1 < peer_q3")
         .where(f"{beyond_quartiles} > {literal(fence)} * (peer_q3 - peer_q1)")
         .select(*layout.columns, "sector", "revenue_yoy", "peers", "peer_q1", "peer_q3")
     )
 
 
-def _finite_growth(panel: DataFrame, layout: Layout) -> Series:
-    return with_growth(layout.histories(panel)).select("revenue_yoy").where(is_finite("revenue_yoy"))
+def _finite_growth(histories: Series) -> Series:
+    return with_growth(histories).select("revenue_yoy").where(is_finite("revenue_yoy"))

@@ -61,8 +61,7 @@ def exception_matrix(panel: DataFrame, report: DataFrame, types: Sequence[str] =
 
 def flagged_history(panel: DataFrame, report: DataFrame) -> DataFrame:
     """All rows of every company that has a flag."""
-    flagged = report.where("ticker IS NOT NULL").select("ticker").distinct()
-    return lookup(nan_to_null(panel), flagged, ["ticker"], "left_semi")
+    return lookup(nan_to_null(panel), _flagged_tickers(report), ["ticker"], "left_semi")
 
 
 def flagged_trends(panel: DataFrame, report: DataFrame) -> DataFrame:
@@ -72,7 +71,8 @@ def flagged_trends(panel: DataFrame, report: DataFrame) -> DataFrame:
     The report is read twice and is best a stored one.
     """
     layout = Layout.of(panel)
-    points = layout.histories(panel).numbered("point_no").rows
+    histories = layout.histories(nan_to_null(panel)).joined(_flagged_tickers(report))
+    points = histories.where("_flagged").numbered("point_no").rows
     labels = (
         report.where("quarter IS NOT NULL")
         .groupBy(*KEY, "exception_type")
@@ -85,7 +85,7 @@ def flagged_trends(panel: DataFrame, report: DataFrame) -> DataFrame:
             "array_join(transform(_types, t -> concat(t.exception_type, ':', t.flags)), ',') AS labels",
         )
     )
-    return lookup(flagged_history(points, report), labels, KEY).selectExpr(
+    return lookup(points, labels, KEY).selectExpr(
         *map(quoted, dict.fromkeys((*layout.columns, "point_no", "revenue_mm", "net_income_mm"))),
         "coalesce(flags, 0) AS flags",
         "coalesce(labels, '') AS labels",
@@ -159,6 +159,10 @@ def with_sector(rows: DataFrame, company_info: DataFrame) -> DataFrame:
     return lookup(rows, company_info.select("ticker", "sector"), ["ticker"])
 
 
+def _flagged_tickers(report: DataFrame) -> DataFrame:
+    return report.where("ticker IS NOT NULL").selectExpr("ticker", "true AS _flagged").distinct()
+
+
 def _rows_and_flags(panel: DataFrame, report: DataFrame) -> DataFrame:
     """Panel rows, without a type, and flags in one table, so that one aggregation counts both."""
     return report.select("ticker", "exception_type").union(panel.selectExpr("ticker", "NULL"))

@@ -27,6 +27,16 @@ NEGATIVE_EQUITY_OR_REVENUE = "NEGATIVE_EQUITY_OR_REVENUE"
 STALE_PRICE_FEED = "STALE_PRICE_FEED"
 EPS_RECONCILIATION_MISMATCH = "EPS_RECONCILIATION_MISMATCH"
 
+# The wording of each type's reason, which consumers of the report rely on.
+REASONS = {
+    MISSING_FIELD: "Missing value(s) in: [{}]",
+    DUPLICATE_ROW: "Duplicate (ticker, quarter) record found in source data",
+    YOY_GROWTH_OUTLIER: "Revenue YoY growth of {}% is a >{}-std-dev outlier vs. this company's own history",
+    NEGATIVE_EQUITY_OR_REVENUE: "Negative {} ({}mm)",
+    STALE_PRICE_FEED: "Quarter-end price unchanged for >= {} consecutive quarters — likely broken/stale data feed",
+    EPS_RECONCILIATION_MISMATCH: "Reported EPS {} vs. computed {} (net income / shares out) — {}% mismatch",
+}
+
 # Equal prices that make a stale run, and the relative gap allowed between reported and computed EPS.
 MIN_CONSECUTIVE = 3
 EPS_TOLERANCE = 0.02
@@ -82,7 +92,7 @@ def missing_field(required: Sequence[str] = STATEMENT_MEASURES) -> Rule:
     return Rule(
         MISSING_FIELD,
         condition=" OR ".join(lacks.values()),
-        reason=message("Missing value(s) in: [{}]", labels_where(lacks, ", ")),
+        reason=message(REASONS[MISSING_FIELD], labels_where(lacks, ", ")),
     )
 
 
@@ -92,7 +102,7 @@ def duplicate_key() -> Rule:
         DUPLICATE_ROW,
         prepare=lambda series: series.totals(series.order[:1], _copies="count(*)"),
         condition="_copies > 1",
-        reason=message("Duplicate (ticker, quarter) record found in source data"),
+        reason=message(REASONS[DUPLICATE_ROW]),
     )
 
 
@@ -112,11 +122,7 @@ def growth_outlier(std_threshold: Threshold = STD_THRESHOLD, fill: bool = True)
         YOY_GROWTH_OUTLIER,
         prepare=prepare,
         condition="_abnormal",
-        reason=message(
-            "Revenue YoY growth of {}% is a >{}-std-dev outlier vs. this company's own history",
-            fixed_point("revenue_yoy * 100", 1),
-            fixed_point(threshold, 0),
-        ),
+        reason=message(REASONS[YOY_GROWTH_OUTLIER], fixed_point("revenue_yoy * 100", 1), fixed_point(threshold, 0)),
         diagnostics=("revenue_yoy",),
     )
 
@@ -124,12 +130,12 @@ def growth_outlier(std_threshold: Threshold = STD_THRESHOLD, fill: bool = True)
 def negative_value() -> Rule:
     """Flag negative equity or revenue. When both are negative, the reason names equity."""
     negative = "total_equity_mm < 0 OR revenue_mm < 0"
-    equity = message("Negative total equity ({}mm)", fixed_point("total_equity_mm", 1))
-    revenue = message("Negative revenue ({}mm)", fixed_point("revenue_mm", 1))
+    figure = "if(total_equity_mm < 0, 'total equity', 'revenue')"
     return Rule(
         NEGATIVE_EQUITY_OR_REVENUE,
+        columns={"_amount": "if(total_equity_mm < 0, total_equity_mm, revenue_mm)"},
         condition=negative,
-        reason=f"if(total_equity_mm < 0, {equity}, {revenue})",
+        reason=message(REASONS[NEGATIVE_EQUITY_OR_REVENUE], figure, fixed_point("_amount", 1)),
         scan_filter=negative,
     )
 
@@ -150,9 +156,7 @@ def stale_price(min_consecutive: Threshold = MIN_CONSECUTIVE) -> Rule:
         STALE_PRICE_FEED,
         prepare=prepare,
         condition="_stale",
-        reason=message(
-            "Quarter-end price unchanged for >= {} consecutive quarters — likely broken/stale data feed", length
-        ),
+        reason=message(REASONS[STALE_PRICE_FEED], length),
     )
 
 
@@ -163,7 +167,7 @@ def eps_reconciliation(tolerance: Threshold = EPS_TOLERANCE) -> Rule:
         columns=EPS_COLUMNS,
         condition=f"eps_diff_pct > {_expression(tolerance)}",
         reason=message(
-            "Reported EPS {} vs. computed {} (net income / shares out) — {}% mismatch",
+            REASONS[EPS_RECONCILIATION_MISMATCH],
             fixed_point("eps_reported", 2),
             fixed_point("eps_computed", 2),
             fixed_point("eps_diff_pct * 100", 1),

@@ -95,8 +95,15 @@ class Series:
         """
         return replace(self, rows=rows)
 
+    def separately(self, job: Callable[[Series], DataFrame]) -> DataFrame:
+        """Run a job on the whole entities and on the cut ones, so that only the latter pay for being cut."""
+        if self.cut_rows is None:
+            return job(self)
+        whole = Series(self.rows.where(f"NOT {self.is_cut}").drop("_segment"), self.entity, self.order)
+        return job(whole).unionByName(job(replace(self, rows=self.cut_rows)))
+
     def reordered(self, order: Sequence[str]) -> Series:
-        """The same entities in another order."""
+        """The same entities in another order. If any is cut, the rows are stored and cut anew."""
         if self.cut_rows is None:
             return replace(self, order=tuple(order))
         return Series.of(checkpoint(self.rows.drop("_segment")), self.entity, order)
@@ -214,19 +221,16 @@ class Series:
         whole = {name: f"if(_carry IS NULL, {quoted(name)}, _carry.{quoted(name)})" for name in aggregates}
         return series._corrected(straddling, "_totals", whole, key)
 
-    def quantiles(self, count: str, /, **fractions: float) -> Series:
-        """Add exact, linearly interpolated quantiles of the first order column, which has no nulls.
-
-        ``count`` names a column that holds the length of the series.
-        """
+    def quantiles(self, /, **fractions: float) -> Series:
+        """Add ``series_length`` and exact, interpolated quantiles of the first order column, which has no nulls."""
         value, neighbours, interpolated = quoted(self.order[0]), {}, {}
         for number, (name, fraction) in enumerate(fractions.items()):
-            rank = f"(1 + {literal(fraction)} * ({quoted(count)} - 1))"
+            rank = f"(1 + {literal(fraction)} * (series_length - 1))"
             low, high = f"_low_{number}", f"_high_{number}"
             neighbours[low] = f"max(if(_rank = floor({rank}), {value}, NULL))"
             neighbours[high] = f"max(if(_rank = ceil({rank}), {value}, NULL))"
             interpolated[name] = f"{low} + ({high} - {low}) * ({rank} - floor({rank}))"
-        series = self.numbered("_rank").totals(**neighbours)
+        series = self.totals(series_length="count(*)").numbered("_rank").totals(**neighbours)
         return series.with_columns(**interpolated).without("_rank", *neighbours)
 
     @property

@@ -19,7 +19,7 @@ def evaluate(spark, *expressions: str) -> tuple:
 def test_fixed_point_prints_like_python(spark, decimals):
     random = Random(0)
     near_ties = [n / 1000 for n in range(-3000, 3000, 5)]
-    any_size = [random.uniform(-9, 9) * 10 ** random.randint(-5, 18) for _ in range(3000)]
+    any_size = [random.uniform(-9, 9) * 10 ** random.randint(-5, 36) for _ in range(3000)]
     values = [*near_ties, *any_size, -0.0, INF, -INF, 2.0**46 + 63 / 64, 1e15 + 0.125]
     printed = frame(spark, [{"x": x} for x in values], "x double").selectExpr("x", fixed_point("x", decimals))
     assert [(x, text) for x, text in rows_of(printed) if text != f"{x:.{decimals}f}"] == []

@@ -94,8 +94,8 @@ def test_totals_within_a_period(series):
 
 
 def test_quantiles_are_exact(series):
-    by_size = series.with_columns(size="double(id % 1000)").totals(n="count(*)").reordered(["size", "id"])
-    found = by_size.quantiles("n", low=0.25, middle=0.5).rows.select("entity", "low", "middle").distinct()
+    by_size = series.with_columns(size="double(id % 1000)").reordered(["size", "id"])
+    found = by_size.quantiles(low=0.25, middle=0.5).rows.select("entity", "low", "middle").distinct()
     expected = [
         (rows[0]["entity"], *np.quantile(np.fmod([row["id"] for row in rows], 1000), [0.25, 0.5]).tolist())
         for rows in HISTORIES
