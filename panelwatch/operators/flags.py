@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from panelwatch.functions.numbers import nan_to_null
 from panelwatch.functions.sql import aliased, literal, quoted
 from panelwatch.operators.layout import Layout
-from panelwatch.operators.rules import STANDARD_RULES, Rule, TableRule
+from panelwatch.operators.rules import DUPLICATE_ROW, STANDARD_RULES, Rule, TableRule
 from panelwatch.schemas import PANEL, REPORT, with_declared_types
 
 Rules = Sequence[Rule | TableRule]
@@ -53,16 +53,14 @@ def flagged_rows(panel: DataFrame, rule: Rule | TableRule, layout: Layout | None
     exception_type = f"{literal(rule.exception_type)} AS exception_type"
     if isinstance(rule, TableRule):
         return rule.find(nan_to_null(panel)).selectExpr("* EXCEPT (reason)", exception_type, "reason")
-    rows = nan_to_null(panel.where(rule.scan_filter))
-    if rule.prepare:
-        rows = rule.prepare((layout or Layout.of(panel)).series(rows)).rows
-    return (
-        _with_rule_columns(rows, rule)
-        .where(rule.condition)
-        .selectExpr(
-            *map(quoted, (*panel.columns, *rule.diagnostics)), exception_type, f"{rule.reason} AS reason"
-        )
-    )
+    layout = layout or Layout.of(panel)
+    if rule.shortcut:
+        rows = _with_rule_columns(nan_to_null(rule.shortcut(panel, layout)), rule)
+    else:
+        rows = rule.prepare(layout.series(nan_to_null(panel))).rows if rule.prepare else nan_to_null(panel)
+        rows = _with_rule_columns(rows, rule).where(rule.condition)
+    kept = map(quoted, (*panel.columns, *rule.diagnostics))
+    return rows.selectExpr(*kept, exception_type, f"{rule.reason} AS reason")
 
 
 def mark(
@@ -77,9 +75,7 @@ def mark(
         series = (layout or Layout.of(panel)).series(rows).gathered()
         series = series if facts is None else series.joined(facts)
         rows = series.rows
-    verdicts = zip(rules, hit_columns(rules), strict=True)
-    # Rules on single rows go last, which keeps their reasons out of the shuffle and the sorts.
-    for rule, hit in sorted(verdicts, key=lambda verdict: verdict[0].prepare is None):
+    for rule, hit in sorted(zip(rules, hit_columns(rules), strict=True), key=lambda pair: _turn(pair[0])):
         prepared = rule.prepare(series.widened(rows)).rows if rule.prepare else rows
         rows = _with_rule_columns(prepared, rule).selectExpr(
             *map(quoted, rows.columns),
@@ -94,6 +90,11 @@ def hit_columns(rules: Sequence[Rule]) -> list[str]:
     return [f"_hit_{number}" for number in range(len(rules))]
 
 
+def _turn(rule: Rule) -> tuple[bool, bool]:
+    """Duplicates are counted after the stale rule, whose last window they share. Single rows are judged last."""
+    return rule.prepare is None, rule.exception_type == DUPLICATE_ROW
+
+
 def _with_rule_columns(rows: DataFrame, rule: Rule) -> DataFrame:
     return rows.selectExpr("*", *aliased(**rule.columns)) if rule.columns else rows
 
@@ -103,6 +104,8 @@ def _one_row_per_hit(marked: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     numbers = ", ".join(f"if({hit}, {number}, 0)" for number, hit in enumerate(hits, start=1))
     types = ", ".join(literal(rule.exception_type) for rule in rules)
     reasons = ", ".join(f"{hit}_reason" for hit in hits)
-    return marked.selectExpr("*", f"explode(array_remove(array({numbers}), 0)) AS _rule").selectExpr(
-        "*", f"elt(_rule, {types}) AS exception_type", f"elt(_rule, {reasons}) AS reason"
+    return (
+        marked.where(" OR ".join(hits))
+        .selectExpr("*", f"explode(array_remove(array({numbers}), 0)) AS _rule")
+        .selectExpr("*", f"elt(_rule, {types}) AS exception_type", f"elt(_rule, {reasons}) AS reason")
     )

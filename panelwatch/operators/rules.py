@@ -11,8 +11,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from panelwatch.functions.numbers import finite, fixed_point, ratio, relative_error
-from panelwatch.functions.sql import labels_where, literal, quoted, record
+from panelwatch.functions.sql import labels_where, literal, named, quoted, record
 from panelwatch.operators.growth import STD_THRESHOLD, is_outlier, with_growth, with_statistics
+from panelwatch.operators.joins import lookup
+from panelwatch.operators.layout import Layout
 from panelwatch.operators.prices import with_price_runs
 from panelwatch.operators.series import Series
 from panelwatch.schemas import STATEMENT_MEASURES, STEADY_MEASURES
@@ -59,7 +61,7 @@ class Rule:
         prepare: adds what the rule needs to know about the entity's other rows, and drops nothing.
         columns: further columns computed from the row; each may use those before it.
         diagnostics: the added columns that are returned with the flagged rows.
-        scan_filter: holds for the stored values of every flagged row, so that a scan can skip others.
+        shortcut: picks the same rows from the stored panel more cheaply, when the rule runs alone.
     """
 
     exception_type: str
@@ -68,7 +70,7 @@ class Rule:
     prepare: Callable[[Series], Series] | None = None
     columns: Mapping[str, str] = field(default_factory=dict)
     diagnostics: tuple[str, ...] = ()
-    scan_filter: str = "true"
+    shortcut: Callable[[DataFrame, Layout], DataFrame] | None = None
 
 
 @dataclass(frozen=True)
@@ -98,11 +100,18 @@ def missing_field(required: Sequence[str] = STATEMENT_MEASURES) -> Rule:
 
 def duplicate_key() -> Rule:
     """Flag every copy of a repeated entity and period, whether or not the figures agree."""
+
+    def repeated_rows(panel: DataFrame, layout: Layout) -> DataFrame:
+        key = (layout.entity, layout.period)
+        repeated = panel.groupBy(*map(quoted, key)).agg(*named(_copies="count(*)")).where("_copies > 1")
+        return lookup(panel, repeated, key, "left_semi")
+
     return Rule(
         DUPLICATE_ROW,
         prepare=lambda series: series.totals(series.order[:1], _copies="count(*)"),
         condition="_copies > 1",
         reason=message(REASONS[DUPLICATE_ROW]),
+        shortcut=repeated_rows,
     )
 
 
@@ -136,7 +145,7 @@ def negative_value() -> Rule:
         columns={"_amount": "if(total_equity_mm < 0, total_equity_mm, revenue_mm)"},
         condition=negative,
         reason=message(REASONS[NEGATIVE_EQUITY_OR_REVENUE], figure, fixed_point("_amount", 1)),
-        scan_filter=negative,
+        shortcut=lambda panel, _: panel.where(negative),
     )
 
 
