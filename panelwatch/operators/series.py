@@ -255,9 +255,8 @@ class Series:
 
     def _tails(self, value: str, steps: int, backward: bool = False) -> DataFrame:
         """The value, as ``_value``, on the last ``steps`` rows of each segment."""
-        place = map(quoted, (*self._segment_key, *self.order))
         return (
-            self.cut_rows.selectExpr(*place, f"{value} AS _value")
+            self.cut_rows.selectExpr("*", f"{value} AS _value")
             .selectExpr("*", f"row_number() {self._along(backward=not backward)} AS _from_end")
             .where(f"_from_end <= {steps}")
         )

@@ -65,7 +65,11 @@ def seed_merged_panel(panel: DataFrame, output_dir: str) -> Table:
 
 
 def merge_updates(panel: DataFrame, updates: DataFrame, output_dir: str) -> DataFrame:
-    """Merge a change feed into the table that started as ``panel``, and return the merged table."""
+    """Merge a change feed into the table that started as ``panel``, and return the merged table.
+
+    Winners are chosen within ``updates``. If older updates can come in a later delivery, pass the
+    whole feed each time or use the streaming job, which remembers each key's winner.
+    """
     table = seed_merged_panel(panel, output_dir)
     with cached(resolve_updates(updates)) as resolved:
         apply_resolved(table, resolved, output_dir)
@@ -106,7 +110,7 @@ def merge_and_rejudge(
 
 
 def rejudge(panel: DataFrame, tickers: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """The flags of the listed tickers alone; a null ticker stands for the rows without one."""
+    """The flags of the listed tickers, null included, by rules that look at one ticker at a time."""
     return find_flags(settled(lookup(panel, tickers, ["ticker"], "left_semi")), rules)
 
 

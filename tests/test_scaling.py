@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,7 +11,7 @@ import pytest
 from panelwatch import exception_report, standard_rules
 from panelwatch.operators.joins import lookup
 from panelwatch.queries import reports, rules, vendor
-from panelwatch.session import new_work_folder, shared_folder
+from panelwatch.session import checkpoint, new_work_folder, shared_folder
 from panelwatch.sources.inputs import PANEL_TABLE, read_panel, read_table, stream_table
 from panelwatch.streaming.job import each_batch
 
@@ -90,6 +91,14 @@ def test_work_folders_lie_in_the_folder_that_the_session_names(spark):
     assert new_work_folder(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir") + "/trial-")
 
 
+def test_checkpoints_are_files_in_that_folder(spark):
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(folder.glob("*/rdd-*"))
+    stored = checkpoint(spark.range(3))
+    assert len(set(folder.glob("*/rdd-*")) - before) == 1
+    assert stored.count() == 3
+
+
 def test_a_cluster_gets_no_local_temporary_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -68,6 +68,14 @@ def test_order_batches_and_restarts_do_not_change_the_result(catch_up, awkward_t
     assert_matches_sql(catch_up(name), sql, input_dir)
 
 
+def test_a_backlog_can_be_taken_file_by_file(spark, awkward_tables, tmp_path):
+    for start in range(3):
+        input_dir = write_inputs(tmp_path / "in", vendor_replies=awkward_tables["vendor_replies"][start::3])
+    job = vendor.pull_health_job(stream_table(spark, input_dir, "vendor_replies", files_per_batch=1), str(tmp_path))
+    assert_matches_sql(job.catch_up(), streams.STREAM_PULL_HEALTH_SQL, input_dir)
+    assert len(list((tmp_path / "pull_health").iterdir())) == 3
+
+
 def test_a_later_row_withdraws_a_flag(catch_up):
     rows = numbered(history(quarter_end_price=[5.0, 5.0, 6.0, 5.0]))
     assert len(rows_of(catch_up("exception_report", [rows[0], rows[1], rows[3]]))) == 3
