@@ -6,6 +6,7 @@ from dataclasses import fields, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelwatch.functions.sql import literal, named
 from panelwatch.operators.joins import lookup
@@ -80,7 +81,8 @@ def load_delivery(lines: DataFrame, output_dir: str) -> tuple[DataFrame, DataFra
     """Store a delivery's good rows as a table and quarantine its bad lines; return both as stored."""
     spark = lines.sparkSession
     good, bad = delivery_tables(spark, output_dir)
-    with cached(parse_panel_lines(lines)) as parsed:
+    text_if_bad = F.when(F.col("status") != "ok", F.col("line"))
+    with cached(parse_panel_lines(lines).withColumn("line", text_if_bad)) as parsed:
         run_together(
             spark,
             lambda: good.replace(parsed.where("status = 'ok'")),
@@ -97,7 +99,8 @@ def load_replies(replies: DataFrame, output_dir: str) -> DataFrame:
     spark = replies.sparkSession
     cells = warehouse_table(spark, output_dir, "reply_cells", key=("reply_id",))
     quarantine = Table(spark, f"{output_dir}/quarantine/replies", key=["reply_id"])
-    with cached(parse_replies(replies)) as parsed:
+    body_if_rejected = F.when(F.col("cause").isNotNull(), F.col("body"))
+    with cached(parse_replies(replies).withColumn("body", body_if_rejected)) as parsed:
         run_together(
             spark, lambda: cells.merge(reply_cells(parsed)), lambda: quarantine.merge(rejected_replies(parsed))
         )
