@@ -9,6 +9,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from panelwatch.functions.calendar import local_time, next_midnight, quarter_of
 from panelwatch.functions.numbers import is_finite
@@ -22,6 +23,9 @@ IS_COMPLETE = " AND ".join(f"{name} IS NOT NULL AND NOT isnan({name})" for name
 # The length of the longest three-month bar.
 MAX_FRESH_DAYS = 92
 
+# These days, about 55,000, bound a broadcast calendar. Bars outside them are reduced by day instead.
+_FIRST_DAY, _LAST_DAY = literal(date(1950, 1, 1)), literal(date(2099, 12, 31))
+
 
 def with_local_time(bars: DataFrame) -> DataFrame:
     """Add ``local_ts``, the exchange's wall-clock time at the start of the bar."""
@@ -38,30 +42,30 @@ def local_bar_times(bars: DataFrame) -> DataFrame:
     )
 
 
-def last_bars(bars: DataFrame, **bucket: str) -> DataFrame:
-    """Per ticker and bucket of ``local_ts``: ``bar_id``, ``bar_local_ts`` and ``close`` of its last bar."""
-    return (
-        with_local_time(bars)
-        .groupBy(*named(**bucket), "ticker")
-        .agg(*named(bar="max(struct(local_ts, bar_id, close))"))
-        .selectExpr("ticker", *bucket, "bar.bar_id", "bar.local_ts AS bar_local_ts", "bar.close")
-    )
-
+def with_period_end_price(periods: DataFrame, bars: DataFrame, period_ends: DataFrame | None = None) -> DataFrame:
+    """Add the last complete bar at or before 00:00 on ``period_end``, however old, and its close.
 
-def with_period_end_price(periods: DataFrame, bars: DataFrame) -> DataFrame:
-    """Add the last complete bar at or before 00:00 on ``period_end``, however old, and its close."""
-    daily = last_bars(bars.where(IS_COMPLETE), period_end=next_midnight("local_ts"))
-    return asof_join(periods, daily.withColumnRenamed("close", "quarter_end_price"), "ticker", "period_end")
+    Companies share few period ends, and between two of them only a ticker's last bar can matter, so
+    only that one is shuffled. ``period_ends`` may list all dates of ``periods`` where that is cheaper.
+    """
+    upcoming = _next_period_ends(periods if period_ends is None else period_ends)
+    usable = (
+        with_local_time(bars.where(IS_COMPLETE))
+        .selectExpr("*", f"{next_midnight('local_ts')} AS day")
+        .join(F.broadcast(upcoming), "day", "left")
+    )
+    candidates = _last_bars(usable, period_end="coalesce(next_period_end, day)")
+    return asof_join(periods, candidates.withColumnRenamed("close", "quarter_end_price"), "ticker", "period_end")
 
 
 def quarter_closes(bars: DataFrame) -> DataFrame:
     """The last complete bar of each ticker and calendar quarter."""
-    return last_bars(bars.where(IS_COMPLETE), quarter=quarter_of("local_ts"))
+    return _last_bars(with_local_time(bars.where(IS_COMPLETE)), quarter=quarter_of("local_ts"))
 
 
 def daily_closes(bars: DataFrame) -> DataFrame:
     """The last usable close of each ticker and local date."""
-    days = last_bars(bars.where(is_finite("close")), local_date="date(local_ts)")
+    days = _last_bars(with_local_time(bars.where(is_finite("close"))), local_date="date(local_ts)")
     return days.select("ticker", "local_date", "close")
 
 
@@ -126,3 +130,25 @@ def price_freshness(
                      WHEN age_days > {max_age_days} THEN 'stale' ELSE 'fresh' END AS status""",
         )
     )
+
+
+def _last_bars(bars: DataFrame, **bucket: str) -> DataFrame:
+    """Per ticker and bucket of time: ``bar_id``, ``bar_local_ts`` and ``close`` of its last bar."""
+    return (
+        bars.groupBy(*named(**bucket), "ticker")
+        .agg(*named(bar="max(struct(local_ts, bar_id, close))"))
+        .selectExpr("ticker", *bucket, "bar.bar_id", "bar.local_ts AS bar_local_ts", "bar.close")
+    )
+
+
+def _next_period_ends(periods: DataFrame) -> DataFrame:
+    """For each ``day`` up to the last period end, the first period end on or after it."""
+    stretch = f"struct(last_day, coalesce(date_add(get(ends, i - 1), 1), {_FIRST_DAY}) AS first_day)"
+    return (
+        periods.where(f"period_end >= {_FIRST_DAY} AND period_end <= {_LAST_DAY}")
+        .select("period_end")
+        .distinct()
+        .selectExpr("sort_array(collect_list(period_end)) AS ends")
+        .selectExpr(f"inline(transform(ends, (last_day, i) -> {stretch}))")
+        .selectExpr("explode(sequence(first_day, last_day)) AS day", "last_day AS next_period_end")
+    )

@@ -12,7 +12,7 @@ from panelwatch.functions.calendar import quarter_of
 from panelwatch.functions.sql import literal, named
 from panelwatch.operators.bars import with_period_end_price
 from panelwatch.operators.joins import fits_broadcast
-from panelwatch.operators.statements import income_figures
+from panelwatch.operators.statements import income_figures, income_periods
 from panelwatch.schemas import VENDOR_PANEL
 
 _REJECTION = """CASE WHEN fetch_error IS NOT NULL THEN concat('the fetch failed: ', fetch_error)
@@ -50,13 +50,13 @@ def standardize_panel(vendor: VendorData) -> DataFrame:
     A ticker whose fetch failed, or that has an undated income statement, is left out whole. Two
     period ends in one calendar quarter both stay, for the duplicate rule to report.
     """
-    return panel_rows(income_figures(vendor.statements), vendor)
+    return panel_rows(income_figures(vendor.statements), vendor, income_periods(vendor.statements))
 
 
-def panel_rows(figures: DataFrame, vendor: VendorData) -> DataFrame:
+def panel_rows(figures: DataFrame, vendor: VendorData, period_ends: DataFrame | None = None) -> DataFrame:
     """Complete :func:`income_figures` with quarter, price and share count, and drop failing tickers."""
     return (
-        with_period_end_price(figures, vendor.price_bars)
+        with_period_end_price(figures, vendor.price_bars, period_ends)
         .selectExpr(
             "*",
             f"{quarter_of('period_end')} AS quarter",

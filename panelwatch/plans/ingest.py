@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from panelwatch.functions.sql import literal, named
 from panelwatch.operators.joins import lookup
-from panelwatch.operators.standardize import VendorData, ingest_status, standardize_panel
-from panelwatch.operators.statements import CELL
+from panelwatch.operators.standardize import VendorData, ingest_status, panel_rows, standardize_panel
+from panelwatch.operators.statements import CELL, PERIOD, income_figures
 from panelwatch.plans.exports import export_panel
 from panelwatch.plans.warehouse import vendor_panel_table, warehouse_table
 from panelwatch.schemas import DELIVERED_PANEL, INPUTS, VENDOR_PANEL
@@ -110,8 +110,8 @@ def load_replies(replies: DataFrame, output_dir: str) -> DataFrame:
 def refresh_from_replies(vendor: VendorData, replies: DataFrame, output_dir: str) -> DataFrame:
     """Merge raw replies into the stored statements, and return the stored panel brought up to date.
 
-    The first run starts both tables from ``vendor``. Only the tickers that replied are standardized
-    again, and only their new and changed periods are written.
+    The first run starts both tables from ``vendor``. Only the periods that replies mention are
+    standardized again, and only the new and changed ones are written.
     """
     spark = replies.sparkSession
     statements = warehouse_table(spark, output_dir, "statements", INPUTS["statements"], _PULLED_CELL)
@@ -124,11 +124,13 @@ def refresh_from_replies(vendor: VendorData, replies: DataFrame, output_dir: str
     )
 
     replied = replies.select("ticker").distinct()
-    statements.merge(
-        lookup(cells, replied, ["ticker"], "left_semi")
-        .groupBy(*_PULLED_CELL)
-        .agg(*named(value="max_by(value, reply_id)", currency="string(NULL)"))
-    )
-    refreshed = standardize_panel(replace(vendor, statements=statements.read()).of_tickers(replied))
+    cells = lookup(cells, replied, ["ticker"], "left_semi")
+    statements.merge(cells.groupBy(*_PULLED_CELL).agg(*named(value="max_by(value, reply_id)", currency="string(NULL)")))
+
+    merged = replace(vendor, statements=statements.read()).of_tickers(replied)
+    # Undated figures stay in, because they are what keeps a rejected ticker out.
+    mentioned = cells.selectExpr("ticker", "explode(array(period_end, NULL)) AS period_end").distinct()
+    figures = lookup(income_figures(merged.statements), mentioned, PERIOD, "left_semi")
+    refreshed = panel_rows(figures, merged, period_ends=mentioned)
     panel.merge(lookup(refreshed, panel.read(), VENDOR_PANEL.names, "left_anti"))
     return panel.read()

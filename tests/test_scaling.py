@@ -49,9 +49,12 @@ def test_a_single_row_rule_filters_at_the_scan(spark, sample_dir, plan_of):
     assert "Or(LessThan(total_equity_mm,0.0),LessThan(revenue_mm,0.0))" in plan
 
 
-def test_standardizing_reads_each_table_once_and_forms_no_pairs(spark, sample_dir, plan_of):
+def test_standardizing_takes_three_shuffles_of_reduced_rows_and_forms_no_pairs(spark, sample_dir, plan_of):
     plan = plan_of(vendor.standardize_panel(spark, sample_dir))
-    assert (steps(plan, "Scan parquet"), steps(plan, "Exchange")) == (4, 3)
+    assert len(re.findall(r"hashpartitioning\([^)]*ticker", plan)) == 3
+    # Each table is read once; a fifth scan and two exchanges gather only the distinct period ends.
+    assert (steps(plan, "Scan parquet"), steps(plan, "Exchange")) == (5, 5)
+    assert "struct<period_end:date,statement:string>" in plan
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 

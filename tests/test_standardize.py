@@ -79,6 +79,15 @@ def test_the_price_is_the_last_complete_bar_by_local_midnight(vendor):
     assert column(data, "quarter_end_price") == {"A": 2.0, "B": 4.0, "C": 6.0, "D": None}
 
 
+def test_prices_are_found_for_dates_far_from_the_present(vendor):
+    days = [date(1900, 1, 1), date(1949, 12, 31), date(1950, 1, 1), MARCH, date(2100, 1, 1), date(9999, 12, 31)]
+    moments = [datetime(1949, 12, 31), datetime(1949, 12, 31, 9), datetime(2099, 6, 1), datetime(2100, 1, 1, 9)]
+    bars = [bar("A", moment, float(number)) for number, moment in enumerate(moments)]
+    panel = standardize_panel(vendor([cell("A", day=day) for day in days], bars))
+    prices = dict(rows_of(panel, "period_end", "quarter_end_price"))
+    assert [prices[day] for day in days] == [None, 0.0, 1.0, 1.0, 2.0, 3.0]
+
+
 @pytest.mark.parametrize("limit", [0, joins.MAX_BROADCAST_BYTES])
 def test_some_tickers_can_be_standardized_alone_whether_few_or_many(vendor, monkeypatch, limit):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
