@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from panelwatch.functions.numbers import finite, nan_to_null
-from panelwatch.functions.sql import aliased, record
+from panelwatch.functions.sql import aliased, quoted, record
 from panelwatch.operators.layout import Layout
 from panelwatch.operators.rules import EPS_COLUMNS
 from panelwatch.schemas import MEASURES, STATEMENT_MEASURES, STEADY_MEASURES
@@ -20,7 +20,7 @@ def _how_many(test: str, measures: tuple[str, ...]) -> str:
 
 def _spike(measure: str) -> str:
     """The log distance to the nearer neighbour: large for a one-off, small for a lasting change."""
-    return f"least(abs(_logs.{measure} - before.{measure}), abs(_logs.{measure} - after.{measure}))"
+    return f"least(abs(own.{measure} - before.{measure}), abs(own.{measure} - after.{measure}))"
 
 
 # Every feature is zero on an unremarkable row and grows with the cause for doubt.
@@ -33,9 +33,9 @@ _FEATURES = {
     "equity_over_assets": "try_divide(total_equity_mm, total_assets_mm) - 1",
     "income_over_revenue": "abs(try_divide(net_income_mm, revenue_mm)) - 1",
     "eps_gap": "eps_diff_pct",
-    "repeated_key": "int(_copies > 1)",
-    "price_as_before": "int(quarter_end_price = before.price)",
-    "price_as_after": "int(quarter_end_price = after.price)",
+    "repeated_key": "int(own.key = before.key OR own.key = after.key)",
+    "price_as_before": "int(own.price = before.price)",
+    "price_as_after": "int(own.price = after.price)",
     **{f"{name}_spike": _spike(name) for name in STEADY_MEASURES},
 }
 FEATURES = tuple(_FEATURES)
@@ -44,9 +44,10 @@ FEATURES = tuple(_FEATURES)
 def row_features(panel: DataFrame) -> DataFrame:
     """The columns that identify each row, and its ``FEATURES``: finite, never null and never negative."""
     layout = Layout.of(panel)
-    logs = record(price="quarter_end_price", **{name: f"ln(abs({finite(name)}))" for name in STEADY_MEASURES})
-    series = layout.series(nan_to_null(panel)).with_columns(_logs=logs, **EPS_COLUMNS)
-    rows = series.widened(series.with_neighbours("_logs").rows).totals([layout.period], _copies="count(*)").rows
+    logs = {name: f"ln(abs({finite(name)}))" for name in STEADY_MEASURES}
+    compared = record(key=f"struct({quoted(layout.period)})", price="quarter_end_price", **logs)
+    series = layout.series(nan_to_null(panel)).with_columns(own=compared).with_neighbours("own")
+    rows = series.rows.selectExpr("*", *aliased(**EPS_COLUMNS))
     bounded = {
         name: f"least(greatest(nanvl(double({value}), 0D), 0D), {_CEILING})" for name, value in _FEATURES.items()
     }
