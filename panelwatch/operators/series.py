@@ -149,6 +149,8 @@ class Series:
         if self.cut_rows is None:
             return series
 
+        # A value still null comes from before the segment: from the very row that the offset points to,
+        # or, if that row is in this segment, from the last row before it.
         steps = max(1, *offsets.values())
         tails = known._tails(f"last(_known, true) {self._along(_SO_FAR)}", steps)
         tails = tails.withColumn("_value", F.expr(f"last(_value, true) {self._across_tails(frame=_SO_FAR)}"))
@@ -279,7 +281,11 @@ class Series:
         return placed._corrected(starts.where("_previous <> _segment"), "_before", columns).without("_place")
 
     def _edge_runs(self) -> DataFrame:
-        """Per segment: the runs that start before it, and the whole lengths of its first and last run."""
+        """Per segment: the ``_offset`` of its run numbers, and the whole lengths of its first and last run.
+
+        In ``a a | a | a b`` the first run has pieces of 2, 1 and 1 rows. All three get the same run
+        number once offsets are added, so summing the pieces by that number gives its length of 4.
+        """
         edges = self._per_segment(
             _runs="max(run_no)",
             _first_value="min_by(_value, run_no)",

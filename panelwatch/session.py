@@ -72,9 +72,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows for the actions inside the block. Lost blocks are recomputed from lineage."""
+    """Compute the rows once for the actions inside the block. Lost blocks are recomputed from lineage."""
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

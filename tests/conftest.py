@@ -5,7 +5,6 @@ from pathlib import Path
 
 import pytest
 
-from panelwatch.operators.segments import SEGMENT_ROWS_SETTING
 from panelwatch.schemas import INPUTS
 from panelwatch.session import build_session
 from tests import awkward_data
@@ -70,9 +69,3 @@ def settings(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
-
-
-@pytest.fixture
-def tiny_segments(settings):
-    """Cut all but the shortest series into segments of three rows, shorter than the growth lag."""
-    settings({SEGMENT_ROWS_SETTING: 3, "spark.sql.shuffle.partitions": 64})

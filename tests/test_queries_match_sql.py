@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
+from pyspark.sql import DataFrame
 
 from panelwatch.cli import named_queries
+from panelwatch.operators.segments import SEGMENT_ROWS_SETTING
 from tests.support import assert_matches_sql, rows_of
 
 QUERIES = named_queries()
@@ -37,42 +41,60 @@ OVER_SERIES = [
     "panel_versions",
 ]
 
-# Queries that promise rows even for empty tables, or that have to cope with storing nothing.
-ON_NOTHING = [
-    "all_exceptions",
-    "flagged_share",
-    "rule_overlap",
-    "threshold_sweep",
-    "exception_rates",
-    "exceptions_csv",
-    "ingest_to_csv",
-    "resume_exception_run",
-    "incremental_exceptions",
-    "stream_row_rules",
-    "stream_exception_report",
-]
+
+@pytest.fixture(scope="module")
+def started(request):
+    """Run the selected queries of one test a few at a time; on such small tables each mostly waits."""
+    futures = {}
+
+    def result(test: str, name: str, spark, input_dir: str) -> DataFrame:
+        if test not in futures:
+            selected = (item.callspec.params["name"] for item in request.session.items if item.originalname == test)
+            futures[test] = {each: pool.submit(evaluate, each, spark, input_dir) for each in selected}
+        return futures[test][name].result()
+
+    with ThreadPoolExecutor(4) as pool:
+        yield result
+
+
+@pytest.fixture
+def result_on(request, started, name):
+    return partial(started, request.node.originalname, name)
+
+
+@pytest.fixture(scope="module")
+def tiny_segments(spark):
+    """A session that cuts all but the shortest series into segments of three rows, less than the growth lag."""
+    session = spark.newSession()
+    session.conf.set(SEGMENT_ROWS_SETTING, "3")
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    return session
+
+
+def evaluate(name: str, spark, input_dir: str) -> DataFrame:
+    return QUERIES[name](spark, input_dir).checkpoint()
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), SQL[name], sample_dir)
+def test_on_the_sample_tables(result_on, spark, sample_dir, name):
+    assert_matches_sql(result_on(spark, sample_dir), SQL[name], sample_dir)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert assert_matches_sql(QUERIES[name](spark, awkward_dir), SQL[name], awkward_dir), "nothing was compared"
+def test_on_awkward_tables(result_on, spark, awkward_dir, name):
+    assert assert_matches_sql(result_on(spark, awkward_dir), SQL[name], awkward_dir), "nothing was compared"
 
 
 @pytest.mark.parametrize("name", OVER_SERIES)
-def test_with_series_cut_into_segments(spark, awkward_dir, tiny_segments, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), SQL[name], awkward_dir)
+def test_with_series_cut_into_segments(result_on, tiny_segments, awkward_dir, name):
+    assert_matches_sql(result_on(tiny_segments, awkward_dir), SQL[name], awkward_dir)
 
 
-@pytest.mark.parametrize("name", ON_NOTHING)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), SQL[name], empty_dir)
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_on_empty_tables(result_on, spark, empty_dir, name):
+    assert_matches_sql(result_on(spark, empty_dir), SQL[name], empty_dir)
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_estimates_models_and_charts_of_empty_tables_are_empty(spark, empty_dir, name):
-    assert rows_of(QUERIES[name](spark, empty_dir)) == []
+def test_estimates_models_and_charts_of_empty_tables_are_empty(result_on, spark, empty_dir, name):
+    assert rows_of(result_on(spark, empty_dir)) == []

@@ -161,6 +161,12 @@ def test_the_report_is_the_rules_put_together_however_the_rows_are_stored(spark,
     assert_same_rows(rows_of(exception_report(panel.repartition(5, "eps_reported"))), one_by_one)
 
 
+def test_one_tickers_rows_never_change_anothers_flags(spark, awkward_dir):
+    panel, others = read_panel(spark, awkward_dir), "ticker IS DISTINCT FROM 'HOT'"
+    with_it = [row for row in rows_of(exception_report(panel)) if row[0] != "HOT"]
+    assert_same_rows(rows_of(exception_report(panel.where(others))), with_it)
+
+
 def test_added_rules_join_the_report_and_leave_the_others_alone(spark):
     def annual_totals(panel):
         return panel.where("revenue_mm > 3000").selectExpr("*", "'Looks like a whole year' AS reason")
