@@ -11,6 +11,7 @@ from panelwatch.functions.sql import literal, named
 from panelwatch.models.features import FEATURES
 from panelwatch.models.quality import latest_verdicts
 from panelwatch.schemas import KEY
+from panelwatch.session import shuffle_partitions
 
 _DESCRIBED = (*KEY, "split", "verdict")
 
@@ -41,8 +42,7 @@ def fit_classifier(keys: DataFrame, trees: int = 24, depth: int = 6) -> RandomFo
     train = keys.where("split = 'train'").selectExpr("*", "double(verdict = 'data_error') AS label")
     if train.isEmpty():
         return None
-    partitions = keys.sparkSession.sparkContext.defaultParallelism
-    train = train.repartition(partitions, *KEY).sortWithinPartitions(*KEY)
+    train = train.repartition(shuffle_partitions(keys.sparkSession), *KEY).sortWithinPartitions(*KEY)
     return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=7).fit(_with_vector(train))
 
 

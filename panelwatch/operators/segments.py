@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwatch.functions.sql import literal, named, quoted, record
-from panelwatch.session import checkpoint
+from panelwatch.session import checkpoint, shuffle_partitions
 from panelwatch.sources.files import Files
 
 SEGMENT_ROWS_SETTING = "spark.panelwatch.segmentRows"
 DEFAULT_SEGMENT_ROWS = 100_000
 
-# Segments grow rather than pass this number, which bounds everything collected or broadcast about them.
+# There are never more cuts, nor more series cut, than this; segments grow instead. It bounds everything
+# that is collected or broadcast about them.
 MAX_SEGMENTS = 16_384
 
 _DRAWS_PER_SEGMENT = 16
@@ -81,7 +82,7 @@ def _long_series(rows: DataFrame, series_id: str, size: int) -> dict[int, float]
         .orderBy(F.desc("length"))
         .take(MAX_SEGMENTS + 1)
     )
-    partition_rows = lengths.pop(None, 0) / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partition_rows = lengths.pop(None, 0) / shuffle_partitions(rows.sparkSession)
     return {series: length for series, length in lengths.items() if length > min(partition_rows, 20 * size)}
 
 
@@ -97,9 +98,10 @@ def _sort_key(series_id: str, order: Sequence[str]) -> str:
 def _cut_points(keys: DataFrame, size: float) -> list[str]:
     """Rising keys about ``size`` rows apart, as JSON. Being constants, they stay the same when a task is retried."""
     rate = _draw_rate(size)
-    step = max(1, int(rate * size))
-    cuts = f"filter(sort_array(collect_list(key)), (cut, i) -> (i + 1) % {step} = 0)"
-    return keys.sample(rate, seed=2).selectExpr(f"transform({cuts}, cut -> to_json(cut))").first()[0]
+    drawn = keys.sample(rate, seed=2).selectExpr("sort_array(collect_list(key)) AS drawn")
+    step = f"greatest({max(1, int(rate * size))}, ceil(size(drawn) / {MAX_SEGMENTS}))"
+    cuts = f"filter(drawn, (cut, i) -> (i + 1) % {step} = 0)"
+    return drawn.selectExpr(f"transform({cuts}, cut -> to_json(cut))").first()[0]
 
 
 def _with_segment(rows: DataFrame, cuts: list[str], key_type: str) -> DataFrame:

@@ -12,6 +12,7 @@ from panelwatch.functions.sql import aliased, literal, named
 from panelwatch.operators.profiles import measure_values
 from panelwatch.operators.reports import with_sector
 from panelwatch.operators.rules import EPS_COLUMNS, EPS_TOLERANCE
+from panelwatch.session import shuffle_partitions
 
 # A quantile's rank is off by at most one part in QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 2_000
@@ -22,7 +23,7 @@ HLL_LOG_REGISTERS = 14
 def measure_quantiles(panel: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Per quarter and measure: the count of finite values and their 1st, 50th and 99th percentiles."""
     return (
-        measure_values(panel, ["quarter"])
+        measure_values(_in_few_tasks(panel), ["quarter"])
         .where(is_finite("value"))
         .groupBy("quarter", "measure")
         .agg(*named(n="count(*)", found=f"percentile_approx(value, array(0.01, 0.5, 0.99), {accuracy})"))
@@ -36,7 +37,8 @@ def ticker_coverage(statements: DataFrame) -> DataFrame:
     Cells are sketched once, by quarter; years and totals merge those sketches.
     """
     return (
-        statements.where(f"period_end IS NOT NULL AND {present('value')} IS NOT NULL")
+        _in_few_tasks(statements)
+        .where(f"period_end IS NOT NULL AND {present('value')} IS NOT NULL")
         .groupBy("line_item", *named(quarter=quarter_of("period_end")))
         # The sketch ignores empty text, which is a ticker like any other; its hash is counted instead.
         .agg(*named(row_count="count(*)", sketch=f"hll_sketch_agg(xxhash64(ticker), {HLL_LOG_REGISTERS})"))
@@ -48,7 +50,7 @@ def ticker_coverage(statements: DataFrame) -> DataFrame:
 
 def suggest_eps_tolerance(panel: DataFrame, company_info: DataFrame, flag_share: float = 0.01) -> DataFrame:
     """Per sector: the rows that the default EPS tolerance flags, and one that would flag ``flag_share``."""
-    errors = panel.selectExpr("ticker", *aliased(**EPS_COLUMNS)).where(is_finite("eps_diff_pct"))
+    errors = _in_few_tasks(panel).selectExpr("ticker", *aliased(**EPS_COLUMNS)).where(is_finite("eps_diff_pct"))
     return (
         with_sector(errors, company_info)
         .groupBy("sector")
@@ -72,7 +74,7 @@ def frequent_values(panel: DataFrame, min_share: float = 0.002) -> DataFrame:
     # No more than 1 / share values can reach that share. The sketch is off by under 3.5 n / tracked.
     possible, tracked = math.ceil(2 / min_share), math.ceil(16 / min_share)
     return (
-        measure_values(panel, [])
+        measure_values(_in_few_tasks(panel), [])
         .where(is_finite("value"))
         .groupBy("measure")
         .agg(*named(n="count(*)", top=f"approx_top_k(if(value = 0, 0D, value), {possible}, {tracked})"))
@@ -80,3 +82,9 @@ def frequent_values(panel: DataFrame, min_share: float = 0.002) -> DataFrame:
         .where(f"occurrences >= {literal(share)} * n")
         .select("measure", "value", "n", "occurrences")
     )
+
+
+def _in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Each task sends every group one sketch, so let their number follow the cluster's size, not the table's."""
+    spark = rows.sparkSession
+    return rows.coalesce(max(shuffle_partitions(spark), 4 * spark.sparkContext.defaultParallelism))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
@@ -11,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from panelwatch.functions.sql import named, quoted
-from panelwatch.session import cached
+from panelwatch.schemas import empty_table
+from panelwatch.session import cached, shuffle_partitions
 from panelwatch.sources.table import Table
 
 
@@ -68,14 +68,9 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
 def cached_batch(batch: DataFrame) -> AbstractContextManager[DataFrame]:
     """Keep an aggregation's batch for several writes, so that its state is updated only once."""
     # Spark 4.1 fails to read a cached batch that remembers its sort order; coalescing forgets the order.
-    return cached(batch.coalesce(int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    return cached(batch.coalesce(shuffle_partitions(batch.sparkSession)))
 
 
 def _in_session(spark: SparkSession, batch: DataFrame) -> DataFrame:
     """The batch in the caller's session. A stream's own has adaptive execution, and so skew handling, off."""
-    view = f"batch_{uuid.uuid4().hex}"
-    batch.createGlobalTempView(view)
-    try:
-        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
-    finally:
-        spark.catalog.dropGlobalTempView(view)
+    return empty_table(spark, batch.schema).union(batch)
