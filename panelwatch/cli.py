@@ -44,6 +44,7 @@ _PLAIN_STREAMS = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command; its arguments come from the command line unless they are given."""
     parser = _parser()
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")

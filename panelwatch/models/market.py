@@ -40,9 +40,9 @@ def market_adjusted_growth(panel: DataFrame) -> DataFrame:
         .agg(*named(cells="collect_list(struct(slot, n, mean))", total="sum(n)"))
     )
     effect = _fit_quarter_effects(companies)
-    own_effects = companies.selectExpr("ticker", f"{_company_mean(f'cell.mean - {effect("cell.slot")}')} AS own")
+    own_effect = _company_mean(f"cell.mean - {effect('cell.slot')}")
     return (
-        lookup(growth, own_effects, ["ticker"])
+        lookup(growth, companies.selectExpr("ticker", f"{own_effect} AS own"), ["ticker"])
         .selectExpr(*layout.columns, "growth_ratio", f"exp(own + {effect('slot')}) AS expected_ratio")
         .selectExpr("*", "try_divide(growth_ratio, expected_ratio) AS surprise")
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -14,11 +16,12 @@ class Files:
     """Lists folders and creates empty marker files through Hadoop. It never removes anything."""
 
     def __init__(self, spark: SparkSession):
-        self._jvm = spark.sparkContext._jvm
+        self._java = partial(getattr, spark.sparkContext._jvm)
         self._settings = spark.sparkContext._jsc.hadoopConfiguration()
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._java("org.apache.hadoop.fs.Path")
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
         system, location = self._open(path)
         return system.exists(location)
 
@@ -31,7 +34,10 @@ class Files:
         system, location = self._open(folder)
         if not system.exists(location):
             return []
-        return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+        # Joined in the JVM, so that a long listing costs one call and not three per entry.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
     def reads_less_than(self, rows: DataFrame, byte_count: int) -> bool:
         """Whether the rows come from only a few files, which together are smaller than that."""
@@ -39,7 +45,7 @@ class Files:
         uris = rows._jdf.inputFiles()
         if not 0 < len(uris) <= _FEW_FILES:
             return False
-        opened = (self._open(getattr(self._jvm, "java.net.URI")(uri)) for uri in uris)
+        opened = (self._open(self._java("java.net.URI")(uri)) for uri in uris)
         return sum(system.getFileStatus(location).getLen() for system, location in opened) < byte_count
 
     def size(self, path: str) -> int:

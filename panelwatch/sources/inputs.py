@@ -11,6 +11,7 @@ PANEL_TABLE = "quarterly_financials"
 
 
 def table_path(input_dir: str, table: str) -> str:
+    """Where an input table lies."""
     return f"{input_dir}/{table}.parquet"
 
 
