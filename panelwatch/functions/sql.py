@@ -48,6 +48,13 @@ def record(**fields: str) -> str:
     return f"struct({', '.join(aliased(**fields))})"
 
 
+def bound(body: str, **values: str) -> str:
+    """An expression in which each keyword names a value that is computed once. Later values may use earlier ones."""
+    for name, value in reversed(values.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body
+
+
 def varies(value: str) -> str:
     """An aggregate that is true if the group holds more than one value, null counting as one."""
     return f"(min({value}) < max({value}) OR count({value}) NOT IN (0, count(*)))"
