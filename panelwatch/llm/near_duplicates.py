@@ -79,13 +79,17 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
 
 def drop_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """One unchanged row of each class of :func:`duplicate_classes`: that of the smallest id. Hashes break ties."""
-    rows = docs.selectExpr("struct(*) AS row", f"{_DIGEST} AS digest")
-    leading = lookup(rows, _leaders(docs, likeness), ["digest"]).where(
-        "leader IS NULL OR (leader.digest = digest AND leader.doc_id <=> row.doc_id)"
+    followers = _leaders(docs, likeness).where("digest != leader.digest")
+    tie_break = "xxhash64(to_json(struct(* EXCEPT (text)))) AS tie_break"
+    # Spark applies a top-1 filter before the shuffle too, and the join reuses that shuffle of the texts.
+    place = "row_number() OVER (PARTITION BY digest ORDER BY doc_id NULLS LAST, tie_break) AS place"
+    return (
+        docs.selectExpr("struct(*) AS row", "doc_id", f"{_DIGEST} AS digest", tie_break)
+        .selectExpr("row", "digest", place)
+        .where("place = 1")
+        .join(followers, "digest", "left_anti")
+        .select("row.*")
     )
-    # Only a text that occurs more than once can still tie with a repeat of its own row.
-    first = "row_number() OVER (PARTITION BY digest ORDER BY xxhash64(to_json(row))) = 1 AS is_first"
-    return leading.selectExpr("row", first).where("is_first").select("row.*")
 
 
 def _leaders(docs: DataFrame, likeness: Likeness) -> DataFrame:
