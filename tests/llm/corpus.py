@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SYLLABLES = ["ba", "de", "fi", "go", "hu", "ka", "le", "mi", "no", "pu", "ré", "si", "to", "vü", "wa", "zo"]
 
+INSULTS = ["grumbex", "grumbexed", "grumbexing", "snarqy", "snarqyish", "plontch"]
+
 ODD_TEXTS = [None, "", " ", "?!", "\x00", "one", "﻿mark", "İß ΣΑΣ \U0001f600 日本語", "a\r\nb\tc\n"]
 
 # Columns that operators add or use inside, put on the input to provoke a clash.
@@ -25,6 +27,14 @@ def prose(seed: int, count: int) -> str:
     return " ".join(words(seed, count))
 
 
+def insulting(seed: int, count: int, insults: list[str] = INSULTS) -> str:
+    """Such a text with a few invented insults in it."""
+    chance, text = random.Random(seed), words(seed, count)
+    for _ in range(2 + count // 60):
+        text.insert(chance.randrange(count), chance.choice(insults))
+    return " ".join(text)
+
+
 def corpus(spark: SparkSession, rows: list) -> DataFrame:
     """Documents from (doc_id, text) pairs, or from texts, which are numbered from 0."""
     pairs = [row if isinstance(row, tuple) else (number, row) for number, row in enumerate(rows)]

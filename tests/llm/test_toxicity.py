@@ -1,6 +1,5 @@
 from __future__ import annotations
 
-import random
 import zlib
 
 import numpy as np
@@ -11,17 +10,7 @@ from panelwatch.llm import queries, toxicity
 from panelwatch.llm.arrays import offsets_of
 from panelwatch.llm.labels import labelled_sample
 from panelwatch.llm.recurrent import AttentiveGru
-from tests.llm.corpus import ODD_TEXTS, bag, corpus, prose, with_clashing_columns, words
-
-# Insults made up for the test.
-INSULTS = ["grumbex", "grumbexed", "grumbexing", "snarqy", "snarqyish", "plontch"]
-
-
-def insulting(seed: int, count: int, insults: list[str] = INSULTS) -> str:
-    chance, text = random.Random(seed), words(seed, count)
-    for _ in range(2 + count // 60):
-        text.insert(chance.randrange(count), chance.choice(insults))
-    return " ".join(text)
+from tests.llm.corpus import ODD_TEXTS, bag, corpus, insulting, prose, with_clashing_columns
 
 
 @pytest.fixture(scope="module")
