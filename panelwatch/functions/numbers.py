@@ -13,7 +13,8 @@ from panelwatch.functions.sql import quoted
 
 INFINITY = "double('inf')"
 
-_WORD = 2**62
+# The largest double has 309 digits, which fit in this many limbs of this many digits.
+_LIMBS = _LIMB_DIGITS = 18
 
 
 def present(value: str) -> str:
@@ -46,17 +47,27 @@ def fixed_point(value: str, decimals: int) -> str:
     """The value as text with a fixed number of decimals and no thousands separators.
 
     The exact binary value decides the digits, with ties to even; infinity prints as ``inf``.
-    ``format_number`` alone stops at 17 significant digits, so a large value is added up from exact
-    parts in a decimal. Past that type's range, about 4e37, digits after the 17th print as zeros.
+    ``format_number`` alone stops at 17 significant digits, so a large value is built from exact parts.
     """
     zeros = "." + "0" * decimals if decimals else ""
     even = f"CAST(bigint({value}) DIV 2 * 2 AS decimal(19, 0))"
     rest = f"CAST(format_number(({value}) % 2, '0{zeros}') AS decimal({decimals + 1}, {decimals}))"
-    high = f"CAST(bigint(({value}) / {_WORD}) AS decimal(19, 0)) * {_WORD}"
-    return f"""CASE WHEN abs({value}) < 1e12 OR abs({value}) > 4e37
+    return f"""CASE WHEN abs({value}) < 1e12 OR NOT {is_finite(value)}
                     THEN replace(format_number({value}, '0{zeros}'), '∞', 'inf')
-                    WHEN abs({value}) < {_WORD} THEN string({even} + {rest})
-                    ELSE concat({high} + bigint(({value}) % {_WORD}), '{zeros}') END"""
+                    WHEN abs({value}) < {2**62} THEN string({even} + {rest})
+                    ELSE concat(if(({value}) < 0, '-', ''), {_all_digits(f"abs({value})")}, '{zeros}') END"""
+
+
+def _all_digits(size: str) -> str:
+    """The digits of a double from 2**62 up: an integer that fits in one limb, doubled so many times.
+
+    A doubled limb is even, so the carry from its neighbour never travels further.
+    """
+    base, doublings = 10**_LIMB_DIGITS, f"int(log2({size})) - 56"
+    start = f"array_append(array_repeat(0L, {_LIMBS - 1}), bigint({size} / pow(2, {doublings})))"
+    doubled = f"transform(limbs, (limb, i) -> limb * 2 % {base} + coalesce(get(limbs, i + 1), 0) * 2 DIV {base})"
+    digits = f"array_join(transform(limbs, limb -> lpad(string(limb), {_LIMB_DIGITS}, '0')), '')"
+    return f"ltrim('0', aggregate(sequence(1, {doublings}), {start}, (limbs, n) -> {doubled}, limbs -> {digits}))"
 
 
 def nan_to_null(rows: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import math
+import sys
 from datetime import date, datetime
 from random import Random
 
@@ -20,7 +22,10 @@ def test_fixed_point_prints_like_python(spark, decimals):
     random = Random(0)
     near_ties = [n / 1000 for n in range(-3000, 3000, 5)]
     any_size = [random.uniform(-9, 9) * 10 ** random.randint(-5, 36) for _ in range(3000)]
-    values = [*near_ties, *any_size, -0.0, INF, -INF, 2.0**46 + 63 / 64, 1e15 + 0.125]
+    huge = [random.uniform(-9, 9) * 10.0**exponent for exponent in range(37, 308)]
+    around_powers = [math.nextafter(2.0**power, side) for power in range(62, 1024, 7) for side in (0, 2.0**power)]
+    extremes = [-3.4028234663852886e38, sys.float_info.max, INF, -INF]
+    values = [*near_ties, *any_size, *huge, *around_powers, *extremes, -0.0, 2.0**46 + 63 / 64, 1e15 + 0.125]
     printed = frame(spark, [{"x": x} for x in values], "x double").selectExpr("x", fixed_point("x", decimals))
     assert [(x, text) for x, text in rows_of(printed) if text != f"{x:.{decimals}f}"] == []
 
