@@ -29,7 +29,7 @@ def market_adjusted_growth(panel: DataFrame) -> DataFrame:
     """Each usable row's ``growth_ratio``, the ``expected_ratio`` of the fit, and their quotient."""
     layout = Layout.of(panel)
     growth = checkpoint(
-        with_growth(layout.histories(panel))
+        with_growth(layout.histories(panel, "revenue_mm"))
         .rows.where(f"{is_finite('revenue_yoy')} AND revenue_yoy > -1 AND {is_well_formed('quarter')}")
         .selectExpr(*layout.columns, "1 + revenue_yoy AS growth_ratio", f"{quarter_number('quarter')} AS slot")
     )

@@ -1,16 +1,20 @@
 """Repeat the growth rule with flagged values set aside, to uncover outliers that a spike had masked.
 
-What remains after each pass is an interval of values, so a company's whole history of passes is a
-short list of nested intervals. Once that list is known, a value's pass follows from counting the
-intervals that still hold it. Short histories find their list inside one expression; long ones are
-never gathered in one task and take one aggregation per pass.
+A pass is described by the range, mean and deviation of the values that enter it, so a company's whole
+history of passes is a short list. A value's round is the first of them that it does not survive. Short
+histories find their list inside one expression, at linear cost per pass; long ones are never gathered
+in one task and take one aggregation per pass. Both start from the growth rule's own statistics and
+apply the same test.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from panelwatch.functions.sql import constant, literal, named
+from panelwatch.functions.sql import bound, literal, named, record
 from panelwatch.operators.growth import (
     MIN_GROWTH_VALUES,
     STD_THRESHOLD,
@@ -20,79 +24,78 @@ from panelwatch.operators.growth import (
 )
 from panelwatch.operators.joins import lookup
 from panelwatch.operators.layout import Layout
-from panelwatch.session import cached, checkpoint
-
-_INTERVAL = "struct<low: double, high: double>"
+from panelwatch.session import checkpoint
 
 
 def clip_outliers(panel: DataFrame, std_threshold: float = STD_THRESHOLD) -> DataFrame:
     """Each row whose growth some pass sets aside, with that pass as ``round_no``, counted from 1."""
     layout, threshold = Layout.of(panel), literal(std_threshold)
     has_outlier = f"{is_outlier(threshold, 'growth_min')} OR {is_outlier(threshold, 'growth_max')}"
-    series = with_statistics(with_growth(layout.histories(panel)))
+    series = with_statistics(with_growth(layout.histories(panel, "revenue_mm")))
+    first = _pass("growth_count", "growth_min", "growth_max", "growth_mean", "growth_sd")
     growth = checkpoint(
         series.rows.where(f"revenue_yoy IS NOT NULL AND ({has_outlier})").selectExpr(
-            *layout.columns, "revenue_yoy", f"{series.is_cut} AS is_long"
+            *layout.columns, "revenue_yoy", f"{first} AS first_pass"
         )
     )
-    intervals = _intervals_in_one_task(growth.where("NOT is_long"), threshold)
+    passes = _passes_in_one_task(growth.where(f"NOT {series.is_cut}"), threshold)
     if series.cut_rows is not None:
-        intervals = intervals.unionByName(_intervals_pass_by_pass(growth.where("is_long"), std_threshold))
+        passes = passes.unionByName(_passes_one_by_one(growth.where(series.is_cut), threshold))
 
-    passes_entered = "size(filter(intervals, span -> revenue_yoy >= span.low AND revenue_yoy <= span.high))"
+    survived = f"transform(passes, pass -> {_survives('revenue_yoy', 'pass', threshold)})"
     return (
-        lookup(growth, intervals, ["ticker"], "inner")
-        .where(f"{passes_entered} < size(intervals)")
-        .selectExpr(*layout.columns, "revenue_yoy", f"{passes_entered} AS round_no")
+        lookup(growth, passes, ["ticker"], "inner")
+        .selectExpr(*layout.columns, "revenue_yoy", f"int(array_position({survived}, false)) AS round_no")
+        .where("round_no > 0")
     )
 
 
-def _intervals_in_one_task(growth: DataFrame, threshold: str) -> DataFrame:
-    """Per ticker, the range of the values that enter each pass; the last pass sets none aside."""
-    count = "size(state.kept)"
-    mean = f"total / {count}"
-    within = f"filter(state.kept, x -> abs(x - {mean}) <= {threshold} * sqrt(squares / ({count} - 1)))"
-    survivors = f"""
-        aggregate(state.kept, 0D, (so_far, x) -> so_far + x, total ->
-            aggregate(state.kept, 0D, (so_far, x) -> so_far + pow(x - {mean}, 2), squares -> {within}))"""
-    low, high = "array_min(state.kept)", "array_max(state.kept)"
-    one_pass = f"""named_struct(
-        'kept', if({count} >= {MIN_GROWTH_VALUES} AND {low} < {high}, {survivors}, state.kept),
-        'entered', {count},
-        'intervals', array_append(state.intervals, named_struct('low', {low}, 'high', {high})))"""
-    all_passes = f"""aggregate(
-        history,
-        named_struct('kept', history, 'entered', -1, 'intervals', CAST(array() AS array<{_INTERVAL}>)),
-        (state, unused) -> if({count} = state.entered, state, {one_pass}),
-        state -> state.intervals)"""
+def _pass(count: str, low: str, high: str, mean: str, deviation: str) -> str:
+    return record(entered=f"bigint({count})", low=low, high=high, mean=mean, deviation=deviation)
+
+
+def _survives(value: str, entered: str, threshold: str) -> str:
+    """Whether a value entered a pass and was not set aside by it."""
+    inside = f"{value} >= {entered}.low AND {value} <= {entered}.high"
+    return f"({inside} AND abs({value} - {entered}.mean) <= {threshold} * {entered}.deviation)"
+
+
+def _clips(tried: str, threshold: str) -> str:
+    """Whether a pass sets any value aside."""
+    keeps_all = " AND ".join(_survives(f"{tried}.{end}", tried, threshold) for end in ("low", "high"))
+    varies = f"{tried}.low < {tried}.high AND {tried}.deviation > 0"
+    return f"({tried}.entered >= {MIN_GROWTH_VALUES} AND {varies} AND NOT ({keeps_all}))"
+
+
+def _passes_in_one_task(growth: DataFrame, threshold: str) -> DataFrame:
+    """Per ticker, the passes that set values aside. Spark copies the state at each step, so it holds no values."""
+    squares = "aggregate(kept, 0D, (total, x) -> total + pow(x - mean, 2))"
+    deviation = f"sqrt(try_divide({squares}, size(kept) - 1))"
+    further = record(passes="array_append(state.passes, tried)", done="false")
+    step = bound(
+        f"if({_clips('tried', threshold)}, {further}, {record(passes='state.passes', done='true')})",
+        latest="element_at(state.passes, -1)",
+        kept=f"filter(history, x -> {_survives('x', 'latest', threshold)})",
+        mean="try_divide(aggregate(kept, 0D, (total, x) -> total + x), size(kept))",
+        tried=_pass("size(kept)", "array_min(kept)", "array_max(kept)", "mean", deviation),
+    )
+    start = record(passes="array(first_pass)", done="false")
+    # Every pass but the last removes a value, so one step per value is always enough.
+    finish = f"aggregate(history, {start}, (state, unused) -> if(state.done, state, {step}))"
     return (
         growth.groupBy("ticker")
-        .agg(*named(history="sort_array(collect_list(revenue_yoy))"))
-        .selectExpr("ticker", f"{all_passes} AS intervals")
+        .agg(*named(history="sort_array(collect_list(revenue_yoy))", first_pass="first(first_pass)"))
+        .selectExpr("ticker", f"{finish}.passes AS passes")
     )
 
 
-def _intervals_pass_by_pass(growth: DataFrame, threshold: float) -> DataFrame:
-    """The same for the bounded number of long histories; each pass collects one row for each of them."""
-    intervals: dict[str, list[dict[str, float]]] = {}
-    with cached(growth.select("ticker", "revenue_yoy")) as values:
-        remaining = values
-        while True:
-            narrowed = {}
-            for ticker, count, mean, deviation, low, high in _moments(remaining).collect():
-                intervals.setdefault(ticker, []).append({"low": low, "high": high})
-                if count >= MIN_GROWTH_VALUES and low < high:
-                    floor, ceiling = mean - threshold * deviation, mean + threshold * deviation
-                    if low < floor or high > ceiling:
-                        narrowed[ticker] = {"low": max(low, floor), "high": min(high, ceiling)}
-            if not narrowed:
-                break
-            span = f"{constant(narrowed, f'map<string, {_INTERVAL}>')}[ticker]"
-            remaining = values.where(f"revenue_yoy >= {span}.low AND revenue_yoy <= {span}.high")
-    found = constant(intervals, f"map<string, array<{_INTERVAL}>>")
-    return growth.sparkSession.sql(f"SELECT explode({found}) AS (ticker, intervals)")
-
-
-def _moments(values: DataFrame) -> DataFrame:
-    functions = ("count", "avg", "stddev_samp", "min", "max")
-    return values.groupBy("ticker").agg(*named(**{name: f"{name}(revenue_yoy)" for name in functions}))
+def _passes_one_by_one(growth: DataFrame, threshold: str) -> DataFrame:
+    """The same for the long histories. Their number is bounded, and so is each broadcast pass."""
+    moments = (f"{function}(revenue_yoy)" for function in ("count", "min", "max", "avg", "stddev_samp"))
+    following = named(tried=_pass(*moments))
+    found = [checkpoint(growth.groupBy("ticker").agg(*named(tried="first(first_pass)")))]
+    while not found[-1].isEmpty():
+        kept = growth.join(F.broadcast(found[-1]), "ticker").where(_survives("revenue_yoy", "tried", threshold))
+        found.append(checkpoint(kept.groupBy("ticker").agg(*following).where(_clips("tried", threshold))))
+    # Fewer values enter each pass, which puts the passes in order.
+    return reduce(DataFrame.union, found).groupBy("ticker").agg(*named(passes="sort_array(collect_list(tried), false)"))

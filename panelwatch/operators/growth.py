@@ -80,7 +80,7 @@ def forward_fill(
     layout = layout or Layout.of(panel)
     value = present(f"double({quoted(measure)})")
     return (
-        layout.histories(panel)
+        layout.histories(panel, measure)
         .filled(value, **{name: 0})
         .rows.selectExpr(
             *map(quoted, (*layout.columns, name)),
@@ -92,7 +92,7 @@ def forward_fill(
 def revenue_growth(panel: DataFrame) -> DataFrame:
     """Each row's revenue growth, with missing revenue filled and as it stands."""
     layout = Layout.of(panel)
-    series = layout.histories(panel)
+    series = layout.histories(panel, "revenue_mm")
     both = with_growth(series.widened(with_growth(series).rows), name="revenue_yoy_unfilled", fill=False)
     return both.rows.select(*layout.columns, "revenue_yoy", "revenue_yoy_unfilled")
 
@@ -102,7 +102,7 @@ def growth_statistics(panel: DataFrame, measure: str = "revenue_mm", layout: Lay
     layout = layout or Layout.of(panel)
     entity = quoted(layout.entity)
     return (
-        with_growth(layout.histories(panel), measure, "_growth")
+        with_growth(layout.histories(panel, measure), measure, "_growth")
         .rows.groupBy(entity)
         .agg(*named(**_moments("_growth")))
         .selectExpr(entity, "growth_count", *aliased(**_STATISTICS))
@@ -125,7 +125,8 @@ def calendar_growth(panel: DataFrame) -> DataFrame:
 
     ``base_shifted`` marks the keys for which counting four rows back lands on another quarter.
     """
-    rows = Layout.of(panel).histories(panel).shifted(PERIODS_PER_YEAR, _base_quarter="coalesce(quarter, '')").rows
+    series = Layout.of(panel).histories(panel, "revenue_mm")
+    rows = series.shifted(PERIODS_PER_YEAR, _base_quarter="coalesce(quarter, '')").rows
     year_earlier = f"_number RANGE BETWEEN {PERIODS_PER_YEAR} PRECEDING AND {PERIODS_PER_YEAR} PRECEDING"
     return (
         rows.where(is_well_formed("quarter"))

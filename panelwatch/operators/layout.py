@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -43,6 +44,11 @@ class Layout:
         build = Series if self.one_row_per_period else Series.of
         return build(rows, (self.entity,), (self.period, *self.tie_break))
 
-    def histories(self, rows: DataFrame) -> Series:
-        """One series per entity, leaving out the rows that have none."""
-        return self.series(rows.where(f"{quoted(self.entity)} IS NOT NULL"))
+    def histories(self, rows: DataFrame, *columns: str) -> Series:
+        """One series per entity, leaving out the rows that have none. Naming ``columns`` drops all other figures."""
+        rows = rows.where(f"{quoted(self.entity)} IS NOT NULL")
+        return self.series(self.narrowed(rows, columns) if columns else rows)
+
+    def narrowed(self, rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+        """Only the identifying and the named columns. Long series are stored, so they should carry no more."""
+        return rows.selectExpr(*map(quoted, dict.fromkeys((*self.columns, *columns))))

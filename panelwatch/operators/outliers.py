@@ -26,7 +26,7 @@ def point_in_time_outliers(panel: DataFrame, std_threshold: float = STD_THRESHOL
     """Rows that the growth rule flagged when they were new, flags with hindsight, or both."""
     layout = Layout.of(panel)
     outlier = is_outlier(literal(std_threshold))
-    growth = with_growth(layout.histories(panel)).select("revenue_yoy")
+    growth = with_growth(layout.histories(panel, "revenue_mm")).select("revenue_yoy")
     with_hindsight = with_statistics(growth).select("revenue_yoy", flagged_now=outlier)
     return (
         with_running_statistics(growth.widened(with_hindsight.rows))
@@ -54,7 +54,7 @@ def robust_outliers(panel: DataFrame, threshold: float = STD_THRESHOLD) -> DataF
 
     robust_z = f"try_divide(revenue_yoy - growth_median, {literal(MAD_TO_SD)} * growth_mad)"
     return (
-        layout.histories(panel)
+        layout.histories(panel, "revenue_mm")
         .separately(with_medians)
         .selectExpr("*", f"{robust_z} AS robust_z")
         .where(f"abs(robust_z) > {literal(threshold)}")
@@ -68,7 +68,7 @@ def peer_outliers(panel: DataFrame, company_info: DataFrame, fence: float = 3.0)
     """
     layout = Layout.of(panel)
     members = (
-        _finite_growth(layout.histories(panel))
+        _finite_growth(layout.histories(panel, "revenue_mm"))
         .joined(company_info.select("ticker", "sector"))
         .rows.select(*layout.columns, "sector", "revenue_yoy")
         .where("sector IS NOT NULL AND quarter IS NOT NULL")

@@ -17,6 +17,6 @@ def with_price_runs(series: Series) -> Series:
 def price_runs(panel: DataFrame) -> DataFrame:
     """Each row's price, with the number and the length of the company's run that it belongs to."""
     layout = Layout.of(panel)
-    return with_price_runs(layout.histories(panel)).rows.selectExpr(
+    return with_price_runs(layout.histories(panel, "quarter_end_price")).rows.selectExpr(
         *layout.columns, f"{present('quarter_end_price')} AS quarter_end_price", "run_no", "run_length"
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from panelwatch.functions.sql import literal, named, quoted, record
@@ -28,23 +28,23 @@ _STORED_BYTES_PER_ROW = 40
 
 
 def cut_long_series(rows: DataFrame, entity: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, str] | None:
-    """The rows with a ``_segment`` number, and a condition on the entity that holds for the series that were cut.
+    """The rows of the long series, stored with a ``_segment`` number, and the condition that picks those series.
 
-    A series left whole is segment 0. If every series fits in one task, the result is None.
+    The condition names the entities themselves, so it reaches the scan. If every series fits in one
+    task, the result is None.
     """
-    series_id = f"xxhash64({', '.join(map(quoted, entity))})"
     size = _segment_rows(rows.sparkSession)
-    lengths = {} if _is_small(rows) else _long_series(rows, series_id, size)
-    if not lengths:
+    long_series = [] if _is_small(rows) else _long_series(rows, entity, size)
+    if not long_series:
         return None
 
-    is_long = f"{series_id} IN ({', '.join(f'{value}L' for value in lengths)})"
-    key = _sort_key(series_id, order)
-    keys = rows.where(is_long).selectExpr(f"{key} AS key")
+    is_long, key = _is_among(long_series, rows, entity), _sort_key(_series_id(entity), order)
+    long_rows = rows.where(is_long)
+    keys = long_rows.selectExpr(f"{key} AS key")
     key_type = keys.dtypes[0][1]
-    cuts = _cut_points(keys, max(size, sum(lengths.values()) / MAX_SEGMENTS))
-    keyed = rows.selectExpr("*", f"if({is_long}, CAST({key} AS {key_type}), NULL) AS _sort_key")
-    return _with_segment(keyed, cuts, key_type).drop("_sort_key"), is_long
+    cuts = _cut_points(keys, max(size, sum(series.length for series in long_series) / MAX_SEGMENTS))
+    keyed = long_rows.selectExpr("*", f"CAST({key} AS {key_type}) AS _sort_key")
+    return checkpoint(_with_segment(keyed, cuts, key_type).drop("_sort_key")), is_long
 
 
 def settled(rows: DataFrame) -> DataFrame:
@@ -66,24 +66,46 @@ def _draw_rate(size: float) -> float:
     return min(1.0, _DRAWS_PER_SEGMENT / size)
 
 
-def _long_series(rows: DataFrame, series_id: str, size: int) -> dict[int, float]:
-    """Estimated lengths of the series that outweigh an average shuffle partition.
+def _series_id(entity: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(map(quoted, entity))})"
 
-    Under two segments a series is never worth cutting, and over twenty it always is. Should there be
-    more than MAX_SEGMENTS of them, those left whole each hold under 1/MAX_SEGMENTS of the rows.
+
+def _long_series(rows: DataFrame, entity: Sequence[str], size: int) -> list[Row]:
+    """The ``series_id``, entity ``values`` as text and estimated ``length`` of the series worth cutting.
+
+    Those are the ones that outweigh an average shuffle partition. Under two segments a series is never
+    cut, and over twenty it always is. Should there be more than MAX_SEGMENTS of them, those left whole
+    each hold under 1/MAX_SEGMENTS of the rows.
     """
     rate = _draw_rate(size)
-    lengths = dict(
-        rows.selectExpr(f"{series_id} AS series_id")
+    values = ", ".join(f"string({quoted(name)})" for name in entity)
+    longest = (
+        rows.selectExpr(*map(quoted, entity))
         .sample(rate, seed=1)
+        .selectExpr(f"{_series_id(entity)} AS series_id", f"array({values}) AS `values`")
         .rollup("series_id")
-        .agg(*named(length=f"count(*) / {literal(rate)}"))
+        .agg(*named(values="first(`values`)", length=f"count(*) / {literal(rate)}"))
         .where(f"length > {2 * size}")
         .orderBy(F.desc("length"))
         .take(MAX_SEGMENTS + 1)
     )
-    partition_rows = lengths.pop(None, 0) / shuffle_partitions(rows.sparkSession)
-    return {series: length for series, length in lengths.items() if length > min(partition_rows, 20 * size)}
+    total = longest[0].length if longest else 0
+    least = min(total / shuffle_partitions(rows.sparkSession), 20 * size)
+    return [series for series in longest if series.series_id is not None and series.length > least]
+
+
+def _is_among(chosen: list[Row], rows: DataFrame, entity: Sequence[str]) -> str:
+    """A condition, never null, that holds for the chosen series."""
+    tests = []
+    for place, name in enumerate(entity):
+        column, kind = quoted(name), rows.schema[name].dataType.simpleString()
+        values = {series.values[place] for series in chosen}
+        listed = ", ".join(f"CAST({literal(value)} AS {kind})" for value in sorted(values - {None}))
+        is_listed = f"{column} IN ({listed})" if listed else "false"
+        tests.append(f"{column} IS NULL OR {is_listed}" if None in values else f"{column} IS NOT NULL AND {is_listed}")
+    if len(entity) > 1:
+        tests.append(f"{_series_id(entity)} IN ({', '.join(f'{series.series_id}L' for series in chosen)})")
+    return f"(({') AND ('.join(tests)}))"
 
 
 def _sort_key(series_id: str, order: Sequence[str]) -> str:

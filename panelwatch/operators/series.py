@@ -39,7 +39,8 @@ class Series:
     """Rows grouped by the ``entity`` columns and sorted by the ``order`` columns, nulls last.
 
     Methods take SQL expressions, add columns, and return a new series. ``is_cut`` is a condition that
-    holds for the entities cut into segments. ``cut_rows`` repeats their rows, and is None if there are none.
+    holds for the entities cut into segments. ``cut_rows`` repeats their rows from a stored copy, so that
+    summaries never scan the input again; it is None if no entity is cut.
     """
 
     rows: DataFrame
@@ -54,8 +55,9 @@ class Series:
         cut = cut_long_series(rows, entity, order)
         if cut is None:
             return cls(rows, tuple(entity), tuple(order))
-        rows, is_cut = cut
-        return cls(rows, tuple(entity), tuple(order), rows.where(is_cut), is_cut)
+        cut_rows, is_cut = cut
+        whole = rows.where(f"NOT {is_cut}").selectExpr("*", "0 AS _segment")
+        return cls(whole.union(cut_rows), tuple(entity), tuple(order), cut_rows, is_cut)
 
     @classmethod
     def of_all(cls, rows: DataFrame, order: Sequence[str]) -> Series:

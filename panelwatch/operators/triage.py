@@ -35,7 +35,7 @@ def explain_growth_outliers(
 ) -> DataFrame:
     """Each growth outlier with the signs of a split, a currency change, a restatement or a low base."""
     layout = Layout.of(panel)
-    growth = with_growth(layout.histories(panel))
+    growth = with_growth(layout.histories(panel, "revenue_mm"))
     with_base = growth.shifted(PERIODS_PER_YEAR, base_quarter="quarter", base_growth="revenue_yoy")
     outliers = with_statistics(growth.widened(with_base.rows)).rows.where(is_outlier(literal(std_threshold)))
 
