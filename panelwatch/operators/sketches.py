@@ -18,6 +18,8 @@ from panelwatch.session import shuffle_partitions
 QUANTILE_ACCURACY = 2_000
 # 2**14 registers give a distinct count a standard error of about 0.8 percent.
 HLL_LOG_REGISTERS = 14
+# About the square root of the number of tasks that scan a very large table.
+MERGE_LANES = 1024
 
 
 def measure_quantiles(panel: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -37,9 +39,8 @@ def ticker_coverage(statements: DataFrame) -> DataFrame:
     Cells are sketched once, by quarter; years and totals merge those sketches.
     """
     return (
-        _in_few_tasks(statements)
-        .where(f"period_end IS NOT NULL AND {present('value')} IS NOT NULL")
-        .groupBy("line_item", *named(quarter=quarter_of("period_end")))
+        _in_lanes(statements.where(f"period_end IS NOT NULL AND {present('value')} IS NOT NULL"))
+        .groupBy("line_item", "_lane", *named(quarter=quarter_of("period_end")))
         # The sketch ignores empty text, which is a ticker like any other; its hash is counted instead.
         .agg(*named(row_count="count(*)", sketch=f"hll_sketch_agg(xxhash64(ticker), {HLL_LOG_REGISTERS})"))
         .selectExpr("*", "explode(array(quarter, left(quarter, 4), 'all')) AS period")
@@ -74,17 +75,23 @@ def frequent_values(panel: DataFrame, min_share: float = 0.002) -> DataFrame:
     # No more than 1 / share values can reach that share. The sketch is off by under 3.5 n / tracked.
     possible, tracked = math.ceil(2 / min_share), math.ceil(16 / min_share)
     return (
-        measure_values(_in_few_tasks(panel), [])
-        .where(is_finite("value"))
+        _in_lanes(measure_values(panel, []).where(is_finite("value")))
+        .groupBy("measure", "_lane")
+        .agg(*named(n="count(*)", sketch=f"approx_top_k_accumulate(if(value = 0, 0D, value), {tracked})"))
         .groupBy("measure")
-        .agg(*named(n="count(*)", top=f"approx_top_k(if(value = 0, 0D, value), {possible}, {tracked})"))
+        .agg(*named(n="sum(n)", top=f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {possible})"))
         .selectExpr("measure", "n", "inline(top) AS (value, occurrences)")
         .where(f"occurrences >= {literal(share)} * n")
         .select("measure", "value", "n", "occurrences")
     )
 
 
+def _in_lanes(rows: DataFrame) -> DataFrame:
+    """Deal the tasks into lanes. Sketches merge per lane first, so no task gets one from every other."""
+    return rows.selectExpr("*", f"spark_partition_id() % {MERGE_LANES} AS _lane")
+
+
 def _in_few_tasks(rows: DataFrame) -> DataFrame:
-    """Each task sends every group one sketch, so let their number follow the cluster's size, not the table's."""
+    """Percentile sketches merge in one step only, so let their number follow the cluster's size, not the table's."""
     spark = rows.sparkSession
     return rows.coalesce(max(shuffle_partitions(spark), 4 * spark.sparkContext.defaultParallelism))

@@ -21,11 +21,14 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Fields may hold line breaks, so a reader cannot split a file among tasks.
+ROWS_PER_FILE = 1_000_000
+
 _EXPORTED = re.compile(r"part-.*\.csv|_SUCCESS|_temporary|\..*\.crc")
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Replace the folder with one CSV file per partition, each with a header.
+    """Replace the folder with CSV files that each have a header, and whose names keep the order of the rows.
 
     Null, NaN and empty text become empty fields, and infinities ``inf`` and ``-inf``. A folder
     that holds anything but an earlier export is refused, not replaced.
@@ -40,7 +43,7 @@ def write_csv(rows: DataFrame, folder: str) -> None:
         for name, kind in rows.dtypes
     ]
     writer = rows.selectExpr(*fields).write.options(emptyValue="", **_DIALECT, **MARK_SUCCESS)
-    writer.mode("overwrite").csv(folder)
+    writer.option("maxRecordsPerFile", ROWS_PER_FILE).mode("overwrite").csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
