@@ -3,7 +3,7 @@
 from panelwatch.operators import rules
 from panelwatch.operators.flags import exception_report, find_flags, flagged_rows
 from panelwatch.operators.layout import Layout
-from panelwatch.operators.rules import STANDARD_RULES, Rule, TableRule, message, standard_rules
+from panelwatch.operators.rules import STANDARD_RULES, Rule, TableRule, choose_rules, message, standard_rules
 from panelwatch.operators.standardize import VendorData, standardize_panel
 from panelwatch.plans.exception_run import ExceptionRun
 from panelwatch.session import build_session
@@ -18,6 +18,7 @@ __all__ = [
     "TableRule",
     "VendorData",
     "build_session",
+    "choose_rules",
     "exception_report",
     "find_flags",
     "flagged_rows",

@@ -8,7 +8,6 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from datetime import datetime
 from functools import partial
 from pathlib import Path
@@ -17,16 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelwatch import queries
 from panelwatch.operators import charts, rules
+from panelwatch.operators.flags import Rules, exception_report
 from panelwatch.operators.growth import STD_THRESHOLD
 from panelwatch.operators.standardize import VendorData
 from panelwatch.plans import fault_drill, ingest, learning, warehouse
 from panelwatch.plans.exception_run import SOURCES, ExceptionRun
+from panelwatch.plans.intake import Intake
+from panelwatch.plans.reviews import store_routed_flags
 from panelwatch.schemas import SchemaError
 from panelwatch.session import build_session
 from panelwatch.sources.csv_files import write_csv
 from panelwatch.sources.csv_lines import read_lines
-from panelwatch.sources.inputs import PANEL_TABLE, check_tables, read_table, stream_table, table_path
-from panelwatch.sources.table import Table
+from panelwatch.sources.inputs import PANEL_TABLE, checked_reads, read_table, stream_table, table_path
+from panelwatch.sources.table import ConcurrentWriteError, Table
 from panelwatch.streaming import panel as panel_streams
 from panelwatch.streaming import vendor as vendor_streams
 
@@ -34,9 +36,7 @@ Arguments = argparse.Namespace
 
 # Streams that need nothing but their one input table.
 _PLAIN_STREAMS = {
-    "row-rules": ("panel_updates", panel_streams.row_rules_job),
     "duplicate-keys": (PANEL_TABLE, panel_streams.duplicate_keys_job),
-    "exception-report": (PANEL_TABLE, panel_streams.exception_report_job),
     "quarter-close": ("price_bars", vendor_streams.quarter_close_job),
     "frozen-feed": ("price_bars", vendor_streams.frozen_feed_job),
     "pull-health": ("vendor_replies", vendor_streams.pull_health_job),
@@ -50,8 +50,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("panelwatch").setLevel(logging.INFO)
     try:
-        args.command(SparkSession.getActiveSession() or build_session(args.master), args)
-    except (SchemaError, FileNotFoundError, FileExistsError) as error:
+        with checked_reads():
+            args.command(SparkSession.getActiveSession() or build_session(args.master), args)
+    except (SchemaError, FileNotFoundError, FileExistsError, ConcurrentWriteError, rules.UnknownRuleError) as error:
         parser.exit(1, f"error: {error}\n")
 
 
@@ -67,9 +68,8 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _run(spark: SparkSession, args: Arguments) -> None:
-    """load a panel into the warehouse, apply the six rules and write all reports"""
-    chosen = rules.standard_rules(args.std_threshold, args.min_consecutive, args.eps_tolerance)
-    run = ExceptionRun(spark, args.input, args.output, args.source, chosen, resume=not args.fresh)
+    """load a panel into the warehouse, apply the rules and write all reports"""
+    run = ExceptionRun(spark, args.input, args.output, args.source, _rules(args), resume=not args.fresh)
     if args.load_only:
         run.load()
         return
@@ -97,8 +97,30 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
 
 def _merge(spark: SparkSession, args: Arguments) -> None:
     """merge the change feed into the warehouse and list the flags that are new or withdrawn"""
-    changes = warehouse.merge_and_rejudge(*_tables(spark, args, PANEL_TABLE, "panel_updates"), args.output)
-    changes.groupBy("change").count().show()
+    panel, updates = _tables(spark, args, PANEL_TABLE, "panel_updates")
+    if args.monthly:
+        history = warehouse.merge_monthly(panel, updates, args.output, _rules(args))
+        history.groupBy("raised_in", "withdrawn_in").count().orderBy("raised_in", "withdrawn_in").show()
+    else:
+        warehouse.merge_and_rejudge(panel, updates, args.output, _rules(args)).groupBy("change").count().show()
+
+
+def _route(spark: SparkSession, args: Arguments) -> None:
+    """split the flags by the analysts' verdicts into errors to fix, findings to write up and open ones"""
+    panel, labels = _tables(spark, args, PANEL_TABLE, "review_labels")
+    store_routed_flags(exception_report(panel, _rules(args)), labels, args.output).groupBy("route").count().show()
+
+
+def _intake(spark: SparkSession, args: Arguments) -> None:
+    """take in the CSV files of a landing folder (--input) that have no receipt yet"""
+    receipts = Intake(spark, args.output).take_in(args.input)
+    receipts.selectExpr("count(*) AS files", "sum(ok_lines) AS ok_lines", "sum(bad_lines) AS bad_lines").show()
+
+
+def _superseded(spark: SparkSession, args: Arguments) -> None:
+    """list in a file (--output) the folders of a stored table (--input) that can be expired"""
+    folders = Table(spark, args.input).superseded_folders(args.grace_writes)
+    Path(args.output).write_text("".join(f"{folder}\n" for folder in folders), encoding="utf-8")
 
 
 def _land_csv(spark: SparkSession, args: Arguments) -> None:
@@ -111,7 +133,7 @@ def _drill(spark: SparkSession, args: Arguments) -> None:
     panel, plan = _tables(spark, args, PANEL_TABLE, "fault_plan")
     fault_drill.store_faulty_panel(panel, plan, args.output)
     outcomes = Table(spark, f"{args.output}/fault_outcomes")
-    outcomes.replace(fault_drill.fault_drill(panel, plan))
+    outcomes.replace(fault_drill.fault_drill(panel, plan, _rules(args)))
     outcomes.read().groupBy("caught").count().show()
 
 
@@ -131,8 +153,16 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
         (panel,) = _tables(spark, args, PANEL_TABLE)
         job = panel_streams.warehouse_upsert_job(panel, arriving("panel_updates"), args.output)
     elif args.name == "standardize":
-        vendor = replace(ingest.read_vendor_data(spark, args.input), statements=arriving("statements"))
+        universe, company_info, bars = _tables(spark, args, "universe", "company_info", "price_bars")
+        vendor = VendorData(universe, company_info, arriving("statements"), bars)
         job = vendor_streams.standardize_job(vendor, args.output)
+    elif args.name == "exception-report":
+        job = panel_streams.exception_report_job(arriving(PANEL_TABLE), args.output, _rules(args))
+    elif args.name == "row-rules":
+        on_single_rows = [rule for rule in _rules(args) if isinstance(rule, rules.Rule) and rule.prepare is None]
+        if not on_single_rows:
+            raise SystemExit("error: none of the chosen rules judges single rows")
+        job = panel_streams.row_rules_job(arriving("panel_updates"), args.output, on_single_rows)
     else:
         table, build = _PLAIN_STREAMS[args.name]
         job = build(arriving(table), args.output)
@@ -153,15 +183,14 @@ def _chart(spark: SparkSession, args: Arguments) -> None:
         pages = charts.heatmap_pages(Table(spark, f"{args.input}/matrix").read())
         picture = pages.where(pages.page == args.page).first()
     else:
-        trends = Table(spark, f"{args.input}/trends").read()
-        picture = charts.trend_charts(trends.where(trends.ticker == args.ticker)).first()
+        stored = (Table(spark, f"{args.input}/{name}").read() for name in ("trends", "report"))
+        picture = charts.trend_charts(*(rows.where(rows.ticker == args.ticker) for rows in stored)).first()
     if picture is None:
         raise SystemExit("error: there is no such heatmap page or flagged ticker")
     Path(args.output).write_text(picture.svg, encoding="utf-8")
 
 
 def _tables(spark: SparkSession, args: Arguments, *tables: str) -> list[DataFrame]:
-    check_tables(spark, args.input, *tables)
     return [read_table(spark, args.input, table) for table in tables]
 
 
@@ -169,6 +198,10 @@ def _vendor_data(spark: SparkSession, args: Arguments) -> VendorData:
     return VendorData(*_tables(spark, args, *ingest.VENDOR_TABLES))
 
 
+def _rules(args: Arguments) -> Rules:
+    return rules.choose_rules(args.rules, args.std_threshold, args.min_consecutive, args.eps_tolerance)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="panelwatch", description="Exception analysis for company financials.")
     commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
@@ -181,19 +214,37 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(command=function)
         return sub.add_argument
 
-    option = command("run", _run)
+    def judging_command(name: str, function: Callable[[SparkSession, Arguments], None]) -> Callable[..., object]:
+        option = command(name, function)
+        option(
+            "--rules",
+            nargs="+",
+            default=rules.STANDARD_NAMES,
+            metavar="RULE",
+            help=f"{', '.join(rules.STANDARD_NAMES)} (together the default), unit_error, or your package.module:NAME",
+        )
+        option("--std-threshold", type=float, default=STD_THRESHOLD, help="deviations that make growth abnormal")
+        option("--min-consecutive", type=int, default=rules.MIN_CONSECUTIVE, help="equal prices in a stale run")
+        option("--eps-tolerance", type=float, default=rules.EPS_TOLERANCE, help="relative gap allowed in EPS")
+        return option
+
+    option = judging_command("run", _run)
     option("--source", choices=SOURCES, default="vendor", help="where the panel comes from (default: vendor)")
-    option("--std-threshold", type=float, default=STD_THRESHOLD, help="deviations that make growth abnormal")
-    option("--min-consecutive", type=int, default=rules.MIN_CONSECUTIVE, help="equal prices in a stale run")
-    option("--eps-tolerance", type=float, default=rules.EPS_TOLERANCE, help="relative gap allowed in EPS")
     option("--load-only", action="store_true", help="stop once the warehouse is loaded; the next run resumes")
     option("--fresh", action="store_true", help="start over even if the last run is unfinished")
 
     command("ingest", _ingest)
     command("land-csv", _land_csv)
     command("refresh", _refresh)
-    command("merge", _merge)
-    command("drill", _drill)
+    command("intake", _intake)
+    judging_command("drill", _drill)
+    judging_command("route", _route)
+
+    option = judging_command("merge", _merge)
+    option("--monthly", action="store_true", help="merge month by month of receipt, and keep a history of the flags")
+
+    option = command("superseded", _superseded)
+    option("--grace-writes", type=int, default=0, help="spare what reads still used so many writes ago")
 
     option = command("snapshot", _snapshot)
     option("--cutoff", type=datetime.fromisoformat, required=True, help="last pull time to include, ISO format")
@@ -202,8 +253,8 @@ def _parser() -> argparse.ArgumentParser:
     option("model", choices=("anomaly", "classifier"))
     option("--test-from", default=learning.TEST_FROM, help="first quarter whose verdicts are held out")
 
-    option = command("stream", _stream)
-    option("name", choices=(*_PLAIN_STREAMS, "warehouse-upsert", "standardize"))
+    option = judging_command("stream", _stream)
+    option("name", choices=("row-rules", "exception-report", "warehouse-upsert", "standardize", *_PLAIN_STREAMS))
     option("--every", help="keep running at this interval, such as '5 minutes'; by default catch up and stop")
     option("--files-per-batch", type=int, help="most input files to take into one batch")
 

@@ -5,20 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from panelwatch.functions.sql import named
+from panelwatch.operators.reviews import latest_verdicts
 from panelwatch.operators.segments import settled
 from panelwatch.operators.series import Series
 from panelwatch.schemas import KEY
 
 
-def latest_verdicts(labels: DataFrame) -> DataFrame:
-    """Each company-quarter's last decided ``verdict``: ``data_error`` or ``genuine``."""
-    return (
-        labels.where("ticker IS NOT NULL AND quarter IS NOT NULL AND verdict IN ('data_error', 'genuine')")
-        .groupBy(*KEY)
-        .agg(*named(verdict="max_by(verdict, struct(reviewed_at, review_id))"))
-    )
-
-
 def ranking_quality(judged: DataFrame, score: str) -> DataFrame:
     """One row: the keys of each ``verdict``, and the exact area under the ROC curve, ties counting half."""
     levels = judged.groupBy(*named(level=score)).agg(

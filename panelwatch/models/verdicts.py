@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from panelwatch.functions.sql import literal, named
 from panelwatch.models.features import FEATURES
-from panelwatch.models.quality import latest_verdicts
+from panelwatch.operators.reviews import latest_verdicts
 from panelwatch.schemas import KEY
 from panelwatch.session import shuffle_partitions
 

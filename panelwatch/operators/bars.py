@@ -46,18 +46,30 @@ def with_period_end_price(periods: DataFrame, bars: DataFrame, period_ends: Data
     """Add the last complete bar at or before 00:00 on ``period_end``, however old, and its close.
 
     Companies share few period ends, and between two of them only a ticker's last bar can matter, so
-    only that one is shuffled. ``period_ends`` may list all dates of ``periods`` where that is cheaper.
+    only that one is shuffled; after the last period end, none is. ``period_ends`` may list all dates of
+    ``periods`` where that is cheaper.
     """
     upcoming = _next_period_ends(periods if period_ends is None else period_ends)
     usable = (
         with_local_time(bars.where(IS_COMPLETE))
         .selectExpr("*", f"{next_midnight('local_ts')} AS day")
         .join(F.broadcast(upcoming), "day", "left")
+        .where(f"next_period_end IS NOT NULL OR day < {_FIRST_DAY} OR day > {_LAST_DAY}")
     )
     candidates = _last_bars(usable, period_end="coalesce(next_period_end, day)")
     return asof_join(periods, candidates.withColumnRenamed("close", "quarter_end_price"), "ticker", "period_end")
 
 
+def closing_bars(bars: DataFrame) -> DataFrame:
+    """The only bars that can be the price at some period end: each ticker's last complete one before each midnight."""
+    return (
+        with_local_time(bars.where(IS_COMPLETE))
+        .groupBy("ticker", *named(day=next_midnight("local_ts")))
+        .agg(*named(last=f"max(struct(local_ts, bar_id, close, struct({', '.join(bars.columns)}) AS bar))"))
+        .select("last.bar.*")
+    )
+
+
 def quarter_closes(bars: DataFrame) -> DataFrame:
     """The last complete bar of each ticker and calendar quarter."""
     return _last_bars(with_local_time(bars.where(IS_COMPLETE)), quarter=quarter_of("local_ts"))
@@ -142,11 +154,11 @@ def _last_bars(bars: DataFrame, **bucket: str) -> DataFrame:
 
 
 def _next_period_ends(periods: DataFrame) -> DataFrame:
-    """For each ``day`` up to the last period end, the first period end on or after it."""
+    """For each ``day`` up to the last period end, the first one on or after it, or else the calendar's end."""
     stretch = f"struct(last_day, coalesce(date_add(get(ends, i - 1), 1), {_FIRST_DAY}) AS first_day)"
     return (
-        periods.where(f"period_end >= {_FIRST_DAY} AND period_end <= {_LAST_DAY}")
-        .select("period_end")
+        periods.where(f"period_end >= {_FIRST_DAY}")
+        .selectExpr(f"least(period_end, {_LAST_DAY}) AS period_end")
         .distinct()
         .selectExpr("sort_array(collect_list(period_end)) AS ends")
         .selectExpr(f"inline(transform(ends, (last_day, i) -> {stretch}))")

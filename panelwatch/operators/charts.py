@@ -18,6 +18,7 @@ from panelwatch.operators.segments import settled
 from panelwatch.operators.series import Series
 
 COMPANIES_PER_PAGE = 40
+MAX_NOTES = 1000
 
 _STYLE = """
 svg { --paper: #fcfcfb; --ink: #0b0b0b; --revenue_mm: #2a78d6; --net_income_mm: #eb6834; --heat: #2a78d6 }
@@ -49,6 +50,7 @@ _FLAG = """<path d="M{x:.1f} {top}V{bottom}" stroke-dasharray="4 3"/>
 _LINE = """<g style="color: var(--{measure})"><polyline points="{points}"/>{dots}
 <circle cx="{key_x}" cy="40" r="5"/><text x="{key_x}" y="44" dx="9">{legend}</text></g>"""
 _DOT = '<circle cx="{x:.1f}" cy="{y:.1f}" r="5"><title>{quarter}: {value:,.2f}</title></circle>'
+_NOTE, _NOTE_HEIGHT = '<text x="{left}" y="{y}" dy="4">{subject}: {labels}</text>', 16
 
 # The heatmap: room for tickers and headings, the size of a cell, and its shapes.
 _MARGIN, _HEADING, _CELL_WIDTH, _CELL_HEIGHT = 130, 30, 170, 18
@@ -58,11 +60,11 @@ _CELL = """<rect x="{x}" y="{y}" width="{width}" height="{height}" opacity="{hea
 <text x="{middle}" y="{y}" dy="12" text-anchor="middle">{flags}</text>"""
 
 
-def trend_charts(trends: DataFrame) -> DataFrame:
+def trend_charts(trends: DataFrame, report: DataFrame) -> DataFrame:
     """One ``svg`` per ticker of the trend data: revenue and net income, with flagged quarters marked.
 
     Rows that repeat a quarter are drawn as their mean. Rows without a well-formed quarter have no
-    place on the time axis; the title counts them.
+    place on the time axis; the title counts them, and notes below the axis list their flags in the report.
     """
     points = trends.groupBy("ticker", *named(quarter=f"if({is_well_formed('quarter')}, quarter, NULL)")).agg(
         *named(row_count="count(*)", labels="max(labels)", **{name: f"avg({finite(name)})" for name in _LINES})
@@ -75,7 +77,9 @@ def trend_charts(trends: DataFrame) -> DataFrame:
     )
     flags = _along_time(_fill(_FLAG, **_PLOT, x="x", labels=_escaped("labels")), "labels <> ''")
     lines = [_line(name, place) for place, name in enumerate(_LINES)]
-    return placed.groupBy("ticker").agg(*named(svg=_picture(_WIDTH, _HEIGHT, _axes(), flags, *lines)))
+    plots = placed.groupBy("ticker").agg(*named(plot=f"concat({', '.join([_axes(), flags, *lines])})"))
+    picture = _picture(_WIDTH, f"{_HEIGHT} + {_NOTE_HEIGHT} * coalesce(note_count, 0)", "plot", "coalesce(notes, '')")
+    return plots.join(_notes(report), "ticker", "left").selectExpr("ticker", f"{picture} AS svg")
 
 
 def heatmap_pages(matrix: DataFrame, per_page: int = COMPANIES_PER_PAGE) -> DataFrame:
@@ -98,6 +102,28 @@ def heatmap_pages(matrix: DataFrame, per_page: int = COMPANIES_PER_PAGE) -> Data
     )
 
 
+def _notes(report: DataFrame) -> DataFrame:
+    """Per ticker, one line for each unreadable quarter text with its flags. The last line sums up any further texts."""
+    rank = "dense_rank() OVER (PARTITION BY ticker ORDER BY quarter)"
+    subject = f"""CASE WHEN place > {MAX_NOTES} THEN 'Other unreadable quarters' WHEN quarter IS NULL THEN 'No quarter'
+                       ELSE concat('Quarter "', quarter, '"') END"""
+    labels = "array_join(sort_array(collect_list(concat(exception_type, ':', flags))), ',')"
+    y = f"{_HEIGHT} + {_NOTE_HEIGHT} * (place - 1)"
+    note = _fill(_NOTE, **_PLOT, y=y, subject=_escaped("subject"), labels=_escaped("labels"))
+    return (
+        report.where(f"ticker IS NOT NULL AND ({is_well_formed('quarter')}) IS NOT TRUE")
+        .groupBy("ticker", "quarter", "exception_type")
+        .agg(*named(flags="count(*)"))
+        .selectExpr("*", f"least({rank}, {MAX_NOTES + 1}) AS place")
+        .groupBy("ticker", "place", "exception_type", *named(subject=subject))
+        .agg(*named(flags="sum(flags)"))
+        .groupBy("ticker", "place", "subject")
+        .agg(*named(labels=labels))
+        .groupBy("ticker")
+        .agg(*named(note_count="count(*)", notes=_strung(note, order="place")))
+    )
+
+
 def _axes() -> str:
     undrawn = "sum(if(quarter IS NULL, row_count, NULL))"
     return _fill(

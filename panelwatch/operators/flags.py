@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from panelwatch.functions.numbers import nan_to_null
 from panelwatch.functions.sql import aliased, literal, quoted
@@ -20,6 +21,9 @@ from panelwatch.schemas import PANEL, REPORT, with_declared_types
 
 Rules = Sequence[Rule | TableRule]
 
+# Each type becomes a column of the exception matrix.
+MAX_TYPES = 1000
+
 
 def exception_report(panel: DataFrame, rules: Rules = STANDARD_RULES, facts: DataFrame | None = None) -> DataFrame:
     """One row per flag: ``ticker``, ``quarter``, ``exception_type`` and ``reason``.
@@ -42,8 +46,12 @@ def find_flags(
     stated = [rule for rule in rules if isinstance(rule, Rule)]
     shuffled = [rule for rule in stated if rule.prepare or facts is not None]
     scanned = [rule for rule in stated if rule not in shuffled]
-    parts = [_one_row_per_hit(mark(panel, group, layout, facts), group) for group in (shuffled, scanned) if group]
-    parts += [flagged_rows(panel, rule) for rule in rules if isinstance(rule, TableRule)]
+    parts = [
+        _one_row_per_hit(mark(_only_columns_read(panel, group, layout), group, layout, facts), group)
+        for group in (shuffled, scanned)
+        if group
+    ]
+    parts += [_identified(flagged_rows(panel, rule), panel, layout) for rule in rules if isinstance(rule, TableRule)]
     columns = [*map(quoted, layout.columns), "exception_type", "reason"]
     return reduce(DataFrame.unionByName, (part.selectExpr(*columns) for part in parts))
 
@@ -52,7 +60,9 @@ def flagged_rows(panel: DataFrame, rule: Rule | TableRule, layout: Layout | None
     """The whole rows that one rule flags, with its diagnostics, ``exception_type`` and ``reason``."""
     exception_type = f"{literal(rule.exception_type)} AS exception_type"
     if isinstance(rule, TableRule):
-        return rule.find(nan_to_null(panel)).selectExpr("* EXCEPT (reason)", exception_type, "reason")
+        found = rule.find(nan_to_null(panel))
+        typed = found if "exception_type" in found.columns else found.selectExpr("*", exception_type)
+        return typed.selectExpr("* EXCEPT (exception_type, reason)", "exception_type", "reason")
     layout = layout or Layout.of(panel)
     if rule.shortcut:
         rows = _with_rule_columns(nan_to_null(rule.shortcut(panel, layout)), rule)
@@ -90,6 +100,34 @@ def hit_columns(rules: Sequence[Rule]) -> list[str]:
     return [f"_hit_{number}" for number in range(len(rules))]
 
 
+def judge_tickers_apart(rules: Rules) -> bool:
+    """Whether a company's flags follow from its own rows alone, so that other companies can be left out."""
+    return all(isinstance(rule, Rule) or rule.per_ticker for rule in rules)
+
+
+def exception_types(rules: Rules, report: DataFrame) -> list[str]:
+    """The types that the rules declare, in their order, then any others that their stored report holds."""
+    declared = [name for rule in rules for name in getattr(rule, "own_types", ()) or [rule.exception_type]]
+    if all(isinstance(rule, Rule) for rule in rules):
+        return list(dict.fromkeys(declared))
+    found = [name for (name,) in report.select("exception_type").dropna().distinct().take(MAX_TYPES + 1)]
+    if len(found) > MAX_TYPES:
+        raise ValueError(f"the rules name over {MAX_TYPES} exception types; details belong in the reason")
+    return list(dict.fromkeys([*declared, *sorted(found)]))
+
+
+def _only_columns_read(panel: DataFrame, rules: Sequence[Rule], layout: Layout) -> DataFrame:
+    if any(rule.reads is None for rule in rules):
+        return panel
+    return layout.narrowed(panel, (name for rule in rules for name in rule.reads))
+
+
+def _identified(flags: DataFrame, panel: DataFrame, layout: Layout) -> DataFrame:
+    """A table rule may flag a company-quarter as such; the columns that tell its rows apart are then null."""
+    absent = (field for field in panel.schema if field.name in layout.tie_break and field.name not in flags.columns)
+    return flags.select("*", *(F.lit(None).cast(field.dataType).alias(field.name) for field in absent))
+
+
 def _turn(rule: Rule) -> tuple[bool, bool]:
     """Duplicates are counted after the stale rule, whose last window they share. Single rows are judged last."""
     return rule.prepare is None, rule.exception_type == DUPLICATE_ROW

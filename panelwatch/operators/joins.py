@@ -31,6 +31,11 @@ def fits_broadcast(keys: DataFrame) -> bool:
     return keys.selectExpr(size).first()[0] <= MAX_BROADCAST_BYTES
 
 
+def only_tickers(rows: DataFrame, tickers: DataFrame) -> DataFrame:
+    """The rows of the listed tickers, null included. If those are few, other rows go before any shuffle."""
+    return lookup(rows, F.broadcast(tickers) if fits_broadcast(tickers) else tickers, ["ticker"], "left_semi")
+
+
 def asof_join(rows: DataFrame, history: DataFrame, by: str, on: str) -> DataFrame:
     """Add to each row the other columns of the latest ``history`` row dated on or before it.
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from panelwatch.functions.calendar import is_well_formed, quarter_number, quarter_text
 from panelwatch.functions.numbers import nan_to_null
 from panelwatch.functions.sql import literal, named, quoted
-from panelwatch.operators.flags import hit_columns, mark
+from panelwatch.operators.flags import exception_report, hit_columns, mark
 from panelwatch.operators.joins import lookup
 from panelwatch.operators.layout import Layout
-from panelwatch.operators.rules import EXCEPTION_TYPES, STANDARD_RULES, Rule
+from panelwatch.operators.rules import EXCEPTION_TYPES, ROW_RULES, STANDARD_RULES, Rule
 from panelwatch.schemas import KEY, REPORT
 
 
@@ -37,8 +37,11 @@ def counts_by_type(report: DataFrame) -> DataFrame:
     )
 
 
-def run_summary(panel: DataFrame, report: DataFrame) -> DataFrame:
-    """One row: rows and companies loaded, flags raised, and the percentage of companies flagged."""
+def run_summary(panel: DataFrame, report: DataFrame | None = None) -> DataFrame:
+    """One row: rows and companies loaded, flags raised, and the percentage of companies flagged.
+
+    The report defaults to that of the standard rules.
+    """
     return (
         _rows_and_flags(panel, report)
         .groupBy("ticker")
@@ -53,8 +56,13 @@ def run_summary(panel: DataFrame, report: DataFrame) -> DataFrame:
     )
 
 
-def exception_matrix(panel: DataFrame, report: DataFrame, types: Sequence[str] = EXCEPTION_TYPES) -> DataFrame:
-    """Flags per company and type. Every company has a row and every type a column, even if all zero."""
+def exception_matrix(
+    panel: DataFrame, report: DataFrame | None = None, types: Sequence[str] = EXCEPTION_TYPES
+) -> DataFrame:
+    """Flags per company and type. Every company has a row and every type a column, even if all zero.
+
+    The report defaults to that of the standard rules.
+    """
     cells = {name.lower(): f"count_if(exception_type = {literal(name)})" for name in types}
     return _rows_and_flags(panel, report).where("ticker IS NOT NULL").groupBy("ticker").agg(*named(**cells))
 
@@ -71,7 +79,7 @@ def flagged_trends(panel: DataFrame, report: DataFrame) -> DataFrame:
     The report is read twice and is best a stored one.
     """
     layout = Layout.of(panel)
-    histories = layout.histories(nan_to_null(panel)).joined(_flagged_tickers(report))
+    histories = layout.histories(nan_to_null(panel), "revenue_mm", "net_income_mm").joined(_flagged_tickers(report))
     points = histories.where("_flagged").numbered("point_no").rows
     labels = (
         report.where("quarter IS NOT NULL")
@@ -163,6 +171,14 @@ def _flagged_tickers(report: DataFrame) -> DataFrame:
     return report.where("ticker IS NOT NULL").selectExpr("ticker", "true AS _flagged").distinct()
 
 
-def _rows_and_flags(panel: DataFrame, report: DataFrame) -> DataFrame:
-    """Panel rows, without a type, and flags in one table, so that one aggregation counts both."""
-    return report.select("ticker", "exception_type").union(panel.selectExpr("ticker", "NULL"))
+def _rows_and_flags(panel: DataFrame, report: DataFrame | None) -> DataFrame:
+    """Panel rows, without a type, and flags in one table, so that one aggregation counts both.
+
+    Without a report the standard rules are applied, and the scan for the single-row ones yields the rows too.
+    """
+    if report is not None:
+        return report.select("ticker", "exception_type").union(panel.selectExpr("ticker", "NULL"))
+    hits = (f"if({hit}, {literal(rule.exception_type)}, '')" for rule, hit in zip(ROW_RULES, hit_columns(ROW_RULES)))
+    rows = mark(panel, ROW_RULES).selectExpr("ticker", f"explode(array_remove(array(NULL, {', '.join(hits)}), ''))")
+    across_rows = [rule for rule in STANDARD_RULES if rule not in ROW_RULES]
+    return exception_report(panel, across_rows).select("ticker", "exception_type").union(rows)

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame
 
@@ -39,6 +40,16 @@ REASONS = {
     EPS_RECONCILIATION_MISMATCH: "Reported EPS {} vs. computed {} (net income / shares out) — {}% mismatch",
 }
 
+# The rules that a run applies unless others are chosen, in report order.
+STANDARD_NAMES = (
+    "missing_field",
+    "duplicate_key",
+    "growth_outlier",
+    "negative_value",
+    "stale_price",
+    "eps_reconciliation",
+)
+
 # Equal prices that make a stale run, and the relative gap allowed between reported and computed EPS.
 MIN_CONSECUTIVE = 3
 EPS_TOLERANCE = 0.02
@@ -50,6 +61,10 @@ EPS_COLUMNS = {
 }
 
 
+class UnknownRuleError(ValueError):
+    """A name that was given for a rule stands for none."""
+
+
 @dataclass(frozen=True)
 class Rule:
     """A rule stated as SQL expressions over a row in which NaN has become null.
@@ -62,6 +77,7 @@ class Rule:
         columns: further columns computed from the row; each may use those before it.
         diagnostics: the added columns that are returned with the flagged rows.
         shortcut: picks the same rows from the stored panel more cheaply, when the rule runs alone.
+        reads: the figures that a rule across rows needs; None stands for all.
     """
 
     exception_type: str
@@ -71,14 +87,25 @@ class Rule:
     columns: Mapping[str, str] = field(default_factory=dict)
     diagnostics: tuple[str, ...] = ()
     shortcut: Callable[[DataFrame, Layout], DataFrame] | None = None
+    reads: tuple[str, ...] | None = None
 
 
 @dataclass(frozen=True)
 class TableRule:
-    """A rule stated as any function from the panel to its flagged rows, each with a ``reason``."""
+    """A rule stated as any function from the panel to its flagged rows, each with a ``reason``.
+
+    Attributes:
+        exception_type: the name under which its flags are reported, unless they have that column themselves.
+        find: the function.
+        per_ticker: promises that one company's rows never affect another's flags. Jobs that follow
+            changes then judge only the companies concerned, and otherwise all.
+        own_types: the types that its flags can name, so that reports list them even if they never occur.
+    """
 
     exception_type: str
     find: Callable[[DataFrame], DataFrame]
+    per_ticker: bool = False
+    own_types: tuple[str, ...] = ()
 
 
 def message(template: str, *values: str) -> str:
@@ -112,6 +139,7 @@ def duplicate_key() -> Rule:
         condition="_copies > 1",
         reason=message(REASONS[DUPLICATE_ROW]),
         shortcut=repeated_rows,
+        reads=(),
     )
 
 
@@ -133,6 +161,7 @@ def growth_outlier(std_threshold: Threshold = STD_THRESHOLD, fill: bool = True)
         condition="_abnormal",
         reason=message(REASONS[YOY_GROWTH_OUTLIER], fixed_point("revenue_yoy * 100", 1), fixed_point(threshold, 0)),
         diagnostics=("revenue_yoy",),
+        reads=None if isinstance(std_threshold, str) else ("revenue_mm",),
     )
 
 
@@ -166,6 +195,7 @@ def stale_price(min_consecutive: Threshold = MIN_CONSECUTIVE) -> Rule:
         prepare=prepare,
         condition="_stale",
         reason=message(REASONS[STALE_PRICE_FEED], length),
+        reads=None if isinstance(min_consecutive, str) else ("quarter_end_price",),
     )
 
 
@@ -206,6 +236,7 @@ def unit_error(measures: Sequence[str] = STEADY_MEASURES, factor: int = 50) -> R
         prepare=prepare,
         condition=" OR ".join(odd.values()),
         reason=message(f"Off by a factor of {factor} or more from both adjacent rows: {{}}", labels_where(odd, ", ")),
+        reads=tuple(measures),
     )
 
 
@@ -215,14 +246,30 @@ def standard_rules(
     eps_tolerance: Threshold = EPS_TOLERANCE,
 ) -> tuple[Rule, ...]:
     """The six built-in rules, in report order."""
-    return (
-        missing_field(),
-        duplicate_key(),
-        growth_outlier(std_threshold),
-        negative_value(),
-        stale_price(min_consecutive),
-        eps_reconciliation(eps_tolerance),
-    )
+    return choose_rules(STANDARD_NAMES, std_threshold, min_consecutive, eps_tolerance)
+
+
+def choose_rules(
+    names: Sequence[str],
+    std_threshold: Threshold = STD_THRESHOLD,
+    min_consecutive: Threshold = MIN_CONSECUTIVE,
+    eps_tolerance: Threshold = EPS_TOLERANCE,
+) -> tuple[Rule | TableRule, ...]:
+    """Rules by name, each once: built-in ones, or ``package.module:NAME`` for a rule of your own."""
+    built_in = {
+        "missing_field": missing_field(),
+        "duplicate_key": duplicate_key(),
+        "growth_outlier": growth_outlier(std_threshold),
+        "negative_value": negative_value(),
+        "stale_price": stale_price(min_consecutive),
+        "eps_reconciliation": eps_reconciliation(eps_tolerance),
+        "unit_error": unit_error(),
+    }
+    chosen = {name: resolve_name(name) if ":" in name else built_in.get(name) for name in names}
+    for name, rule in chosen.items():
+        if not isinstance(rule, Rule | TableRule):
+            raise UnknownRuleError(f"{name} is no rule; choose among {', '.join(built_in)} and package.module:NAME")
+    return tuple(chosen.values())
 
 
 def _expression(threshold: Threshold) -> str:

@@ -74,15 +74,17 @@ def with_shares(periods: DataFrame, company_info: DataFrame) -> DataFrame:
     return periods.join(_company_facts(company_info).drop("fetch_error"), "ticker", "left")
 
 
-def ingest_status(universe: DataFrame, company_info: DataFrame, statements: DataFrame) -> DataFrame:
-    """Per universe ticker: ``ok`` with its number of periods, ``empty``, or ``rejected`` and why."""
-    periods = (
-        statements.where("statement = 'income'")
-        .groupBy("ticker")
-        .agg(*named(dated="count(DISTINCT period_end)", undated="bool_or(period_end IS NULL)"))
+def ingest_status(vendor: VendorData, figures: DataFrame | None = None) -> DataFrame:
+    """Per universe ticker: ``ok`` with its number of periods, ``empty``, or ``rejected`` and why.
+
+    Given the :func:`income_figures`, it does not read the statements again.
+    """
+    income = vendor.statements.where("statement = 'income'") if figures is None else figures
+    periods = income.groupBy("ticker").agg(
+        *named(dated="count(DISTINCT period_end)", undated="bool_or(period_end IS NULL)")
     )
     return (
-        universe.join(_company_facts(company_info), "ticker", "left")
+        vendor.universe.join(_company_facts(vendor.company_info), "ticker", "left")
         .join(periods, "ticker", "left")
         .selectExpr("*", f"{_REJECTION} AS detail")
         .selectExpr(

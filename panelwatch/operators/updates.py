@@ -15,6 +15,10 @@ INVALID_CAUSE = """CASE WHEN ticker IS NULL OR quarter IS NULL THEN 'missing_key
                         WHEN action IS NULL OR action NOT IN ('upsert', 'delete') THEN 'unknown_action' END"""
 _IS_VALID = f"({INVALID_CAUSE}) IS NULL"
 
+# What a flag is about, and the name of the state before any delivery.
+FLAG = (*KEY, "exception_type")
+INITIAL = "initial"
+
 
 def resolve_updates(updates: DataFrame) -> DataFrame:
     """The winning update of each key, and each invalid update once with its ``cause``.
@@ -32,6 +36,13 @@ def resolve_updates(updates: DataFrame) -> DataFrame:
     )
 
 
+def not_superseded(resolved: DataFrame, winners: DataFrame) -> DataFrame:
+    """The resolved updates, less the valid ones that are older than their key's winner in earlier deliveries."""
+    earlier = winners.selectExpr(*KEY, "struct(issued_at, update_id) AS _earlier")
+    is_older = "cause IS NULL AND struct(issued_at, update_id) < _earlier"
+    return lookup(resolved, earlier, KEY).where(f"({is_older}) IS NOT TRUE").drop("_earlier")
+
+
 def touched_tickers(updates: DataFrame) -> DataFrame:
     """Each ticker that has a valid update."""
     return updates.where(_IS_VALID).select("ticker").distinct()
@@ -76,11 +87,10 @@ def panel_versions(panel: DataFrame, updates: DataFrame) -> DataFrame:
 
 def flag_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Each company-quarter and type whose number of flags differs between two reports."""
-    key = (*KEY, "exception_type")
     return (
-        before.selectExpr(*key, "false AS is_after")
-        .union(after.selectExpr(*key, "true"))
-        .groupBy(*key)
+        before.selectExpr(*FLAG, "false AS is_after")
+        .union(after.selectExpr(*FLAG, "true"))
+        .groupBy(*FLAG)
         .agg(*named(flags_before="count_if(NOT is_after)", flags_after="count_if(is_after)"))
         .where("flags_before <> flags_after")
         .selectExpr(
@@ -89,3 +99,34 @@ def flag_changes(before: DataFrame, after: DataFrame) -> DataFrame:
                     WHEN flags_after = 0 THEN 'withdrawn' ELSE 'recounted' END AS change""",
         )
     )
+
+
+def initial_spells(report: DataFrame) -> DataFrame:
+    """One open spell for each company-quarter and type that the first report flags."""
+    return report.selectExpr(*FLAG, f"'{INITIAL}' AS raised_in", "string(NULL) AS withdrawn_in").distinct()
+
+
+def continued_spells(spells: DataFrame, changes: DataFrame) -> DataFrame:
+    """All spells, anew, of the flags that some :func:`flag_changes` with a ``delivery`` raise or withdraw.
+
+    The spells are taken apart into their events and put together again, so an event that they already
+    hold changes nothing. Delivery names must sort in time order.
+    """
+    events = changes.where("change <> 'recounted'").selectExpr(*FLAG, "delivery", "change = 'new' AS raises")
+    known = lookup(spells, events, FLAG, "left_semi").selectExpr(
+        *FLAG, "stack(2, raised_in, true, withdrawn_in, false) AS (delivery, raises)"
+    )
+    in_order = f"OVER (PARTITION BY {', '.join(FLAG)} ORDER BY delivery <> '{INITIAL}', delivery)"
+    return (
+        known.where("delivery IS NOT NULL")
+        .union(events)
+        .groupBy(*FLAG, "delivery")
+        # A delivery that came in parts may have raised a flag and withdrawn it too.
+        .agg(*named(raises="bool_or(raises)", undone="bool_or(raises) AND bool_or(NOT raises)"))
+        .where("NOT undone")
+        .selectExpr("*", f"lag(raises, 1, false) {in_order} AS was_open")
+        .where("raises <> was_open")
+        .selectExpr("*", f"lead(delivery) {in_order} AS withdrawn_in")
+        .where("raises")
+        .selectExpr(*FLAG, "delivery AS raised_in", "withdrawn_in")
+    )

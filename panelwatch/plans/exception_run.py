@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelwatch.functions.sql import literal
 from panelwatch.operators import reports
-from panelwatch.operators.flags import Rules, find_flags
-from panelwatch.operators.rules import STANDARD_RULES, Rule
-from panelwatch.operators.standardize import ingest_status, standardize_panel
+from panelwatch.operators.flags import Rules, exception_types, find_flags
+from panelwatch.operators.rules import STANDARD_RULES
+from panelwatch.operators.standardize import ingest_status, panel_rows
+from panelwatch.operators.statements import income_figures
 from panelwatch.plans.exports import export_report
 from panelwatch.plans.ingest import VENDOR_TABLES, delivery_tables, load_delivery, read_vendor_data, status_table
-from panelwatch.plans.journal import Journal
+from panelwatch.plans.journal import Journal, describe
 from panelwatch.plans.warehouse import report_table, store_panel, vendor_panel_table, warehouse_table
 from panelwatch.schemas import REPORT, STORED_PANEL
-from panelwatch.session import run_together
+from panelwatch.session import checkpoint, run_together
 from panelwatch.sources.files import Files
 from panelwatch.sources.inputs import PANEL_TABLE, check_tables, read_panel, read_table, table_path
 from panelwatch.sources.table import Table
@@ -61,7 +62,7 @@ class ExceptionRun:
         panel = self.load()
         self._store("report", self.report, lambda: find_flags(panel, self.rules))
         flags = self.report.read()
-        types = list(dict.fromkeys(rule.exception_type for rule in self.rules))
+        types = exception_types(self.rules, flags)
         run_together(
             self.spark,
             partial(self._journal.step, "report_csv", lambda: export_report(flags, self.output_dir, types)),
@@ -94,11 +95,14 @@ class ExceptionRun:
         return reduce(DataFrame.union, counts)
 
     def _load_vendor_data(self) -> None:
+        if self._journal.is_done("warehouse"):
+            return
         vendor = read_vendor_data(self.spark, self.input_dir)
+        figures = checkpoint(income_figures(vendor.statements))
         status = status_table(self.spark, self.output_dir)
-        self._store("status", status, lambda: ingest_status(vendor.universe, vendor.company_info, vendor.statements))
-        if not self._journal.is_done("warehouse") and not status.read().where("status = 'ok'").isEmpty():
-            self._store("warehouse", self.warehouse, lambda: standardize_panel(vendor))
+        self._store("status", status, lambda: ingest_status(vendor, figures))
+        if not status.read().where("status = 'ok'").isEmpty():
+            self._store("warehouse", self.warehouse, lambda: panel_rows(figures, vendor))
 
     def _load_delivery(self) -> None:
         lines = read_table(self.spark, self.input_dir, "panel_csv_lines")
@@ -112,10 +116,5 @@ class ExceptionRun:
 
     def _description(self, source: str) -> str:
         """Text that changes when the input files or the rules do."""
-        files = Files(self.spark)
-        inputs = [files.fingerprint(table_path(self.input_dir, table)) for table in SOURCES[source]]
-        rules = [
-            (rule.exception_type, rule.condition, rule.reason) if isinstance(rule, Rule) else rule.exception_type
-            for rule in self.rules
-        ]
-        return repr((inputs, rules))
+        inputs = [table_path(self.input_dir, table) for table in SOURCES[source]]
+        return describe((inputs, Files(self.spark).fingerprint(*inputs), list(self.rules)))

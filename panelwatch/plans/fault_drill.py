@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from panelwatch.operators.faults import caught_faults, plant_faults, usable_faults
-from panelwatch.operators.flags import Rules, find_flags
-from panelwatch.operators.joins import fits_broadcast
+from panelwatch.operators.flags import Rules, find_flags, judge_tickers_apart
+from panelwatch.operators.joins import only_tickers
 from panelwatch.operators.rules import STANDARD_RULES
 from panelwatch.operators.segments import settled
 from panelwatch.session import checkpoint
@@ -27,11 +26,10 @@ def store_faulty_panel(panel: DataFrame, plan: DataFrame, output_dir: str) -> Da
 def fault_drill(panel: DataFrame, plan: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Per plan entry: the rows it hit, the exception types that appeared on them, and whether any did.
 
-    If the plan names few companies, only their rows are judged; no rule looks beyond one company.
+    Only the companies that the plan names are judged, unless a rule compares companies.
     """
-    planned = plan.select("ticker").distinct()
-    if fits_broadcast(planned):
-        panel = panel.join(F.broadcast(planned), "ticker", "left_semi")
+    if judge_tickers_apart(rules):
+        panel = only_tickers(panel, plan.select("ticker").dropna().distinct())
     faults = checkpoint(usable_faults(panel, plan))
     before = find_flags(panel, rules)
     after = find_flags(settled(plant_faults(panel, faults)), rules)

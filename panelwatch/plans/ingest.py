@@ -15,7 +15,7 @@ from panelwatch.operators.statements import CELL, PERIOD, income_figures
 from panelwatch.plans.exports import export_panel
 from panelwatch.plans.warehouse import vendor_panel_table, warehouse_table
 from panelwatch.schemas import DELIVERED_PANEL, INPUTS, VENDOR_PANEL
-from panelwatch.session import cached, run_together
+from panelwatch.session import cached, checkpoint, run_together
 from panelwatch.sources.csv_lines import parse_panel_lines
 from panelwatch.sources.inputs import read_table
 from panelwatch.sources.replies import parse_replies, rejected_replies, reply_cells
@@ -48,10 +48,11 @@ def ingest_to_csv(vendor: VendorData, output_dir: str) -> DataFrame:
     """
     spark = vendor.universe.sparkSession
     status = status_table(spark, output_dir)
+    figures = checkpoint(income_figures(vendor.statements))
     written, _ = run_together(
         spark,
-        lambda: export_panel(standardize_panel(vendor), output_dir),
-        lambda: status.replace(ingest_status(vendor.universe, vendor.company_info, vendor.statements)),
+        lambda: export_panel(panel_rows(figures, vendor), output_dir),
+        lambda: status.replace(ingest_status(vendor, figures)),
     )
     pulls = vendor.statements.select("pulled_at").union(vendor.price_bars.select("pulled_at"))
     pull_record_table(spark, output_dir).replace(

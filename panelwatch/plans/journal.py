@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import dataclasses
 import hashlib
 import logging
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping, Set
+from functools import partial
+from types import CodeType, FunctionType, MethodType
 
 from pyspark.sql import SparkSession
 
@@ -48,3 +51,45 @@ class Journal:
     def finish(self) -> None:
         """End the run, so that the next one starts afresh."""
         self._files.touch(f"{self._run}/{_FINISHED}")
+
+
+def describe(value: object, enclosing: tuple[FunctionType, ...] = ()) -> str:
+    """Text that changes with any part of some settings, down to their functions' code and the values that it uses.
+
+    Other objects count by their ``repr``. If that shows an address, a run with them is never resumed.
+    """
+    if isinstance(value, FunctionType):
+        if value in enclosing:
+            return value.__qualname__
+        enclosing, value = (*enclosing, value), _function_parts(value)
+    elif isinstance(value, CodeType):
+        value = value.co_code, value.co_consts, value.co_names
+    elif isinstance(value, MethodType):
+        value = value.__func__, value.__self__
+    elif isinstance(value, partial):
+        value = value.func, value.args, value.keywords
+    elif dataclasses.is_dataclass(type(value)):
+        value = {field.name: getattr(value, field.name) for field in dataclasses.fields(value)}
+    if not isinstance(value, list | tuple | Mapping | Set):
+        return repr(value)
+    parts = [describe(part, enclosing) for part in (value.items() if isinstance(value, Mapping) else value)]
+    return f"({', '.join(sorted(parts) if isinstance(value, Set) else parts)})"
+
+
+def _function_parts(function: FunctionType) -> tuple:
+    """Code, defaults, and the enclosed and global values. Functions of other modules count by name alone."""
+
+    def own_or_name(used: object) -> object:
+        is_foreign = isinstance(used, FunctionType) and used.__module__ != function.__module__
+        return f"{used.__module__}.{used.__qualname__}" if is_foreign else used
+
+    enclosed = [cell.cell_contents for cell in function.__closure__ or ()]
+    named = [own_or_name(function.__globals__.get(name)) for name in _names(function.__code__)]
+    return function.__code__, function.__defaults__, function.__kwdefaults__, enclosed, named
+
+
+def _names(code: CodeType) -> Iterator[str]:
+    yield from code.co_names
+    for inner in code.co_consts:
+        if isinstance(inner, CodeType):
+            yield from _names(inner)

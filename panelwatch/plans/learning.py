@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from panelwatch.functions.sql import named
 from panelwatch.models import anomaly, verdicts
 from panelwatch.models.features import row_features
-from panelwatch.models.quality import latest_verdicts, ranking_quality
+from panelwatch.models.quality import ranking_quality
+from panelwatch.operators.reviews import latest_verdicts
 from panelwatch.schemas import KEY
 from panelwatch.session import checkpoint
 from panelwatch.sources.table import Table

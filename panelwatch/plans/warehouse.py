@@ -6,21 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from panelwatch.functions.numbers import nan_to_null
-from panelwatch.operators.flags import Rules, find_flags
+from panelwatch.functions.sql import literal
+from panelwatch.operators.flags import Rules, find_flags, judge_tickers_apart
 from panelwatch.operators.joins import lookup
 from panelwatch.operators.rules import STANDARD_RULES
 from panelwatch.operators.segments import settled
 from panelwatch.operators.statements import PERIOD
 from panelwatch.operators.updates import (
+    FLAG,
+    continued_spells,
     deleted_keys,
     flag_changes,
+    initial_spells,
+    not_superseded,
     panel_versions,
     resolve_updates,
     stored_rows,
     touched_tickers,
     upserted_rows,
 )
-from panelwatch.schemas import KEY, MERGED_PANEL, STORED_PANEL, VENDOR_PANEL
+from panelwatch.schemas import KEY, MERGED_PANEL, STORED_PANEL, UPDATE_WINNERS, VENDOR_PANEL
 from panelwatch.session import cached, run_together
 from panelwatch.sources.inputs import PANEL_TABLE
 from panelwatch.sources.table import Table
@@ -38,13 +43,13 @@ def merged_panel_table(spark: SparkSession, output_dir: str) -> Table:
     return warehouse_table(spark, output_dir, "merged_panel", MERGED_PANEL, KEY)
 
 
-def vendor_panel_table(spark: SparkSession, output_dir: str) -> Table:
+def vendor_panel_table(spark: SparkSession, output_dir: str, bucketed: bool = False) -> Table:
     """The panel standardized from vendor data."""
-    return warehouse_table(spark, output_dir, "vendor_panel", VENDOR_PANEL, PERIOD)
+    return Table(spark, f"{output_dir}/warehouse/vendor_panel", VENDOR_PANEL, PERIOD, bucketed)
 
 
 def report_table(spark: SparkSession, output_dir: str, name: str = "report") -> Table:
-    """The stored flags. No rule looks beyond one ticker, so they are replaced ticker by ticker."""
+    """The stored flags, which are replaced ticker by ticker."""
     return Table(spark, f"{output_dir}/{name}", key=["ticker"])
 
 
@@ -65,20 +70,26 @@ def seed_merged_panel(panel: DataFrame, output_dir: str) -> Table:
 
 
 def merge_updates(panel: DataFrame, updates: DataFrame, output_dir: str) -> DataFrame:
-    """Merge a change feed into the table that started as ``panel``, and return the merged table.
+    """Merge a delivery of the change feed into the table that started as ``panel``, and return the merged table.
 
-    Winners are chosen within ``updates``. If older updates can come in a later delivery, pass the
-    whole feed each time or use the streaming job, which remembers each key's winner.
+    Each key's winning update is remembered, deletes included, so an older one delivered later loses.
+    The winners are stored first, and a retry finds that its updates still hold.
     """
     table = seed_merged_panel(panel, output_dir)
-    with cached(resolve_updates(updates)) as resolved:
-        apply_resolved(table, resolved, output_dir)
+    winners = warehouse_table(table.spark, output_dir, "update_winners", UPDATE_WINNERS, KEY)
+    with cached(not_superseded(resolve_updates(updates), winners.read())) as resolved:
+        winners.merge(resolved.where("cause IS NULL"))
+        apply_resolved(table, quarantined_updates_table(table.spark, output_dir), resolved)
     return table.read()
 
 
-def apply_resolved(table: Table, resolved: DataFrame, output_dir: str) -> None:
+def quarantined_updates_table(spark: SparkSession, output_dir: str) -> Table:
+    """The invalid updates, each with its cause."""
+    return Table(spark, f"{output_dir}/quarantine/updates", key=["update_id"])
+
+
+def apply_resolved(table: Table, quarantine: Table, resolved: DataFrame) -> None:
     """Quarantine the invalid updates and merge the winning ones."""
-    quarantine = Table(table.spark, f"{output_dir}/quarantine/updates", key=["update_id"])
     run_together(
         table.spark,
         lambda: quarantine.merge(resolved.where("cause IS NOT NULL")),
@@ -86,32 +97,53 @@ def apply_resolved(table: Table, resolved: DataFrame, output_dir: str) -> None:
     )
 
 
+def seed_merged_report(panel: DataFrame, output_dir: str, rules: Rules) -> Table:
+    """The report on the merged panel, made by a full run unless an earlier job has already started it."""
+    report = report_table(panel.sparkSession, output_dir, "merged_report")
+    if not report.exists():
+        report.replace(find_flags(seed_merged_panel(panel, output_dir).read(), rules))
+    return report
+
+
 def merge_and_rejudge(
-    panel: DataFrame, updates: DataFrame, output_dir: str, rules: Rules = STANDARD_RULES
+    panel: DataFrame, updates: DataFrame, output_dir: str, rules: Rules = STANDARD_RULES, delivery: str | None = None
 ) -> DataFrame:
-    """Merge a change feed, bring the stored report up to date, and return the flags that changed.
+    """Merge a delivery of the change feed, bring the stored report up to date, and return the flags that changed.
 
-    Only the companies that the feed touches are judged again, each over its whole history, because
-    one new quarter can add or withdraw flags on earlier ones. The list of changes is stored before
-    the report moves on, so a stop in between loses nothing.
+    The companies that it touches are judged again, each over its whole history, because one new
+    quarter can add or withdraw flags on earlier ones. The changes are kept in ``flag_changes`` under
+    the name of the ``delivery``, by default a hash of its updates. They are stored before the report
+    moves on, so a retry after any stop returns the same list.
     """
-    spark = panel.sparkSession
-    report = report_table(spark, output_dir, "merged_report")
-    changes = Table(spark, f"{output_dir}/flag_changes")
-    if not report.exists():
-        report.replace(find_flags(seed_merged_panel(panel, output_dir).read(), rules))
+    report = seed_merged_report(panel, output_dir, rules)
+    changes = Table(panel.sparkSession, f"{output_dir}/flag_changes", key=["delivery"])
+    name = literal(delivery or _content_hash(updates))
+
+    merged, flags = merge_updates(panel, updates, output_dir), report.read()
+    if judge_tickers_apart(rules):
+        touched = touched_tickers(updates)
+        merged, flags = (lookup(rows, touched, ["ticker"], "left_semi") for rows in (merged, flags))
+    with cached(find_flags(settled(merged), rules)) as after:
+        changes.merge(flag_changes(flags, after).selectExpr("*", f"{name} AS delivery"))
+        report.merge(after, cleared=flags.select("ticker").distinct())
+    return changes.read().where(f"delivery = {name}")
 
-    touched = touched_tickers(updates)
-    before = lookup(report.read(), touched, ["ticker"], "left_semi")
-    with cached(rejudge(merge_updates(panel, updates, output_dir), touched, rules)) as after:
-        changes.replace(flag_changes(before, after))
-        report.merge(after, cleared=touched)
-    return changes.read()
 
+def merge_monthly(panel: DataFrame, updates: DataFrame, output_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """Merge the feed month by month of ``received_at``, and return the stored history of the flags.
 
-def rejudge(panel: DataFrame, tickers: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """The flags of the listed tickers, null included, by rules that look at one ticker at a time."""
-    return find_flags(settled(lookup(panel, tickers, ["ticker"], "left_semi")), rules)
+    The history has one row per spell in which a flag stood, with the months that raised and withdrew
+    it. Updates without a time of receipt belong to no month. Running again changes nothing.
+    """
+    history = Table(panel.sparkSession, f"{output_dir}/flag_history", key=FLAG)
+    history.create_if_absent(initial_spells(seed_merged_report(panel, output_dir, rules).read()))
+    months = updates.selectExpr("trunc(date(received_at), 'month') AS month").dropna().distinct().collect()
+    for (month,) in sorted(months):
+        start = f"CAST({literal(month)} AS timestamp_ntz)"
+        received = updates.where(f"received_at >= {start} AND received_at < {start} + INTERVAL 1 MONTH")
+        changes = merge_and_rejudge(panel, received, output_dir, rules, delivery=month.isoformat()[:7])
+        history.merge(continued_spells(history.read(), changes))
+    return history.read()
 
 
 def store_versions(panel: DataFrame, updates: DataFrame, output_dir: str) -> DataFrame:
@@ -119,3 +151,7 @@ def store_versions(panel: DataFrame, updates: DataFrame, output_dir: str) -> Dat
     table = warehouse_table(panel.sparkSession, output_dir, "panel_versions")
     table.replace(panel_versions(panel, updates))
     return table.read()
+
+
+def _content_hash(rows: DataFrame) -> str:
+    return rows.selectExpr("hex(xxhash64(sum(CAST(xxhash64(*) AS decimal(28, 0)))))").first()[0]

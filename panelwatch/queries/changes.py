@@ -44,7 +44,7 @@ WAREHOUSE_UPSERT_SQL = f"""
 def incremental_exceptions(spark: SparkSession, input_dir: str) -> DataFrame:
     """The flags that a merge adds or withdraws, found by judging only the companies that it touches."""
     panel, updates = read_panel(spark, input_dir), read_table(spark, input_dir, "panel_updates")
-    return warehouse.merge_and_rejudge(panel, updates, new_work_folder(spark, "merge"))
+    return warehouse.merge_and_rejudge(panel, updates, new_work_folder(spark, "merge")).drop("delivery")
 
 
 INCREMENTAL_EXCEPTIONS_SQL = f"""
@@ -59,6 +59,12 @@ INCREMENTAL_EXCEPTIONS_SQL = f"""
     GROUP BY ticker, quarter, exception_type HAVING flags_before <> flags_after"""
 
 
+def exception_history(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The stored audit trail of flags: which monthly delivery of the feed raised each, and which withdrew it."""
+    panel, updates = read_panel(spark, input_dir), read_table(spark, input_dir, "panel_updates")
+    return warehouse.merge_monthly(panel, updates, new_work_folder(spark, "history"))
+
+
 def inject_faults(spark: SparkSession, input_dir: str) -> DataFrame:
     """A stored copy of the panel with the planned faults in it; the source is left untouched."""
     panel, plan = read_panel(spark, input_dir), read_table(spark, input_dir, "fault_plan")

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from panelwatch.models import quality
 from panelwatch.operators import charts, reports
 from panelwatch.operators.flags import exception_report
-from panelwatch.queries.rules import FLAGS_SQL
+from panelwatch.plans.reviews import store_routed_flags
+from panelwatch.queries.rules import ALL_EXCEPTIONS_SQL, FLAGS_SQL
 from panelwatch.queries.series import CLEAN_PANEL_SQL, QUARTER_NUMBER_SQL, WELL_FORMED_SQL
-from panelwatch.session import checkpoint
+from panelwatch.session import checkpoint, new_work_folder
 from panelwatch.sources.inputs import read_panel, read_table
 
 
@@ -26,8 +27,7 @@ COUNTS_BY_TYPE_SQL = f"""
 
 def flagged_share(spark: SparkSession, input_dir: str) -> DataFrame:
     """The total number of flags, and the percentage of companies with at least one."""
-    panel = read_panel(spark, input_dir)
-    return reports.run_summary(panel, exception_report(panel)).drop("row_count")
+    return reports.run_summary(read_panel(spark, input_dir)).drop("row_count")
 
 
 FLAGGED_SHARE_SQL = f"""
@@ -40,8 +40,7 @@ FLAGGED_SHARE_SQL = f"""
 
 def exception_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Flag counts by company and exception type, with zeros for clean companies."""
-    panel = read_panel(spark, input_dir)
-    return reports.exception_matrix(panel, exception_report(panel))
+    return reports.exception_matrix(read_panel(spark, input_dir))
 
 
 EXCEPTION_MATRIX_SQL = f"""
@@ -84,7 +83,9 @@ FLAGGED_TRENDS_SQL = f"""
 
 def trend_charts(spark: SparkSession, input_dir: str) -> DataFrame:
     """One SVG chart per flagged company: revenue and net income, with flagged quarters marked."""
-    return charts.trend_charts(flagged_trends(spark, input_dir))
+    panel = read_panel(spark, input_dir)
+    report = checkpoint(exception_report(panel).drop("reason"))
+    return charts.trend_charts(reports.flagged_trends(panel, report), report)
 
 
 def exception_heatmap(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -122,6 +123,21 @@ REVIEW_QUEUE_SQL = f"""
     LEFT JOIN company_info USING (ticker) QUALIFY place <= 10"""
 
 
+def verdict_routing(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The report, stored as three lists: data errors to fix, genuine events to write up, and flags still open."""
+    report, labels = exception_report(read_panel(spark, input_dir)), read_table(spark, input_dir, "review_labels")
+    return store_routed_flags(report, labels, new_work_folder(spark, "routing"))
+
+
+VERDICT_ROUTING_SQL = f"""
+    SELECT ticker, quarter, exception_type, reason,
+           if(verdict IS NULL, 'open', if(verdict = 'genuine', 'finding', 'fix')) AS route, review_id, reviewed_at
+    FROM ({ALL_EXCEPTIONS_SQL})
+    LEFT JOIN (SELECT * FROM review_labels WHERE verdict IN ('data_error', 'genuine')
+               QUALIFY row_number() OVER (PARTITION BY ticker, quarter ORDER BY reviewed_at DESC, review_id DESC) = 1)
+        USING (ticker, quarter)"""
+
+
 def rule_precision(spark: SparkSession, input_dir: str) -> DataFrame:
     """How often each rule's flags were confirmed as data errors, and what share of known errors it finds."""
     report = exception_report(read_panel(spark, input_dir))

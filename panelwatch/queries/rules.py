@@ -144,6 +144,7 @@ SHORT_HISTORY = Rule(
     prepare=lambda series: series.totals(history_rows="count(*)"),
     condition="ticker IS NOT NULL AND history_rows < 15",
     reason=message("Too little history to test growth"),
+    reads=(),
 )
 
 

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelwatch.functions.sql import literal
+from panelwatch.operators.rules import TableRule, choose_rules
 from panelwatch.plans.exception_run import ExceptionRun
 from panelwatch.queries.loads import PANEL_CSV_LOAD_SQL
 from panelwatch.queries.rules import DEFAULTS_SQL, REPORT_OF_PANEL_SQL
+from panelwatch.queries.series import CLEAN_PANEL_SQL
 from panelwatch.queries.vendor import STANDARDIZE_PANEL_SQL
 from panelwatch.session import new_work_folder
 
@@ -31,6 +34,47 @@ CSV_EXCEPTION_RUN_SQL = f"""
     {REPORT_OF_PANEL_SQL}"""
 
 
+_ALWAYS_POSITIVE = ("total_assets_mm", "shares_out_mm", "quarter_end_price")
+
+
+def _nonpositive_figures(panel: DataFrame) -> DataFrame:
+    figures = ", ".join(f"{literal(name)}, {name}" for name in _ALWAYS_POSITIVE)
+    return (
+        panel.where(" OR ".join(f"{name} <= 0" for name in _ALWAYS_POSITIVE))
+        .selectExpr("*", f"stack({len(_ALWAYS_POSITIVE)}, {figures}) AS (figure, amount)")
+        .where("amount <= 0")
+        .selectExpr(
+            "*",
+            "concat('NONPOSITIVE_', upper(figure)) AS exception_type",
+            "concat(figure, if(amount = 0, ' is zero', ' is negative')) AS reason",
+        )
+    )
+
+
+NONPOSITIVE = TableRule(
+    "NONPOSITIVE",
+    _nonpositive_figures,
+    per_ticker=True,
+    own_types=tuple(f"NONPOSITIVE_{name.upper()}" for name in _ALWAYS_POSITIVE),
+)
+
+
+def chosen_rules_run(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The whole run under a choice of rules and thresholds, with a user's rule that names its own types."""
+    names = ["missing_field", "growth_outlier", "eps_reconciliation", f"{__name__}:NONPOSITIVE"]
+    chosen = choose_rules(names, std_threshold=2.0, eps_tolerance=0.05)
+    return ExceptionRun(spark, input_dir, new_work_folder(spark, "run"), source="panel", rules=chosen).run()
+
+
+CHOSEN_RULES_RUN_SQL = f"""
+    WITH panel AS (SELECT *, 2e0 AS std_threshold, 3 AS min_consecutive, 0.05e0 AS eps_tolerance
+                   FROM ({CLEAN_PANEL_SQL}))
+    {REPORT_OF_PANEL_SQL} WHERE exception_type IN ('MISSING_FIELD', 'YOY_GROWTH_OUTLIER', 'EPS_RECONCILIATION_MISMATCH')
+    UNION ALL
+    SELECT ticker, quarter, 'NONPOSITIVE_' || upper(figure), figure || if(amount < 0, ' is negative', ' is zero')
+    FROM panel UNPIVOT (amount FOR figure IN (total_assets_mm, shares_out_mm, quarter_end_price)) WHERE amount <= 0"""
+
+
 def resume_exception_run(spark: SparkSession, input_dir: str) -> DataFrame:
     """Stop a run once its warehouse table is stored, start it again, and count the stored outputs."""
     output_dir = new_work_folder(spark, "run")

@@ -112,8 +112,7 @@ QUARTER_LABEL_SQL = f"""
 
 def ingest_status(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many quarters arrived for each universe ticker; one that fails is rejected without the rest."""
-    vendor = read_vendor_data(spark, input_dir)
-    return standardize.ingest_status(vendor.universe, vendor.company_info, vendor.statements)
+    return standardize.ingest_status(read_vendor_data(spark, input_dir))
 
 
 INGEST_STATUS_SQL = f"""

@@ -42,8 +42,19 @@ PANEL = _schema(**_PANEL_TYPES)
 STORED_PANEL = _schema(row_id=_LONG, **_PANEL_TYPES)
 MERGED_PANEL = _schema(row_id=_LONG, update_id=_LONG, **_PANEL_TYPES)
 DELIVERED_PANEL = _schema(line_id=_LONG, **_PANEL_TYPES)
+LANDED_PANEL = _schema(file_name=_TEXT, line_no=_LONG, **_PANEL_TYPES)
 VENDOR_PANEL = _schema(ticker=_TEXT, period_end=_DATE, quarter=_TEXT, **dict.fromkeys(MEASURES, _DOUBLE))
 REPORT = _schema(ticker=_TEXT, quarter=_TEXT, exception_type=_TEXT, reason=_TEXT)
+UPDATE_WINNERS = _schema(ticker=_TEXT, quarter=_TEXT, issued_at=_TIME, update_id=_LONG)
+RECEIPTS = _schema(
+    file_name=_TEXT,
+    line_count=_LONG,
+    ok_lines=_LONG,
+    bad_lines=_LONG,
+    skipped_lines=_LONG,
+    first_bad_line=_LONG,
+    last_bad_line=_LONG,
+)
 FROZEN_RUNS = _schema(ticker=_TEXT, first_date=_DATE, last_date=_DATE, run_length=_LONG, close=_DOUBLE)
 PULL_HEALTH = _schema(
     hour_start=_TIME,

@@ -22,13 +22,18 @@ _MEASURE = r"\A *+(?:NaN|-?inf|[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of delivered files, with ``line_id`` counting them by file name and then position.
+    """The lines of delivered files, with ``line_id`` counting them by file name and then position."""
+    return number_lines(spark.read.text(path)).select("line_id", "file_name", "line")
+
+
+def number_lines(text: DataFrame) -> DataFrame:
+    """Number the lines of text files from 1: within each ``file_path`` as ``line_no``, and overall as ``line_id``.
 
     Large files are read in parallel blocks. Only one count per block is put in order, not the lines.
     """
     block = ("file_path", "block_start")
     lines = checkpoint(
-        spark.read.text(path).selectExpr(
+        text.selectExpr(
             "_metadata.file_path",
             "_metadata.file_name",
             "_metadata.file_block_start AS block_start",
@@ -36,13 +41,19 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
             "value AS line",
         )
     )
-    earlier_lines = f"sum(lines) OVER (ORDER BY {', '.join(block)}) - lines"
+
+    def offset(window: str) -> str:
+        return f"sum(lines) OVER ({window}) - lines - first_tick + 1"
+
+    in_file, overall = offset("PARTITION BY file_path ORDER BY block_start"), offset("ORDER BY file_path, block_start")
     offsets = (
         lines.groupBy(*block)
         .agg(*named(lines="count(*)", first_tick="min(tick)"))
-        .selectExpr(*block, f"{earlier_lines} - first_tick + 1 AS offset")
+        .selectExpr(*block, *aliased(in_file=in_file, overall=overall))
+    )
+    return lookup(lines, offsets, block).selectExpr(
+        "tick + overall AS line_id", "file_path", "file_name", "tick + in_file AS line_no", "line"
     )
-    return lookup(lines, offsets, block).selectExpr("tick + offset AS line_id", "file_name", "line")
 
 
 def parse_panel_lines(lines: DataFrame) -> DataFrame:

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import re
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 _FEW_FILES = 32
+_LOST_RACE = re.compile("FileAlreadyExistsException|AlreadyBeingCreatedException")
 
 
 class Files:
-    """Lists folders and creates empty marker files through Hadoop. It never removes anything."""
+    """Lists and creates folders and marker files through Hadoop. It removes only what it has created itself."""
 
     def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._created: set[str] = set()
         self._java = partial(getattr, spark.sparkContext._jvm)
         self._settings = spark.sparkContext._jsc.hadoopConfiguration()
         self._path = self._java("org.apache.hadoop.fs.Path")
@@ -53,15 +58,49 @@ class Files:
         system, location = self._open(path)
         return system.getContentSummary(location).getLength()
 
-    def fingerprint(self, path: str) -> tuple[str, int, int]:
-        """The path, size and modification time of a file or folder."""
+    def listing(self, *paths: str) -> DataFrame:
+        """The ``file_path``, ``file_size`` and ``file_modification_time`` of each data file at or below the paths."""
+        files = self._spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+        return files.selectExpr("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+
+    def fingerprint(self, *paths: str) -> int | None:
+        """A hash of the :meth:`listing`, which changes when any file is added, removed or written again."""
+        return self.listing(*paths).selectExpr("bit_xor(xxhash64(*))").first()[0]
+
+    def uri(self, path: str) -> str:
+        """The path in the full, escaped form in which Spark names the files that it reads."""
+        system, location = self._open(path)
+        return self._path(system.makeQualified(location).toString()).toUri().toString()
+
+    def touch(self, path: str) -> bool:
+        """Create an empty file, and its folders, unless it exists. Tell whether this call created it."""
         system, location = self._open(path)
-        return path, self.size(path), system.getFileStatus(location).getModificationTime()
+        try:
+            created = system.createNewFile(location)
+        except Py4JJavaError as error:
+            # Another process created the file between Hadoop's check and its exclusive create.
+            if not _LOST_RACE.search(error.java_exception.toString()):
+                raise
+            return False
+        if created:
+            self._created.add(path)
+        return created
 
-    def touch(self, path: str) -> None:
-        """Create an empty file, and its folders, unless it exists."""
+    def make_folder(self, path: str) -> None:
+        """Create a folder that must not exist yet."""
+        system, location = self._open(path)
+        if system.exists(location):
+            raise FileExistsError(f"{path} exists already")
+        system.mkdirs(location)
+        self._created.add(path)
+
+    def remove_own(self, path: str) -> None:
+        """Remove a file or folder that this object has created."""
+        if path not in self._created:
+            raise PermissionError(f"{path} was not created here and is left alone")
+        self._created.remove(path)
         system, location = self._open(path)
-        system.createNewFile(location)
+        system.delete(location, True)
 
     def _open(self, path):
         location = self._path(path)

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwatch.schemas import INPUTS, check_schema
@@ -9,6 +13,8 @@ from panelwatch.sources.files import Files
 
 PANEL_TABLE = "quarterly_financials"
 
+_checking = ContextVar("checking", default=False)
+
 
 def table_path(input_dir: str, table: str) -> str:
     """Where an input table lies."""
@@ -17,6 +23,8 @@ def table_path(input_dir: str, table: str) -> str:
 
 def read_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
     """An input table under its declared schema."""
+    if _checking.get():
+        check_tables(spark, input_dir, table)
     return spark.read.schema(INPUTS[table]).parquet(table_path(input_dir, table))
 
 
@@ -34,10 +42,23 @@ def check_tables(spark: SparkSession, input_dir: str, *tables: str) -> None:
         check_schema(spark.read.parquet(path).schema, INPUTS[table], table)
 
 
+@contextmanager
+def checked_reads() -> Iterator[None]:
+    """Within this block, every input table is put through :func:`check_tables` as it is opened."""
+    token = _checking.set(True)
+    try:
+        yield
+    finally:
+        _checking.reset(token)
+
+
 def stream_table(
     spark: SparkSession, input_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """An input table as a stream that picks up each new file, under its declared schema."""
+    # A stream may start before its first file has arrived.
+    if _checking.get() and Files(spark).names(table_path(input_dir, table)):
+        check_tables(spark, input_dir, table)
     reader = spark.readStream.schema(INPUTS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

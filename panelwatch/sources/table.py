@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from panelwatch.functions.sql import named, quoted
-from panelwatch.operators.joins import lookup
+from panelwatch.operators.joins import lookup, only_tickers
 from panelwatch.schemas import conform, empty_table
 from panelwatch.sources.files import MARK_SUCCESS, Files
 
@@ -26,42 +26,58 @@ from panelwatch.sources.files import MARK_SUCCESS, Files
 MAX_CHANGE_SETS = 8
 REWRITE_SHARE = 0.25
 
-_VERSION = re.compile(r"([0-9]{10})-(?:full|changes|folded)")
+# A writer removes its own folders once no read has used them for this many writes.
+GRACE_WRITES = 64
+
+BUCKETS_SETTING = "spark.panelwatch.tickerBuckets"
+DEFAULT_BUCKETS = 16
+
+_VERSION = re.compile(r"[0-9]{10}-(?:full|changes|folded)")
+_CLAIMS = "_claims"
+_SCHEMA_ONLY = "schema"
 
 log = logging.getLogger(__name__)
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another writer has taken over the table."""
+
+
 class Table:
-    """A table in the folder ``path``, with one writer at a time.
+    """A table in the folder ``path``. Of two writers at a time, the one that was overtaken is refused.
 
     With a ``schema``, rows are checked against it on their way in, and a table that was never written
     is empty. ``key`` names the columns by which :meth:`merge` replaces rows; it need not be unique.
-    A reader needs neither.
+    A ``bucketed`` table is stored in subfolders by a hash of the ticker, for :meth:`read_tickers`; a
+    key must then stay with its ticker. A reader needs none of these.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None, key: Sequence[str] = ()):
-        self.spark, self.path, self.schema, self.key = spark, path, schema, tuple(key)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | None = None,
+        key: Sequence[str] = (),
+        bucketed: bool = False,
+    ):
+        self.spark, self.path, self.schema, self.key, self.bucketed = spark, path, schema, tuple(key), bucketed
         self._files = Files(spark)
         self._written_schemas: dict[str, StructType] = {}
+        self._claimed = 0
 
     def exists(self) -> bool:
         """Whether a write has ever completed."""
         return bool(self._current_versions())
 
     def read(self) -> DataFrame:
-        """The table as it stands now. Later writes do not change the result."""
-        versions = self._current_versions()
-        if not versions:
-            if self.schema is None:
-                raise FileNotFoundError(f"no complete table in {self.path}")
-            return empty_table(self.spark, self.schema)
-        full, *change_sets = map(self._read_version, versions)
-        if not change_sets:
-            return full
-        key = _key_of(change_sets[0])
-        changed_keys = _all_changes(change_sets).select(*map(quoted, key)).distinct()
-        new_rows = _latest_changes(change_sets).where("NOT _cleared").drop("_cleared")
-        return lookup(full, changed_keys, key, "left_anti").unionByName(new_rows)
+        """The table as it stands now. The next ``GRACE_WRITES`` writes do not change the result."""
+        return self._read()
+
+    def read_tickers(self, tickers: DataFrame) -> DataFrame:
+        """The rows of the listed tickers, null included. Buckets that hold none of them are not opened."""
+        column, bucket = self._bucket()
+        folders = {f"{column}={number}" for (number,) in tickers.selectExpr(bucket).distinct().collect()}
+        return only_tickers(self._read(folders), tickers)
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the whole table, creating its folder if needed."""
@@ -89,11 +105,12 @@ class Table:
         self._write(changes.withMetadata("_cleared", {"key": self.key}), "changes")
         self._tidy()
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that new reads no longer use, for a retention policy to expire."""
-        current = self._current_versions()
-        older = (name for name in self._versions() if name < max(current, default=""))
-        return [f"{self.path}/{name}" for name in older if name not in current]
+    def superseded_folders(self, grace_writes: int = 0) -> list[str]:
+        """Folders that reads had stopped using so many writes ago, for a retention policy to expire."""
+        versions = self._versions()
+        versions = versions[: max(len(versions) - grace_writes, 0)]
+        used = self._current_versions(versions)
+        return [f"{self.path}/{name}" for name in versions if name < max(used, default="") and name not in used]
 
     def _tidy(self) -> None:
         versions = self._current_versions()
@@ -104,6 +121,15 @@ class Table:
             self.replace(self.read())
         else:
             self._write(_latest_changes([self._read_version(name) for name in versions[1:]]), "folded")
+        self._expire_own_folders()
+
+    def _expire_own_folders(self) -> None:
+        """Keep a long-running writer's folders few. Those that other runs wrote are never touched."""
+        superseded = set(self.superseded_folders(GRACE_WRITES))
+        for name in [name for name in self._written_schemas if f"{self.path}/{name}" in superseded]:
+            self._files.remove_own(f"{self.path}/{name}")
+            self._files.remove_own(self._claim_path(int(name[:10])))
+            del self._written_schemas[name]
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows if self.schema is None else conform(rows, self.schema)
@@ -111,10 +137,10 @@ class Table:
     def _versions(self) -> list[str]:
         return [name for name in self._files.names(self.path) if _VERSION.fullmatch(name)]
 
-    def _current_versions(self) -> list[str]:
+    def _current_versions(self, versions: list[str] | None = None) -> list[str]:
         """The last complete full copy, then the complete changes that followed it and are not folded."""
         current, wanted = [], ("full", "changes", "folded")
-        for name in reversed(self._versions()):
+        for name in reversed(self._versions() if versions is None else versions):
             if name.endswith(wanted) and self._files.is_complete(f"{self.path}/{name}"):
                 current.insert(0, name)
                 if name.endswith("full"):
@@ -123,17 +149,62 @@ class Table:
                     wanted = ("full",)
         return []
 
-    def _read_version(self, name: str) -> DataFrame:
+    def _read(self, buckets: set[str] | None = None) -> DataFrame:
+        versions = self._current_versions()
+        if not versions:
+            if self.schema is None:
+                raise FileNotFoundError(f"no complete table in {self.path}")
+            return empty_table(self.spark, self.schema)
+        full, *change_sets = (self._read_version(name, buckets) for name in versions)
+        if not change_sets:
+            return full
+        key = _key_of(change_sets[0])
+        changed_keys = _all_changes(change_sets).select(*map(quoted, key)).distinct()
+        new_rows = _latest_changes(change_sets).where("NOT _cleared").drop("_cleared")
+        return lookup(full, changed_keys, key, "left_anti").unionByName(new_rows)
+
+    def _read_version(self, name: str, buckets: set[str] | None = None) -> DataFrame:
+        folder = f"{self.path}/{name}"
         schema = self._written_schemas.get(name, self.schema if name.endswith("full") else None)
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(f"{self.path}/{name}")
+        paths = [folder]
+        if buckets is not None and _SCHEMA_ONLY in (parts := self._files.names(folder)):
+            # Subfolders written under another number of buckets cannot be ruled out.
+            ruled_out = ("_", f"{self._bucket()[0]}=")
+            paths = [f"{folder}/{part}" for part in parts if part in buckets or not part.startswith(ruled_out)]
+        return reader.parquet(*paths, recursiveFileLookup=True)
+
+    def _bucket(self) -> tuple[str, str]:
+        """The name of the bucket subfolders, which tells their number, and a row's bucket."""
+        count = int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        return f"bucket_of_{count}", f"pmod(xxhash64(ticker), {count})"
+
+    def _claim_path(self, number: int) -> str:
+        return f"{self.path}/{_CLAIMS}/{number:010d}"
+
+    def _claim_number(self) -> int:
+        """Take the number after this writer's last, or at first after anyone's, by creating its marker."""
+        taken = () if self._claimed else (*self._files.names(f"{self.path}/{_CLAIMS}"), *self._versions())
+        number = max((int(name[:10]) for name in taken), default=self._claimed) + 1
+        if not self._files.touch(self._claim_path(number)):
+            raise ConcurrentWriteError(f"another job is writing {self.path}")
+        self._claimed = number
+        return number
 
     def _write(self, rows: DataFrame, kind: str) -> None:
-        last = max((int(_VERSION.fullmatch(name)[1]) for name in self._versions()), default=0)
-        name = f"{last + 1:010d}-{kind}"
-        rows.write.options(**MARK_SUCCESS).parquet(f"{self.path}/{name}")
+        name = f"{self._claim_number():010d}-{kind}"
+        folder, writer = f"{self.path}/{name}", rows.write
+        self._files.make_folder(folder)
+        if self.bucketed and kind != "changes":
+            column, bucket = self._bucket()
+            # Without rows there would be no subfolder, and so no file to tell the schema.
+            rows.limit(0).write.parquet(f"{folder}/{_SCHEMA_ONLY}")
+            writer = rows.selectExpr("*", f"{bucket} AS {column}").hint("rebalance", column).write.partitionBy(column)
+        writer.options(**MARK_SUCCESS).parquet(folder, mode="append")
         self._written_schemas[name] = rows.schema
-        log.info("wrote %s/%s", self.path, name)
+        if self._files.exists(self._claim_path(self._claimed + 1)):
+            raise ConcurrentWriteError(f"another job began writing {self.path} and may not have seen {name}")
+        log.info("wrote %s", folder)
 
 
 def _key_of(changes: DataFrame) -> list[str]:

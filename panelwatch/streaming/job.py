@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from panelwatch.functions.sql import named, quoted
 from panelwatch.schemas import empty_table
-from panelwatch.session import cached, shuffle_partitions
+from panelwatch.session import cached, checkpoint, shuffle_partitions
 from panelwatch.sources.table import Table
 
 
@@ -71,6 +71,11 @@ def cached_batch(batch: DataFrame) -> AbstractContextManager[DataFrame]:
     return cached(batch.coalesce(shuffle_partitions(batch.sparkSession)))
 
 
+def batch_tickers(batch: DataFrame) -> DataFrame:
+    """The tickers that a batch touches, worked out once."""
+    return checkpoint(batch.select("ticker").distinct())
+
+
 def _in_session(spark: SparkSession, batch: DataFrame) -> DataFrame:
     """The batch in the caller's session. A stream's own has adaptive execution, and so skew handling, off."""
     return empty_table(spark, batch.schema).union(batch)

@@ -7,13 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from panelwatch.functions.sql import named
-from panelwatch.operators.flags import Rules, find_flags
+from panelwatch.operators.flags import Rules, find_flags, judge_tickers_apart
 from panelwatch.operators.layout import Layout
 from panelwatch.operators.rules import ROW_RULES, STANDARD_RULES, Rule
+from panelwatch.operators.segments import settled
 from panelwatch.operators.updates import resolve_updates
-from panelwatch.plans.warehouse import apply_resolved, rejudge, report_table, seed_merged_panel, warehouse_table
+from panelwatch.plans.warehouse import apply_resolved, quarantined_updates_table, report_table, seed_merged_panel
 from panelwatch.schemas import KEY, REPORT, STORED_PANEL, empty_table
-from panelwatch.streaming.job import StreamJob, cached_batch, each_batch, first_arrivals, merging_job
+from panelwatch.sources.table import Table
+from panelwatch.streaming.job import StreamJob, batch_tickers, cached_batch, each_batch, first_arrivals, merging_job
 
 
 def row_rules_job(updates: DataFrame, output_dir: str, rules: Sequence[Rule] = ROW_RULES) -> StreamJob:
@@ -38,11 +40,11 @@ def duplicate_keys_job(rows: DataFrame, output_dir: str) -> StreamJob:
 
 def warehouse_upsert_job(panel: DataFrame, updates: DataFrame, output_dir: str) -> StreamJob:
     """Keep the table that started as ``panel`` merged with a change feed, quarantining invalid updates."""
-    table = seed_merged_panel(panel, output_dir)
+    table, quarantine = seed_merged_panel(panel, output_dir), quarantined_updates_table(panel.sparkSession, output_dir)
 
     def merge_batch(batch: DataFrame) -> None:
         with cached_batch(batch) as resolved:
-            apply_resolved(table, resolved, output_dir)
+            apply_resolved(table, quarantine, resolved)
 
     return StreamJob(each_batch(resolve_updates(updates), output_dir, "merged_panel", merge_batch), table.read)
 
@@ -51,16 +53,20 @@ def exception_report_job(rows: DataFrame, output_dir: str, rules: Rules = STANDA
     """Keep the stored report equal to a full run over all rows received so far.
 
     A new row can add or withdraw flags on its company's earlier rows. Histories are therefore kept
-    in a table, not in one state value per company, and each batch's companies are judged again.
+    in a table, not in one state value per company, and each batch's companies are judged again from
+    their buckets of that table. Only a rule that compares companies makes every batch judge them all.
     """
     spark = rows.sparkSession
-    received = warehouse_table(spark, output_dir, "received_panel", STORED_PANEL, ("row_id",))
+    received = Table(spark, f"{output_dir}/warehouse/received_panel", STORED_PANEL, ["row_id"], bucketed=True)
     report = report_table(spark, output_dir, "received_report")
 
     def judge_batch(batch: DataFrame) -> None:
         received.merge(batch)
-        tickers = batch.select("ticker").distinct()
-        report.merge(rejudge(received.read(), tickers, rules), cleared=tickers)
+        if judge_tickers_apart(rules):
+            tickers = batch_tickers(batch)
+            report.merge(find_flags(settled(received.read_tickers(tickers)), rules), cleared=tickers)
+        else:
+            report.replace(find_flags(settled(received.read()), rules))
 
     def read() -> DataFrame:
         return report.read().selectExpr(*REPORT.names) if report.exists() else empty_table(spark, REPORT)

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import cache
 
 from pyspark.sql import DataFrame
 
 from panelwatch.functions.calendar import hour_start
 from panelwatch.functions.sql import aliased, named
-from panelwatch.operators.bars import daily_closes, frozen_runs, quarter_closes
+from panelwatch.operators.bars import closing_bars, daily_closes, frozen_runs, quarter_closes
 from panelwatch.operators.standardize import VendorData, panel_rows, rejected_tickers
 from panelwatch.operators.statements import income_figures
 from panelwatch.plans.warehouse import vendor_panel_table
-from panelwatch.schemas import FROZEN_RUNS, KEY, PULL_HEALTH, empty_table
+from panelwatch.schemas import FROZEN_RUNS, KEY, PULL_HEALTH
+from panelwatch.session import checkpoint
 from panelwatch.sources.table import Table
-from panelwatch.streaming.job import StreamJob, cached_batch, each_batch, first_arrivals, merging_job
+from panelwatch.streaming.job import StreamJob, batch_tickers, cached_batch, each_batch, first_arrivals, merging_job
 
 _HOURLY_COUNTS = {
     "replies": "count(reply_id)",
@@ -27,21 +29,27 @@ def standardize_job(vendor: VendorData, output_dir: str) -> StreamJob:
     """Keep the vendor panel current from ``vendor.statements`` as a stream; the other tables are static.
 
     A period's state is the latest pull of each of its line items. A ticker that is rejected once
-    is recorded for good, and its stored periods are removed.
+    is recorded for good, and its stored periods are removed. The bars are reduced once per start of
+    the job and stored in buckets by ticker, of which a batch reads only its own.
     """
     spark = vendor.universe.sparkSession
-    static = replace(vendor, statements=empty_table(spark, vendor.statements.schema))
-    panel = vendor_panel_table(spark, output_dir)
+    panel = vendor_panel_table(spark, output_dir, bucketed=True)
     rejected = Table(spark, f"{output_dir}/rejected_tickers", key=["ticker"])
 
+    @cache
+    def reduced_bars() -> Table:
+        table = Table(spark, f"{output_dir}/warehouse/closing_bars", bucketed=True)
+        table.replace(closing_bars(vendor.price_bars))
+        return table
+
     def upsert_periods(batch: DataFrame) -> None:
         with cached_batch(batch) as figures:
-            rejected.merge(rejected_tickers(figures, vendor.company_info))
-            barred = rejected.read()
-            changed = static.of_tickers(figures.select("ticker").distinct())
+            rejections = checkpoint(rejected_tickers(figures, vendor.company_info))
+            rejected.merge(rejections)
+            with_own_bars = replace(vendor, price_bars=reduced_bars().read_tickers(batch_tickers(figures)))
             panel.merge(
-                panel_rows(figures, changed).join(barred, "ticker", "left_anti"),
-                cleared=panel.read().join(barred, "ticker", "left_semi"),
+                panel_rows(figures, with_own_bars).join(rejected.read(), "ticker", "left_anti"),
+                cleared=panel.read_tickers(rejections.select("ticker")),
             )
 
     writer = each_batch(income_figures(vendor.statements), output_dir, "vendor_panel", upsert_periods)
@@ -57,17 +65,17 @@ def frozen_feed_job(bars: DataFrame, output_dir: str, min_days: int = 3) -> Stre
     """Keep one alert per stretch of unchanged daily closes.
 
     A late or corrected bar can extend, split or withdraw a stretch, so the alerts of each batch's
-    tickers are worked out again from their stored daily closes.
+    tickers are worked out again from their buckets of the stored daily closes.
     """
     spark, changes = bars.sparkSession, daily_closes(bars)
-    closes = Table(spark, f"{output_dir}/daily_closes", changes.schema, ["ticker", "local_date"])
+    closes = Table(spark, f"{output_dir}/daily_closes", changes.schema, ["ticker", "local_date"], bucketed=True)
     alerts = Table(spark, f"{output_dir}/frozen_feeds", FROZEN_RUNS, ["ticker"])
 
     def update_alerts(batch: DataFrame) -> None:
         with cached_batch(batch) as days:
             closes.merge(days)
-            tickers = days.select("ticker").distinct()
-            alerts.merge(frozen_runs(closes.read().join(tickers, "ticker", "left_semi"), min_days), tickers)
+            tickers = batch_tickers(days)
+            alerts.merge(frozen_runs(closes.read_tickers(tickers), min_days), tickers)
 
     return StreamJob(each_batch(changes, output_dir, "frozen_feeds", update_alerts), alerts.read)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable
 from contextlib import AbstractContextManager
+from datetime import datetime
 from pathlib import Path
 from unittest.mock import patch
 
@@ -45,6 +46,20 @@ def history(ticker: str | None = "ACME", /, length: int | None = None, **columns
     ]
 
 
+def grown(growth: list[float]) -> list[float]:
+    """Revenue that starts with four quarters of 100 and then shows this growth, year on year."""
+    revenue = [100.0] * 4
+    for value in growth:
+        revenue.append(revenue[-4] * (1 + value))
+    return revenue
+
+
+def update(update_id: int, period: str | None, issued: int, month: int = 3, **changed: object) -> dict:
+    """An upsert of sound figures, issued on that day of March 2026 and received at the end of that month."""
+    times = {"issued_at": datetime(2026, 3, issued), "received_at": datetime(2026, month, 28)}
+    return {**history()[0], "update_id": update_id, "quarter": period, "action": "upsert", **times, **changed}
+
+
 def numbered(rows: Iterable[dict], column: str = "row_id") -> list[dict]:
     return [{column: number, **row} for number, row in enumerate(rows, start=1)]
 
@@ -113,6 +128,11 @@ def assert_matches_sql(result: DataFrame, sql: str, input_dir: str) -> list[tupl
     return expected
 
 
+def versions(table_path: Path | str) -> list[Path]:
+    """The numbered folders that a stored table has been written to."""
+    return sorted(Path(table_path).glob("[0-9]*"))
+
+
 class Stopped(Exception):
     """Stands in for the loss of the process that runs a job."""
 

@@ -12,11 +12,23 @@ def shapes(svg: str, tag: str) -> list[ElementTree.Element]:
     return ElementTree.fromstring(svg).findall(f".//{{*}}{tag}")
 
 
+def charts_of(spark, rows: list[dict]) -> dict[str, str]:
+    panel = panel_of(spark, rows)
+    report = exception_report(panel).checkpoint()
+    return dict(rows_of(charts.trend_charts(reports.flagged_trends(panel, report), report)))
+
+
+def notes(svg: str) -> list[str]:
+    """The texts below the plot, all of which must lie inside the picture."""
+    below = [text for text in shapes(svg, "text") if float(text.get("y")) >= 400]
+    assert all(float(text.get("y")) < float(ElementTree.fromstring(svg).get("height")) for text in below)
+    return [text.text for text in below]
+
+
 def test_a_trend_chart_places_points_by_calendar_and_marks_flagged_quarters(spark):
     quarters = ["2020Q1", "2020Q2", "2020Q3", "2021Q1", "soon"]
     rows = history("<A&B>", quarter=quarters, revenue_mm=[0.0, 500.0, NAN, 1000.0, 1e9]) + history("CLEAN")
-    panel = panel_of(spark, rows)
-    ((ticker, svg),) = rows_of(charts.trend_charts(reports.flagged_trends(panel, exception_report(panel))))
+    ((ticker, svg),) = charts_of(spark, rows).items()
 
     assert ticker == "<A&B>"
     assert shapes(svg, "polyline")[0].get("points").split() == ["90.0,360.0", "275.0,210.0", "830.0,60.0"]
@@ -25,6 +37,22 @@ def test_a_trend_chart_places_points_by_calendar_and_marks_flagged_quarters(spar
     assert "MISSING_FIELD:1" in texts
 
 
+def test_flags_without_a_place_on_the_time_axis_are_listed_below_it(spark, monkeypatch):
+    monkeypatch.setattr(charts, "MAX_NOTES", 2)
+    rows = history("ODD", quarter=["2020Q1", "<Q1 2020>"], revenue_mm=[1.0, None])
+    rows += history("NULL", quarter=["2020Q1", None], total_equity_mm=[1.0, -1.0])
+    rows += history("MANY", quarter=["a", "a", "b", "c", "d"], revenue_mm=[None] * 5)
+    assert {ticker: notes(svg) for ticker, svg in charts_of(spark, rows).items()} == {
+        "ODD": ['Quarter "<Q1 2020>": MISSING_FIELD:1'],
+        "NULL": ["No quarter: NEGATIVE_EQUITY_OR_REVENUE:1"],
+        "MANY": [
+            'Quarter "a": DUPLICATE_ROW:2,MISSING_FIELD:2',
+            'Quarter "b": MISSING_FIELD:1',
+            "Other unreadable quarters: MISSING_FIELD:2",
+        ],
+    }
+
+
 def test_every_flagged_company_gets_a_valid_chart(spark, awkward_dir):
     flagged = {ticker for ticker, *counts in rows_of(exception_matrix(spark, awkward_dir)) if any(counts)}
     pictures = dict(rows_of(trend_charts(spark, awkward_dir)))

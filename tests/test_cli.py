@@ -4,10 +4,14 @@ from datetime import datetime
 
 import pytest
 
+from panelwatch import TableRule
 from panelwatch.cli import main
 from panelwatch.sources.csv_lines import HEADER
+from panelwatch.sources.inputs import read_panel
 from panelwatch.sources.table import Table
-from tests.support import rows_of
+from tests.support import history, numbered, rows_of, update, write_inputs
+
+BY_QUARTER = TableRule("ANY", lambda panel: panel.selectExpr("*", "'IN_' || quarter AS exception_type", "'' AS reason"))
 
 
 @pytest.fixture
@@ -40,6 +44,7 @@ def test_from_delivered_files_to_report_and_charts(panelwatch, tmp_path, capsys)
         ("ingest", {"panel_csv", "ingest_status", "pull_record"}),
         ("refresh", {"warehouse", "quarantine"}),
         ("merge", {"warehouse", "quarantine", "merged_report", "flag_changes"}),
+        ("route", {"routed"}),
         ("drill", {"faulty_panel", "faulty_panel_csv", "fault_outcomes"}),
         ("learn anomaly", {"anomaly"}),
         ("stream pull-health", {"pull_health", "stream_checkpoints"}),
@@ -63,3 +68,47 @@ def test_a_missing_input_is_reported_in_one_line(panelwatch, tmp_path, capsys):
     with pytest.raises(SystemExit):
         panelwatch("run", tmp_path / "nowhere", tmp_path / "out")
     assert capsys.readouterr().err == f"error: the input table {tmp_path}/nowhere/universe.parquet does not exist\n"
+
+
+@pytest.mark.parametrize(
+    ("command", "table", "column", "expected"),
+    [
+        ("run --source panel", "matrix", "in_2020q1", {1}),
+        ("merge", "flag_changes", "exception_type", {"IN_2020Q2", "EPS_RECONCILIATION_MISMATCH"}),
+        ("drill", "fault_outcomes", "new_types", {"EPS_RECONCILIATION_MISMATCH"}),
+        ("stream exception-report", "received_report", "exception_type", {"IN_2020Q1"}),
+        ("stream row-rules", "update_flags", "exception_type", {"EPS_RECONCILIATION_MISMATCH"}),
+    ],
+)
+def test_commands_take_the_same_rule_options(spark, panelwatch, tmp_path, command, table, column, expected):
+    fault = {"ticker": "ACME", "quarter": "2020Q1", "action": "set", "column_name": "eps_reported", "value": 1.51}
+    input_dir = write_inputs(
+        tmp_path / "in",
+        quarterly_financials=numbered(history(revenue_mm=[None])),
+        panel_updates=[update(1, "2020Q2", issued=1, eps_reported=1.51, revenue_mm=None)],
+        fault_plan=numbered([fault], "fault_id"),
+    )
+    panelwatch(f"{command} --rules eps_reconciliation {__name__}:BY_QUARTER --eps-tolerance 0.001", input_dir, tmp_path)
+    assert {value for (value,) in rows_of(Table(spark, f"{tmp_path}/{table}").read(), column)} == expected
+
+
+def test_an_unknown_rule_is_reported_in_one_line(panelwatch, sample_dir, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        panelwatch("run --rules stale", sample_dir, tmp_path)
+    assert capsys.readouterr().err.startswith("error: stale is no rule; choose among missing_field, ")
+
+
+@pytest.mark.parametrize("words", ["query missing_field", "stream exception-report"])
+def test_a_missing_column_stops_queries_and_streams(spark, panelwatch, sample_dir, tmp_path, capsys, words):
+    read_panel(spark, sample_dir).drop("revenue_mm").write.parquet(f"{tmp_path}/quarterly_financials.parquet")
+    with pytest.raises(SystemExit):
+        panelwatch(words, tmp_path, tmp_path / "out")
+    assert "revenue_mm is missing" in capsys.readouterr().err
+
+
+def test_superseded_folders_are_listed_and_left_in_place(spark, panelwatch, tmp_path):
+    for _ in range(2):
+        Table(spark, f"{tmp_path}/table").replace(spark.range(1))
+    panelwatch("superseded", tmp_path / "table", tmp_path / "old.txt")
+    assert (tmp_path / "old.txt").read_text() == f"{tmp_path}/table/0000000001-full\n"
+    assert (tmp_path / "table" / "0000000001-full").exists()

@@ -2,31 +2,40 @@
 
 from __future__ import annotations
 
-from pathlib import Path
+import os
+import subprocess
+import sys
 
 import pytest
 
-from panelwatch import ExceptionRun, Table, exception_report, standard_rules
+from panelwatch import ExceptionRun, Rule, Table, TableRule, exception_report, rules, standard_rules
 from panelwatch.plans import ingest, warehouse
+from panelwatch.plans.journal import describe
 from panelwatch.queries.changes import WAREHOUSE_UPSERT_SQL
 from panelwatch.queries.loads import REFRESH_FROM_REPLIES_SQL
+from panelwatch.queries.rules import DEFAULTS_SQL, REPORT_OF_PANEL_SQL
 from panelwatch.queries.runs import FULL_EXCEPTION_RUN_SQL, RESUME_EXCEPTION_RUN_SQL
-from panelwatch.schemas import REPORT, SchemaError
+from panelwatch.schemas import INPUTS, REPORT, SchemaError
 from panelwatch.sources.inputs import read_panel, read_table
 from tests.support import (
     Stopped,
     assert_matches_sql,
     assert_same_rows,
+    frame,
     history,
     numbered,
+    panel_of,
     rows_of,
+    run_sql,
     stopping_at,
+    update,
+    versions,
     write_inputs,
 )
 
 
 def times_written(table: Table) -> int:
-    return len(list(Path(table.path).iterdir()))
+    return len(versions(table.path))
 
 
 def test_a_run_stopped_again_and_again_ends_like_an_undisturbed_one(spark, awkward_dir, tmp_path):
@@ -62,6 +71,41 @@ def test_an_unfinished_run_is_not_resumed_once_its_inputs_or_rules_have_changed(
     assert (load(), load(resume=False), load(rules=standard_rules(std_threshold=2.9))) == (2, 3, 4)
 
 
+def test_overwriting_an_input_file_with_one_of_the_same_size_starts_a_new_run(spark, tmp_path):
+    input_dir = write_inputs(tmp_path / "in", quarterly_financials=numbered(history()))
+    ExceptionRun(spark, input_dir, str(tmp_path / "out"), source="panel").load()
+    (file,) = tmp_path.glob("in/*/*.parquet")
+    file.write_bytes(file.read_bytes().replace(b"ACME", b"EMCA"))
+    loaded = ExceptionRun(spark, input_dir, str(tmp_path / "out"), source="panel").load()
+    assert rows_of(loaded, "ticker") == [("EMCA",)]
+
+
+def test_every_parameter_and_the_body_of_a_rule_belong_to_its_identity():
+    def variants() -> list:
+        def above(limit: float) -> TableRule:
+            return TableRule("BIG", lambda panel: panel.where(panel.revenue_mm > limit))
+
+        return [
+            *(rules.growth_outlier(fill=fill) for fill in (True, False)),
+            *(rules.growth_outlier(threshold) for threshold in (2.9, 3.1)),
+            *(Rule("LOW", "x < 1", "''", columns={"x": column}) for column in ("revenue_mm", "eps_reported")),
+            *map(above, (1.0, 2.0)),
+            TableRule("BIG", lambda panel: panel.where("revenue_mm > 1")),
+            TableRule("BIG", lambda panel: panel.where("revenue_mm > 2")),
+        ]
+
+    descriptions = list(map(describe, variants()))
+    assert len(set(descriptions)) == len(descriptions)
+    assert list(map(describe, variants())) == descriptions
+
+
+def test_the_standard_rules_have_the_same_identity_in_another_process():
+    program = "import panelwatch as p; print(ascii(p.plans.journal.describe(p.STANDARD_RULES)))"
+    environment = os.environ | {"PYTHONPATH": os.pathsep.join(sys.path), "PYTHONHASHSEED": "7"}
+    printed = subprocess.check_output([sys.executable, "-c", program], env=environment, text=True)
+    assert printed.strip() == ascii(describe(standard_rules()))
+
+
 def test_vendor_data_without_rows_keeps_the_warehouse_and_reports_nothing(spark, sample_dir, empty_dir, tmp_path):
     loaded = ExceptionRun(spark, sample_dir, str(tmp_path)).load().count()
     run = ExceptionRun(spark, empty_dir, str(tmp_path))
@@ -82,10 +126,11 @@ def test_ingestion_records_its_row_count_and_latest_pull(spark, awkward_dir, awk
     assert rows_of(ingest.pull_record_table(spark, str(tmp_path)).read()) == [(written.count(), latest)]
 
 
-def test_a_merge_leaves_the_report_of_a_full_run_and_repeating_it_changes_nothing(spark, awkward_dir, tmp_path):
+def test_a_merge_leaves_the_report_of_a_full_run_and_a_retry_keeps_its_changes(spark, awkward_dir, tmp_path):
     panel, updates = read_panel(spark, awkward_dir), read_table(spark, awkward_dir, "panel_updates")
-    assert rows_of(warehouse.merge_and_rejudge(panel, updates, str(tmp_path))) != []
-    assert rows_of(warehouse.merge_and_rejudge(panel, updates, str(tmp_path))) == []
+    changes = rows_of(warehouse.merge_and_rejudge(panel, updates, str(tmp_path)))
+    assert changes != []
+    assert_same_rows(rows_of(warehouse.merge_and_rejudge(panel, updates, str(tmp_path))), changes)
 
     merged = warehouse.merged_panel_table(spark, str(tmp_path)).read()
     assert_matches_sql(merged, WAREHOUSE_UPSERT_SQL, awkward_dir)
@@ -99,6 +144,39 @@ def test_a_merge_leaves_the_report_of_a_full_run_and_repeating_it_changes_nothin
     )
 
 
+def test_an_older_update_in_a_later_delivery_loses(spark, tmp_path):
+    newer = [update(1, "2020Q1", issued=9, revenue_mm=9.0), update(2, "2020Q2", issued=9, action="delete")]
+    older = [update(number, f"2020Q{number - 2}", issued=1, revenue_mm=1.0) for number in (3, 4, 5)]
+    panel = panel_of(spark, history(length=2))
+    for delivery in (newer, older):
+        merged = warehouse.merge_updates(panel, frame(spark, delivery, INPUTS["panel_updates"]), str(tmp_path))
+    assert sorted(rows_of(merged, "quarter", "revenue_mm")) == [("2020Q1", 9.0), ("2020Q3", 1.0)]
+
+
+def test_the_flag_history_survives_stops_and_equals_a_full_run_after_each_month(spark, sample_dir, tmp_path):
+    panel, updates = read_panel(spark, sample_dir), read_table(spark, sample_dir, "panel_updates")
+    months = sorted({f"{received:%Y-%m}" for (received,) in rows_of(updates, "received_at")})
+    raised, ended = {}, []
+    for month in ["", *months]:
+        _, flags = run_sql(
+            f"""WITH received AS (FROM panel_updates WHERE strftime(received_at, '%Y-%m') <= '{month}'),
+                panel AS (SELECT *, {DEFAULTS_SQL} FROM (WITH panel_updates AS (FROM received) {WAREHOUSE_UPSERT_SQL}))
+                {REPORT_OF_PANEL_SQL}""",
+            sample_dir,
+        )
+        standing = {flag[:3] for flag in flags}
+        ended += [(*flag, since, month) for flag, since in raised.items() if flag not in standing]
+        raised = {flag: raised.get(flag, month or "initial") for flag in standing}
+
+    first = updates.where(f"date_format(received_at, 'yyyy-MM') = '{months[0]}'")
+    warehouse.merge_monthly(panel, first, str(tmp_path))
+    with stopping_at("merged_report", after_writing=True), pytest.raises(Stopped):
+        warehouse.merge_monthly(panel, updates.exceptAll(first), str(tmp_path))
+    spells = warehouse.merge_monthly(panel, updates, str(tmp_path))
+    assert ended
+    assert_same_rows(rows_of(spells), [*ended, *((*flag, since, None) for flag, since in raised.items())])
+
+
 def test_refreshing_twice_from_the_same_replies_writes_no_further_periods(spark, awkward_dir, tmp_path):
     vendor, replies = ingest.read_vendor_data(spark, awkward_dir), read_table(spark, awkward_dir, "vendor_replies")
     for _ in range(2):

@@ -191,3 +191,12 @@ def test_rules_apply_to_other_layouts(spark):
     visits = spark.createDataFrame([("north", 1, 7), ("north", 1, 8), ("north", 2, 9)], ["store name", "week", "n"])
     flagged = flagged_rows(visits, rules.duplicate_key(), Layout("store name", "week"))
     assert sorted(rows_of(flagged, "n")) == [(7,), (8,)]
+
+
+def test_a_table_rule_may_name_its_own_types_and_flag_keys_rather_than_rows(spark):
+    def by_size(panel):
+        own_type = "if(revenue_mm > 9, 'BIG', 'TINY') AS exception_type"
+        return panel.selectExpr("ticker", "quarter", own_type, "'?' AS reason")
+
+    report = exception_report(panel_of(spark, history(revenue_mm=[1.0, 10.0])), [TableRule("SIZE", by_size)])
+    assert sorted(rows_of(report)) == [("ACME", "2020Q1", "TINY", "?"), ("ACME", "2020Q2", "BIG", "?")]

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import re
+import time
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from panelwatch import exception_report, standard_rules
+from panelwatch.operators.clipping import clip_outliers
 from panelwatch.operators.joins import lookup
+from panelwatch.operators.segments import SEGMENT_ROWS_SETTING
+from panelwatch.plans import exception_run
 from panelwatch.queries import reports, rules, vendor
 from panelwatch.session import checkpoint, new_work_folder, shared_folder
 from panelwatch.sources.inputs import PANEL_TABLE, read_panel, read_table, stream_table
@@ -36,6 +41,51 @@ def test_the_report_takes_one_narrow_shuffle_and_no_python(spark, sample_dir, pl
     assert "Python" not in plan
 
 
+@pytest.mark.parametrize("query", [rules.all_exceptions, rules.configured_exceptions, rules.custom_rule])
+def test_with_a_hot_ticker_the_panel_is_still_scanned_at_most_twice(spark, awkward_dir, plan_of, settings, query):
+    settings({SEGMENT_ROWS_SETTING: 20})
+    plan = plan_of(query(spark, awkward_dir))
+    assert len(re.findall(rf"Location: .*{PANEL_TABLE}", plan)) <= 2
+    assert re.search(r"PushedFilters: .*Not\((In|EqualTo)\(ticker,.*HOT", plan)
+
+
+def test_only_the_figures_that_the_rules_read_are_stored_of_a_hot_ticker(spark, awkward_dir, plan_of, settings):
+    settings({SEGMENT_ROWS_SETTING: 20})
+    stored = re.findall(r"Scan ExistingRDD\n.*\nArguments: (.*)", plan_of(rules.all_exceptions(spark, awkward_dir)))
+    assert stored and not any("eps_reported" in columns for columns in stored)
+
+
+def test_clipping_a_long_uncut_history_takes_linear_time(spark):
+    panel = spark.range(190_000).selectExpr(
+        "id AS row_id", "'HOT' AS ticker", "'2020Q1' AS quarter", "1D + pmod(xxhash64(id), 1000) AS revenue_mm"
+    )
+    started = time.monotonic()
+    assert clip_outliers(panel).selectExpr("max(round_no)").first()[0] > 10
+    # Work that grows with the square of the length takes several minutes here.
+    assert time.monotonic() - started < 90
+
+
+def test_bars_after_the_last_period_end_are_dropped_before_the_shuffle(spark, sample_dir, plan_of):
+    assert re.search(r"Condition : \(+isnotnull\(next_period_end", plan_of(vendor.asof_price(spark, sample_dir)))
+
+
+def test_the_whole_run_scans_the_statements_once(spark, sample_dir, tmp_path, monkeypatch):
+    read, seen = exception_run.read_vendor_data, spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    def read_and_count(*arguments):
+        data = read(*arguments)
+        return replace(data, statements=data.statements.mapInArrow(count_rows, data.statements.schema))
+
+    monkeypatch.setattr(exception_run, "read_vendor_data", read_and_count)
+    exception_run.ExceptionRun(spark, sample_dir, str(tmp_path)).run()
+    assert seen.value == read_table(spark, sample_dir, "statements").count()
+
+
 def test_thresholds_per_company_are_joined_within_that_shuffle(spark, sample_dir, plan_of, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": -1})
     facts = read_table(spark, sample_dir, "company_info").selectExpr("ticker", "length(sector) AS deviations")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -13,7 +14,7 @@ from panelwatch.queries import streams
 from panelwatch.sources.inputs import read_panel, stream_table
 from panelwatch.sources.table import Table
 from panelwatch.streaming import panel, vendor
-from tests.support import assert_matches_sql, history, numbered, rows_of, stopping_at, write_inputs
+from tests.support import assert_matches_sql, history, numbered, rows_of, stopping_at, versions, write_inputs
 
 
 def upsert_job(updates, output_dir):
@@ -73,7 +74,33 @@ def test_a_backlog_can_be_taken_file_by_file(spark, awkward_tables, tmp_path):
         input_dir = write_inputs(tmp_path / "in", vendor_replies=awkward_tables["vendor_replies"][start::3])
     job = vendor.pull_health_job(stream_table(spark, input_dir, "vendor_replies", files_per_batch=1), str(tmp_path))
     assert_matches_sql(job.catch_up(), streams.STREAM_PULL_HEALTH_SQL, input_dir)
-    assert len(list((tmp_path / "pull_health").iterdir())) == 3
+    assert len(versions(tmp_path / "pull_health")) == 3
+
+
+@pytest.mark.parametrize(
+    ("name", "history_table"),
+    [("exception_report", "received_panel"), ("frozen_feed", "daily_closes"), ("standardize_panel", "closing_bars")],
+)
+def test_a_one_ticker_batch_reads_only_its_bucket(catch_up, awkward_tables, tmp_path, monkeypatch, name, history_table):
+    read, opened = Table._read_version, set()
+
+    def read_and_note(table: Table, *arguments):
+        rows = read(table, *arguments)
+        opened.update(Path(file).parent.name for file in rows.inputFiles() if f"/{history_table}/" in file)
+        return rows
+
+    table = STREAMS[name][0]
+    static = {other: rows for other, rows in awkward_tables.items() if other != table}
+    input_dir = write_inputs(tmp_path / "in", **static)
+    late = [row for row in awkward_tables[table] if row["ticker"] == "ACME"][::2]
+    catch_up(name, [row for row in awkward_tables[table] if row not in late])
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "_read_version", read_and_note)
+        result = catch_up(name, late)
+
+    assert_matches_sql(result, getattr(streams, f"STREAM_{name.upper()}_SQL"), input_dir)
+    buckets = {path.name for path in tmp_path.glob(f"**/{history_table}/*/bucket_*")}
+    assert len(opened & buckets) == 1 < len(buckets)
 
 
 def test_a_later_row_withdraws_a_flag(catch_up):

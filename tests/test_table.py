@@ -7,8 +7,9 @@ from pyspark.errors import PySparkException
 
 from panelwatch.schemas import REPORT, SchemaError
 from panelwatch.sources import table as table_module
-from panelwatch.sources.table import Table
-from tests.support import assert_same_rows, frame, rows_of
+from panelwatch.sources.files import Files
+from panelwatch.sources.table import BUCKETS_SETTING, ConcurrentWriteError, Table
+from tests.support import assert_same_rows, frame, rows_of, versions
 
 
 @pytest.fixture
@@ -66,7 +67,7 @@ def test_many_merges_are_folded_and_rewrite_only_a_small_table(
     assert sorted(rows_of(stored.where("v >= 0 OR k = '0'"))) == [("a", 2), ("b", 3)]
     assert stored.count() == stored_rows + 1
     assert {Path(file).parent.name for file in stored.inputFiles()} == folders_read
-    unused = {str(path) for path in Path(table.path).iterdir() if path.name not in folders_read}
+    unused = {str(path) for path in versions(table.path) if path.name not in folders_read}
     assert set(table.superseded_folders()) == unused
 
 
@@ -80,3 +81,48 @@ def test_rows_that_do_not_fit_the_declared_schema_are_refused(spark, table, rows
     with pytest.raises(SchemaError, match="ticker is missing"):
         Table(spark, table.path, REPORT).replace(rows(("a", 1)))
     assert not table.exists()
+
+
+def test_a_writer_that_another_has_overtaken_is_refused(spark, table, rows):
+    table.replace(rows(("a", 1)))
+    Table(spark, table.path, key=["k"]).merge(rows(("a", 2)))
+    with pytest.raises(ConcurrentWriteError):
+        table.merge(rows(("a", 3)))
+    assert rows_of(table.read()) == [("a", 2)]
+
+
+def test_of_two_writers_that_pick_the_same_number_one_is_refused(spark, table, rows, monkeypatch):
+    touch = Files.touch
+
+    def touch_after_a_rival(files: Files, path: str) -> bool:
+        touch(Files(spark), path)
+        return touch(files, path)
+
+    monkeypatch.setattr(Files, "touch", touch_after_a_rival)
+    with pytest.raises(ConcurrentWriteError):
+        table.replace(rows(("a", 1)))
+    assert versions(table.path) == []
+
+
+def test_a_long_running_writer_expires_its_own_folders_and_no_others(spark, table, rows, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_CHANGE_SETS", 1)
+    monkeypatch.setattr(table_module, "GRACE_WRITES", 2)
+    Table(spark, table.path).replace(rows(("first", 0)))
+    for number in range(4):
+        recent = table.read()
+        table.merge(rows(("a", number)))
+    assert [int(path.name[:10]) for path in versions(table.path)] == [1, 7, 8, 9]
+    assert sorted(rows_of(recent)) == [("a", 2), ("first", 0)]
+    assert sorted(rows_of(Table(spark, table.path).read())) == [("a", 3), ("first", 0)]
+
+
+def test_a_bucketed_table_reads_alike_empty_and_under_another_number_of_buckets(spark, tmp_path, settings):
+    stored = spark.range(40).selectExpr("nullif(string(id), '0') AS ticker", "id")
+    table = Table(spark, str(tmp_path), bucketed=True)
+    table.replace(stored.limit(0))
+    assert Table(spark, table.path).read_tickers(stored.select("ticker")).columns == ["ticker", "id"]
+    table.replace(stored)
+    assert_same_rows(rows_of(Table(spark, table.path).read()), rows_of(stored))
+    for buckets in (16, 5):
+        settings({BUCKETS_SETTING: buckets})
+        assert_same_rows(rows_of(table.read_tickers(stored.where("id < 2").select("ticker"))), [(None, 0), ("1", 1)])
