@@ -100,7 +100,7 @@ def test_a_failing_ticker_is_dropped_whole_and_the_rest_go_on(vendor):
     undated = [cell("B", day=None), cell("A", day=None, statement="balance")]
     data = vendor([cell(ticker) for ticker in "ABCX"] + undated, facts=[{"ticker": "C", "fetch_error": "timed out"}])
     assert column(data, "quarter") == {"A": "2024Q1"}
-    assert sorted(rows_of(ingest_status(data.universe, data.company_info, data.statements))) == [
+    assert sorted(rows_of(ingest_status(data))) == [
         ("A", "ok", 1, None),
         ("B", "rejected", 0, "an income statement has an unreadable period end"),
         ("C", "rejected", 0, "the fetch failed: timed out"),

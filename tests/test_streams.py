@@ -92,7 +92,7 @@ def test_a_one_ticker_batch_reads_only_its_bucket(catch_up, awkward_tables, tmp_
     table = STREAMS[name][0]
     static = {other: rows for other, rows in awkward_tables.items() if other != table}
     input_dir = write_inputs(tmp_path / "in", **static)
-    late = [row for row in awkward_tables[table] if row["ticker"] == "ACME"][::2]
+    late = [row for row in awkward_tables[table] if row["ticker"] == "HOT"][::2]
     catch_up(name, [row for row in awkward_tables[table] if row not in late])
     with monkeypatch.context() as patch:
         patch.setattr(Table, "_read_version", read_and_note)
