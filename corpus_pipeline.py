@@ -7,6 +7,8 @@ stages (empty ones count as copies of each other), and so do any further columns
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from panelwatch.llm.queries import read_documents, read_training_labels
 from panelwatch.llm.secret_scan import redact_secrets
 from panelwatch.llm.tables import read_corpus_table, write_and_read
 from panelwatch.llm.toxicity import drop_toxic, fit_toxicity
-from panelwatch.session import new_work_folder
+from panelwatch.session import build_session, new_work_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,10 +60,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each one's result is written to the shared folder and reread."""
-    folder = new_work_folder(spark, "corpus-pipeline")
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, and return the last one's result.
+
+    Each result is written to a new subfolder of ``output_dir``, by default in the shared folder, and reread.
+    """
+    folder = output_dir or new_work_folder(spark, "corpus-pipeline")
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = write_and_read(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("input_dir")
+    parser.add_argument("output_dir")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.input_dir, arguments.output_dir)
