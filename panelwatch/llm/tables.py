@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwatch.session import new_work_folder
+from panelwatch.sources.files import Files
 from panelwatch.sources.inputs import table_path
 
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -35,7 +36,7 @@ class Scratch:
     """A new folder inside the shared one, for tables that are needed only until the ``with`` block ends."""
 
     def __init__(self, spark: SparkSession, purpose: str):
-        self._spark = spark
+        self._files = Files(spark)
         self._folder = new_work_folder(spark, purpose)
         self._numbers = count()
 
@@ -48,9 +49,8 @@ class Scratch:
         return write_and_read(rows, self.new_path())
 
     def __enter__(self) -> Scratch:
+        self._files.make_folder(self._folder)
         return self
 
     def __exit__(self, *error) -> None:
-        context = self._spark.sparkContext
-        folder = context._jvm.org.apache.hadoop.fs.Path(self._folder)
-        folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+        self._files.remove_own(self._folder)

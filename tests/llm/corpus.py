@@ -10,7 +10,7 @@ SYLLABLES = ["ba", "de", "fi", "go", "hu", "ka", "le", "mi", "no", "pu", "ré",
 
 INSULTS = ["grumbex", "grumbexed", "grumbexing", "snarqy", "snarqyish", "plontch"]
 
-ODD_TEXTS = [None, "", " ", "?!", "\x00", "one", "﻿mark", "İß ΣΑΣ \U0001f600 日本語", "a\r\nb\tc\n"]
+ODD_TEXTS = [None, "", " ", "?!", "\x00", "one", "\ufeffmark", "İß ΣΑΣ \U0001f600 日本語", "a\r\nb\tc\n"]
 
 # Columns that operators add or use inside, put on the input to provoke a clash.
 CLASHING = ("score", "row", "size", "digest", "doc_key", "found", "matches", "node", "part", "we`ird.name")

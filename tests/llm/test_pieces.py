@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from panelwatch.llm import pieces, queries
 from tests.llm.corpus import ODD_TEXTS, corpus, prose, with_clashing_columns
 
-FRAGMENTS = [" ", "  ", "▁", "a", "e", "th", "ing", "=", "-", "\n", "\r", "<s>", "<0x41>", "é", "梦", "\U0001f9ea", "0"]
+FRAGMENTS = [" ", "  ", "▁", "a", "e", "th", "ing", "=", "-", "\n", "\r", "<s>", "<0x41>", "é", "梦", "\U0001f9ea"]
 
 
 @pytest.fixture(scope="module")

@@ -84,8 +84,8 @@ def test_the_allow_list_suppresses_only_entropy_findings(spark):
 
 def test_redaction_merges_overlaps_and_touches_nothing_else(spark):
     texts = {
-        f'\U0001f600 token = "{HEX}"﻿ é': '\U0001f600 token = "[SECRET]"﻿ é',
-        f"﻿{HEX}﻿{RANDOM}": "﻿[SECRET]﻿[SECRET]",
+        f'\U0001f600 token = "{HEX}"\ufeff é': '\U0001f600 token = "[SECRET]"\ufeff é',
+        f"\ufeff{HEX}\ufeff{RANDOM}": "\ufeff[SECRET]\ufeff[SECRET]",
         f"secret:x.{HEX}.y.{HEX}.z end": "secret:[SECRET] end",
     }
     assert [row.text for row in sorted(redact_secrets(corpus(spark, list(texts))).collect())] == list(texts.values())
