@@ -126,9 +126,13 @@ class Scanner:
     def _confirm(self, block: list[re.Match]) -> Iterator[tuple[int, dict]]:
         """Each occurrence of each winning template, rated by its agreeing words less its differing ones."""
         words = [word[0].lower() for word in block]
+        vocabulary = set(words)
         for saved, number in self.rank(words):
             template, wording = self._templates[number], self._words[number]
             required = set(_WORD.findall(template.required.lower()))
+            at_most = sum(word in vocabulary for word in wording)
+            if 2 * at_most < MIN_SIMILARITY * (len(wording) + at_most) or not required <= vocabulary:
+                continue
             for found in _alignments(wording, words):
                 compared = len(wording) + found.end - found.first
                 similarity = 2 * found.matched / compared
