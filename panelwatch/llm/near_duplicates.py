@@ -1,13 +1,13 @@
 """Classes of exact and near copies: ProbMinHash bands propose links, and the exact similarity confirms them.
 
-The classes are those that checking every pair in every bucket would give, but no such pairs are formed:
+No link is lost that checking every pair in every bucket would find, but no such pairs are formed:
 
 1. Exact copies are reduced to one text.
 2. Each text is checked against the most central text of each of its buckets. That joins a group of
-   near copies of any size with one check per member.
-3. Where a bucket still holds several classes, texts that keep too much of their weight on shingles found
-   in no other class are ruled out. That empties the buckets that form around boilerplate.
-4. The texts that remain are checked against the other classes of their bucket, in tiles of bounded size.
+   near copies of any size with one check per member. Buckets with the same centre are one circle.
+3. Where a circle still holds several classes, texts that keep too much of their weight on shingles found
+   in no other class are ruled out. That empties the circles that form around boilerplate.
+4. The texts that remain are checked against the other classes of their circle, in tiles of bounded size.
 """
 
 from __future__ import annotations
@@ -41,6 +41,8 @@ BLOCK_SHINGLES = 2**20
 # Equal texts have equal digests. A null text is a copy of nothing, so its digest comes from the id.
 _DIGEST = "unhex(coalesce(md5(text), sha1(concat_ws('', doc_id))))"
 
+_SEVERAL_CLASSES = "min(root) < max(root)"
+
 # Rounding must not cost a pair that lies exactly on the threshold. Bounds are summed in single precision.
 _EXACT_SLACK = 1e-9
 _BOUND_SLACK = 1e-3
@@ -99,12 +101,11 @@ def _leaders(docs: DataFrame, likeness: Likeness) -> DataFrame:
         texts = scratch.store(_distinct_texts(docs, likeness))
         candidates = scratch.store(_candidates(docs, texts, likeness))
 
-        members = scratch.store(_members_and_centres(candidates))
-        pairs = members.selectExpr("node AS one", "centre AS other").distinct()
-        stars = connected_components(scratch.store(_confirmed(pairs, candidates, likeness.threshold)))
+        members = scratch.store(_circles(candidates))
+        stars = connected_components(scratch.store(_links_to_centres(members, candidates, likeness.threshold)))
 
-        members = with_roots(members.drop("centre"), stars, "node", "root")
-        members = scratch.store(_in_mixed_buckets(members))
+        members = with_roots(with_roots(members, stars, "node", "root"), stars, "centre", "centre_root")
+        members = scratch.store(_in_mixed_circles(members))
         members = members.join(_may_link_outside(members, candidates, likeness.threshold), "node", "left_semi")
         tiles = _tiles(scratch.store(members)).join(candidates.select("node", "shingles"), "node")
         merged = connected_components(scratch.store(_links_in_tiles(tiles, likeness.threshold)))
@@ -129,6 +130,7 @@ def _candidates(docs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFr
     """The nodes that share a bucket, with those buckets and their shingles.
 
     ``centrality`` sums the sizes of a node's buckets; it is highest for the least edited of many copies.
+    A fraction drawn from the digest breaks ties.
     """
     members = texts.selectExpr("node", "explode(buckets) AS bucket")
     crowded = members.groupBy("bucket").agg(*named(size="count(*)")).where("size > 1")
@@ -140,25 +142,28 @@ def _candidates(docs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFr
     )
     return (
         lookup(docs, nodes, ["doc_id", "digest"], "inner")
-        .select("node", "buckets", "centrality", "text")
+        .selectExpr("node", "buckets", f"centrality + crc32(digest) / {2**32} AS centrality", "text")
         .distinct()
         .withColumn("shingles", map_texts(likeness.shingles, "text", SHINGLES_TYPE))
         .selectExpr("node", "buckets", "centrality", "shingles", "size(shingles.hashes) AS n_shingles")
     )
 
 
-def _members_and_centres(candidates: DataFrame) -> DataFrame:
-    """The members of each bucket but the most central, each with that ``centre``."""
+def _circles(candidates: DataFrame) -> DataFrame:
+    """Each ``node`` with each other node that is the ``centre`` of one of its buckets."""
     members = candidates.selectExpr("explode(buckets) AS bucket", "node", "centrality", "n_shingles")
-    centres = members.groupBy("bucket").agg(*named(centre="max(struct(centrality, node)).node"))
-    return lookup(members, centres, ["bucket"], "inner").where("node != centre")
+    centres = members.groupBy("bucket").agg(*named(centre="max_by(node, centrality)"))
+    circles = lookup(members, centres, ["bucket"], "inner").where("node != centre")
+    return circles.select("centre", "node", "n_shingles").distinct()
 
 
-def _confirmed(pairs: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:
-    """The pairs whose exact similarity reaches the threshold."""
-    for side in ("other", "one"):
-        pairs = pairs.join(candidates.selectExpr(f"node AS {side}", f"shingles AS {side}_shingles"), side)
-    return pairs.where(_similarity("one_shingles", "other_shingles") >= threshold - _EXACT_SLACK).select("one", "other")
+def _links_to_centres(members: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:
+    """The members whose exact similarity to their centre reaches the threshold."""
+    # Centres can be hot keys. Joined last, they are split like any other skewed side.
+    for side in ("node", "centre"):
+        members = members.join(candidates.selectExpr(f"node AS {side}", f"shingles AS {side}_shingles"), side)
+    alike = members.where(_similarity("node_shingles", "centre_shingles") >= threshold - _EXACT_SLACK)
+    return alike.selectExpr("node AS one", "centre AS other")
 
 
 def _similarity(one: str, other: str) -> Column:
@@ -169,9 +174,9 @@ def _similarity(one: str, other: str) -> Column:
     return F.arrow_udf(exact, "double")(one, other)
 
 
-def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    mixed = members.groupBy("bucket").agg(*named(mixed="min(root) < max(root)")).where("mixed")
-    return lookup(members, mixed, ["bucket"], "left_semi")
+def _in_mixed_circles(members: DataFrame) -> DataFrame:
+    mixed = members.groupBy("centre").agg(*named(mixed=_SEVERAL_CLASSES)).where("mixed")
+    return lookup(members, mixed, ["centre"], "left_semi")
 
 
 def _may_link_outside(members: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:
@@ -180,7 +185,7 @@ def _may_link_outside(members: DataFrame, candidates: DataFrame, threshold: floa
         candidates.join(members.select("node", "root").distinct(), "node")
         .selectExpr("node", "root", "inline(arrays_zip(shingles.hashes, shingles.weights)) AS (shingle, weight)")
     )
-    common = shingles.groupBy("shingle").agg(*named(common="min(root) < max(root)")).where("common")
+    common = shingles.groupBy("shingle").agg(*named(common=_SEVERAL_CLASSES)).where("common")
     return (
         lookup(shingles, common, ["shingle"])
         .groupBy("node")
@@ -190,27 +195,27 @@ def _may_link_outside(members: DataFrame, candidates: DataFrame, threshold: floa
 
 
 def _tiles(members: DataFrame) -> DataFrame:
-    """Deal the members of mixed buckets into tiles, so that any two of different classes meet in one.
+    """Deal the members of mixed circles into tiles, so that any two of different classes meet in one.
 
-    The class of a bucket's most central member has blocks of its own, which never meet each other.
+    The centre's class has inner blocks of its own, which never meet each other. A tile compares all of
+    its texts, so a block needs a tile to itself only if it is the circle's only one.
     """
-    mains = members.groupBy("bucket").agg(
-        *named(main="max(struct(centrality, root)).root", mixed="min(root) < max(root)")
-    )
-    members = lookup(members, mains.where("mixed"), ["bucket"], "inner")
+    is_inner = "root = centre_root"
 
     def blocks(among: str) -> str:
         load = f"greatest(count_if({among}) / {BLOCK_TEXTS}, sum(if({among}, n_shingles, 0)) / {BLOCK_SHINGLES})"
         return f"int(ceil({load}))"
 
-    counts = members.groupBy("bucket").agg(*named(others=blocks("root != main"), mains=blocks("root = main")))
-    block = "int(if(root = main, others + pmod(xxhash64(node), mains), pmod(xxhash64(node), others)))"
-    partners = "sequence(0, others - 1 + if(root = main, 0, mains))"
+    circles = members.groupBy("centre").agg(
+        *named(outers=blocks(f"NOT {is_inner}"), inners=blocks(is_inner), mixed=_SEVERAL_CLASSES)
+    )
+    block = f"int(if({is_inner}, outers + pmod(xxhash64(node), inners), pmod(xxhash64(node), outers)))"
+    partners = f"sequence(0, outers - 1 + if({is_inner}, 0, inners))"
     return (
-        lookup(members, counts, ["bucket"], "inner")
-        .selectExpr("bucket", "node", "root", f"{block} AS block", f"explode({partners}) AS partner")
-        .where("block != partner")
-        .selectExpr("xxhash64(bucket, least(block, partner), greatest(block, partner)) AS tile", "node", "root")
+        lookup(members, circles.where("mixed"), ["centre"], "inner")
+        .selectExpr("*", f"{block} AS block", f"explode({partners}) AS partner")
+        .where("block != partner OR outers + inners = 1")
+        .selectExpr("xxhash64(centre, least(block, partner), greatest(block, partner)) AS tile", "node", "root")
     )
 
 
