@@ -41,6 +41,7 @@ _EMBEDDING_ROWS = 2**16
 _EMBEDDING_WIDTH = 4
 _HIDDEN = 12
 _WINDOWS_AT_ONCE = 512
+_WORDS_AT_ONCE = 8192
 
 _FOLDS = 8
 _TEXTS_PER_STEP = (20, 12)
@@ -155,6 +156,12 @@ def cover(offsets: np.ndarray) -> Windows:
 
 def spell(distinct: pa.Array) -> Spellings:
     """Hash each word, and the n-grams that start at each byte of it once a space is put on either side."""
+    parts = (distinct[first : first + _WORDS_AT_ONCE] for first in range(0, len(distinct) + 1, _WORDS_AT_ONCE))
+    words, grams, gram_counts = map(np.concatenate, zip(*map(_slots_of_words, parts)))
+    return Spellings(words, grams, offsets_of(gram_counts))
+
+
+def _slots_of_words(distinct: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     data, offsets = flat_bytes(distinct)
     hashes = RollingHash(np.insert(data, np.concatenate([offsets[:-1], offsets[1:]]), ord(" ")))
     offsets = offsets_of(np.diff(offsets) + 2)
@@ -165,7 +172,7 @@ def spell(distinct: pa.Array) -> Spellings:
     counts = np.diff(offsets) - 2
     starts, word_ends = ranges(offsets[:-1], counts), np.repeat(offsets[1:], counts)
     grams = np.column_stack([slots(starts, np.minimum(starts + size, word_ends)) for size in GRAM_BYTES])
-    return Spellings(slots(offsets[:-1], offsets[1:]), grams.ravel(), offsets_of(counts * len(GRAM_BYTES)))
+    return slots(offsets[:-1], offsets[1:]), grams.ravel(), counts * len(GRAM_BYTES)
 
 
 def train(texts: pa.Array, labels: np.ndarray, steps: int, seed: int = 0) -> ToxicityModel:
