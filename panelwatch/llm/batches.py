@@ -11,7 +11,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLICE_VALUES = 2**21
+ArrayFunction = Callable[[pa.Array], pa.Array]
+
+SLICE_VALUES = 2**20
 SLICE_ROWS = 2048
 
 
@@ -23,16 +25,23 @@ def slices(values: pa.Array, max_values: int = SLICE_VALUES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(values)]))
 
 
-def map_column(function: Callable[[pa.Array], pa.Array], column: Column | str, result_type: str) -> Column:
-    """Apply a function from an Arrow array to one of equal length."""
+def map_column(function: ArrayFunction, column: Column | str, result_type: str, streamed: bool = False) -> Column:
+    """Apply a function from an Arrow array to one of equal length.
+
+    Results larger than their input are best ``streamed`` back slice by slice. That takes a Python worker
+    per call, whereas plain calls in one projection share theirs.
+    """
+
+    def per_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (function(values[part]) for values in batches for part in slices(values))
 
-    def in_slices(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(values[part]) for part in slices(values)])
+    def per_batch(values: pa.Array) -> pa.Array:
+        return pa.concat_arrays(list(per_slice([values])))
 
     # Marked so, the call is not repeated for each filter and field that uses its result.
-    return F.arrow_udf(in_slices, result_type).asNondeterministic()(column)
+    return F.arrow_udf(per_slice if streamed else per_batch, result_type).asNondeterministic()(column)
 
 
-def map_texts(function: Callable[[pa.Array], pa.Array], text: Column | str, result_type: str) -> Column:
+def map_texts(function: ArrayFunction, text: Column | str, result_type: str, streamed: bool = False) -> Column:
     """Like :func:`map_column`, with null texts passed as empty ones."""
-    return map_column(function, F.coalesce(text, F.lit("")), result_type)
+    return map_column(function, F.coalesce(text, F.lit("")), result_type, streamed)

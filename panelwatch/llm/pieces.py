@@ -11,6 +11,7 @@ import heapq
 import os
 import re
 from dataclasses import dataclass
+from functools import cache
 from itertools import groupby
 
 import numpy as np
@@ -25,7 +26,6 @@ from panelwatch.llm.arrays import (
     flat_lists,
     list_array,
     offsets_of,
-    owners,
     ranges,
 )
 from panelwatch.llm.batches import map_column, map_texts
@@ -128,25 +128,27 @@ class PieceModel:
         """The same merges in the same order, from a heap. Absorbed symbols become -1."""
         symbols, count = word.tolist(), len(word)
         before, after = list(range(-1, count)), list(range(1, count + 1))
-        heap = []
-
-        def offer(left: int) -> None:
-            if left >= 0 and after[left] < count:
-                key = symbols[left] << 32 | symbols[after[left]]
-                row = self.pair_keys.searchsorted(key)
-                if self.pair_keys[row] == key:
-                    heapq.heappush(heap, (int(self.pair_ranks[row]), left, key, int(self.pair_pieces[row])))
-
-        for left in np.flatnonzero(self._find_pairs(word[:-1], word[1:]) >= 0).tolist():
-            offer(left)
-        while heap:
-            _, left, key, piece = heapq.heappop(heap)
-            right = after[left]
-            if right < count and symbols[left] << 32 | symbols[right] == key:
+
+        @cache
+        def rank_and_piece(left: int, right: int) -> tuple[int, int]:
+            row = self._find_pairs(left, right)
+            return int(self.pair_ranks[row]), int(self.pair_pieces[row])
+
+        def merge_at(place: int) -> tuple[int, int]:
+            has_pair = place >= 0 and symbols[place] >= 0 and after[place] < count
+            return rank_and_piece(symbols[place], symbols[after[place]]) if has_pair else (_NO_MERGE, -1)
+
+        heap = np.sort(self.pair_ranks[self._find_pairs(word[:-1], word[1:])] << 32 | np.arange(count - 1)).tolist()
+        while heap and heap[0] >> 32 < _NO_MERGE:
+            queued_rank, left = divmod(heapq.heappop(heap), 2**32)
+            rank, piece = merge_at(left)
+            if rank == queued_rank:
+                right = after[left]
                 symbols[left], symbols[right] = piece, -1
                 after[left], before[after[right]] = after[right], left
-                offer(before[left])
-                offer(left)
+                for place in (before[left], left):
+                    if (rank := merge_at(place)[0]) < _NO_MERGE:
+                        heapq.heappush(heap, rank << 32 | place)
         return symbols
 
     def _fall_back_to_bytes(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -203,7 +205,7 @@ def load_pieces(path: str | None = None) -> PieceModel:
 
 def encode(model: PieceModel, text: Column | str = "text") -> Column:
     """The ids of a whole text, as the sentencepiece library gives them. A null or empty text has none."""
-    return map_texts(model.encode, text, "array<int>")
+    return map_texts(model.encode, text, "array<int>", streamed=True)
 
 
 def decode(model: PieceModel, ids: Column | str = "ids") -> Column:
@@ -214,6 +216,16 @@ def decode(model: PieceModel, ids: Column | str = "ids") -> Column:
     return map_column(model.decode, ids, "string")
 
 
+def round_trip(model: PieceModel, text: Column | str = "text") -> Column:
+    """The ``ids`` of :func:`encode` and the text ``decoded`` from them, in one visit to Python."""
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = model.encode(texts)
+        return pa.StructArray.from_arrays([ids, model.decode(ids)], ["ids", "decoded"])
+
+    return map_texts(there_and_back, text, "struct<ids: array<int>, decoded: string>", streamed=True)
+
+
 def _split_before_spaces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """Put a space before each text, and cut where a run of spaces begins; no piece crosses such a cut."""
     spaced = [" " + text.replace(SPACE_MARK, " ") if text else "" for text in texts.to_pylist()]
@@ -230,4 +242,4 @@ def _decode_runs(data: np.ndarray, piece_offsets: np.ndarray, is_byte: np.ndarra
     """Decode each run of byte pieces on its own. Every byte that is not valid UTF-8 becomes U+FFFD."""
     cuts = piece_offsets[offsets_of([len(list(run)) for _, run in groupby(is_byte.tolist())])]
     runs = binary_array(data, cuts).to_pylist()
-    return _ESCAPED_BYTE.sub("�", "".join(run.decode(errors="surrogateescape") for run in runs))
+    return _ESCAPED_BYTE.sub("\ufffd", "".join(run.decode(errors="surrogateescape") for run in runs))

@@ -108,9 +108,8 @@ def secret_spans(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per document, its number of SentencePiece ids, and digests of the ids and of the text decoded from them."""
-    model = pieces.load_pieces()
-    encoded = read_documents(spark, input_dir).select("doc_id", pieces.encode(model).alias("ids"))
-    return encoded.withColumn("decoded", pieces.decode(model)).selectExpr(
+    coded = read_documents(spark, input_dir).select("doc_id", pieces.round_trip(pieces.load_pieces()).alias("coded"))
+    return coded.select("doc_id", "coded.*").selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(CAST(ids AS ARRAY<STRING>), ','), 256) AS ids_sha256",
