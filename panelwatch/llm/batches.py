@@ -43,5 +43,5 @@ def map_column(function: ArrayFunction, column: Column | str, result_type: str,
 
 
 def map_texts(function: ArrayFunction, text: Column | str, result_type: str, streamed: bool = False) -> Column:
-    """Like :func:`map_column`, with null texts passed as empty ones."""
-    return map_column(function, F.coalesce(text, F.lit("")), result_type, streamed)
+    """Like :func:`map_column`, with null texts passed as empty ones and invalid UTF-8 as U+FFFD."""
+    return map_column(function, F.coalesce(F.make_valid_utf8(text), F.lit("")), result_type, streamed)

@@ -16,6 +16,7 @@ from panelwatch.llm.secret_scan import ENTROPY_KIND, KNOWN_PATTERNS, find_secret
 from panelwatch.llm.sharding import DOCUMENT_SIZE, assign_shards
 from panelwatch.llm.tables import read_corpus_table
 from panelwatch.llm.toxicity import fit_toxicity, score_toxicity
+from panelwatch.llm.winnowing import fingerprint
 from panelwatch.session import new_work_folder
 
 SHARDS = 24
@@ -115,3 +116,8 @@ def piece_round_trip(spark: SparkSession, input_dir: str) -> DataFrame:
         "sha2(array_join(CAST(ids AS ARRAY<STRING>), ','), 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
     )
+
+
+def document_fingerprints(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's winnowed hashes and their positions."""
+    return read_documents(spark, input_dir).select("doc_id", fingerprint().alias("prints")).select("doc_id", "prints.*")

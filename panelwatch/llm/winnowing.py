@@ -12,11 +12,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelwatch.functions.sql import named
 from panelwatch.llm.arrays import RollingHash, code_points, list_array, offsets_of
 from panelwatch.llm.batches import map_texts
+from panelwatch.operators.joins import lookup
+from panelwatch.session import checkpoint
 
 GRAM = 20
 WINDOW = 45
@@ -49,6 +52,26 @@ def as_text(prints: Column) -> Column:
     return F.array_join(pairs, ",")
 
 
+def shared_fingerprints(docs: DataFrame, gram: int = GRAM, window: int = WINDOW) -> DataFrame:
+    """Each ``position`` in a ``doc_id`` whose hash a smaller id has too, with ``first_doc_id`` and ``first_position``.
+
+    Every passage of the guaranteed length that a text shares with an earlier one holds such a position.
+    Each points to the first holder alone, so a passage in a million texts gives a million rows, not their
+    pairs. Rows without an id or text take no part, and repeated rows count once.
+    """
+    prints = docs.where("doc_id IS NOT NULL").select("doc_id", fingerprint("text", gram, window).alias("prints"))
+    places = checkpoint(prints).selectExpr(
+        "doc_id", "inline(arrays_zip(prints.hashes, prints.positions)) AS (hash, position)"
+    )
+    firsts = places.groupBy("hash").agg(*named(first="min(struct(doc_id, position))", last_doc_id="max(doc_id)"))
+    return (
+        lookup(places, firsts.where("first.doc_id < last_doc_id"), ["hash"], "inner")
+        .where("doc_id > first.doc_id")
+        .selectExpr("doc_id", "position", "first.doc_id AS first_doc_id", "first.position AS first_position")
+        .distinct()
+    )
+
+
 def winnow(text: str, gram: int, window: int) -> tuple[np.ndarray, np.ndarray]:
     """The selected hashes of one text and their positions. Long texts are read in overlapping stretches."""
     if not text:

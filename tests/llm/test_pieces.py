@@ -59,6 +59,12 @@ def test_odd_rows_round_trip(spark, model, library):
     assert corpus(spark, []).select(pieces.encode(model)).collect() == []
 
 
+def test_invalid_bytes_are_read_as_the_replacement_character(spark, model):
+    # The damaged text is made up for the test.
+    damaged = spark.sql("SELECT CAST(X'61FF62' AS STRING) AS text")
+    assert damaged.select(pieces.round_trip(model)).first()[0].decoded == "a\ufffdb"
+
+
 def test_null_ids_are_skipped(spark, model):
     ids = spark.createDataFrame([(None,), ([None, 272, None],)], "ids array<int>")
     assert sorted(row[0] for row in ids.select(pieces.decode(model)).collect()) == ["", "the"]

@@ -98,6 +98,11 @@ def test_a_very_long_text_with_many_secrets(spark):
     assert redact_secrets(docs).first().text == f"{line} passwd=[SECRET]\n" * 30_000
 
 
+def test_a_very_long_candidate_is_measured_to_its_end(spark):
+    blob = "Zz9+" * 50_000 + RANDOM
+    assert entropy_findings(spark, [blob]) == [[blob]]
+
+
 def test_odd_rows(spark):
     docs = with_clashing_columns(corpus(spark, [*ODD_TEXTS, (None, "same"), (None, "same")]))
     assert [row.secrets for row in find_secrets(docs.selectExpr("*", "1 AS secrets")).collect()] == [[]] * docs.count()

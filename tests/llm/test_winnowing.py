@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from panelwatch.llm import winnowing
 from panelwatch.llm.arrays import RollingHash, code_points
-from panelwatch.llm.winnowing import as_text, fingerprint, likeness, winnow
+from panelwatch.llm.winnowing import as_text, fingerprint, likeness, shared_fingerprints, winnow
 from tests.llm.corpus import ODD_TEXTS, corpus, prose, with_clashing_columns
 
 
@@ -57,6 +57,16 @@ def test_likeness_follows_the_shared_part(spark):
     assert found == [1.0, pytest.approx(1 / 3, abs=0.04), 0.0, 1.0, 0.0]
 
 
+def test_a_shared_passage_is_traced_to_its_place_in_the_first_document(spark):
+    passage = prose(9, 30)[: winnowing.GRAM + winnowing.WINDOW - 1]
+    texts = [prose(0, 80), *(f"{prose(seed, 20 * seed)}{seed}{passage}{seed}" for seed in (1, 2, 3)), None]
+    docs = with_clashing_columns(corpus(spark, [*texts, (3, texts[3]), (None, passage)]))
+    found = shared_fingerprints(docs).collect()
+    assert {(row.doc_id, row.first_doc_id) for row in found} == {(2, 1), (3, 1)} and len(set(found)) == len(found)
+    for doc_id, position, _, first_position in found:
+        assert position - texts[doc_id].index(passage) == first_position - texts[1].index(passage)
+
+
 def test_odd_rows(spark):
     docs = with_clashing_columns(corpus(spark, [*ODD_TEXTS, (None, prose(1, 40)), (None, prose(1, 40))]))
     rows = docs.withColumn("prints", fingerprint()).select("text", as_text(F.col("prints"))).collect()
