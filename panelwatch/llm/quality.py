@@ -20,10 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwatch.functions.sql import literal, named, quoted
-from panelwatch.llm.arrays import count_within_rows, flat_bytes, offsets_of, split_words
+from panelwatch.llm.arrays import count_within_rows, flat_bytes, offsets_of, sigmoid, split_words
 from panelwatch.llm.batches import map_texts, slices
 from panelwatch.llm.labels import labelled_sample
-from panelwatch.llm.recurrent import sigmoid
 from panelwatch.operators.joins import lookup
 from panelwatch.session import checkpoint
 

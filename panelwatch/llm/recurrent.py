@@ -4,10 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-
-def sigmoid(values: np.ndarray) -> np.ndarray:
-    """The logistic function, in a form that cannot overflow."""
-    return 0.5 + 0.5 * np.tanh(0.5 * values)
+from panelwatch.llm.arrays import sigmoid
 
 
 class AttentiveGru:

@@ -24,11 +24,12 @@ from panelwatch.llm.arrays import (
     offsets_of,
     owners,
     ranges,
+    sigmoid,
     split_words,
 )
 from panelwatch.llm.batches import map_texts
 from panelwatch.llm.labels import labelled_sample
-from panelwatch.llm.recurrent import Adam, AttentiveGru, sigmoid
+from panelwatch.llm.recurrent import Adam, AttentiveGru
 
 THRESHOLD = 0.7
 
