@@ -10,7 +10,6 @@ from panelwatch.functions.sql import literal
 from panelwatch.operators.flags import Rules, find_flags, judge_tickers_apart
 from panelwatch.operators.joins import lookup
 from panelwatch.operators.rules import STANDARD_RULES
-from panelwatch.operators.segments import settled
 from panelwatch.operators.statements import PERIOD
 from panelwatch.operators.updates import (
     FLAG,
@@ -26,7 +25,7 @@ from panelwatch.operators.updates import (
     upserted_rows,
 )
 from panelwatch.schemas import KEY, MERGED_PANEL, STORED_PANEL, UPDATE_WINNERS, VENDOR_PANEL
-from panelwatch.session import cached, run_together
+from panelwatch.session import checkpoint, run_together
 from panelwatch.sources.inputs import PANEL_TABLE
 from panelwatch.sources.table import Table
 
@@ -77,9 +76,9 @@ def merge_updates(panel: DataFrame, updates: DataFrame, output_dir: str) -> Data
     """
     table = seed_merged_panel(panel, output_dir)
     winners = warehouse_table(table.spark, output_dir, "update_winners", UPDATE_WINNERS, KEY)
-    with cached(not_superseded(resolve_updates(updates), winners.read())) as resolved:
-        winners.merge(resolved.where("cause IS NULL"))
-        apply_resolved(table, quarantined_updates_table(table.spark, output_dir), resolved)
+    resolved = checkpoint(not_superseded(resolve_updates(updates), winners.read()))
+    winners.merge(resolved.where("cause IS NULL"))
+    apply_resolved(table, quarantined_updates_table(table.spark, output_dir), resolved)
     return table.read()
 
 
@@ -123,9 +122,13 @@ def merge_and_rejudge(
     if judge_tickers_apart(rules):
         touched = touched_tickers(updates)
         merged, flags = (lookup(rows, touched, ["ticker"], "left_semi") for rows in (merged, flags))
-    with cached(find_flags(settled(merged), rules)) as after:
-        changes.merge(flag_changes(flags, after).selectExpr("*", f"{name} AS delivery"))
-        report.merge(after, cleared=flags.select("ticker").distinct())
+    before, after = run_together(
+        panel.sparkSession,
+        lambda: checkpoint(flags.select(*FLAG)),
+        lambda: checkpoint(find_flags(checkpoint(merged), rules)),
+    )
+    changes.merge(flag_changes(before, after).selectExpr("*", f"{name} AS delivery"))
+    report.merge(after, cleared=before.select("ticker").distinct())
     return changes.read().where(f"delivery = {name}")
 
 
@@ -142,7 +145,7 @@ def merge_monthly(panel: DataFrame, updates: DataFrame, output_dir: str, rules:
         start = f"CAST({literal(month)} AS timestamp_ntz)"
         received = updates.where(f"received_at >= {start} AND received_at < {start} + INTERVAL 1 MONTH")
         changes = merge_and_rejudge(panel, received, output_dir, rules, delivery=month.isoformat()[:7])
-        history.merge(continued_spells(history.read(), changes))
+        history.merge(continued_spells(history.read(), checkpoint(changes)))
     return history.read()
 
 
