@@ -1,6 +1,6 @@
 """Classes of exact and near copies: ProbMinHash bands propose links, and the exact similarity confirms them.
 
-No link is lost that checking every pair in every bucket would find, but no such pairs are formed:
+No link is lost that checking every pair in every bucket would find, but those pairs never become rows:
 
 1. Exact copies are reduced to one text.
 2. Each text is checked against the most central text of each of its buckets. That joins a group of
@@ -8,6 +8,7 @@ No link is lost that checking every pair in every bucket would find, but no such
 3. Where a circle still holds several classes, texts that keep too much of their weight on shingles found
    in no other class are ruled out. That empties the circles that form around boilerplate.
 4. The texts that remain are checked against the other classes of their circle, in tiles of bounded size.
+   Only this step grows faster than its input: with those texts times the size of their circle.
 """
 
 from __future__ import annotations
