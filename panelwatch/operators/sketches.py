@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -12,25 +13,19 @@ from panelwatch.functions.sql import aliased, literal, named
 from panelwatch.operators.profiles import measure_values
 from panelwatch.operators.reports import with_sector
 from panelwatch.operators.rules import EPS_COLUMNS, EPS_TOLERANCE
-from panelwatch.session import shuffle_partitions
 
-# A quantile's rank is off by at most one part in QUANTILE_ACCURACY.
-QUANTILE_ACCURACY = 2_000
+# A KLL sketch of this size is exact up to as many values. Beyond, 99 of 100 ranks are off by under 0.04 percent.
+QUANTILE_SKETCH_SIZE = 8192
 # 2**14 registers give a distinct count a standard error of about 0.8 percent.
 HLL_LOG_REGISTERS = 14
 # About the square root of the number of tasks that scan a very large table.
 MERGE_LANES = 1024
 
 
-def measure_quantiles(panel: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+def measure_quantiles(panel: DataFrame) -> DataFrame:
     """Per quarter and measure: the count of finite values and their 1st, 50th and 99th percentiles."""
-    return (
-        measure_values(_in_few_tasks(panel), ["quarter"])
-        .where(is_finite("value"))
-        .groupBy("quarter", "measure")
-        .agg(*named(n="count(*)", found=f"percentile_approx(value, array(0.01, 0.5, 0.99), {accuracy})"))
-        .selectExpr("quarter", "measure", "n", "found[0] AS p01", "found[1] AS p50", "found[2] AS p99")
-    )
+    values = measure_values(panel, ["quarter"]).where(is_finite("value"))
+    return _quantiles(values, ["quarter", "measure"], "value", {"p01": 0.01, "p50": 0.5, "p99": 0.99}, n="true")
 
 
 def ticker_coverage(statements: DataFrame) -> DataFrame:
@@ -51,17 +46,14 @@ def ticker_coverage(statements: DataFrame) -> DataFrame:
 
 def suggest_eps_tolerance(panel: DataFrame, company_info: DataFrame, flag_share: float = 0.01) -> DataFrame:
     """Per sector: the rows that the default EPS tolerance flags, and one that would flag ``flag_share``."""
-    errors = _in_few_tasks(panel).selectExpr("ticker", *aliased(**EPS_COLUMNS)).where(is_finite("eps_diff_pct"))
-    return (
-        with_sector(errors, company_info)
-        .groupBy("sector")
-        .agg(
-            *named(
-                n="count(*)",
-                flagged_now=f"count_if(eps_diff_pct > {literal(EPS_TOLERANCE)})",
-                suggested_tolerance=f"percentile_approx(eps_diff_pct, {1 - flag_share}, {QUANTILE_ACCURACY})",
-            )
-        )
+    errors = panel.selectExpr("ticker", *aliased(**EPS_COLUMNS)).where(is_finite("eps_diff_pct"))
+    return _quantiles(
+        with_sector(errors, company_info),
+        ["sector"],
+        "eps_diff_pct",
+        {"suggested_tolerance": 1.0 - flag_share},
+        n="true",
+        flagged_now=f"eps_diff_pct > {literal(EPS_TOLERANCE)}",
     )
 
 
@@ -91,7 +83,19 @@ def _in_lanes(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", f"spark_partition_id() % {MERGE_LANES} AS _lane")
 
 
-def _in_few_tasks(rows: DataFrame) -> DataFrame:
-    """Percentile sketches merge in one step only, so let their number follow the cluster's size, not the table's."""
-    spark = rows.sparkSession
-    return rows.coalesce(max(shuffle_partitions(spark), 4 * spark.sparkContext.defaultParallelism))
+def _quantiles(
+    rows: DataFrame, keys: Sequence[str], value: str, fractions: dict[str, float], **counted: str
+) -> DataFrame:
+    """Per group: the exact number of rows that meet each ``counted`` condition, and the named quantiles."""
+    counts = {name: f"count_if({condition})" for name, condition in counted.items()}
+    totals = {name: f"sum({name})" for name in counted}
+    wanted = f"array({', '.join(map(literal, fractions.values()))})"
+    return (
+        _in_lanes(rows)
+        .groupBy(*keys, "_lane")
+        .agg(*named(**counts, sketch=f"kll_sketch_agg_double({value}, {QUANTILE_SKETCH_SIZE})"))
+        .groupBy(*keys)
+        .agg(*named(**totals, sketch=f"kll_merge_agg_double(sketch, {QUANTILE_SKETCH_SIZE})"))
+        .selectExpr("*", f"kll_sketch_get_quantile_double(sketch, {wanted}) AS found")
+        .selectExpr(*keys, *counted, *(f"found[{place}] AS {name}" for place, name in enumerate(fractions)))
+    )

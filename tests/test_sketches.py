@@ -45,6 +45,19 @@ def test_measure_quantiles_are_within_a_thousandth_of_their_rank(panel):
             assert_near_quantile(estimate, exact[quarter, name], fraction)
 
 
+def test_quantiles_merge_in_lanes_and_leave_the_scan_its_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "MERGE_LANES", 7)
+    figures = (f"double(id * 7919 % 200000) AS {name}" for name in MEASURES)
+    rows = spark.range(0, 200_000, 1, 50).selectExpr("'A' AS ticker", "'2020Q1' AS quarter", *figures)
+    quantiles = sketches.measure_quantiles(rows)
+    assert "Coalesce" not in quantiles._jdf.queryExecution().executedPlan().toString()
+    found = rows_of(quantiles)
+    assert [n for _, _, n, *_ in found] == [200_000] * len(MEASURES)
+    for _, _, _, *estimates in found:
+        for estimate, fraction in zip(estimates, (0.01, 0.5, 0.99), strict=True):
+            assert_near_quantile(estimate, np.arange(200_000), fraction)
+
+
 def test_the_suggested_eps_tolerance_would_flag_one_percent(spark, panel):
     rows = panel.toPandas()
     computed = rows.net_income_mm / rows.shares_out_mm
