@@ -39,8 +39,9 @@ from panelwatch.session import checkpoint
 BLOCK_TEXTS = 512
 BLOCK_SHINGLES = 2**20
 
-# Equal texts have equal digests. A null text is a copy of nothing, so its digest comes from the id.
-_DIGEST = "unhex(coalesce(md5(text), sha1(concat_ws('', doc_id))))"
+# Texts with equal digests count as copies unread, so the hash must be one whose collisions cannot be built.
+# A null text is a copy of nothing, so its digest comes from the id.
+_DIGEST = "unhex(coalesce(sha2(text, 256), sha1(concat_ws('', doc_id))))"
 
 _SEVERAL_CLASSES = "min(root) < max(root)"
 

@@ -4,6 +4,7 @@ import math
 import random
 import re
 from collections import Counter
+from hashlib import md5
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -95,6 +96,13 @@ def test_classes_equal_those_of_checking_all_pairs(spark, monkeypatch, block_tex
     assert sorted(duplicate_classes(corpus(spark, texts)).collect()) == classes_of_all_pairs(dict(enumerate(texts)))
 
 
+def test_texts_built_to_collide_are_no_copies(spark):
+    # A published pair of texts with one MD5 digest.
+    pair = [f"TEXTCOLLBYfGiJUETHQ4h{letter}cKSMd5zYpgqf1YRDhkmxHkhPWptrkoyz28wnI9V0aHeAuaKnak" for letter in "AE"]
+    assert len({md5(text.encode()).digest() for text in pair}) == 1
+    assert bag(drop_duplicates(corpus(spark, pair))) == list(enumerate(pair))
+
+
 def test_odd_rows(spark):
     long_text, text = prose(1, 200_000), prose(2, 60)
     leading = [(0, None), (1, None), (2, ""), (4, "?!"), (5, "Two words"), (7, long_text), (9, text), (9, prose(3, 60))]
