@@ -2,7 +2,8 @@
 
 All distinct words of a slice of texts lie in one array of symbols. Each round finds every word's
 best-ranked pair, the leftmost among equals, merges those pairs at once and compacts the array. Words
-without a mergeable pair leave it, so later rounds get shorter.
+without a mergeable pair leave it, so later rounds get shorter. Long words are first cut between characters
+that no piece holds side by side, so text without spaces takes as few rounds as prose.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import os
 import re
 from dataclasses import dataclass
 from functools import cache
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,10 +37,13 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 UNKNOWN_SURFACE = " ⁇ "
 
-# A round merges one pair per word, which is quadratic in a word's length. Longer words go through a heap.
+# A round merges one pair per word, which is quadratic in a word's length. Longer runs that cannot be cut,
+# such as a rule of dashes, go through a heap.
 MAX_ROUND_SYMBOLS = 256
 
+_SHORT_WORD_SYMBOLS = 32
 _NO_MERGE = 2**30
+_LAST_KEY = 2**63 - 1
 _PROBE = "  The  naïve\tTokenizers’ ﬁrst 1234 tests\n日本語 \U0001f9ea "
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
@@ -53,6 +57,7 @@ class PieceModel:
     unknown_id: int
     character_ids: dict[int, int]
     byte_ids: np.ndarray
+    neighbour_keys: np.ndarray
     pair_keys: np.ndarray
     pair_ranks: np.ndarray
     pair_pieces: np.ndarray
@@ -95,10 +100,19 @@ class PieceModel:
         rows = self.pair_keys.searchsorted(keys)
         return np.where(self.pair_keys[rows] == keys, rows, -1)
 
+    def _cut_words(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The offsets of the words, and of every place in the longer ones that no piece can span."""
+        lengths = np.diff(offsets)
+        places = ranges(offsets[:-1] + 1, np.where(lengths > _SHORT_WORD_SYMBOLS, lengths - 1, 0))
+        keys = symbols[places - 1] << 32 | symbols[places]
+        cuts = places[self.neighbour_keys[self.neighbour_keys.searchsorted(keys)] != keys]
+        return np.insert(offsets, offsets.searchsorted(cuts), cuts)
+
     def _merge(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge ragged words until no pair is a piece."""
         merged = np.full(len(symbols), -1)
-        starts, lengths = offsets[:-1], np.diff(offsets)
+        cuts = self._cut_words(symbols, offsets)
+        starts, lengths = cuts[:-1], np.diff(cuts)
         is_long = lengths > MAX_ROUND_SYMBOLS
         for start, length in zip(starts[is_long], lengths[is_long]):
             merged[start : start + length] = self._merge_long_word(symbols[start : start + length])
@@ -183,7 +197,8 @@ def load_pieces(path: str | None = None) -> PieceModel:
         for cut in range(1, len(name))
         if name[:cut] in ids and name[cut:] in ids
     )
-    keys, pieces = np.array([*pairs, (np.iinfo(np.int64).max, -1)]).T.copy()
+    keys, pieces = np.array([*pairs, (_LAST_KEY, -1)]).T.copy()
+    neighbours = {ids[a] << 32 | ids[b] for name in ids for a, b in pairwise(name) if a in ids and b in ids}
     ranks = np.unique(np.negative(source.get_score(pieces[:-1].tolist())), return_inverse=True)[1]
     surfaces = [special.get(piece, name.replace(SPACE_MARK, " ").encode()) for piece, name in enumerate(names)]
     model = PieceModel(
@@ -192,6 +207,7 @@ def load_pieces(path: str | None = None) -> PieceModel:
         unknown_id=source.unk_id(),
         character_ids={ord(name.replace(SPACE_MARK, " ")): piece for name, piece in ids.items() if len(name) == 1},
         byte_ids=np.array(byte_ids),
+        neighbour_keys=np.array([*sorted(neighbours), _LAST_KEY]),
         pair_keys=keys,
         pair_ranks=np.append(ranks, _NO_MERGE),
         pair_pieces=pieces,

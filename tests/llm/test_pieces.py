@@ -1,7 +1,9 @@
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
+import random
 
 import pyarrow as pa
 import pytest
@@ -46,6 +48,12 @@ def test_runs_and_long_words_merge_leftmost_first(model, library):
     assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
+def test_text_without_spaces_stays_in_the_merge_rounds(model, library, monkeypatch):
+    monkeypatch.delattr(pieces.PieceModel, "_merge_long_word")
+    texts = [base64.b64encode(random.Random(1).randbytes(30_000)).decode(), "日本語の文章。" * 500, "1234567890" * 300]
+    assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
 def test_every_piece_of_the_vocabulary_encodes_like_the_library(model, library):
     texts = library.id_to_piece(list(range(model.size)))
     assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts)
