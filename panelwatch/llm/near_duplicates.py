@@ -5,8 +5,9 @@ No link is lost that checking every pair in every bucket would find, but those p
 1. Exact copies are reduced to one text.
 2. Each text is checked against the most central text of each of its buckets. That joins a group of
    near copies of any size with one check per member. Buckets with the same centre are one circle.
-3. Where a circle still holds several classes, texts that keep too much of their weight on shingles found
-   in no other class are ruled out. That empties the circles that form around boilerplate.
+3. Where a circle still holds several classes, a text is ruled out if the shingles that it shares with other
+   classes make up too little of itself and of any partner. That empties the circles that form around
+   boilerplate, and around forms whose blanks are filled in differently.
 4. The texts that remain are checked against the other classes of their circle, in tiles of bounded size.
    Only this step grows faster than its input: with those texts times the size of their circle.
 """
@@ -182,17 +183,24 @@ def _in_mixed_circles(members: DataFrame) -> DataFrame:
 
 
 def _may_link_outside(members: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:
-    """The nodes with enough weight on shingles that another class has too; no similarity exceeds that share."""
+    """The nodes whose similarity to some text of another class can reach the threshold.
+
+    If shared shingles hold the shares s and t of two texts' weight, the similarity is at most
+    1 / (1/s + 1/t - 1). Here s counts all of a node's shingles that another class has too, and t counts
+    each of them with the largest share that it has in any text.
+    """
     shingles = (
         candidates.join(members.select("node", "root").distinct(), "node")
-        .selectExpr("node", "root", "inline(arrays_zip(shingles.hashes, shingles.weights)) AS (shingle, weight)")
+        .selectExpr("*", "aggregate(shingles.weights, 0D, (total, weight) -> total + weight) AS total")
+        .selectExpr("*", "inline(arrays_zip(shingles.hashes, shingles.weights)) AS (shingle, weight)")
+        .selectExpr("node", "root", "shingle", "float(weight / total) AS share")
     )
-    common = shingles.groupBy("shingle").agg(*named(common=_SEVERAL_CLASSES)).where("common")
+    common = shingles.groupBy("shingle").agg(*named(common=_SEVERAL_CLASSES, largest="max(share)")).where("common")
     return (
-        lookup(shingles, common, ["shingle"])
+        lookup(shingles, common, ["shingle"], "inner")
         .groupBy("node")
-        .agg(*named(share="sum(if(common, weight, 0)) / sum(weight)"))
-        .where(f"share >= {threshold - _BOUND_SLACK}")
+        .agg(*named(own="sum(share)", partner="least(sum(largest), 1)"))
+        .where(f"1 / (1 / own + 1 / partner - 1) >= {threshold - _BOUND_SLACK}")
     )
 
 

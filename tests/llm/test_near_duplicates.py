@@ -96,6 +96,22 @@ def test_classes_equal_those_of_checking_all_pairs(spark, monkeypatch, block_tex
     assert sorted(duplicate_classes(corpus(spark, texts)).collect()) == classes_of_all_pairs(dict(enumerate(texts)))
 
 
+def test_filled_in_forms_that_miss_a_group_are_compared_with_none_of_its_members(spark, monkeypatch):
+    link, tile_rows = near_duplicates._links_in_tiles, []
+
+    def counted(tiles, threshold):
+        tile_rows.append(tiles.count())
+        return link(tiles, threshold)
+
+    monkeypatch.setattr(near_duplicates, "_links_in_tiles", counted)
+    chance, form = random.Random(1), words(1, 200)
+    group = [form, *(edited(form, 1, chance) for _ in range(60))]
+    filled = [[f"x{copy}" if place % 33 == 10 else word for place, word in enumerate(form)] for copy in range(90)]
+    texts = [" ".join(text) for text in [*group, *filled]]
+    assert sorted(duplicate_classes(corpus(spark, texts)).collect()) == classes_of_all_pairs(dict(enumerate(texts)))
+    assert tile_rows == [0]
+
+
 def test_texts_built_to_collide_are_no_copies(spark):
     # A published pair of texts with one MD5 digest.
     pair = [f"TEXTCOLLBYfGiJUETHQ4h{letter}cKSMd5zYpgqf1YRDhkmxHkhPWptrkoyz28wnI9V0aHeAuaKnak" for letter in "AE"]
