@@ -92,7 +92,7 @@ def near_duplicate_classes(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Per document, the number and a digest of the secrets of known forms, and the spans of all findings."""
+    """Per document, the number and a digest of the whole matches of known forms, and the spans of all findings."""
 
     def listed(spans: str) -> str:
         return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
@@ -102,7 +102,7 @@ def secret_spans(spark: SparkSession, input_dir: str) -> DataFrame:
         for pattern in KNOWN_PATTERNS
     ]
     known = listed(f"filter(secrets, span -> span.kind != {literal(ENTROPY_KIND)})")
-    return find_secrets(read_documents(spark, input_dir)).selectExpr(
+    return find_secrets(read_documents(spark, input_dir), whole_matches=True).selectExpr(
         "doc_id", *counts, f"sha2({known}, 256) AS base_sha256", f"{listed('secrets')} AS spans"
     )
 

@@ -24,8 +24,8 @@ FRAGMENTS = [
 ]
 
 
-def known_spans(text: str) -> list[tuple[str, int, int]]:
-    found = [("assign", *match.span(2)) for match in ASSIGN.finditer(text) if len(match[2]) >= 6]
+def known_spans(text: str, group: int = 2) -> list[tuple[str, int, int]]:
+    found = [("assign", *match.span(group)) for match in ASSIGN.finditer(text) if len(match[2]) >= 6]
     found += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20]
     found += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24]
     return sorted(found, key=lambda span: span[1])
@@ -43,6 +43,13 @@ def test_known_forms_match_a_plain_scan(spark):
         assert [tuple(span) for span in row.secrets if span.kind != "entropy"] == known_spans(row.text)
 
 
+def test_whole_matches_equal_those_of_a_plain_scan(spark):
+    chance = random.Random(4)
+    texts = ["".join(chance.choices(FRAGMENTS, k=40)) for _ in range(500)]
+    for row in find_secrets(corpus(spark, texts), whole_matches=True).collect():
+        assert [tuple(span) for span in row.secrets if span.kind != "entropy"] == known_spans(row.text, group=0)
+
+
 @pytest.mark.parametrize("characters", CHARACTER_CLASSES)
 def test_incremental_entropy_equals_counting_each_window(spark, characters):
     def entropy(part: str) -> float:
@@ -110,13 +117,29 @@ def test_odd_rows(spark):
     assert find_secrets(corpus(spark, [])).count() == 0
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    cases = [
+        ("\U0001f600 PassWord = 'abcdef' ok", (1, 0, 0), "assign:2:20", ""),
+        ("password=abcde", (0, 0, 0), "", ""),
+        (f"token:AKIA{'B' * 16}", (1, 1, 0), "assign:0:26,access:6:26", ""),
+        (f"{'0' * 23}apikey={'f' * 24}", (1, 0, 2), "hex:0:24,assign:23:54,hex:30:54", ""),
+        (f"secret={RANDOM}", (1, 0, 0), "assign:0:31", ",entropy:7:31"),
+        (None, (0, 0, 0), "", ""),
+    ]
+    corpus(spark, [case[0] for case in cases]).write.parquet(str(tmp_path / "documents.parquet"))
+    assert bag(queries.secret_spans(spark, str(tmp_path))) == [
+        (doc_id, *counts, hashlib.sha256(known.encode()).hexdigest(), known + added)
+        for doc_id, (_, counts, known, added) in enumerate(cases)
+    ]
+
+
 def test_sample_digests_match_a_plain_scan(spark, data_root):
     folder = str(data_root / "sf0.01")
     texts = dict(queries.read_documents(spark, folder).select("doc_id", "text").collect())
     rows = queries.secret_spans(spark, folder).collect()
     assert len(rows) == len(texts) and any(row.spans for row in rows)
     for row in rows:
-        spans = known_spans(texts[row.doc_id])
+        spans = known_spans(texts[row.doc_id], group=0)
         listed, kinds = [":".join(map(str, span)) for span in spans], Counter(span[0] for span in spans)
         assert (row.n_assign, row.n_access, row.n_hex) == (kinds["assign"], kinds["access"], kinds["hex"])
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
